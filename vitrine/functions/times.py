@@ -8,12 +8,12 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 
-def floor_to(value: Column, step: int) -> Column:
+def floor_to(value: Column, step: Column | int) -> Column:
     """The largest multiple of ``step`` at or below an integer, negative ones included."""
     return value - F.pmod(value, F.lit(step))
 
 
-def floor_div(value: Column, step: int) -> Column:
+def floor_div(value: Column, step: Column | int) -> Column:
     """Exact integer division towards minus infinity."""
     return F.call_function("div", floor_to(value, step), F.lit(step))
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.matrices import sum_rows, to_matrix, to_vectors
+from vitrine.functions.matrices import to_lists
 from vitrine.operators.skew import fan_out
 
 
@@ -24,9 +24,15 @@ def _collapse(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
     groups = np.cumsum(opens_group) - 1
     weights = batch["weight"].to_numpy()
     totals = np.bincount(groups, weights)
-    means = sum_rows(to_matrix(batch["vector"]) * weights[:, None], groups, len(totals)) / totals[:, None]
+
+    # Keys may differ in the length of their vectors, so values are summed into one flat array.
+    lengths = pc.list_value_length(batch["vector"]).to_numpy()
+    widths = lengths[opens_group]
+    values = pc.list_flatten(batch["vector"]).to_numpy(zero_copy_only=False)
+    places = np.arange(len(values)) + np.repeat(np.cumsum(widths)[groups] - np.cumsum(lengths), lengths)
+    means = np.bincount(places, values * np.repeat(weights, lengths)) / np.repeat(totals, widths)
     distinct = batch.select(list(keys)).filter(opens_group)
-    return pa.record_batch([*distinct.columns, totals, to_vectors(means)], names=[*keys, "weight", "vector"])
+    return pa.record_batch([*distinct.columns, totals, to_lists(means, widths)], names=[*keys, "weight", "vector"])
 
 
 def _collapse_all(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

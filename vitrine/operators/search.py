@@ -194,7 +194,7 @@ class VectorSearch:
             return pa.table(ItemBlock.of(hosted).search(batch, k, probes))
 
         tile = ["shard", "copy"]
-        tiles = fan_out(visitors, *tile).groupBy(*tile).cogroup(fan_out(hosts, *tile).groupBy(*tile))
+        tiles = fan_out(visitors, *tile).groupBy(*tile).cogroup(fan_out(hosts.toDF(*hosts.columns), *tile).groupBy(*tile))
         found = tiles.applyInArrow(search, self._result_schema(queries))
         return top_k(found.drop("rank"), ["query_id"], [best_first("score"), "item_id"], k)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.runtime import configure, in_parallel, new_shared_folder
 from vitrine.sources import files
 from vitrine.sources.csv_files import read_csv, write_csv
-from vitrine.sources.tables import read_table, schema_of
+from vitrine.sources.tables import read_table, read_tables, schema_of
 
 _TABLES = ("ratings", "movies")
 # Header names under which public rating dumps give these columns, in lower case.
@@ -22,9 +22,18 @@ def read_rating_files(spark: SparkSession, folder: str) -> list[DataFrame]:
     return in_parallel(configure(spark), *reads)
 
 
+def _holds_dump(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/ratings.csv")
+
+
+def read_rating_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The ratings and the movies, from the folder's dump if it holds one and else from its Parquet tables."""
+    return read_rating_files(spark, data_dir) if _holds_dump(spark, data_dir) else read_tables(spark, data_dir, *_TABLES)
+
+
 def deliver_rating_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the dump: ``data_dir`` if it holds one, else a new one exported from its Parquet tables."""
-    if files.exists(spark, f"{data_dir}/ratings.csv"):
+    if _holds_dump(spark, data_dir):
         return data_dir
     folder = new_shared_folder(spark, "rating-files")
     writes = [partial(write_csv, read_table(spark, data_dir, name), f"{folder}/{name}.csv") for name in _TABLES]
