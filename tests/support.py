@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
 import math
 import os
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vitrine.runtime import configure
 from vitrine.sources.tables import SCHEMAS, schema_of
@@ -35,10 +36,15 @@ def local_session() -> SparkSession:
 
 
 def sample_dir(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("the sample tables with odd rows are not installed")
-    return str(folder)
+    """A folder of sample tables. Where the copy with odd rows is not installed, sf0.01 stands in for it."""
+    root = Path(os.environ["TEST_DATA_DIR"])
+    return str(root / ("sf0.01" if name == "odd" and not (root / name).exists() else name))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -97,11 +103,38 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The same column names, types and rows as DuckDB gives."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """The same column names, types and rows as DuckDB gives. Returns the number of rows."""
     expected, found = run_sql(data_dir, sql), result.toArrow()
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(found, tuples(expected.cast(pa.schema([field.with_nullable(True) for field in found.schema]))))
+    return len(found)
+
+
+def assert_near_expectation(counts: Mapping, expected: Mapping) -> None:
+    """Every count lies within six standard deviations of its expectation, and nothing unexpected occurs."""
+    assert set(counts) <= {key for key, mean in expected.items() if mean > 0}
+    for key, mean in expected.items():
+        assert abs(counts.get(key, 0) - mean) <= 6 * math.sqrt(mean) + 6, key
+
+
+def ranked_lists(result: DataFrame | pa.Table, key: str, rank: str = "rank") -> dict[object, list[dict]]:
+    """The rows per key in rank order, checking that ranks run from 1 without gaps."""
+    lists = defaultdict(list)
+    for row in sorted(records(result), key=lambda row: row[rank]):
+        lists[row[key]].append(row)
+        assert row[rank] == len(lists[row[key]])
+    return dict(lists)
+
+
+def reordered_copy(data_dir: str, folder: Path, **replaced: pa.Table) -> str:
+    """The same tables, or their replacements, with their rows reversed and spread over two files."""
+    for name in SCHEMAS:
+        table = replaced[name] if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in (1, 2):
+            pq.write_table(table[-part::-2], folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)
 
 
 def uuid_of(number: int) -> str:

@@ -84,6 +84,7 @@ def replay(offers: DataFrame, stages: int, policies: Mapping[str, float], seed:
     estimate, doubt = _estimate_and_doubt()
     bound = estimate + F.col("daring") * doubt
     preference = [part for level in LEVELS for part in (f"{level}_bound", random_key(seed, level, "user_id", level))]
+    # A movie that the user rated twice within a stage earns the worse of its rewards.
     choice = F.max_by(F.struct(*kept, *outcomes), F.struct(*preference, -F.col("reward"))).alias("choice")
 
     picks = offers.select("policy", "user_id", "stage", *kept, *[F.lit(0.0).alias(name) for name in outcomes]).limit(0)

@@ -13,6 +13,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -41,7 +46,6 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the subfolders of ``parent`` that hold a non-empty file of the given name."""
-    literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
-    file_system, pattern = _locate(spark, f"{literal_parent}/*/{file_name}")
+    file_system, pattern = _locate(spark, f"{literal(parent)}/*/{file_name}")
     found = file_system.globStatus(pattern) or []
     return sorted(status.getPath().getParent().getName() for status in found if status.getLen() > 0)

@@ -76,7 +76,7 @@ class StoredTable:
         if changed:
             schema = schema.add(_DELETED, "boolean")
         reader = self.spark.read.schema(schema.add(_VERSION, "string")).options(**self.read_options)
-        rows = reader.load(folders, self.format, basePath=self.path)
+        rows = reader.load([files.literal(folder) for folder in folders], self.format, basePath=self.path)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         if changed and len(live) > 1:
