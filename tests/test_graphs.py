@@ -2,14 +2,20 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, records, run_sql, write_tables
-from vitrine.operators.cooccurrence import closest_partners, jaccard_graph, memberships, shared_session_counts
+from vitrine.operators.cooccurrence import (
+    closest_partners,
+    jaccard_graph,
+    memberships,
+    shared_session_counts,
+    strongest_links,
+)
 from vitrine.operators.lineage import trace_roots
 from vitrine.plans.graphs import graph_embedding_propagation
 from vitrine.upkeep.session_graph import EDGE_COLUMNS, SessionGraph
@@ -54,6 +60,16 @@ def test_jaccard_graph_is_exact_with_long_sessions(spark, seed, short_session, m
     assert_rows(graph.select(*EDGE_COLUMNS), jaccard(log, min_weight))
 
 
+@pytest.mark.parametrize("short_session", [0, 5])
+def test_strongest_links_are_the_head_of_the_whole_graph(spark, short_session):
+    log = random_log(9) + [(f"s{70 + n % 2}", f"rare{n % 25}") for n in range(40)]
+    edges = [edge for a, b, _, weight in jaccard(log) for edge in ((a, -weight, b), (b, -weight, a))]
+    by_source = groupby(sorted(edges), key=lambda edge: edge[0])
+    expected = [(a, rank, b, -w) for _, group in by_source for rank, (a, w, b) in enumerate(group, 1) if rank <= 3]
+    links = strongest_links(frame(spark, log, LOG), 3, short_session)
+    assert_rows(links.select("source_id", "rank", "target_id", "weight"), expected)
+
+
 def test_exactly_one_tenth_is_no_link(spark):
     log = [(f"s{n}", "common") for n in range(10)] + [("s0", "once"), ("s1", "twice"), ("s2", "twice")]
     assert_rows(jaccard_graph(frame(spark, log, LOG)).select(*EDGE_COLUMNS), [("common", "twice", 2, 0.2)])

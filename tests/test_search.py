@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, ranked_lists, records, reordered_copy, run_sql, tuples
 from vitrine.operators.cells import assign_cells
-from vitrine.operators.search import SearchLimits, VectorSearch
+from vitrine.operators.search import SearchLimits, nearest
 from vitrine.plans import session_lists_sql, similar_assets_sql, user_lists_sql
 from vitrine.plans.session_lists import approx_session_recommendations
 from vitrine.plans.similar_assets import approx_similar_assets
@@ -41,8 +42,8 @@ def test_exact_search_with_ties_exclusions_and_bonuses(spark, layout):
     lifted = [(q, item, bonuses[q, item]) for q, item in np.argwhere(bonuses).tolist()]
     bonus = frame(spark, [*lifted, (6, 999, 50.0), (999, 6, 50.0)], "query int, item int, bonus double")
 
-    search = VectorSearch(vectors(spark, "item", items), LAYOUTS[layout])
-    found = search.nearest(vectors(spark, "query", queries), 7, exclude, bonus)
+    sides = vectors(spark, "query", queries), vectors(spark, "item", items)
+    found = nearest(*sides, 7, exclude, bonus, limits=LAYOUTS[layout])
     assert_rows(found, best_by_brute_force(np.where(excluded, -np.inf, queries @ items.T + bonuses), 7))
 
 
@@ -50,13 +51,21 @@ def test_exact_search_with_ties_exclusions_and_bonuses(spark, layout):
 def test_approximate_search_reaches_its_recall(spark, layout):
     rng = np.random.default_rng(2)
     items, queries = clustered(rng, 800), clustered(rng, 90)
-    found = VectorSearch(vectors(spark, "item", items), LAYOUTS[layout]).nearest(
-        vectors(spark, "query", queries), 10, recall=0.9
-    )
+    sides = vectors(spark, "query", queries), vectors(spark, "item", items)
+    found = nearest(*sides, 10, recall=0.9, limits=LAYOUTS[layout])
     exact = {(query, item) for query, _, item, _ in best_by_brute_force(queries @ items.T, 10)}
     assert 0.9 <= len(exact & {(query, item) for query, _, item, _ in tuples(found)}) / len(exact) < 1
 
 
+def test_a_crowd_of_copies_is_not_compared_with_itself(spark):
+    copies = spark.range(120_000).withColumn("vector", F.array(F.lit(1.0), F.lit(0.0)))
+    themselves = copies.select("id", "id").toDF("query", "item")
+    bonus = frame(spark, [(5, 99_999, 0.5)], "query bigint, item bigint, bonus double")
+    found = nearest(copies.toDF("query", "vector"), copies.toDF("item", "vector"), 2, themselves, bonus)
+    expected = [(1, 0, 119_998), (1, 1, 1), (1, 99_999, 1), (2, 0, 1), (2, 1, 119_997), (2, 2, 2)]
+    assert_rows(found.groupBy("rank", "item").count(), expected)
+
+
 def test_cell_bounds_rule_out_most_of_a_clustered_catalogue(spark):
     rng = np.random.default_rng(3)
     items, queries = clustered(rng, 3000), clustered(rng, 50)

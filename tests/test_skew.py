@@ -52,6 +52,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_total(hot_rows, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         }

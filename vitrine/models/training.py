@@ -25,7 +25,7 @@ from vitrine.functions.matrices import to_lists, to_vectors
 from vitrine.models.layers import Optimizer
 from vitrine.models.shard import Inputs, Shard
 from vitrine.operators.pooling import mean_vectors
-from vitrine.operators.skew import lookup
+from vitrine.operators.skew import lookup, shuffle_partitions
 from vitrine.operators.vocabulary import VOCABULARY_KEY
 from vitrine.runtime import materialize
 from vitrine.sources.store import StoredTable
@@ -111,7 +111,7 @@ class ShardedFrames:
             fields = rows.drop("shard").schema.toNullable()
             parts.append(rows.select("shard", F.struct(*fields.names).cast(fields).alias(name)))
         self.rows = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
-        self._partitions = min(shards, int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        self._partitions = min(shards, shuffle_partitions(self.rows.sparkSession))
         named = [
             F.struct(F.lit(feature).alias("feature"), F.col(side.frame)[feature].cast("string").alias("value"))
             for side in inputs

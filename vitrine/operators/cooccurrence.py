@@ -8,6 +8,7 @@ and do so exactly. Only ``shared_session_counts`` lists them all, because there
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,12 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("overlap"))
 
 
+def sum_overlaps(*parts: DataFrame) -> DataFrame:
+    """The total ``overlap`` per pair over several tables of pairs."""
+    rows = reduce(DataFrame.union, [part.select(*PAIR, "overlap") for part in parts])
+    return rows.groupBy(*PAIR).agg(F.sum("overlap").alias("overlap"))
+
+
 def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least(*PAIR).alias("source_id"), F.greatest(*PAIR).alias("target_id"))
 
@@ -109,7 +116,7 @@ def _with_both_ends(pairs: DataFrame, assets: DataFrame) -> DataFrame:
     return lookup(lookup(pairs, at_end(assets, "source"), ["source_id"]), at_end(assets, "target"), ["target_id"])
 
 
-def _long_session_candidates(long: DataFrame, assets: DataFrame, min_weight: float) -> DataFrame:
+def _long_session_candidates(long: DataFrame, assets: DataFrame, min_weight: float, min_overlap: int) -> DataFrame:
     """Pairs that long sessions alone might link, found by prefix and length filters (Xiao et al., WWW 2008).
 
     Sessions are ordered by size class. A pair whose smallest shared session is in some class shares at most the
@@ -124,7 +131,7 @@ def _long_session_candidates(long: DataFrame, assets: DataFrame, min_weight: flo
         .count()
         .select("asset_id", "size_class", F.sum("count").over(from_largest).alias("remaining"))
         .join(assets.select("asset_id", "sessions"), "asset_id")
-        .where(F.col("remaining") / F.col("sessions") > min_weight)
+        .where((F.col("remaining") >= min_overlap) & (F.col("remaining") / F.col("sessions") > min_weight))
     )
     entries = materialize(lookup(classed, prefixes, ["asset_id", "size_class"]).drop("size_class"))
 
@@ -144,6 +151,14 @@ def _long_session_candidates(long: DataFrame, assets: DataFrame, min_weight: flo
     return _unordered(_meet(sources, targets, ["session_id", "band"]).where(can_link & once))
 
 
+def _with_rarest_members(long: DataFrame, assets: DataFrame, k: int) -> DataFrame:
+    """Each member of a long session with the ``k`` rarest others: its best partners among those met only there."""
+    counted = lookup(long, assets, ["asset_id"]).withColumnRenamed("asset_id", "target_id")
+    rarest = top_k(counted, ["session_id"], ["sessions", "target_id"], k + 1)
+    pairs = lookup(long.withColumnRenamed("asset_id", "source_id"), rarest, ["session_id"])
+    return _unordered(pairs.where(F.col("source_id") != F.col("target_id")))
+
+
 def _add_long_overlaps(pairs: DataFrame, assets: DataFrame, long: DataFrame, min_weight: float) -> DataFrame:
     """Complete the overlap of each promising pair by looking its ends up in each other's long sessions."""
     long_counts = long.groupBy("asset_id").agg(F.count("*").alias("long"))
@@ -159,8 +174,7 @@ def _add_long_overlaps(pairs: DataFrame, assets: DataFrame, long: DataFrame, min
     )
     others = long.withColumnRenamed("asset_id", "other_id")
     shared = lookup(probes, long, ["asset_id"]).join(others, ["session_id", "other_id"], "left_semi")
-    parts = promising.select(*PAIR, "overlap").unionByName(shared.select(*PAIR, F.lit(1).alias("overlap")))
-    return parts.groupBy(*PAIR).agg(F.sum("overlap").alias("overlap"))
+    return sum_overlaps(promising, shared.withColumn("overlap", F.lit(1)))
 
 
 def touching(pairs: DataFrame, assets: DataFrame) -> DataFrame:
@@ -178,32 +192,50 @@ def jaccard_from_counts(
     long: DataFrame | None,
     min_weight: float = MIN_WEIGHT,
     around: DataFrame | None = None,
+    strongest: int | None = None,
 ) -> DataFrame:
     """Weigh and prune edges from additive counts.
 
     The counts are each pair's ``overlap`` in short sessions, each asset's number of ``sessions`` of any length, and
     the members of long sessions. When ``short_overlaps`` holds only the pairs around some assets, pass those too.
+    With ``strongest``, edges may be missing that are not among that many strongest of either end.
     """
     pairs = short_overlaps
     if long is not None:
         long = long.select(*MEMBER)
-        unseen = _long_session_candidates(long, assets, min_weight).withColumn("overlap", F.lit(0))
-        pairs = pairs.unionByName(unseen if around is None else touching(unseen, around))
-        pairs = pairs.groupBy(*PAIR).agg(F.sum("overlap").alias("overlap"))
+        unseen = _long_session_candidates(long, assets, min_weight, min_overlap=2 if strongest else 1)
+        if strongest:
+            unseen = unseen.union(_with_rarest_members(long, assets, strongest))
+        if around is not None:
+            unseen = touching(unseen, around)
+        pairs = sum_overlaps(pairs, unseen.withColumn("overlap", F.lit(0)))
         pairs = _add_long_overlaps(pairs, assets, long, min_weight)
     weighed = _with_both_ends(pairs, assets).withColumn("weight", _jaccard(F.col("overlap")))
     edges = weighed.where(F.col("weight") > min_weight)
     return edges.select(*PAIR, "overlap", "weight", "source_sessions", "target_sessions")
 
 
+def _additive_counts(log: DataFrame, short_session: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    members, short, long = _by_length(memberships(log), short_session)
+    assets = members.groupBy("asset_id").agg(F.count("*").alias("sessions"))
+    return _count_pairs(short_session_pairs(short)), assets, long
+
+
 def jaccard_graph(log: DataFrame, min_weight: float = MIN_WEIGHT, short_session: int = SHORT_SESSION) -> DataFrame:
     """Pairs whose sessions with both, divided by sessions with either, lie strictly above ``min_weight``.
 
     One row per pair, smaller id first, with ``overlap``, ``weight`` and the session counts of both ends.
     """
-    members, short, long = _by_length(memberships(log), short_session)
-    assets = members.groupBy("asset_id").agg(F.count("*").alias("sessions"))
-    return jaccard_from_counts(_count_pairs(short_session_pairs(short)), assets, long, min_weight)
+    return jaccard_from_counts(*_additive_counts(log, short_session), min_weight)
+
+
+def strongest_links(log: DataFrame, k: int, short_session: int = SHORT_SESSION) -> DataFrame:
+    """For each asset (source_id) its ``k`` heaviest edges in the Jaccard graph, ranked, ties to the smaller id.
+
+    Rare assets in one huge session are all linked to each other; this finds the best links without listing those.
+    """
+    edges = jaccard_from_counts(*_additive_counts(log, short_session), strongest=k)
+    return top_k(both_directions(edges), ["source_id"], [F.desc("weight"), "target_id"], k)
 
 
 def closest_partners(members: DataFrame, k: int, short_session: int = SHORT_SESSION) -> DataFrame:
@@ -222,8 +254,8 @@ def closest_partners(members: DataFrame, k: int, short_session: int = SHORT_SESS
         targets = long.select("session_id", F.col("asset_id").alias("target_id"))
         smallest_ids = top_k(targets, ["session_id"], ["target_id"], k + 1)
         only_there = lookup(sources, smallest_ids, ["session_id"]).select(*PAIR, F.lit(0).alias("overlap"))
-        parts = counts.unionByName(elsewhere).unionByName(only_there).where(F.col("source_id") != F.col("target_id"))
-        met = lookup(parts.groupBy(*PAIR).agg(F.sum("overlap").alias("overlap")), sources, ["source_id"], "left")
+        others = sum_overlaps(counts, elsewhere, only_there.where(F.col("source_id") != F.col("target_id")))
+        met = lookup(others, sources, ["source_id"], "left")
         found = met.join(targets.withColumn("found", F.lit(1)), ["session_id", "target_id"], "left")
         counts = found.select(*PAIR, (F.col("overlap") + F.coalesce("found", F.lit(0))).alias("overlap"))
     return top_k(counts, ["source_id"], [F.desc("overlap"), "target_id"], k)

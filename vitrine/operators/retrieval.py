@@ -14,7 +14,7 @@ from vitrine.functions.vectors import dot, is_usable, norm, scaled
 from vitrine.operators.affinity import graph_affinity
 from vitrine.operators.interactions import user_asset_pairs
 from vitrine.operators.pooling import mean_vectors
-from vitrine.operators.search import VectorSearch
+from vitrine.operators.search import nearest
 from vitrine.operators.skew import lookup
 from vitrine.runtime import materialize
 from vitrine.sources.tables import VECTOR_WIDTHS
@@ -65,8 +65,7 @@ def best_unseen_assets(
     users: DataFrame, assets: DataFrame, interactions: DataFrame, k: int, recall: float | None = None
 ) -> DataFrame:
     """For users with a usable vector, the ``k`` best-scoring assets that they have never interacted with."""
-    catalog = VectorSearch(asset_vectors(assets))
-    return catalog.nearest(user_vectors(users), k, exclude=user_asset_pairs(interactions), recall=recall)
+    return nearest(user_vectors(users), asset_vectors(assets), k, exclude=user_asset_pairs(interactions), recall=recall)
 
 
 def hybrid_session_lists(
@@ -89,7 +88,7 @@ def hybrid_session_lists(
     means = session_vectors(context, content, small_groups=True).join(shares, "session_id")
     queries = means.select("session_id", scaled("vector", share).alias("vector"))
 
-    found = VectorSearch(content).nearest(queries, k, exclude=context, bonus=bonus, recall=recall)
+    found = nearest(queries, content, k, exclude=context, bonus=bonus, recall=recall)
     linked = found.join(affinity, ["session_id", "asset_id"], "left").fillna(0.0, ["graph_score"])
     explained = linked.join(shares, "session_id")
     content_score = ((F.col("score") - (1 - share) * F.col("graph_score")) / share).alias("content_score")

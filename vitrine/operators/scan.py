@@ -12,14 +12,25 @@ import pyarrow.compute as pc
 from vitrine.functions.matrices import positions, to_matrix
 from vitrine.operators.ranking import SCORE_SCALE
 
-# The most scores that a task holds at once.
+# The most scores that a task computes at once.
 SCORES_AT_ONCE = 4_000_000
 # Scores this close may tie at nine decimals.
 TIE_MARGIN = 2 / SCORE_SCALE
 
+# Query rows, item rows and their scores.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def _kth_at_least(scores: np.ndarray, k: int) -> np.ndarray | float:
+    """A close lower bound on each row's k-th best score: the k-th best among the maxima of groups of columns."""
+    width, groups = scores.shape[1], max(8 * k, 256)
+    if width <= k:
+        return -np.inf
+    if width >= 2 * groups:
+        scores = scores[:, : width - width % groups].reshape(len(scores), -1, groups).max(axis=1)
+    return np.partition(scores, -k, axis=1)[:, -k]
+
+
 @dataclass(frozen=True)
 class ItemBlock:
     """Items sorted by cell, with each one's place in id order for breaking ties."""
@@ -41,26 +52,30 @@ class ItemBlock:
     def search(self, queries: pa.RecordBatch, k: int, probes: np.ndarray | None = None) -> pa.RecordBatch:
         """Each query's top ``k`` as (query_id, rank, item_id, score).
 
-        ``probes`` marks the cells to look at per query. A query's ``adjustments`` name items to leave out (null
-        bonus) and items to score with a bonus, whatever their cell.
+        ``probes`` marks the cells to look at per query. A query may have a ``floor`` below which scores are of no
+        use, and ``adjustments``: items to leave out (null bonus) or to score with a bonus, whatever their cell.
         """
         vectors = to_matrix(queries["vector"])
-        adjusted_rows, adjusted_items, bonuses = self._adjustments(queries)
-        lifted = ~np.isnan(bonuses)
-        found = [(adjusted_rows[lifted], adjusted_items[lifted], bonuses[lifted])]
-        found[0][2][:] += self._dots(vectors, *found[0][:2])
-        held = 0
-        for rows, start, end in self._tiles(len(vectors), probes):
+        floors = np.full(len(queries), np.finfo(float).min)
+        if "floor" in queries.column_names:
+            floors = np.fmax(floors, queries["floor"].to_numpy(zero_copy_only=False))
+        adjusted = self._adjustments(queries)
+        found, held = [self._with_bonus(vectors, adjusted)], 0
+        for rows, start, end in self._tiles(len(queries), probes):
             scores = vectors[rows] @ self.matrix[start:end].T
-            inside = np.flatnonzero((adjusted_items >= start) & (adjusted_items < end))
-            inside = inside[np.isin(adjusted_rows[inside], rows)]
-            scores[np.searchsorted(rows, adjusted_rows[inside]), adjusted_items[inside] - start] = -np.inf
-            kth = np.partition(scores, -k, axis=1)[:, [-k]] if end - start > k else -np.inf
-            row, column = np.nonzero((scores >= kth - TIE_MARGIN) & (scores > -np.inf))
-            found.append((rows[row], column + start, scores[row, column]))
-            held += len(row)
-            if held > SCORES_AT_ONCE:
-                found, held = [self._best(found, k)[0]], 0
+            scores[self._within(adjusted, rows, start, end)] = -np.inf
+            contending = np.flatnonzero(scores.max(axis=1) >= floors[rows])
+            if len(contending) < len(rows):
+                rows, scores = rows[contending], scores[contending]
+            if len(rows):
+                floors[rows] = np.maximum(floors[rows], _kth_at_least(scores, k) - TIE_MARGIN)
+                row, column = np.divmod(np.flatnonzero(scores >= floors[rows, None]), end - start)
+                found.append((rows[row], column + start, scores[row, column]))
+                held += len(row)
+            if held > 3 * k * len(queries):
+                best, ranks = self._best(found, k)
+                np.maximum.at(floors, best[0][ranks == k], best[2][ranks == k] - TIE_MARGIN)
+                found, held = [best], 0
         (rows, items, scores), ranks = self._best(found, k)
         columns = [queries["query_id"].take(rows), ranks.astype(np.int32), self.ids.take(items), scores]
         return pa.record_batch(columns, names=["query_id", "rank", "item_id", "score"])
@@ -73,9 +88,20 @@ class ItemBlock:
         bonuses = entries.field("bonus").to_numpy(zero_copy_only=False)
         return np.repeat(np.arange(len(queries)), counts), positions(entries.field("item_id"), self.ids), bonuses
 
-    def _dots(self, vectors: np.ndarray, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
-        parts = np.array_split(np.arange(len(rows)), 1 + len(rows) * vectors.shape[1] // SCORES_AT_ONCE)
-        return np.concatenate([np.einsum("ij,ij->i", vectors[rows[part]], self.matrix[items[part]]) for part in parts])
+    def _with_bonus(self, vectors: np.ndarray, adjusted: Matches) -> Matches:
+        rows, items, scores = (values[~np.isnan(adjusted[2])] for values in adjusted)
+        for part in np.array_split(np.arange(len(rows)), 1 + len(rows) * vectors.shape[1] // SCORES_AT_ONCE):
+            scores[part] += np.einsum("ij,ij->i", vectors[rows[part]], self.matrix[items[part]])
+        return rows, items, scores
+
+    @staticmethod
+    def _within(adjusted: Matches, rows: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where adjusted pairs lie in the scores of some sorted query rows and a range of items."""
+        queries, items, _ = adjusted
+        near = np.flatnonzero((items >= start) & (items < end) & (queries >= rows[0]) & (queries <= rows[-1]))
+        at = np.searchsorted(rows, queries[near])
+        is_there = rows[at] == queries[near]
+        return at[is_there], items[near][is_there] - start
 
     def _tiles(self, query_count: int, probes: np.ndarray | None) -> Iterator[tuple[np.ndarray, int, int]]:
         """Groups of query rows, each with the range of items of a cell that they probe."""

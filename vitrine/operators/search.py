@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +23,18 @@ from vitrine.functions.matrices import positions, to_lists, to_matrix
 from vitrine.operators.cells import Cells, assign_cells, sample_vectors
 from vitrine.operators.ranking import best_first, top_k
 from vitrine.operators.scan import TIE_MARGIN, ItemBlock
-from vitrine.operators.skew import fan_out, lookup
-from vitrine.runtime import materialize, measured
+from vitrine.operators.skew import fan_out, lookup, number_rows, shuffle_partitions
+from vitrine.runtime import Shared, in_parallel, materialize, measured
 
 # The share of exact results that approximate jobs aim for.
 DEFAULT_RECALL = 0.97
-# Cells probed to get a first lower bound on each query's k-th score.
+# The fewest cells probed to get a first lower bound on each query's k-th score.
 SCOUTED_CELLS = 4
 CALIBRATION_QUERIES = 512
+# Identical vectors are thinned out first once they make up this share of the catalogue.
+MANY_COPIES = 0.15
+
+_RESULT = ["query_id", "rank", "item_id", "score"]
 
 # Marks, for a batch of queries, the cells to probe.
 Probe = Callable[[Cells, pa.RecordBatch], np.ndarray]
@@ -40,15 +44,58 @@ Probe = Callable[[Cells, pa.RecordBatch], np.ndarray]
 class SearchLimits:
     """Sizes that bound the memory of one task. They steer the work, never an exact result."""
 
-    broadcast_items: int = 50_000
-    broadcast_values: int = 20_000_000
+    broadcast_items: int = 100_000
+    broadcast_values: int = 24_000_000
     shard_items: int = 16_384
-    shard_queries: int = 8_192
+    shard_queries: int = 4_096
+
+
+def nearest(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    exclude: DataFrame | None = None,
+    bonus: DataFrame | None = None,
+    recall: float | None = None,
+    limits: SearchLimits | None = None,
+) -> DataFrame:
+    """Each query's ``k`` best items as (query id, rank, item id, score), ties to the smaller item id.
+
+    ``queries`` and ``items`` have one id column each and a finite ``vector``. ``exclude`` lists pairs of ids to
+    leave out. ``bonus`` lists other, distinct pairs with an amount ``bonus`` that is added to their score. With
+    ``recall`` the search is approximate and aims to find that share of the exact result; its scores are still true.
+    """
+    (query,), (item,) = (set(side.columns) - {"vector"} for side in (queries, items))
+    adjustments = None
+    for pairs, amount in ((exclude, F.lit(None)), (bonus, F.col("bonus"))):
+        if pairs is not None:
+            part = pairs.select(query, item, amount.cast("double")).toDF("query_id", "item_id", "bonus")
+            adjustments = part if adjustments is None else adjustments.union(part)
+
+    limits = limits or SearchLimits()
+    catalog = _Catalog(items.withColumnRenamed(item, "item_id"), k, limits)
+    if catalog.has_many_copies:
+        adjustments = None if adjustments is None else materialize(adjustments)
+        catalog = _Catalog(_without_surplus_copies(catalog.items, k, adjustments), k, limits)
+    found = catalog.search(queries.withColumnRenamed(query, "query_id"), adjustments, recall)
+    return found.select(*_RESULT).toDF(query, "rank", item, "score")
+
 
+def _without_surplus_copies(items: DataFrame, k: int, adjustments: DataFrame | None) -> DataFrame:
+    """Drop the copies of a vector that no query can reach.
 
-def _id_column(vectors: DataFrame) -> str:
-    (name,) = set(vectors.columns) - {"vector"}
-    return name
+    Copies tie, so they are listed in id order, and a query gets no further than k plus the copies that it adjusts.
+    """
+    groups = items.select("item_id", F.struct(F.xxhash64("vector"), F.hash("vector")).alias("copies"))
+    numbered = number_rows(groups, ["copies"], ["item_id"], "place")
+    if adjustments is None:
+        needed = numbered.where(F.col("place") <= k)
+    else:
+        per_query = lookup(adjustments, groups, ["item_id"]).groupBy("copies", "query_id").count()
+        skips = lookup(numbered, per_query.groupBy("copies").agg(F.max("count").alias("skips")), ["copies"], "left")
+        needed = skips.where(F.col("place") <= k + F.coalesce("skips", F.lit(0))).select("item_id")
+        needed = needed.union(adjustments.dropna(subset=["bonus"]).select("item_id").distinct())
+    return items.join(needed, "item_id", "left_semi")
 
 
 def _nearest_cells(count: int) -> Probe:
@@ -61,84 +108,74 @@ def _cells_above_floor(cells: Cells, queries: pa.RecordBatch) -> np.ndarray:
 
 def _gathered(adjustments: DataFrame, *keys: str) -> DataFrame:
     """Adjustments as one set per key. The key implies a bounded set of items: a shard or a small catalogue."""
-    return adjustments.groupBy(*keys).agg(
-        F.collect_set(F.struct("item_id", "bonus")).alias("adjustments"), (F.count("bonus") > 0).alias("has_bonus")
-    )
-
-
-class VectorSearch:
-    """A searchable catalogue. ``items`` and queries have one id column each and a finite ``vector``."""
-
-    def __init__(self, items: DataFrame, limits: SearchLimits | None = None):
-        self._item, self._limits = _id_column(items), limits or SearchLimits()
-        self._spark = items.sparkSession
-        self._items, size = measured(items.withColumnRenamed(self._item, "item_id"), width=F.max(F.size("vector")))
-        self._count, self._width = size["rows"], size["width"] or 0
-
-    def nearest(
-        self,
-        queries: DataFrame,
-        k: int,
-        exclude: DataFrame | None = None,
-        bonus: DataFrame | None = None,
-        recall: float | None = None,
-    ) -> DataFrame:
-        """Each query's ``k`` best items as (query id, rank, item id, score), ties to the smaller item id.
-
-        ``exclude`` lists pairs of ids to leave out. ``bonus`` lists other, distinct pairs with an amount ``bonus``
-        that is added to their score. With ``recall`` the search is approximate and aims to find that share of the
-        exact result; the scores that it returns are always true.
-        """
-        query = _id_column(queries)
-        queries = queries.withColumnRenamed(query, "query_id")
-        adjustments = None
-        for pairs, amount in ((exclude, F.lit(None)), (bonus, F.col("bonus"))):
-            if pairs is not None:
-                part = pairs.select(query, self._item, amount.cast("double")).toDF("query_id", "item_id", "bonus")
-                adjustments = part if adjustments is None else adjustments.unionByName(part)
+    entries = F.collect_set(F.struct("item_id", "bonus")).alias("adjustments")
+    return adjustments.groupBy(*keys).agg(entries, (F.count("bonus") > 0).alias("has_bonus"))
+
+
+def _search_tile(visitors: pa.Table, items: pa.Table, k: int, cell_count: int) -> pa.Table:
+    if len(visitors) == 0 or len(items) == 0:
+        ranks, scores = pa.array([], pa.int32()), pa.array([], pa.float64())
+        return pa.table([visitors["query_id"][:0], ranks, items["item_id"][:0], scores], names=_RESULT)
+    queries = pa.concat_batches(visitors.to_batches())
+    probes = np.zeros((len(queries), cell_count), bool)
+    rows = np.repeat(np.arange(len(queries)), pc.list_value_length(queries["cells"]).fill_null(0))
+    probes[rows, pc.list_flatten(queries["cells"]).to_numpy()] = True
+    return pa.table(ItemBlock.of(items).search(queries, k, probes))
 
+
+class _Catalog:
+    """Stored (item_id, vector) rows, searched for the top ``k`` of (query_id, vector) rows."""
+
+    def __init__(self, items: DataFrame, k: int, limits: SearchLimits):
+        self._spark, self._k, self._limits = items.sparkSession, k, limits
+        different = F.approx_count_distinct(F.xxhash64("vector"))
+        self.items, size = measured(items, width=F.max(F.size("vector")), different=different)
+        self._count, self._width = size["rows"], size["width"] or 1
+        self._is_small = self._count <= min(limits.broadcast_items, limits.broadcast_values // self._width)
+        self.has_many_copies = size["different"] < (1 - MANY_COPIES) * self._count
+
+    def search(self, queries: DataFrame, adjustments: DataFrame | None, recall: float | None) -> DataFrame:
         if self._count == 0:
-            found = self._spark.createDataFrame([], self._result_schema(queries))
-        elif recall is None:
-            found = self._exact(queries, k, adjustments)
-        else:
-            queries = materialize(queries)
-            adjustments = None if adjustments is None else materialize(adjustments)
-            probe = _nearest_cells(self._cells_for_recall(queries, k, adjustments, recall))
-            found = (self._search_broadcast if self._is_small else self._search_shards)(queries, k, adjustments, probe)
-        return found.select("query_id", "rank", "item_id", "score").toDF(query, "rank", self._item, "score")
-
-    @property
-    def _is_small(self) -> bool:
-        return self._count <= min(self._limits.broadcast_items, self._limits.broadcast_values // self._width)
+            return self._spark.createDataFrame([], self._result_schema(queries))
+        if recall is None and self._is_small:
+            return self._exact(queries, adjustments)
+        queries, adjustments, _ = in_parallel(
+            self._spark,
+            lambda: materialize(queries),
+            lambda: None if adjustments is None else materialize(adjustments),
+            lambda: self._index,
+        )
+        if recall is None:
+            return self._exact(queries, adjustments)
+        probe = _nearest_cells(self._cells_for_recall(queries, adjustments, recall))
+        return (self._search_broadcast if self._is_small else self._search_shards)(queries, adjustments, probe)
 
     @cached_property
-    def _index(self) -> tuple[DataFrame, Broadcast]:
+    def _index(self) -> tuple[DataFrame, Shared[Cells]]:
         """The items with their cells, and the summary of at most ``MAX_CELLS`` cells."""
-        indexed, cells = assign_cells(self._items, "item_id", self._count, self._width)
-        return indexed, self._spark.sparkContext.broadcast(cells)
+        indexed, cells = assign_cells(self.items, "item_id", self._count, self._width)
+        return indexed, Shared(self._spark, cells)
 
     def _result_schema(self, queries: DataFrame) -> str:
-        query_type, item_type = dict(queries.dtypes)["query_id"], dict(self._items.dtypes)["item_id"]
+        query_type, item_type = dict(queries.dtypes)["query_id"], dict(self.items.dtypes)["item_id"]
         return f"query_id {query_type}, rank int, item_id {item_type}, score double"
 
-    def _exact(self, queries: DataFrame, k: int, adjustments: DataFrame | None) -> DataFrame:
+    def _exact(self, queries: DataFrame, adjustments: DataFrame | None) -> DataFrame:
         if self._is_small:
-            return self._search_broadcast(queries, k, adjustments, None)
-        queries = materialize(queries)
-        adjustments = None if adjustments is None else materialize(adjustments)
-        scouted = self._search_shards(queries, k, adjustments, _nearest_cells(SCOUTED_CELLS))
-        floors = scouted.where(F.col("rank") == k).select("query_id", (F.col("score") - TIE_MARGIN).alias("floor"))
-        return self._search_shards(queries.join(floors, "query_id", "left"), k, adjustments, _cells_above_floor)
+            return self._search_broadcast(queries, adjustments, None)
+        cells_for_k = ceil(self._k / self._index[1].value.sizes.mean())
+        scouted = self._search_shards(queries, adjustments, _nearest_cells(SCOUTED_CELLS * cells_for_k))
+        kth = scouted.where(F.col("rank") == self._k).select("query_id", (F.col("score") - TIE_MARGIN).alias("floor"))
+        return self._search_shards(queries.join(materialize(kth), "query_id", "left"), adjustments, _cells_above_floor)
 
-    def _cells_for_recall(self, queries: DataFrame, k: int, adjustments: DataFrame | None, recall: float) -> int:
+    def _cells_for_recall(self, queries: DataFrame, adjustments: DataFrame | None, recall: float) -> int:
         """How many cells a query must probe, judged by where the exact results of a sample of queries lie."""
         indexed, cells = self._index
         sample = sample_vectors(queries, "query_id", CALIBRATION_QUERIES)
         sampled = self._spark.createDataFrame(sample, queries.schema)
         if adjustments is not None:
             adjustments = adjustments.join(F.broadcast(sampled.select("query_id")), "query_id", "left_semi")
-        truth = self._exact(sampled, k, adjustments).join(indexed.select("item_id", "cell"), "item_id")
+        truth = self._exact(sampled, adjustments).join(indexed.select("item_id", "cell"), "item_id")
         if adjustments is not None:
             # Items with a bonus are scored whichever cells are probed.
             truth = truth.join(adjustments, ["query_id", "item_id"], "left_anti")
@@ -149,27 +186,22 @@ class VectorSearch:
         needed = probe_order[positions(wanted["query_id"], sample["query_id"]), wanted["cell"].to_numpy()] + 1
         return int(np.quantile(needed, recall, method="higher"))
 
-    def _search_broadcast(
-        self, queries: DataFrame, k: int, adjustments: DataFrame | None, probe: Probe | None
-    ) -> DataFrame:
-        items, cells = self._index if probe else (self._items, None)
-        block = self._spark.sparkContext.broadcast(items.toArrow())
+    def _search_broadcast(self, queries: DataFrame, adjustments: DataFrame | None, probe: Probe | None) -> DataFrame:
+        items, cells = self._index if probe else (self.items, None)
+        block, k = Shared(self._spark, ItemBlock.of(items.toArrow())), self._k
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            catalog = None
             for batch in filter(len, batches):
-                catalog = catalog or ItemBlock.of(block.value)
-                yield catalog.search(batch, k, probe(cells.value, batch) if probe else None)
+                yield block.value.search(batch, k, probe(cells.value, batch) if probe else None)
 
         rows = fan_out(queries, "query_id")
         if adjustments is not None:
-            known = lookup(adjustments, self._items.select("item_id"), ["item_id"], "left_semi")
+            known = lookup(adjustments, self.items.select("item_id"), ["item_id"], "left_semi")
             rows = rows.join(_gathered(known, "query_id"), "query_id", "left")
         return rows.mapInArrow(search, self._result_schema(queries))
 
-    def _search_shards(self, queries: DataFrame, k: int, adjustments: DataFrame | None, probe: Probe) -> DataFrame:
-        items, cells = self._sharded_items(), self._index[1]
-        visits = self._route(queries, probe)
+    def _search_shards(self, queries: DataFrame, adjustments: DataFrame | None, probe: Probe) -> DataFrame:
+        items, visits = self._sharded_items(), self._route(queries, probe)
         if adjustments is not None:
             placed = _gathered(lookup(adjustments, items.select("item_id", "shard"), ["item_id"]), "query_id", "shard")
             visits = visits.join(placed, ["query_id", "shard"], "full")
@@ -179,23 +211,17 @@ class VectorSearch:
         # A shard that many queries visit is copied, and its visitors are dealt out among the copies.
         copies = visits.groupBy("shard").agg(F.ceil(F.count("*") / self._limits.shard_queries).alias("copies"))
         dealt = lookup(visits, copies, ["shard"]).withColumn("copy", F.pmod(F.xxhash64("query_id"), "copies"))
-        visitors = dealt.join(queries.select("query_id", "vector"), "query_id")
-        hosts = lookup(items, copies, ["shard"]).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-
-        def search(visiting: pa.Table, hosted: pa.Table) -> pa.Table:
-            if len(visiting) == 0 or len(hosted) == 0:
-                ranks, scores = pa.array([], pa.int32()), pa.array([], pa.float64())
-                empty = [visiting["query_id"][:0], ranks, hosted["item_id"][:0], scores]
-                return pa.table(empty, names=["query_id", "rank", "item_id", "score"])
-            batch = pa.concat_batches(visiting.to_batches())
-            probes = np.zeros((len(batch), len(cells.value.sizes)), bool)
-            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["cells"]).fill_null(0))
-            probes[rows, pc.list_flatten(batch["cells"]).to_numpy()] = True
-            return pa.table(ItemBlock.of(hosted).search(batch, k, probes))
-
-        tile = ["shard", "copy"]
-        tiles = fan_out(visitors, *tile).groupBy(*tile).cogroup(fan_out(hosts.toDF(*hosts.columns), *tile).groupBy(*tile))
-        found = tiles.applyInArrow(search, self._result_schema(queries))
+        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+        hosts = lookup(items, copies, ["shard"]).withColumn("copy", every_copy)
+        partitions = shuffle_partitions(self._spark)
+        task = ((F.col("shard") * F.col("copies") + F.col("copy")) % partitions).cast("int")
+        visitors, hosts = (
+            side.toDF(*side.columns).withColumn("task", task).repartitionById(partitions, "task")
+            for side in (dealt.join(queries, "query_id"), hosts)
+        )
+        k, cell_count, schema = self._k, len(self._index[1].value.sizes), self._result_schema(queries)
+        tiles = visitors.groupBy("task", "shard", "copy").cogroup(hosts.groupBy("task", "shard", "copy"))
+        found = tiles.applyInArrow(lambda left, right: _search_tile(left, right, k, cell_count), schema)
         return top_k(found.drop("rank"), ["query_id"], [best_first("score"), "item_id"], k)
 
     def _sharded_items(self) -> DataFrame:
@@ -224,4 +250,5 @@ class VectorSearch:
                         columns = [batch["query_id"].take(rows), np.full(len(rows), shard), probed]
                         yield pa.record_batch(columns, names=["query_id", "shard", "cells"])
 
-        return queries.mapInArrow(route, f"query_id {dict(queries.dtypes)['query_id']}, shard bigint, cells array<int>")
+        query_type = dict(queries.dtypes)["query_id"]
+        return queries.mapInArrow(route, f"query_id {query_type}, shard bigint, cells array<int>")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.runtime import materialize, measured
@@ -31,9 +31,14 @@ def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     return F.broadcast(distinct) if size["rows"] <= BROADCAST_KEYS else distinct
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows over all shuffle partitions ahead of work that is large next to their size in bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def expand(rows: DataFrame, keys: Sequence[str], count: Column, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from math import ceil, gcd
 
 import numpy as np
@@ -14,7 +15,7 @@ from vitrine.functions.times import DAY, date_of_seconds, floor_to, utc_date
 from vitrine.operators.interactions import interaction_counts
 from vitrine.operators.ranking import top_k
 from vitrine.operators.requests import MAX_PERIOD
-from vitrine.operators.skew import lookup
+from vitrine.operators.skew import fan_out, lookup
 from vitrine.runtime import materialize
 
 # How many of the requested periods are ranked in full to prune the assets of the others.
@@ -89,24 +90,32 @@ def window_starts(time: Column, period: int, slide: int) -> Column:
 
 
 def window_counts(slots: DataFrame, period: int, slide: int) -> DataFrame:
-    """Sum counts per asset and ``slot_start`` into sliding windows."""
-    coarse = _total(slots, "asset_id", floor_to(F.col("slot_start"), slide).alias("slot_start"))
-    windows = coarse.withColumn("window_start", F.explode(window_starts(F.col("slot_start"), period, slide)))
-    return _total(windows, "window_start", "asset_id")
+    """Sum counts per asset and ``slot_start`` into sliding windows.
 
+    A slot's count enters at its first window and leaves after its last, so one row per slot is shuffled however
+    many windows overlap. The span of the log bounds an asset's slots, whatever its traffic.
+    """
+    starts, count = window_starts(F.col("slot_start"), period, slide), F.col("interaction_count")
+    enters = F.struct(F.array_min(starts).alias("since"), count)
+    leaves = F.struct((F.array_max(starts) + slide).alias("since"), (-count).alias("interaction_count"))
+    changes = fan_out(slots, "asset_id").select("asset_id", F.inline(F.array(enters, leaves)))
+    in_time = Window.partitionBy("asset_id").orderBy("since")
+    levels = _total(changes, "asset_id", "since").withColumns(
+        {"until": F.lead("since").over(in_time) - slide, "interaction_count": F.sum(count).over(in_time)}
+    )
+    windows = F.explode(F.sequence("since", "until", F.lit(slide))).alias("window_start")
+    return levels.where(count > 0).select(windows, "asset_id", count)
 
-def sliding_counts(interactions: DataFrame, slides: Mapping[int, int]) -> DataFrame:
-    """Counts per asset and window for several series, given as period: slide.
 
-    Interactions are counted per slot first, so it is slots that are copied to their windows.
-    """
+def sliding_counts(interactions: DataFrame, slides: Mapping[int, int]) -> DataFrame:
+    """Counts per asset and window for several series, given as period: slide, from one count per slot."""
     slotted = interactions.withColumn("slot_start", floor_to(F.col("event_time"), gcd(*slides.values())))
     slots = interaction_counts(slotted, "asset_id", "slot_start")
-    result = None
-    for period, slide in slides.items():
-        series = window_counts(slots, period, slide).select(F.lit(period).alias("period_seconds"), "*")
-        result = series if result is None else result.unionByName(series)
-    return result
+    series = [
+        window_counts(slots, period, slide).select(F.lit(period).alias("period_seconds"), "*")
+        for period, slide in slides.items()
+    ]
+    return reduce(DataFrame.union, series)
 
 
 def nightly_counts(interactions: DataFrame, periods: Sequence[int]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.times import utc_date
 from vitrine.operators.affinity import graph_recommendations
-from vitrine.operators.cooccurrence import jaccard_graph
+from vitrine.operators.cooccurrence import jaccard_graph, strongest_links
 from vitrine.operators.evaluation import hit_rates, mean_predictions, next_item_metrics, squared_errors
 from vitrine.operators.interactions import rating_examples
 from vitrine.operators.ranking import leaders
@@ -23,6 +23,7 @@ from vitrine.operators.sessions import (
     purchase_sessions,
     split_sessions,
 )
+from vitrine.operators.skew import lookup
 from vitrine.plans import HOLDOUT_START
 from vitrine.runtime import in_parallel, materialize
 from vitrine.sources.tables import read_tables
@@ -70,11 +71,12 @@ def next_item_evaluation(
     """Predict each session's last purchase from the one before, by the purchase graph and by popularity."""
     sessions, log = read_tables(spark, data_dir, "sessions", "session_events")
     purchases = materialize(purchase_sessions(log.where(F.col("action_type") == PURCHASE)))
-    graph, queries, targets = _graph_and_holdout(sessions, purchases, cutoff, 1)
-    by_graph = graph_recommendations(queries, graph, max(ks)).drop("score").withColumn("method", F.lit("graph"))
+    train, test = (of_sessions(purchases, side) for side in split_sessions(sessions, cutoff))
+    links, (queries, targets) = in_parallel(spark, lambda: strongest_links(train, max(ks)), lambda: hold_out_last(test, 1))
+    linked = lookup(queries, links.withColumnRenamed("source_id", "asset_id"), ["asset_id"])
+    by_graph = linked.select("session_id", "rank", F.col("target_id").alias("asset_id"), F.lit("graph").alias("method"))
 
-    earlier, _ = split_sessions(sessions, cutoff)
-    counts = of_sessions(purchases, earlier).groupBy("asset_id").count()
+    counts = train.groupBy("asset_id").count()
     offered = queries.withColumn("popular", leaders(counts, "asset_id", "count", max(ks) + 1))
     listed = offered.select("session_id", F.posexplode(F.array_remove("popular", F.col("asset_id"))))
     by_popularity = listed.select("session_id", F.col("pos") + 1, "col", F.lit("popular"))

@@ -22,7 +22,7 @@ from vitrine.operators.preparation import (
     with_movie_features,
 )
 from vitrine.operators.ranking import most_popular_unseen
-from vitrine.operators.search import VectorSearch
+from vitrine.operators.search import nearest
 from vitrine.operators.skew import lookup
 from vitrine.operators.vocabulary import fit_vocabulary
 from vitrine.operators.walks import important_neighbors, index_edges, sample_walks, walk_pairs
@@ -69,7 +69,7 @@ def _load(saved: SavedVectors) -> list[DataFrame]:
 
 
 def _best_unseen(users: DataFrame, movies: DataFrame, train: DataFrame, k: int) -> DataFrame:
-    return VectorSearch(movies.select("movie_id", "vector")).nearest(users.select("user_id", "vector"), k, exclude=train)
+    return nearest(users.select("user_id", "vector"), movies.select("movie_id", "vector"), k, exclude=train)
 
 
 def _titled(lists: DataFrame, movies: DataFrame) -> DataFrame:
@@ -90,8 +90,7 @@ def movie_train_and_recommend(
     recommender = experiment.recommender(USER_TO_MOVIE, schedule)
     positives = experiment.train.select("user_id", "movie_id", "position", F.lit(1.0))
     model = recommender.fit(positives.toDF("query_id", "item_id", "position", "weight"))
-    users, items = in_parallel(spark, lambda: recommender.user_vectors(model), lambda: recommender.item_vectors(model))
-    return _titled(experiment.publish(OutputFolder(spark, output_dir), users, items, k), movies)
+    return _titled(experiment.publish(OutputFolder(spark, output_dir), *recommender.vectors(model), k), movies)
 
 
 def movie_reload_and_recommend(

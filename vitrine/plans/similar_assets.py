@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.retrieval import cosine_vectors
-from vitrine.operators.search import DEFAULT_RECALL, VectorSearch
+from vitrine.operators.search import DEFAULT_RECALL, nearest
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_table, read_tables
 
 
 def _most_similar(wanted: DataFrame, assets: DataFrame, k: int, recall: float | None = None) -> DataFrame:
     by_text = {"text_embedding": 1}
-    catalog = VectorSearch(cosine_vectors(assets, by_text).withColumnRenamed("asset_id", "neighbor_id"))
+    catalog = cosine_vectors(assets, by_text).withColumnRenamed("asset_id", "neighbor_id")
     themselves = wanted.select("asset_id", F.col("asset_id").alias("neighbor_id"))
-    found = catalog.nearest(cosine_vectors(wanted, by_text), k, exclude=themselves, recall=recall)
+    found = nearest(cosine_vectors(wanted, by_text), catalog, k, exclude=themselves, recall=recall)
     return found.withColumnRenamed("score", "similarity")
 
 

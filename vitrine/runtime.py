@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any, Generic, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,20 +16,24 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
-    # Split the partitions of hot join keys, even where that costs a later shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+SESSION_DEFAULTS = [
+    # Split the partitions of hot join keys early, and even where that costs a later shuffle.
+    {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},
+    {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m"},
+    # Spark's estimates count a whole vector as one number, so they are trusted only for tiny tables. Anything
+    # larger is broadcast only once a shuffle has measured it.
+    {"spark.sql.autoBroadcastJoinThreshold": "2m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m"},
     # JSON that repeats a key is still well formed; the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+    {"spark.sql.variant.allowDuplicateKeys": "true"},
+]
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the operators rely on."""
-    for name, value in SESSION_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply each group of settings that the operators are designed for, unless the session sets part of it itself."""
+    for group in SESSION_DEFAULTS:
+        if all(spark.conf.get(name, None) is None for name in group):
+            for name, value in group.items():
+                spark.conf.set(name, value)
     return spark
 
 
@@ -64,6 +68,18 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str,
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+class Shared(Generic[T]):
+    """A broadcast dataclass. Only its fields are pickled, because executors may not be able to import its class."""
+
+    def __init__(self, spark: SparkSession, instance: T):
+        self._kind, self._fields = type(instance), spark.sparkContext.broadcast(vars(instance))
+
+    @property
+    def value(self) -> T:
+        """The instance, wherever this is read."""
+        return self._kind(**self._fields.value)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

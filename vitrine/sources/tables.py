@@ -69,10 +69,15 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
         raise ValueError(f"{source} lacks the required columns: {', '.join(missing)}")
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a source table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read ``<data_dir>/<table>.parquet`` for each table, with its declared schema."""
     configure(spark)
-    return [spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet") for table in tables]
+    return [spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table)) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.runtime import configure, materialize
+from vitrine.sources import files
 from vitrine.sources.store import OutputFolder
-from vitrine.sources.tables import SCHEMAS, read_table
+from vitrine.sources.tables import SCHEMAS, read_table, table_path
+
+BACKFILL_FILE_BYTES = 8 << 20
 
 
 class LiveTable(Protocol):
@@ -30,10 +35,11 @@ def file_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: in
 
 
 def backfill_stream(spark: SparkSession, data_dir: str, table: str, output: OutputFolder, batches: int) -> DataFrame:
-    """Copy a source table into an output folder's inbox, and stream it from there in equal batches."""
+    """Copy a source table into an output folder's inbox, a stretch of time per file, and stream it from there."""
     rows, inbox = read_table(spark, data_dir, table), f"{output.path}/inbox"
-    files_per_batch = max(1, len(rows.inputFiles()))
-    rows.repartition(batches * files_per_batch).write.mode("append").parquet(inbox)
+    files_per_batch = ceil(files.size(spark, table_path(data_dir, table)) / (batches * BACKFILL_FILE_BYTES))
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    rows.repartitionByRange(batches * files_per_batch, *times, F.hash("*")).write.mode("append").parquet(inbox)
     return file_stream(spark, inbox, table, files_per_batch)
 
 
