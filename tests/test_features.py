@@ -9,7 +9,7 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from tests.support import assert_matches_sql, assert_rows, frame, records, run_sql, sample_dir, sql_of, tuples, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql, sample_dir, sql_of, tuples, write_tables
 from vitrine.functions.encoders import HashingEncoder
 from vitrine.functions.times import epoch_hour, utc_date, week_start
 from vitrine.functions.vectors import cosine, is_usable, is_whole

@@ -9,7 +9,7 @@ import pytest
 from vitrine.models.graph import GraphNetwork
 from vitrine.models.rating import RatingNetwork
 from vitrine.models.sequence import SequenceNetwork
-from vitrine.models.shard import Shard
+from vitrine.models.shard import NO_EMBEDDINGS, Shard
 
 STEP = 1e-6
 
@@ -65,9 +65,8 @@ def test_gradients_match_finite_differences(case):
     network, frames = CASES[case]
     rng = np.random.default_rng(0)
     parts = [pa.table({name: pa.array(rows)}) for name, rows in frames().items()]
-    nothing = pa.schema({"feature": pa.string(), "value": pa.string(), "vector": pa.list_(pa.float32())}).empty_table()
     rows = pa.concat_tables(parts, promote_options="default")
-    shard = Shard(network.inputs, rows, nothing, network.initial_weights(rng), seed=1)
+    shard = Shard(network.inputs, network.initial_weights(rng), rows, NO_EMBEDDINGS, seed=1)
     parameters, objective = shard.parameters, network.objective(shard)
     for group in (parameters.weights, parameters.tables):
         group.update({name: values.astype(np.float64) for name, values in group.items()})

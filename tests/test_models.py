@@ -83,6 +83,17 @@ def test_reloading_serves_the_same_lists_without_training(spark, odd_dir, movie_
     assert_rows(unscored, tuples(run_sql(odd_dir, fallback)))
 
 
+def test_pair_predictions_are_dot_products_of_the_saved_vectors(spark, odd_dir, movie_model):
+    output, _ = movie_model
+    saved = SavedVectors(output).load(["user_id", "movie_id"])
+    users, items = ({int(row["value"]): np.array(row["vector"]) for row in records(side)} for side in saved)
+    expected = []
+    for user, movie in tuples(run_sql(odd_dir, "SELECT DISTINCT user_id, movie_id FROM ratings")):
+        known = (user in users, movie in items)
+        expected.append((user, movie, *known, float(users[user] @ items[movie]) if all(known) else None))
+    assert_rows(movie_models.movie_pair_predictions(spark, odd_dir, output.path), expected)
+
+
 def test_incomplete_model_files_are_refused(spark, output, stop_before_writing):
     saved = SavedVectors(output)
     vocabulary = frame(spark, [("user_id", "1", 0, 4)], "feature string, value string, value_index bigint, row_count bigint")

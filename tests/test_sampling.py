@@ -6,7 +6,16 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support import assert_near_expectation, assert_rows, frame, ranked_lists, records, reordered_copy, run_sql, tuples
+from tests.support import (
+    assert_near_expectation,
+    assert_rows,
+    frame,
+    ranked_lists,
+    records,
+    reordered_copy,
+    run_sql,
+    tuples,
+)
 from vitrine.operators.sampling import sample_negatives
 from vitrine.operators.walks import walk_pairs
 from vitrine.plans.movies import negative_samples, walk_neighbors, walk_training_pairs

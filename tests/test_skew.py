@@ -27,8 +27,10 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_numbering_is_exact_across_ranges(spark, settings):
+@pytest.mark.parametrize("large_group", [0, 300, 800, 1000])
+def test_numbering_is_exact_in_windows_and_across_ranges(spark, settings, monkeypatch, large_group):
     settings(UNCOALESCED)
+    monkeypatch.setattr(skew, "LARGE_GROUP", large_group)
     rng = random.Random(1)
     rows = [(rng.choice("aaaabc"), rng.randrange(40)) for _ in range(900)] + [("lonely", 7)]
     sizes, seen, expected = Counter(key for key, _ in rows), Counter(), []
@@ -40,6 +42,7 @@ def test_numbering_is_exact_across_ranges(spark, settings):
 
 def test_numbering_spreads_even_identical_rows(spark, settings, monkeypatch):
     settings(UNCOALESCED)
+    monkeypatch.setattr(skew, "LARGE_GROUP", 1000)
     stored = []
     monkeypatch.setattr(skew, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
     copies = materialize(spark.range(0, 8000, 1, 8).select(F.lit("k").alias("key"), F.lit(1).alias("value")))

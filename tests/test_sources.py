@@ -9,7 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, frame, records, reordered_copy, run_sql, sample_dir, sql_of, uuid_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    records,
+    reordered_copy,
+    run_sql,
+    sample_dir,
+    sql_of,
+    uuid_of,
+)
 from vitrine.plans import graphs, loads, movies, reports
 from vitrine.runtime import CHECKPOINT_SETTING, new_shared_folder
 from vitrine.sources import store

@@ -1,12 +1,14 @@
-"""Streams that are stopped in the middle of a batch, resumed, and sent some rows again, still equal the batch result."""
+"""Streams that are stopped within a batch, resumed, and sent some rows again still equal the batch result."""
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import assert_matches_sql, sample_dir
 from vitrine.operators.cooccurrence import jaccard_graph
-from vitrine.operators.sessions import of_sessions, split_sessions
+from vitrine.operators.filters import of_sessions
+from vitrine.operators.sessions import split_sessions
 from vitrine.plans import HOLDOUT_START, streams_sql
 from vitrine.sources.tables import read_tables
 from vitrine.streaming.interactions import InteractionLog, TrendBoard, UserEdgeTable
@@ -14,6 +16,14 @@ from vitrine.streaming.runner import file_stream
 from vitrine.streaming.sessions import LiveRecommendations, LiveSessionGraph, SessionContexts
 
 
+def stopping_after_the_batch(writer, apply_batch, attach=DataStreamWriter.foreachBatch):
+    def apply_and_stop(rows, batch_id):
+        apply_batch(rows, batch_id)
+        raise RuntimeError("stopped before progress was saved")
+
+    return attach(writer, apply_and_stop)
+
+
 def recommendations(output):
     sessions, log = read_tables(output.spark, sample_dir("sf0.001"), "sessions", "session_events")
     earlier, later = split_sessions(sessions, HOLDOUT_START)
@@ -24,20 +34,21 @@ def bounded_edges(output):
     return UserEdgeTable(output, resend_horizon="90 days")
 
 
+# Per case: the table, its source, the stored table before whose write it stops (None: after all), and its SQL.
 CASES = {
-    "log": (InteractionLog, "interactions", "interactions", streams_sql.STREAM_INTERACTION_INGEST_SQL),
+    "log": (InteractionLog, "interactions", None, streams_sql.STREAM_INTERACTION_INGEST_SQL),
     "trends": (TrendBoard, "interactions", "top_assets", streams_sql.STREAM_TREND_COUNTS_SQL),
-    "edges": (UserEdgeTable, "interactions", "user_edges", streams_sql.STREAM_USER_EDGES_SQL),
+    "edges": (UserEdgeTable, "interactions", None, streams_sql.STREAM_USER_EDGES_SQL),
     "edges with a horizon": (bounded_edges, "interactions", "user_edges", streams_sql.STREAM_USER_EDGES_SQL),
     "graph": (LiveSessionGraph, "session_events", "session_members", streams_sql.STREAM_SESSION_GRAPH_SQL),
-    "contexts": (SessionContexts, "session_events", "contexts", streams_sql.STREAM_SESSION_CONTEXT_SQL),
+    "contexts": (SessionContexts, "session_events", None, streams_sql.STREAM_SESSION_CONTEXT_SQL),
     "lists": (recommendations, "session_events", "recommendations", streams_sql.STREAM_SESSION_RECOMMENDATIONS_SQL),
 }
 
 
 @pytest.mark.parametrize("case", CASES)
-def test_stream_resumes_without_losing_or_doubling(spark, tmp_path, output, stop_before_writing, case):
-    open_table, source, written_last, sql = CASES[case]
+def test_stream_resumes_without_losing_or_doubling(spark, tmp_path, output, monkeypatch, stop_before_writing, case):
+    open_table, source, unwritten, sql = CASES[case]
     data_dir, inbox = sample_dir("sf0.001"), tmp_path / "inbox"
     rows = pq.read_table(f"{data_dir}/{source}.parquet")
 
@@ -51,7 +62,10 @@ def test_stream_resumes_without_losing_or_doubling(spark, tmp_path, output, stop
     catch_up()
     pq.write_table(rows[::2], inbox / "second.parquet")
     pq.write_table(rows[::3], inbox / "resent.parquet")
-    stop_before_writing(written_last)
-    with pytest.raises(StreamingQueryException, match="stopped"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        if unwritten:
+            stop_before_writing(unwritten)
+        else:
+            patch.setattr(DataStreamWriter, "foreachBatch", stopping_after_the_batch)
         catch_up()
     assert_matches_sql(catch_up(), data_dir, sql)

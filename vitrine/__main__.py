@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
             elif kind:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
-        command.add_argument("--result", help="a new folder for the result as Parquet; without it, the first rows print")
+        command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 

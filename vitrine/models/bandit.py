@@ -80,7 +80,8 @@ def replay(offers: DataFrame, stages: int, policies: Mapping[str, float], seed:
     entrants = [F.struct(F.lit(name).alias("policy"), F.lit(float(x)).alias("daring")) for name, x in policies.items()]
     offers = offers.select("*", F.inline(F.array(*entrants)))
     kept = [*LEVELS, "reward", *CONTEXT]
-    outcomes = {"genre_outcome": F.col("reward") - 0.5, "movie_id_outcome": F.col("reward") - 0.5 - F.col("genre_estimate")}
+    centred = F.col("reward") - 0.5
+    outcomes = {"genre_outcome": centred, "movie_id_outcome": centred - F.col("genre_estimate")}
     estimate, doubt = _estimate_and_doubt()
     bound = estimate + F.col("daring") * doubt
     preference = [part for level in LEVELS for part in (f"{level}_bound", random_key(seed, level, "user_id", level))]

@@ -51,8 +51,13 @@ class Parameters:
         """Add to the gradient of a dense weight."""
         self.gradients[name] = self.gradients[name] + gradient if name in self.gradients else gradient
 
-    def dense(self, name: str, inputs: np.ndarray, relu: bool = False) -> tuple[np.ndarray, Backward]:
-        """A fully connected layer, with a bias if the weights have a ``<name>_bias``."""
+    def dense(
+        self, name: str, inputs: np.ndarray, relu: bool = False, learned: int | None = None
+    ) -> tuple[np.ndarray, Backward]:
+        """A fully connected layer, with a bias if the weights have a ``<name>_bias``.
+
+        If only the first ``learned`` input columns depend on parameters, only they get a gradient.
+        """
         matrix, bias = self.weights[name], f"{name}_bias"
         outputs = inputs @ matrix.T + self.weights.get(bias, 0)
         if relu:
@@ -63,7 +68,7 @@ class Parameters:
             self.record(name, gradient.T @ inputs)
             if bias in self.weights:
                 self.record(bias, gradient.sum(axis=0))
-            return gradient @ matrix
+            return gradient @ matrix[:, :learned]
 
         return outputs, backward
 

@@ -14,6 +14,7 @@ from vitrine.functions.matrices import positions, to_matrix
 from vitrine.models.layers import Backward, Parameters
 
 INITIAL_EMBEDDING_RANGE = 0.05
+NO_EMBEDDINGS = pa.schema({"feature": "string", "value": "string", "vector": pa.list_(pa.float32())}).empty_table()
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,9 @@ class Shard:
     def __init__(
         self,
         inputs: Sequence[Inputs],
+        weights: Mapping[str, np.ndarray],
         rows: pa.Table,
         stored: pa.Table,
-        weights: Mapping[str, np.ndarray],
         seed: int | None = None,
     ):
         self.frames: dict[str, pa.Table] = {}
@@ -80,7 +81,8 @@ class Shard:
         """The sum of some rows' embeddings and of their features projected by the weight ``<frame>_projection``."""
         parts = self._embeddings(inputs, rows)
         if inputs.feature_width:
-            parts.append(self.parameters.dense(f"{inputs.frame}_projection", self._features[inputs.frame][rows]))
+            features = self._features[inputs.frame][rows]
+            parts.append(self.parameters.dense(f"{inputs.frame}_projection", features, learned=0))
 
         def backward(gradient: np.ndarray) -> None:
             for _, step in parts:

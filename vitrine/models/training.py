@@ -8,8 +8,10 @@ thus stay DataFrames of any size. Only the dense layers, whose size the architec
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from math import ceil
 from typing import Protocol
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.draws import DEFAULT_SEED
 from vitrine.functions.matrices import to_lists, to_vectors
 from vitrine.models.layers import Optimizer
-from vitrine.models.shard import Inputs, Shard
+from vitrine.models.shard import NO_EMBEDDINGS, Inputs, Shard
 from vitrine.operators.pooling import mean_vectors
 from vitrine.operators.skew import lookup, shuffle_partitions
 from vitrine.operators.vocabulary import VOCABULARY_KEY
@@ -38,6 +40,7 @@ NEGATIVE_POOL = 4096
 # Dense weights are averaged in pieces of this many values, so that many tasks share a large layer.
 WEIGHT_PIECE = 4096
 
+_LOG = logging.getLogger(__name__)
 _ROWS = "feature string, value string, weight double, vector array<float>"
 # Rows of the parameter table that are no embeddings.
 _WEIGHTS, _LOSS, _SETTINGS = "#weights", "#loss", "#settings"
@@ -95,11 +98,14 @@ def deal(rows: DataFrame, key: str, shards: int, within: Sequence[str] = ()) ->
     return dealt.select(*rows.columns, F.pmod(F.xxhash64(key, piece), F.lit(shards)).cast("int").alias("shard"))
 
 
-def negative_pools(items: DataFrame, item: str, catalog: int, shards: int) -> DataFrame:
-    """(shard, item) rows that give every shard a uniform sample of a catalogue of the given size."""
-    pools = max(1, ceil(catalog / NEGATIVE_POOL))
-    first = F.pmod(F.xxhash64(F.lit("pool"), item), F.lit(pools)).cast("int")
-    return items.select(F.explode(F.sequence(first, F.lit(shards - 1), F.lit(pools))).alias("shard"), item)
+def with_negative_pools(used: DataFrame, catalog: DataFrame, catalog_size: int, shards: int) -> DataFrame:
+    """The distinct (shard, item) rows of ``used``, plus a uniform sample of the catalogue per shard (``in_pool``)."""
+    _, item = used.columns
+    pools = F.lit(max(1, ceil(catalog_size / NEGATIVE_POOL)))
+    first_shard = F.pmod(F.xxhash64(F.lit("pool"), item), pools).cast("int")
+    pooled = catalog.select(F.explode(F.sequence(first_shard, F.lit(shards - 1), pools)), item, F.lit(True))
+    rows = used.withColumn("in_pool", F.lit(False)).union(pooled)
+    return rows.groupBy("shard", item).agg(F.bool_or("in_pool").alias("in_pool"))
 
 
 class ShardedFrames:
@@ -107,41 +113,51 @@ class ShardedFrames:
 
     def __init__(self, frames: Mapping[str, DataFrame], inputs: Sequence[Inputs], shards: int):
         parts = []
-        for name, rows in frames.items():
-            fields = rows.drop("shard").schema.toNullable()
-            parts.append(rows.select("shard", F.struct(*fields.names).cast(fields).alias(name)))
-        self.rows = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
-        self._partitions = min(shards, shuffle_partitions(self.rows.sparkSession))
+        for name, frame in frames.items():
+            fields = frame.drop("shard").schema.toNullable()
+            parts.append(frame.select("shard", F.struct(*fields.names).cast(fields).alias(name)))
+        rows = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
         named = [
             F.struct(F.lit(feature).alias("feature"), F.col(side.frame)[feature].cast("string").alias("value"))
             for side in inputs
             if side.frame in frames
             for feature in side.embedded
         ]
-        values = F.array(*named).cast("array<struct<feature:string,value:string>>")
-        self._needs = self.rows.select("shard", F.inline(values)).dropna().distinct()
-
-    def keep_needs(self) -> None:
-        """Store which embedding rows each shard needs, ahead of several runs."""
-        self._needs = materialize(self._needs)
-
-    def run(self, task: Callable[[pa.Table, pa.Table], pa.Table], parameters: DataFrame, schema: str) -> DataFrame:
-        """Call ``task(rows, stored embeddings)`` once per shard."""
-        rows, stored = (
-            side.toDF(*side.columns).repartitionById(self._partitions, "shard").groupBy("shard")
-            for side in (self.rows, lookup(self._needs, parameters, VOCABULARY_KEY))
-        )
-        return rows.cogroup(stored).applyInArrow(task, schema)
+        self._partitions = min(shards, shuffle_partitions(rows.sparkSession))
+        self._rows = self._by_shard(rows)
+        self._needs = rows.select("shard", F.inline(F.array(*named))).dropna().distinct() if named else None
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the shards on their executors over several runs, so that only parameters move between them."""
+        kept = [frame.persist() for frame in (self._rows, self._needs) if frame is not None]
+        try:
+            yield
+        finally:
+            for frame in kept:
+                frame.unpersist()
+
+    def run(self, task: Callable[..., pa.Table], model: Model, schema: str) -> DataFrame:
+        """Call ``task(dense weights, rows, stored embeddings)`` once per shard."""
+        weights, shards = self._rows.sparkSession.sparkContext.broadcast(model.weights), self._rows.groupBy("shard")
+        if self._needs is None or model.parameters is None:
+            return shards.applyInArrow(lambda rows: task(weights.value, rows, NO_EMBEDDINGS), schema)
+        embeddings = self._by_shard(lookup(self._needs, model.parameters, VOCABULARY_KEY)).groupBy("shard")
+        return shards.cogroup(embeddings).applyInArrow(lambda rows, stored: task(weights.value, rows, stored), schema)
+
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        # Renaming gives the columns new identities, without which a cogroup of related frames is ambiguous.
+        return rows.toDF(*rows.columns).repartitionById(self._partitions, "shard").sortWithinPartitions("shard")
 
 
 @dataclass(frozen=True)
 class Model:
-    """An architecture with its (feature, value, vector) parameter table, dense weights and mean training loss."""
+    """An architecture with its dense weights and, once trained, its (feature, value, vector) table and mean loss."""
 
     architecture: Architecture
-    parameters: DataFrame
     weights: dict[str, np.ndarray]
-    loss: float | None
+    parameters: DataFrame | None = None
+    loss: float | None = None
 
     @classmethod
     def of(cls, architecture: Architecture, parameters: DataFrame, seed: int = DEFAULT_SEED) -> Model:
@@ -154,15 +170,14 @@ class Model:
             else:
                 name, start = value.split(":")
                 weights[name].reshape(-1)[int(start) :][: len(vector)] = vector.values
-        return cls(architecture, parameters, weights, loss)
+        return cls(architecture, weights, parameters, loss)
 
     def apply(
         self, frames: Mapping[str, DataFrame], shards: int, task: Callable[[Shard], pa.Table], schema: str
     ) -> DataFrame:
         """Run the model on sharded frames. Values that training never saw count as unknown."""
-        inputs, weights = self.architecture.inputs, self.parameters.sparkSession.sparkContext.broadcast(self.weights)
-        sharded = ShardedFrames(frames, inputs, shards)
-        return sharded.run(lambda rows, stored: task(Shard(inputs, rows, stored, weights.value)), self.parameters, schema)
+        inputs = self.architecture.inputs
+        return ShardedFrames(frames, inputs, shards).run(lambda *given: task(Shard(inputs, *given)), self, schema)
 
     def save(self, table: StoredTable) -> None:
         """Write settings and parameters as one new version, so that a stop leaves the previous model whole."""
@@ -177,8 +192,8 @@ class Model:
 
 
 def _parameter_rows(feature: str, values: Sequence[str], weights: np.ndarray | float, vectors: pa.Array) -> pa.Table:
-    columns = [pa.repeat(feature, len(vectors)), pa.array(values, pa.string()), weights * np.ones(len(vectors)), vectors]
-    return pa.table(columns, names=["feature", "value", "weight", "vector"])
+    keys = {"feature": pa.repeat(feature, len(vectors)), "value": pa.array(values, pa.string())}
+    return pa.table({**keys, "weight": weights * np.ones(len(vectors)), "vector": vectors})
 
 
 def train_shard(
@@ -190,7 +205,7 @@ def train_shard(
     stored: pa.Table,
 ) -> pa.Table:
     """Train on one shard, and return its parameters weighted by how much the shard knows about each."""
-    shard = Shard(architecture.inputs, rows, stored, weights, schedule.seed)
+    shard = Shard(architecture.inputs, weights, rows, stored, schedule.seed)
     count = len(shard.frames["examples"])
     rng = np.random.default_rng([schedule.seed, pass_number, pc.min(rows["shard"]).as_py()])
     optimizer = Optimizer(shard.parameters, schedule.dense_rate, schedule.embedding_rate, schedule.shrinkage)
@@ -224,23 +239,15 @@ def fit(
 ) -> Model:
     """Train on sharded frames, from scratch or onwards from ``start``, whose rows without new data stay as they are."""
     data = ShardedFrames(frames, architecture.inputs, shards)
-    data.keep_needs()
-    spark = data.rows.sparkSession
-    model = start
-    if model is None:
-        nothing = spark.createDataFrame([], _ROWS).drop("weight").limit(0)
-        model = Model(architecture, nothing, architecture.initial_weights(np.random.default_rng(schedule.seed)), None)
-
-    def trained_copies(pass_number: int, current: Model) -> DataFrame:
-        weights = spark.sparkContext.broadcast(current.weights)
-        task = partial(train_shard, architecture, schedule, pass_number)
-        return data.run(lambda rows, stored: task(weights.value, rows, stored), current.parameters, _ROWS)
-
-    for pass_number in range(schedule.passes):
-        mixed = mean_vectors(trained_copies(pass_number, model), VOCABULARY_KEY, small_groups=True)
-        parameters = materialize(mixed.select(*VOCABULARY_KEY, F.col("vector").cast("array<float>")))
-        model = Model.of(architecture, parameters, schedule.seed)
+    model = start or Model(architecture, architecture.initial_weights(np.random.default_rng(schedule.seed)))
+    with data.cached():
+        for pass_number in range(schedule.passes):
+            copies = data.run(partial(train_shard, architecture, schedule, pass_number), model, _ROWS)
+            mixed = mean_vectors(copies, VOCABULARY_KEY, small_groups=True)
+            parameters = materialize(mixed.select(*VOCABULARY_KEY, F.col("vector").cast("array<float>")))
+            model = Model.of(architecture, parameters, schedule.seed)
+            _LOG.info("pass %d of %d on %d shards: loss %s", pass_number + 1, schedule.passes, shards, model.loss)
     if start is None:
         return model
     untouched = start.parameters.join(model.parameters, VOCABULARY_KEY, "left_anti")
-    return Model.of(architecture, model.parameters.unionByName(untouched), schedule.seed)
+    return replace(model, parameters=model.parameters.unionByName(untouched))

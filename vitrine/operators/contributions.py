@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.times import week_start
+from vitrine.operators.filters import catalogued
 from vitrine.operators.ranking import top_k
-from vitrine.operators.sessions import catalogued
 from vitrine.operators.skew import lookup
 
 FILE_KINDS = ("rig", "image", "voice", "expression")

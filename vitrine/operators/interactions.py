@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.filters import catalogued, of_users
 from vitrine.operators.preparation import scale_labels
 from vitrine.operators.skew import lookup
 
@@ -67,7 +68,7 @@ def user_edges(distinct_interactions: DataFrame) -> DataFrame:
 def rating_examples(interactions: DataFrame, users: DataFrame, assets: DataFrame, cutoff: datetime) -> DataFrame:
     """Rated, timed interactions of known users and assets, with a scaled label and a split by when they were logged."""
     rated = once_each(interactions, "user_id", "asset_id", "rating", "event_time", "logged_at").dropna()
-    known = rated.join(users, "user_id", "left_semi").join(assets, "asset_id", "left_semi")
+    known = catalogued(of_users(rated, users), assets)
     split = F.when(F.col("logged_at") < F.lit(cutoff), "train").otherwise("test")
     return scale_labels(known, "rating").select(
         "interaction_id", "user_id", "asset_id", "event_time", "label", split.alias("split")

@@ -71,9 +71,8 @@ def flatten_metadata(assets: DataFrame) -> DataFrame:
         .when(is_xml, "xmp")
         .otherwise("malformed")
     )
-    author, genres, license_name, created = (
-        F.when(is_xml, from_xmp).otherwise(from_json) for from_json, from_xmp in zip(_json_fields(json), _xmp_fields(xml))
-    )
+    readings = zip(_xmp_fields(xml), _json_fields(json))
+    author, genres, license_name, created = (F.when(is_xml, first).otherwise(second) for first, second in readings)
     joined_genres = F.array_join(F.transform(genres, lambda genre: F.trim(genre)), "|", "")
     return assets.withColumns({"_json": json_object(text), "_xml": as_xml}).select(
         *assets.columns,

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import tokens
 from vitrine.functions.vectors import is_finite
+from vitrine.operators.filters import restrict
 from vitrine.operators.skew import lookup, number_rows
+from vitrine.runtime import measured
 
 GENRE_COLUMNS = ["genre_1", "genre_2", "genre_3"]
 # Users with at most this many rows are never held out.
@@ -17,8 +19,9 @@ SHORT_HISTORY = 3
 
 
 def scale_labels(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``label``: the column divided by its largest value, or null if that is 0."""
-    return rows.withColumn("label", F.try_divide(column, rows.agg(F.max(column)).scalar()))
+    """Materialize the rows and add ``label``: the column divided by its largest value, or null if that is 0."""
+    stored, found = measured(rows, largest=F.max(column))
+    return stored.withColumn("label", F.try_divide(column, F.lit(found["largest"]).cast("double")))
 
 
 def expand_multi_value(
@@ -32,7 +35,7 @@ def expand_multi_value(
 def usable_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings with a finite value, a time and a catalogued movie."""
     sound = ratings.where(is_finite(F.col("rating")) & F.col("rated_at").isNotNull())
-    return sound.join(movies, "movie_id", "left_semi")
+    return restrict(sound, movies.select("movie_id"))
 
 
 def in_time_order(ratings: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def is_train(test_percent: int) -> Column:
 
 def chronological_split(ratings: DataFrame, movies: DataFrame, test_percent: int = 20) -> DataFrame:
     """The usable ratings with a scaled label, their position and their side of a per-user split by time."""
-    ordered = in_time_order(scale_labels(usable_ratings(ratings, movies), "rating"))
+    ordered = scale_labels(in_time_order(usable_ratings(ratings, movies)), "rating")
     split = F.when(is_train(test_percent), "train").otherwise("test").alias("split")
     return ordered.select("user_id", F.col("position").cast("int"), "movie_id", "label", "rated_at", split)
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import expand, lookup, number_rows
+from vitrine.operators.skew import Order, expand, lookup, number_rows
 
 # Scores compare at nine decimals, so that the order of floating-point additions cannot change a ranking.
 SCORE_SCALE = 1e9
@@ -20,9 +20,7 @@ def best_first(score: str) -> Column:
     return F.rint(F.col(score) * SCORE_SCALE).desc()
 
 
-def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
-) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, ranked from 1.
 
     Because ``k`` is a constant, Spark cuts every group to ``k`` rows per task before the shuffle, so a hot group

@@ -33,8 +33,9 @@ def asset_vectors(assets: DataFrame, column: str = "structural_embedding") -> Da
 
 def user_vectors(users: DataFrame) -> DataFrame:
     """(user_id, vector): the part of a usable behaviour embedding that shares the assets' structural space."""
-    shared_part = F.slice("behavior_embedding", 1, VECTOR_WIDTHS["structural_embedding"]).alias("vector")
-    return users.where(is_usable("behavior_embedding", VECTOR_WIDTHS["behavior_embedding"])).select("user_id", shared_part)
+    known = users.where(is_usable("behavior_embedding", VECTOR_WIDTHS["behavior_embedding"]))
+    shared_part = F.slice("behavior_embedding", 1, VECTOR_WIDTHS["structural_embedding"])
+    return known.select("user_id", shared_part.alias("vector"))
 
 
 def cosine_vectors(assets: DataFrame, mix: Mapping[str, float]) -> DataFrame:

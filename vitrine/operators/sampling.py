@@ -11,12 +11,11 @@ from vitrine.functions.draws import DEFAULT_SEED, random_below, random_key
 from vitrine.operators.ranking import top_k
 from vitrine.operators.requests import MAX_K
 from vitrine.operators.skew import lookup, number_rows, running_total
-from vitrine.runtime import materialize, measured
+from vitrine.runtime import counted, materialize
 
 
 def _numbered_catalog(items: DataFrame, item: str) -> tuple[DataFrame, int]:
-    catalog, size = measured(number_rows(items.select(item), [], [item], "slot"))
-    return catalog, size["rows"]
+    return counted(number_rows(items.select(item), [], [item], "slot"))
 
 
 def sample_negatives(
@@ -39,8 +38,8 @@ def sample_negatives(
     marks = seen.select("user_id", (F.col("slot") - F.col("seen_so_far")).alias("unseen_before"))
     merged = draws.withColumn("unseen_before", choice).drop("seen").unionByName(marks, allowMissingColumns=True)
     is_mark = F.col("draw").isNull()
-    counted = running_total(merged, ["user_id"], ["unseen_before", "draw"], is_mark.cast("int"), "seen_before")
-    placed = counted.where(~is_mark).withColumn("slot", F.col("unseen_before") + F.col("seen_before") + 1)
+    summed = running_total(merged, ["user_id"], ["unseen_before", "draw"], is_mark.cast("int"), "seen_before")
+    placed = summed.where(~is_mark).withColumn("slot", F.col("unseen_before") + F.col("seen_before") + 1)
     negatives = lookup(placed, catalog.withColumnRenamed(item, "negative_id"), ["slot"])
     return negatives.select(*positives.columns, "draw", "negative_id")
 

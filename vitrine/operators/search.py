@@ -129,8 +129,8 @@ class _Catalog:
     def __init__(self, items: DataFrame, k: int, limits: SearchLimits):
         self._spark, self._k, self._limits = items.sparkSession, k, limits
         different = F.approx_count_distinct(F.xxhash64("vector"))
-        self.items, size = measured(items, width=F.max(F.size("vector")), different=different)
-        self._count, self._width = size["rows"], size["width"] or 1
+        self.items, size = measured(items, count=F.count("*"), width=F.max(F.size("vector")), different=different)
+        self._count, self._width = size["count"], size["width"] or 1
         self._is_small = self._count <= min(limits.broadcast_items, limits.broadcast_values // self._width)
         self.has_many_copies = size["different"] < (1 - MANY_COPIES) * self._count
 
@@ -194,11 +194,10 @@ class _Catalog:
             for batch in filter(len, batches):
                 yield block.value.search(batch, k, probe(cells.value, batch) if probe else None)
 
-        rows = fan_out(queries, "query_id")
         if adjustments is not None:
             known = lookup(adjustments, self.items.select("item_id"), ["item_id"], "left_semi")
-            rows = rows.join(_gathered(known, "query_id"), "query_id", "left")
-        return rows.mapInArrow(search, self._result_schema(queries))
+            queries = queries.join(_gathered(known, "query_id"), "query_id", "left")
+        return fan_out(queries, F.xxhash64("query_id")).mapInArrow(search, self._result_schema(queries))
 
     def _search_shards(self, queries: DataFrame, adjustments: DataFrame | None, probe: Probe) -> DataFrame:
         items, visits = self._sharded_items(), self._route(queries, probe)

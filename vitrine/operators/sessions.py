@@ -24,16 +24,6 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return log.select(*EVENT_KEY).dropna().distinct()
 
 
-def of_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows that belong to one of the sessions."""
-    return lookup(rows, sessions.select("session_id"), ["session_id"], "left_semi")
-
-
-def catalogued(rows: DataFrame, assets: DataFrame) -> DataFrame:
-    """The rows whose asset is in ``assets``."""
-    return lookup(rows, assets.select("asset_id"), ["asset_id"], "left_semi").select(*rows.columns)
-
-
 def open_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions that have not ended."""
     return sessions.where(F.col("duration_seconds").isNull())

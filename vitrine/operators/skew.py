@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.runtime import materialize, measured
+from vitrine.runtime import counted, materialize
 
 # The most keys that are sent to every executor.
 BROADCAST_KEYS = 1_000_000
+# The most rows of one group that a single task sorts.
+LARGE_GROUP = 100_000
 # The most rows that one row expands to before the pieces are shuffled apart.
 EXPANSION_PIECE = 1024
 
+Order = Sequence[Column | str]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
@@ -27,8 +32,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     """The distinct keys of ``rows`` for filtering a large table: broadcast if counted to be few, else shuffled."""
-    distinct, size = measured(rows.select(*keys).distinct())
-    return F.broadcast(distinct) if size["rows"] <= BROADCAST_KEYS else distinct
+    distinct, count = counted(rows.select(*keys).distinct())
+    return F.broadcast(distinct) if count <= BROADCAST_KEYS else distinct
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -44,50 +49,52 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def expand(rows: DataFrame, keys: Sequence[str], count: Column, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to ``count``; a long run is shared among tasks."""
     start, end = F.col("_start"), F.col("_end")
-    counted = rows.withColumn("_end", count.cast("bigint")).where(end > 0)
-    pieces = counted.withColumn("_start", F.explode(F.sequence(F.lit(1), end, F.lit(EXPANSION_PIECE))))
+    wanted = rows.withColumn("_end", count.cast("bigint")).where(end > 0)
+    pieces = wanted.withColumn("_start", F.explode(F.sequence(F.lit(1), end, F.lit(EXPANSION_PIECE))))
     numbers = F.explode(F.sequence(start, F.least(end, start + (EXPANSION_PIECE - 1))))
     return fan_out(pieces, *keys, "_start").select(*rows.columns, numbers.alias(name))
 
 
+def _summed_in_windows(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"_running": F.sum(amount).over(so_far), "_total": F.sum(amount).over(whole)})
+
+
+def _summed_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column) -> DataFrame:
+    # The input partition is the last sort key, so that even identical rows are spread over several ranges.
+    cut = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*keys, *order, "_range")
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
+    piece = [*keys, "_range"]
+    sums = _summed_in_windows(ranged.groupBy(*piece).agg(F.sum(amount).alias("_sum")), keys, ["_range"], F.col("_sum"))
+    offsets = sums.select(*piece, (F.col("_running") - F.col("_sum")).alias("_before"), "_total")
+    local = _summed_in_windows(ranged, piece, order, amount).drop("_total").join(offsets, piece)
+    return local.withColumn("_running", F.col("_before") + F.col("_running")).drop("_range", "_before")
+
+
 def running_total(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    amount: Column,
-    name: str,
-    total: str | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str, total: str | None = None
 ) -> DataFrame:
     """Add the sum of ``amount`` up to each row of its group as ``name``, and over the whole group as ``total``.
 
-    A plain window would sort a whole group in one task. Here the rows are cut into even ranges of (keys, order),
-    summed within each range, and offset by the sums of the group's earlier ranges. Keys must not be null.
+    A window sorts a whole group in one task, so only groups counted to be small use one. Large groups are cut into
+    even ranges, summed within each range, and offset by the sums of their earlier ranges. Keys must not be null.
     """
     group = list(keys) or ["_all"]
-    # The input partition is the last sort key, so that even identical rows are spread over several ranges.
-    tagged = rows.withColumn("_range", F.spark_partition_id())
-    ranged = tagged.repartitionByRange(*keys, *order, "_range").withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged if keys else ranged.withColumn("_all", F.lit(0)))
-
-    ranges = Window.partitionBy(*group)
-    sums = ranged.groupBy(*group, "_range").agg(F.sum(amount).alias("_sum"))
-    offsets = sums.select(
-        *group,
-        "_range",
-        (F.sum("_sum").over(ranges.orderBy("_range")) - F.col("_sum")).alias("_before"),
-        F.sum("_sum").over(ranges).alias("_total"),
-    )
-    so_far = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(offsets, [*group, "_range"]).select(
-        *rows.columns,
-        (F.col("_before") + F.sum(amount).over(so_far)).alias(name),
-        *([F.col("_total").alias(total)] if total else []),
-    )
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, size: str | None = None
-) -> DataFrame:
+    small, count = counted(rows if keys else rows.withColumn("_all", F.lit(0)))
+    parts = []
+    if count > LARGE_GROUP:
+        hot = key_set(small.groupBy(*group).count().where(F.col("count") > LARGE_GROUP), *group)
+        if not hot.isEmpty():
+            parts.append(_summed_in_ranges(small.join(hot, group, "left_semi"), group, order, amount))
+            small = small.join(hot, group, "left_anti")
+    summed = reduce(DataFrame.unionByName, parts, _summed_in_windows(small, group, order, amount))
+    sums = [F.col(column).alias(alias) for column, alias in (("_running", name), ("_total", total)) if alias]
+    return summed.select(*rows.columns, *sums)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None = None) -> DataFrame:
     """Number each group's rows from 1, however large the group; ``size`` names a column for its row count."""
     return running_total(rows, keys, order, F.lit(1), name, size)
 

@@ -53,13 +53,13 @@ def top_assets_per_period(
     # Periods are whole seconds up to MAX_PERIOD, which bounds how many distinct ones there are.
     allowed = periods.select("time_period").where(F.col("time_period").between(0, MAX_PERIOD)).distinct()
     lengths = np.sort(allowed.toArrow()["time_period"].to_numpy())
-    stride = max(1, ceil(len(lengths) / anchors))
+    longest, stride = int(lengths.max(initial=-1)), max(1, ceil(len(lengths) / anchors))
 
     @F.arrow_udf("int")
     def shortest_covering(times: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(lengths, now - times.to_numpy()), pa.int32())
 
-    recent = interaction_counts(within_period(interactions, now, int(lengths.max(initial=-1))), "asset_id", "event_time")
+    recent = interaction_counts(within_period(interactions, now, longest), "asset_id", "event_time")
     rising = Window.partitionBy("asset_id").orderBy("first")
     first, last, anchor = F.col("first"), F.col("last"), F.col("anchor")
     steps = _total(recent.withColumn("first", shortest_covering("event_time")), "asset_id", "first").select(

@@ -12,6 +12,7 @@ from vitrine.functions.times import utc_date
 from vitrine.operators.affinity import graph_recommendations
 from vitrine.operators.cooccurrence import jaccard_graph, strongest_links
 from vitrine.operators.evaluation import hit_rates, mean_predictions, next_item_metrics, squared_errors
+from vitrine.operators.filters import of_sessions
 from vitrine.operators.interactions import rating_examples
 from vitrine.operators.ranking import leaders
 from vitrine.operators.sessions import (
@@ -19,7 +20,6 @@ from vitrine.operators.sessions import (
     PURCHASE,
     distinct_events,
     hold_out_last,
-    of_sessions,
     purchase_sessions,
     split_sessions,
 )
@@ -72,7 +72,9 @@ def next_item_evaluation(
     sessions, log = read_tables(spark, data_dir, "sessions", "session_events")
     purchases = materialize(purchase_sessions(log.where(F.col("action_type") == PURCHASE)))
     train, test = (of_sessions(purchases, side) for side in split_sessions(sessions, cutoff))
-    links, (queries, targets) = in_parallel(spark, lambda: strongest_links(train, max(ks)), lambda: hold_out_last(test, 1))
+    links, (queries, targets) = in_parallel(
+        spark, lambda: strongest_links(train, max(ks)), lambda: hold_out_last(test, 1)
+    )
     linked = lookup(queries, links.withColumnRenamed("source_id", "asset_id"), ["asset_id"])
     by_graph = linked.select("session_id", "rank", F.col("target_id").alias("asset_id"), F.lit("graph").alias("method"))
 
@@ -92,7 +94,7 @@ def rating_error(
     training label overall, per asset and per user. A missing prediction falls back to the overall mean.
     """
     tables = read_tables(spark, data_dir, "interactions", "user_profiles", "assets")
-    examples = materialize(rating_examples(*tables, cutoff))
+    examples = rating_examples(*tables, cutoff)
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
     if predictions is None:
         baselines = {"asset_mean": "asset_id", "user_mean": "user_id"}

@@ -12,7 +12,8 @@ scores AS (
     SELECT context_window, session_id, target_id AS asset_id, sum(weight) AS score
     FROM context JOIN graph_links ON source_id = asset_id GROUP BY 1, 2, 3),
 lists AS (
-    SELECT *, row_number() OVER (PARTITION BY context_window, session_id ORDER BY round(score, 9) DESC, asset_id) AS rank
+    SELECT *,
+           row_number() OVER (PARTITION BY context_window, session_id ORDER BY round(score, 9) DESC, asset_id) AS rank
     FROM scores ANTI JOIN context USING (context_window, session_id, asset_id) QUALIFY rank <= 10)"""
 
 HIT_RATE_MONITOR_SQL = f"""

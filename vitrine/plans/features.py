@@ -20,12 +20,12 @@ from vitrine.operators.features import (
     tfidf,
     usage_features,
 )
+from vitrine.operators.filters import catalogued, of_users
 from vitrine.operators.interactions import rating_examples
 from vitrine.operators.media import audit_media, media_content
 from vitrine.operators.metadata import flatten_metadata
 from vitrine.operators.sampling import sample_negatives
 from vitrine.operators.scenes import scene_elements, scene_profiles
-from vitrine.operators.sessions import catalogued
 from vitrine.operators.skew import fan_out, lookup
 from vitrine.operators.vocabulary import encode, fit_vocabulary
 from vitrine.plans import HOLDOUT_START
@@ -124,7 +124,7 @@ def training_pair_features(
     users times assets rows; ``operators.features.pair_features`` describes any of them on demand.
     """
     users, assets, interactions = read_tables(spark, data_dir, "user_profiles", "assets", "interactions")
-    targets = materialize(catalogued(interaction_targets(interactions.join(users, "user_id", "left_semi")), assets))
+    targets = materialize(catalogued(interaction_targets(of_users(interactions, users)), assets))
     met = targets.select("user_id", "asset_id")
     unmet = sample_negatives(met, assets, "asset_id", negatives).select("user_id", "negative_id").distinct()
     rows = pair_features(met.union(unmet), users, assets, targets)
@@ -137,7 +137,7 @@ def rating_model_inputs(spark: SparkSession, data_dir: str, cutoff: datetime = H
     interactions, users, assets = read_tables(spark, data_dir, "interactions", "user_profiles", "assets")
     categories = ["user_id", *USER_CATEGORIES, "asset_id"]
     profiles = users.select("user_id", *USER_CATEGORIES)
-    examples = materialize(lookup(rating_examples(interactions, users, assets, cutoff), profiles, ["user_id"]))
+    examples = lookup(rating_examples(interactions, users, assets, cutoff), profiles, ["user_id"])
     vocabulary = materialize(fit_vocabulary(examples.where("split = 'train'"), categories))
     media = assets.select("asset_id", stored_vectors(MEDIA_VECTORS).cast("array<double>").alias("media"))
     return lookup(encode(examples, vocabulary, categories), media, ["asset_id"]).select(

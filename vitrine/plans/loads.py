@@ -14,16 +14,23 @@ from vitrine.functions.times import utc_date
 from vitrine.functions.vectors import length_or_zero
 from vitrine.operators.constraints import TableRules, count_violations, first_asset_fault
 from vitrine.operators.features import USER_CATEGORIES
+from vitrine.operators.filters import catalogued, of_users
 from vitrine.operators.interactions import once_each
 from vitrine.operators.metadata import METADATA_FIELDS, flatten_metadata
 from vitrine.operators.requests import DEFAULT_CONFIG_ID, STRATEGY_DEFAULTS
-from vitrine.operators.sessions import catalogued
 from vitrine.operators.skew import lookup
 from vitrine.plans import HOLDOUT_START
 from vitrine.runtime import configure, in_parallel, materialize
 from vitrine.sources.csv_files import publish_csv
 from vitrine.sources.store import OutputFolder
-from vitrine.sources.tables import ASSET_VECTOR_WIDTHS, USER_VECTOR_WIDTHS, read_asset_file, read_table, read_tables
+from vitrine.sources.tables import (
+    ASSET_VECTOR_WIDTHS,
+    USER_VECTOR_WIDTHS,
+    read_asset_file,
+    read_table,
+    read_tables,
+    table_path,
+)
 from vitrine.sources.usage_files import USAGE_COLUMNS, USAGE_KEY, classify_usage_lines
 from vitrine.upkeep.catalog import UploadCatalog, upload_fault
 from vitrine.upkeep.inserts import insert_missing
@@ -47,7 +54,7 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_catalog_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered asset file into the catalogue, setting aside rows that break its schema."""
     output = OutputFolder(configure(spark), output_dir)
-    checked = read_asset_file(spark, f"{data_dir}/assets.parquet").withColumn("reason", first_asset_fault())
+    checked = read_asset_file(spark, table_path(data_dir, "assets")).withColumn("reason", first_asset_fault())
     is_sound = F.col("reason").isNull()
     loaded, rejected = in_parallel(
         spark,
@@ -106,10 +113,10 @@ def service_store_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     output = OutputFolder(spark, output_dir)
     strategies = {name: F.lit(value) for name, value in STRATEGY_DEFAULTS.items()}
-    default_config = spark.range(1).withColumns({"config_id": F.lit(DEFAULT_CONFIG_ID), **strategies}).to(configs.schema)
+    default_config = spark.range(1).withColumns({"config_id": F.lit(DEFAULT_CONFIG_ID), **strategies})
     now = interactions.agg(F.max("logged_at")).scalar()
     offers_and_defaults = {
-        "configs": ([configs, default_config], strategies),
+        "configs": ([configs, default_config.to(configs.schema)], strategies),
         "users": ([users.select("user_id", "username")], {}),
         "catalog": ([assets.select("asset_id", "display_name", "genre", "created_at")], {"created_at": now}),
         "interactions": ([interactions], {}),
@@ -136,7 +143,7 @@ def nightly_training_export(spark: SparkSession, data_dir: str, output_dir: str
     """
     interactions, assets, users = read_tables(spark, data_dir, "interactions", "assets", "user_profiles")
     output = OutputFolder(spark, output_dir)
-    known = catalogued(interactions.dropna(subset=["event_time"]), assets).join(users, "user_id", "left_semi")
+    known = of_users(catalogued(interactions.dropna(subset=["event_time"]), assets), users)
     labelled = known.withColumns({"label": F.col("rating"), "log_date": utc_date("logged_at")})
     described = assets.select("asset_id", "display_name", "slug", "scene_text", *ASSET_VECTOR_WIDTHS, "metadata_text")
     events, flat = in_parallel(

@@ -22,6 +22,7 @@ from vitrine.operators.preparation import (
     with_movie_features,
 )
 from vitrine.operators.ranking import most_popular_unseen
+from vitrine.operators.retrieval import score_pairs
 from vitrine.operators.search import nearest
 from vitrine.operators.skew import lookup
 from vitrine.operators.vocabulary import fit_vocabulary
@@ -41,16 +42,17 @@ class _Experiment:
     """One split of a rating log, and the steps that the movie models have in common."""
 
     def __init__(self, ratings: DataFrame, movies: DataFrame, test_percent: int):
-        rows = materialize(with_movie_features(chronological_split(ratings, movies, test_percent), movies).drop("title"))
-        self.train, self.test = rows.where(IS_TRAIN), rows.where(IS_TEST)
+        rows = chronological_split(ratings, movies, test_percent)
+        self.train, self.test, self._movies = rows.where(IS_TRAIN), rows.where(IS_TEST), movies
         self.edges, self.vocabulary = in_parallel(
             ratings.sparkSession,
             lambda: index_edges(self.train.select("user_id", F.col("movie_id").alias("item_id")).distinct()),
-            lambda: fit_vocabulary(self.train, MOVIE_FEATURES),
+            lambda: fit_vocabulary(with_movie_features(self.train, movies), MOVIE_FEATURES),
         )
 
     def recommender(self, network: GraphNetwork, schedule: Schedule) -> GraphRecommender:
-        items = self.train.select(F.col("movie_id").alias("item_id"), *GENRE_COLUMNS).distinct()
+        rated = with_movie_features(self.train.select("movie_id").distinct(), self._movies)
+        items = rated.select(F.col("movie_id").alias("item_id"), *GENRE_COLUMNS)
         neighbors = important_neighbors(self.edges, seed=schedule.seed)
         return GraphRecommender(network, schedule, items, self.train.select("user_id").distinct(), neighbors)
 
@@ -93,6 +95,14 @@ def movie_train_and_recommend(
     return _titled(experiment.publish(OutputFolder(spark, output_dir), *recommender.vectors(model), k), movies)
 
 
+def _saved_model(spark: SparkSession, data_dir: str, model_dir: str | None, test_percent: int) -> SavedVectors:
+    folder = OutputFolder(spark, model_dir)
+    saved = SavedVectors(folder)
+    if saved.is_absent():
+        movie_train_and_recommend(spark, data_dir, folder.path, test_percent=test_percent)
+    return saved
+
+
 def movie_reload_and_recommend(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 7, test_percent: int = 20
 ) -> DataFrame:
@@ -100,10 +110,7 @@ def movie_reload_and_recommend(
 
     ``model_dir`` is the output folder of ``movie_train_and_recommend``, which runs first only if that is empty.
     """
-    folder = OutputFolder(spark, model_dir)
-    saved = SavedVectors(folder)
-    if saved.is_absent():
-        movie_train_and_recommend(spark, data_dir, folder.path, k, test_percent)
+    saved = _saved_model(spark, data_dir, model_dir, test_percent)
     ratings, movies = read_rating_tables(spark, data_dir)
     (users, items), rows = in_parallel(
         spark, lambda: _load(saved), lambda: chronological_split(ratings, movies, test_percent)
@@ -120,6 +127,17 @@ def movie_reload_and_recommend(
     return _titled(personal.unionByName(unscored), movies)
 
 
+def movie_pair_predictions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, test_percent: int = 20
+) -> DataFrame:
+    """Score every user-movie pair of the rating log with the saved model; the score is null for an unknown side."""
+    users, movies = _load(_saved_model(spark, data_dir, model_dir, test_percent))
+    ratings, _ = read_rating_tables(spark, data_dir)
+    pairs = ratings.select("user_id", "movie_id").distinct()
+    scored = score_pairs(pairs, users.select("user_id", "vector"), movies.select("movie_id", "vector"), "movie_id")
+    return scored.withColumnRenamed("item_known", "movie_known")
+
+
 def item_to_item_model_training(
     spark: SparkSession,
     data_dir: str,

@@ -23,7 +23,7 @@ IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
 def _split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(chronological_split(*read_tables(spark, data_dir, "ratings", "movies")))
+    return chronological_split(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def _featured_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def movie_training_set(
     """
     output = OutputFolder(spark, output_dir)
     ratings, movies = read_rating_files(spark, deliver_rating_files(spark, data_dir))
-    rows = with_movie_features(materialize(chronological_split(ratings, movies, test_percent)), movies)
+    rows = with_movie_features(chronological_split(ratings, movies, test_percent), movies)
     rows = rows.select("user_id", "position", "movie_id", "label", "rated_at", "title", *GENRE_COLUMNS, "split")
     train, test = in_parallel(
         spark,

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from vitrine.functions.times import DAY, HOUR, WEEK, utc_date
 from vitrine.operators.ballots import POINTS_PER_STAR
 from vitrine.operators.contributions import creator_figures, retraining_files
+from vitrine.operators.filters import catalogued
 from vitrine.operators.interactions import asset_summary, favorite_genre, once_each
 from vitrine.operators.ranking import best_first, boost_new_items, top_k
-from vitrine.operators.sessions import catalogued
 from vitrine.operators.skew import lookup, with_share
 from vitrine.operators.trends import latest_event_time, most_used, nightly_counts, sliding_counts, within_period
 from vitrine.sources.json_lists import list_entries, list_records

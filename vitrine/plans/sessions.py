@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators.filters import catalogued
 from vitrine.operators.sessions import (
-    catalogued,
     distinct_events,
     history_examples,
     purchase_sessions,

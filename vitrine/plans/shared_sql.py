@@ -41,7 +41,7 @@ events AS (
 
 RECENCY = "row_number() OVER (PARTITION BY session_id ORDER BY event_order DESC, asset_id DESC)::INT"
 
-EARLIER_LOG = f"(FROM session_events WHERE session_id IN (SELECT session_id FROM sessions WHERE started_at <= {CUTOFF}))"
+EARLIER_LOG = f"(FROM session_events SEMI JOIN (FROM sessions WHERE started_at <= {CUTOFF}) USING (session_id))"
 
 SUMMARY = """
 summary AS (

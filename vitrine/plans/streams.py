@@ -11,7 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.cooccurrence import jaccard_graph
-from vitrine.operators.sessions import of_sessions, split_sessions
+from vitrine.operators.filters import of_sessions
+from vitrine.operators.sessions import split_sessions
 from vitrine.plans import HOLDOUT_START
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_tables

@@ -24,7 +24,8 @@ FROM (FROM events QUALIFY {RECENCY} <= 5) GROUP BY session_id"""
 
 STREAM_SESSION_RECOMMENDATIONS_SQL = f"""
 WITH {EVENTS}, {jaccard("graph", EARLIER_LOG)},
-context AS (FROM events SEMI JOIN (FROM sessions WHERE started_at > {CUTOFF}) USING (session_id) QUALIFY {RECENCY} <= 5),
+context AS (
+    FROM events SEMI JOIN (FROM sessions WHERE started_at > {CUTOFF}) USING (session_id) QUALIFY {RECENCY} <= 5),
 scores AS (
     SELECT session_id, target_id AS asset_id, sum(weight) AS score
     FROM context JOIN graph_links ON source_id = asset_id GROUP BY 1, 2)

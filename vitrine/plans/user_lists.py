@@ -9,12 +9,13 @@ from vitrine.functions.ids import id_list
 from vitrine.functions.times import WEEK
 from vitrine.operators.affinity import graph_affinity
 from vitrine.operators.cooccurrence import jaccard_graph
+from vitrine.operators.filters import catalogued, of_users, restrict
 from vitrine.operators.interactions import asset_summary, interaction_counts, once_each, user_asset_pairs
 from vitrine.operators.ranking import best_first, leaders, most_popular_unseen, top_k
-from vitrine.operators.requests import as_lists, restrict
+from vitrine.operators.requests import as_lists
 from vitrine.operators.retrieval import asset_vectors, best_unseen_assets, score_pairs, user_vectors
 from vitrine.operators.search import DEFAULT_RECALL
-from vitrine.operators.sessions import PURCHASE, catalogued
+from vitrine.operators.sessions import PURCHASE
 from vitrine.operators.skew import lookup
 from vitrine.operators.trends import latest_event_time, within_period
 from vitrine.runtime import in_parallel, measured
@@ -38,7 +39,7 @@ def user_top_assets(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame
     strangers = users.select("user_id").join(user_vectors(users), "user_id", "left_anti")
     uses = F.col("interaction_count").cast("double").alias("score")
     popularity = asset_summary(assets, interactions).select("asset_id", uses)
-    seen = user_asset_pairs(interactions.join(strangers, "user_id", "left_semi"))
+    seen = user_asset_pairs(of_users(interactions, strangers))
     personal, popular = in_parallel(
         spark,
         lambda: best_unseen_assets(users, assets, interactions, k),
@@ -68,7 +69,7 @@ def retrieve_then_rank(
     ``allow`` and ``deny`` list assets by ``asset_id``, for everyone or, with a ``user_id`` column, per user.
     """
     users, assets, interactions, log = read_tables(spark, data_dir, *_TABLES, "session_events")
-    activity = once_each(interactions.join(users, "user_id", "left_semi"), "user_id", "asset_id", "event_time").dropna()
+    activity = once_each(of_users(interactions, users), "user_id", "asset_id", "event_time").dropna()
     recent = top_k(activity, ["user_id"], [F.desc("event_time"), F.desc("interaction_id")], context_window)
     linked = graph_affinity(recent, jaccard_graph(log), ["user_id"], keep_context=True)
     bought = user_asset_pairs(interactions.where(F.col("action_type") == PURCHASE))

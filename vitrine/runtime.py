@@ -16,13 +16,21 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STATE = "spark.sql.streaming.stateStore"
 SESSION_DEFAULTS = [
     # Split the partitions of hot join keys early, and even where that costs a later shuffle.
     {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"},
     {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m"},
+    # The rows of a hot key compress well, so their size in bytes understates them.
+    {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"},
     # Spark's estimates count a whole vector as one number, so they are trusted only for tiny tables. Anything
     # larger is broadcast only once a shuffle has measured it.
-    {"spark.sql.autoBroadcastJoinThreshold": "2m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m"},
+    {"spark.sql.autoBroadcastJoinThreshold": "4m", "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m"},
+    # Streaming state grows with ids and edges, so it is kept on disk rather than in the heap.
+    {
+        f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    },
     # JSON that repeats a key is still well formed; the last value wins.
     {"spark.sql.variant.allowDuplicateKeys": "true"},
 ]
@@ -62,12 +70,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and take their count (``rows``) and any further aggregates in the same pass."""
+    """Materialize ``rows`` and take aggregates of them in the same pass."""
     observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    stored, measures = measured(rows, count=F.count("*"))
+    return stored, measures["count"]
+
+
 class Shared(Generic[T]):
     """A broadcast dataclass. Only its fields are pickled, because executors may not be able to import its class."""
 
@@ -80,8 +94,8 @@ class Shared(Generic[T]):
         return self._kind(**self._fields.value)
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)

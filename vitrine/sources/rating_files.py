@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ _TABLES = ("ratings", "movies")
 HEADER_ALIASES = {"userid": "user_id", "movieid": "movie_id", "timestamp": "rated_at"}
 
 
-def read_rating_files(spark: SparkSession, folder: str) -> list[DataFrame]:
+def read_rating_files(spark: SparkSession, folder: str) -> Sequence[DataFrame]:
     """The ratings and the movies of a dump, with their declared schemas."""
     reads = [partial(read_csv, spark, f"{folder}/{name}.csv", schema_of(name), HEADER_ALIASES) for name in _TABLES]
     return in_parallel(configure(spark), *reads)
@@ -26,9 +27,11 @@ def _holds_dump(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/ratings.csv")
 
 
-def read_rating_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def read_rating_tables(spark: SparkSession, data_dir: str) -> Sequence[DataFrame]:
     """The ratings and the movies, from the folder's dump if it holds one and else from its Parquet tables."""
-    return read_rating_files(spark, data_dir) if _holds_dump(spark, data_dir) else read_tables(spark, data_dir, *_TABLES)
+    if _holds_dump(spark, data_dir):
+        return read_rating_files(spark, data_dir)
+    return read_tables(spark, data_dir, *_TABLES)
 
 
 def deliver_rating_files(spark: SparkSession, data_dir: str) -> str:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.times import DAY, HOUR, floor_to, utc_date
+from vitrine.operators.filters import restrict
 from vitrine.operators.interactions import USER_EDGE_KEY, user_edges
 from vitrine.operators.skew import key_set
 from vitrine.operators.trends import most_used, window_counts, window_starts
+from vitrine.sources import files
 from vitrine.sources.store import OutputFolder
+from vitrine.sources.tables import SCHEMAS
 from vitrine.streaming.runner import start
 
 
@@ -26,27 +32,30 @@ def first_deliveries(stream: DataFrame, resend_horizon: str | None = None) -> Da
 
 
 class InteractionLog:
-    """The stored log: one row per interaction id, laid out by log date."""
+    """The stored log: a plain Parquet table with one row per interaction id, laid out by log date.
+
+    Copies share their log date, so the ids stored under a batch's dates stand in for streaming state. The same
+    check makes a repeated batch add only what its first attempt left unwritten.
+    """
 
     def __init__(self, output: OutputFolder):
-        self._output = output
-        self._log = output.table("interactions", partition_by=["log_date"])
+        self._output, self._spark, self._path = output, output.spark, f"{output.path}/interactions"
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append the feed to the log."""
         return start(stream.withColumn("log_date", utc_date("logged_at")), self._apply, self._output, interval)
 
-    def read(self) -> DataFrame:
-        """The log as of now."""
-        return self._log.read()
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """The log as of now, or just some dates of it without listing the files of the others."""
+        wanted = [self._path] if dates is None else [f"{self._path}/log_date={day}" for day in dates]
+        folders = [files.literal(folder) for folder in wanted if files.exists(self._spark, folder)]
+        reader = self._spark.read.schema(f"{SCHEMAS['interactions']}, log_date date")
+        return reader.option("basePath", self._path).parquet(*folders) if folders else reader.parquet()
 
     def _apply(self, rows: DataFrame, batch: str) -> None:
-        # Copies share their log date, so the ids stored under the batch's dates stand in for streaming state.
-        fresh = rows.distinct()
-        if self._log.exists():
-            stored = self._log.read(only=key_set(rows, "log_date"))
-            fresh = fresh.join(stored.select("interaction_id"), "interaction_id", "left_anti")
-        self._log.append(fresh, batch)
+        dates = [day for (day,) in rows.select("log_date").distinct().collect()]
+        fresh = restrict(rows.distinct(), deny=self.read(dates).select("interaction_id"))
+        fresh.hint("rebalance", "log_date").write.save(self._path, "parquet", "append", partitionBy="log_date")
 
 
 class UserEdgeTable:

@@ -38,8 +38,8 @@ def backfill_stream(spark: SparkSession, data_dir: str, table: str, output: Outp
     """Copy a source table into an output folder's inbox, a stretch of time per file, and stream it from there."""
     rows, inbox = read_table(spark, data_dir, table), f"{output.path}/inbox"
     files_per_batch = ceil(files.size(spark, table_path(data_dir, table)) / (batches * BACKFILL_FILE_BYTES))
-    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
-    rows.repartitionByRange(batches * files_per_batch, *times, F.hash("*")).write.mode("append").parquet(inbox)
+    order = [*[name for name, kind in rows.dtypes if kind == "timestamp"], F.hash(*rows.columns)]
+    rows.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(inbox)
     return file_stream(spark, inbox, table, files_per_batch)
 
 

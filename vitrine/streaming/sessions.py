@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.affinity import graph_recommendations
-from vitrine.operators.sessions import CONTEXT_EVENTS, EVENT_KEY, distinct_events, of_sessions, recent_events
+from vitrine.operators.filters import of_sessions
+from vitrine.operators.sessions import CONTEXT_EVENTS, EVENT_KEY, distinct_events, recent_events
 from vitrine.operators.skew import key_set
 from vitrine.runtime import materialize
 from vitrine.sources.store import OutputFolder

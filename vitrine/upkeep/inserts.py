@@ -19,10 +19,9 @@ def insert_missing(table: StoredTable, rows: DataFrame, defaults: Mapping[str, C
     """
     defaults = defaults or {}
     lacks_value = F.array_contains(F.array(F.lit(False), *[F.col(name).isNull() for name in defaults]), True)
-    fresh, counts = measured(table.unknown(rows).dropDuplicates(list(table.keys)), defaulted=F.count_if(lacks_value))
-    if counts["rows"]:
+    fresh = table.unknown(rows).dropDuplicates(list(table.keys))
+    fresh, found = measured(fresh, inserted=F.count("*"), defaulted=F.count_if(lacks_value))
+    offered, inserted = rows.count(), found["inserted"]
+    if inserted:
         table.append(fresh.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()}))
-    offered = rows.count()
-    return Counter(
-        offered=offered, inserted=counts["rows"], ignored=offered - counts["rows"], defaulted=counts["defaulted"]
-    )
+    return Counter(offered=offered, inserted=inserted, ignored=offered - inserted, defaulted=found["defaulted"])
