@@ -59,7 +59,7 @@ def test_metadata_is_parsed_strictly(spark):
     assert {text: tuple(fields) for text, *fields in tuples(flat)} == cases
 
 
-def test_scene_lines_need_their_exact_attributes(spark, tmp_path):
+def test_scene_lines_need_their_exact_attributes(spark, tmp_path, output):
     lines = [
         '[node type="Mesh" type="Light"]',
         '[node base_type="Light" type="Mesh"]\r',
@@ -72,10 +72,10 @@ def test_scene_lines_need_their_exact_attributes(spark, tmp_path):
         '[resource type="Shader" path=" c.frag"]',
     ]
     uploads = [{"upload_id": 1, "scene_input": "\n".join(lines)}, {"upload_id": 2}]
-    found = features.scene_features(spark, write_tables(tmp_path / "data", asset_uploads=uploads), str(tmp_path / "out"))
+    found = features.scene_features(spark, write_tables(tmp_path / "data", asset_uploads=uploads), output.path)
     kinds = [("node_type", "Mesh", 2), ("node_type", "", 1), ("script_language", "Quill", 1), ("shader", " c.frag", 1)]
     assert_rows(found, [(1, *kind) for kind in kinds])
-    profiles = spark.read.parquet(str(tmp_path / "out" / "scene_features")).drop("table_version")
+    profiles = output.table("scene_features").read()
     assert_rows(profiles, [(1, [("", 1), ("Mesh", 2)], [("Quill", 1)], [" c.frag"]), (2, [], [], [])])
 
 
@@ -97,7 +97,8 @@ def test_media_faults(spark, tmp_path, output):
     ]
     folder = write_tables(tmp_path / "data", asset_uploads=uploads)
     audit = features.media_audit(spark, folder)
-    assert_rows(audit.select("upload_id", "image_status", "mesh_status"), [(n, c[1], c[3]) for n, c in enumerate(cases)])
+    statuses = [(number, image, mesh) for number, (_, image, _, mesh) in enumerate(cases)]
+    assert_rows(audit.select("upload_id", "image_status", "mesh_status"), statuses)
     assert_matches_sql(audit, folder, sql_of(features.media_audit))
 
     encoders = {"image": lambda contents: np.array([[len(content)] * 512 for content in contents])}
@@ -123,7 +124,7 @@ def test_media_vectors_depend_on_their_input_only(spark, odd_dir):
 def test_text_vectors_cover_the_whole_text(spark, tmp_path):
     long = "scene " * 20_000
     texts = [(None, " \t\r\n"), ("", "é"), (None, "é"), ("a", long + "x"), ("a", long + "y")]
-    assets = [{"asset_id": str(n), "description": first, "scene_text": second} for n, (first, second) in enumerate(texts)]
+    assets = [{"asset_id": str(n), "description": text[0], "scene_text": text[1]} for n, text in enumerate(texts)]
     folder = write_tables(tmp_path, assets=assets)
     blank, *rows = tuples(features.text_embedding_batch(spark, folder))
     vectors = [vector for _, _, vector in rows]
@@ -185,7 +186,9 @@ def test_calendar_arithmetic_is_in_utc(spark, settings):
     assert_rows(rows, [(-1, date(1969, 12, 31), date(1969, 12, 29)), (473519, date(2024, 1, 7), date(2024, 1, 1))])
 
 
-@pytest.mark.parametrize("job", [reports.nightly_trends_export, evaluation.hit_rate_monitor, loads.nightly_training_export])
+@pytest.mark.parametrize(
+    "job", [reports.nightly_trends_export, evaluation.hit_rate_monitor, loads.nightly_training_export]
+)
 def test_jobs_ignore_the_session_time_zone(spark, settings, job):
     settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
     assert_matches_sql(job(spark, sample_dir("sf0.001")), sample_dir("sf0.001"), sql_of(job))

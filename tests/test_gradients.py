@@ -23,7 +23,7 @@ def graph_frames() -> dict[str, list[dict]]:
         return [{"neighbor_id": (item + gap) % 10, "weight": 1.0 / gap} for gap in (1, 3)] if item else None
 
     items = [
-        {"item_id": n, "genre": ["x", "y", None][n % 3], "features": features(n), "in_pool": n > 1, "neighbors": links(n)}
+        {"item_id": n, "genre": n % 3 or None, "features": features(n), "in_pool": n > 1, "neighbors": links(n)}
         for n in range(9)
     ]
     users = [{"user_id": n, "features": features(20 + n)} for n in range(4)]
@@ -39,7 +39,8 @@ def sequence_frames() -> dict[str, list[dict]]:
         {"target_id": n, "weight": 0.5, "user_id": n % 2 or None, "features": features(n), "history": history(n)}
         for n in range(7)
     ]
-    return {"examples": examples, "assets": [{"asset_id": n, "in_pool": True, "features": features(n)} for n in range(8)]}
+    assets = [{"asset_id": n, "in_pool": True, "features": features(n)} for n in range(8)]
+    return {"examples": examples, "assets": assets}
 
 
 def rating_frames() -> dict[str, list[dict]]:
@@ -88,4 +89,5 @@ def test_gradients_match_finite_differences(case):
             values += move * direction
             losses.append(loss())
         assert np.abs(gradients[name]).max() > 0, name
-        assert (losses[0] - losses[1]) / (2 * STEP) == pytest.approx((gradients[name] * direction).sum(), rel=1e-4), name
+        slope = (losses[0] - losses[1]) / (2 * STEP)
+        assert slope == pytest.approx((gradients[name] * direction).sum(), rel=1e-4), name

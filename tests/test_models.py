@@ -13,6 +13,7 @@ from tests.support import assert_rows, frame, ranked_lists, records, reordered_c
 from vitrine.models import training
 from vitrine.models.saved import IncompleteModelError, SavedVectors
 from vitrine.models.sequence import HISTORY_PIECE, history_pieces
+from vitrine.operators.vocabulary import fit_vocabulary
 from vitrine.plans import asset_models, evaluation, movie_models, movies, session_models
 from vitrine.plans.evaluation_sql import RATING_ERROR_SQL
 from vitrine.plans.movies_sql import MOVIE_TRAINING_SET_SQL, RANKING_PRECISION_RECALL_SQL
@@ -77,7 +78,8 @@ def test_reloading_serves_the_same_lists_without_training(spark, odd_dir, movie_
         best AS (
             SELECT row_number() OVER (ORDER BY count(*) DESC, movie_id) AS rank, movie_id, title
             FROM train GROUP BY movie_id, title QUALIFY rank <= 7)
-        SELECT user_id, best.*, 'popular' FROM (SELECT DISTINCT user_id FROM ratings ANTI JOIN train USING (user_id)), best"""
+        SELECT user_id, best.*, 'popular'
+        FROM (SELECT DISTINCT user_id FROM ratings ANTI JOIN train USING (user_id)), best"""
     unscored = served.filter(pc.field("score").is_null()).drop_columns("score")
     assert len(unscored) > 0
     assert_rows(unscored, tuples(run_sql(odd_dir, fallback)))
@@ -96,7 +98,7 @@ def test_pair_predictions_are_dot_products_of_the_saved_vectors(spark, odd_dir,
 
 def test_incomplete_model_files_are_refused(spark, output, stop_before_writing):
     saved = SavedVectors(output)
-    vocabulary = frame(spark, [("user_id", "1", 0, 4)], "feature string, value string, value_index bigint, row_count bigint")
+    vocabulary = fit_vocabulary(frame(spark, [(1,)] * 4, "user_id int"), ["user_id"])
     vectors = {"user_id": frame(spark, [(1, [0.5])], "user_id int, vector array<float>")}
     for problem in ("missing", "counterpart"):
         stop_before_writing("model")
@@ -112,7 +114,8 @@ def test_dense_feature_model_beats_popularity(spark, odd_dir, output):
     lists = asset_models.dense_feature_model_training(spark, odd_dir, output.path).toArrow()
     recalls = f"""
         WITH known AS (
-            SELECT DISTINCT * FROM interactions SEMI JOIN assets USING (asset_id) SEMI JOIN user_profiles USING (user_id)),
+            SELECT DISTINCT * FROM interactions
+            SEMI JOIN assets USING (asset_id) SEMI JOIN user_profiles USING (user_id)),
         train AS (FROM known WHERE logged_at < {CUTOFF}),
         test AS (SELECT DISTINCT user_id, asset_id FROM known ANTI JOIN train USING (user_id, asset_id)),
         popular AS (
@@ -121,7 +124,8 @@ def test_dense_feature_model_beats_popularity(spark, odd_dir, output):
             QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, asset_id) <= 10),
         users AS (
             SELECT count(rank) / count(*) AS model, count(n) / count(*) AS baseline
-            FROM test LEFT JOIN lists USING (user_id, asset_id) LEFT JOIN popular USING (user_id, asset_id) GROUP BY user_id)
+            FROM test LEFT JOIN lists USING (user_id, asset_id) LEFT JOIN popular USING (user_id, asset_id)
+            GROUP BY user_id)
         SELECT avg(model), avg(baseline), (SELECT count(*) FROM lists SEMI JOIN train USING (user_id, asset_id)),
                (SELECT count(DISTINCT user_id) FROM train) FROM users"""
     ((model, baseline, repeats, users),) = tuples(run_sql(odd_dir, recalls, lists=lists))
@@ -135,7 +139,8 @@ def test_rating_model_beats_the_mean(spark, odd_dir, output):
     predicted = asset_models.rating_model_training(spark, odd_dir, output.path)
     (error,) = records(evaluation.rating_error(spark, odd_dir, predicted.select("interaction_id", "prediction")))
     (baseline,) = records(run_sql(odd_dir, f"FROM ({RATING_ERROR_SQL}) WHERE predictor = 'global_mean'"))
-    assert (predicted.where("prediction between 0 and 1").count(), error["fallback_count"]) == (baseline["example_count"], 0)
+    assert predicted.where("prediction between 0 and 1").count() == baseline["example_count"]
+    assert error["fallback_count"] == 0
     assert error["mse"] < 0.75 * baseline["mse"]
     assert {row["split"]: row["mse"] for row in quality(output)}["test"] == pytest.approx(error["mse"])
 
@@ -164,20 +169,21 @@ def test_session_models_beat_popularity(spark, odd_dir, output, job):
 
 def test_warm_update_learns_the_new_period_and_keeps_the_old(spark, odd_dir, output):
     rows = records(asset_models.model_warm_update(spark, odd_dir, output.path))
-    sql = f"SELECT DISTINCT user_id, asset_id, logged_at >= {CUTOFF} FROM interactions WHERE user_id || asset_id NOTNULL"
-    pairs, old = tuples(run_sql(odd_dir, sql)), {}
+    sql = f"SELECT DISTINCT user_id, asset_id, logged_at >= {CUTOFF} FROM interactions"
+    pairs, old = [pair for pair in tuples(run_sql(odd_dir, sql)) if None not in pair], {}
     for side, kind in enumerate(["user", "asset"]):
         entities = sorted((row for row in rows if row["kind"] == kind), key=lambda row: row["entity_index"])
         earlier = {pair[side] for pair in pairs if not pair[2]}
         expected = sorted({(pair[side] not in earlier, pair[side]) for pair in pairs})
-        assert [(row["entity_index"], (row["is_new"], row["entity_id"])) for row in entities] == list(enumerate(expected))
+        assert [(row["is_new"], row["entity_id"]) for row in entities] == expected
+        assert [row["entity_index"] for row in entities] == list(range(len(expected)))
         old[kind] = {row["entity_id"]: row for row in entities if not row["is_new"]}
 
     def accuracy(column: str, later: bool) -> float:
         users, assets = old["user"], old["asset"]
         catalog = np.array([row[column] for row in assets.values()])
         scores = {user: catalog @ row[column] for user, row in users.items()}
-        known = [(user, asset) for user, asset, period in pairs if period == later and user in users and asset in assets]
+        known = [(user, asset) for user, asset, when in pairs if when == later and user in users and asset in assets]
         return np.mean([(scores[user][assets[asset]["entity_index"]] > scores[user]).mean() for user, asset in known])
 
     assert accuracy("vector", later=True) > accuracy("old_vector", later=True) > 0.6
@@ -187,13 +193,14 @@ def test_warm_update_learns_the_new_period_and_keeps_the_old(spark, odd_dir, out
 
 def test_a_heavy_user_is_dealt_over_all_shards(spark):
     rows = spark.range(60_000).withColumn("user", F.when(F.col("id") < 40_000, -1).otherwise(F.col("id") % 500))
-    spread = training.deal(rows, "user", 8, within=["id"]).groupBy("user").agg(F.count_distinct("shard").alias("shards"))
+    dealt = training.deal(rows, "user", 8, within=["id"])
+    spread = dealt.groupBy("user").agg(F.count_distinct("shard").alias("shards"))
     assert_rows(spread.groupBy(F.col("user") < 0, "shards").count(), [(True, 8, 1), (False, 1, 500)])
 
 
 def test_long_histories_are_cut_into_pieces_without_loss(spark):
-    entries = frame(spark, [("s", f"a{n}", 0, 2) for n in range(2000)], "session_id string, asset_id string, slot int, share int")
-    pieces = records(history_pieces(entries))
+    entries = [("s", f"a{n}", 0, 2) for n in range(2000)]
+    pieces = records(history_pieces(frame(spark, entries, "session_id string, asset_id string, slot int, share int")))
     assert sum(len(piece["history"]) for piece in pieces) == 2000
     assert max(len(piece["history"]) for piece in pieces) < 2 * HISTORY_PIECE
     assert sum(piece["weight"] for piece in pieces) == pytest.approx(1)

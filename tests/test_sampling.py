@@ -75,7 +75,8 @@ def test_walks_follow_the_graph_and_its_step_distribution(spark, odd_dir, train,
     assert_near_expectation(Counter(steps[0]["from_movie_id"] for steps in walks.values()), dict(zip(movies, walkers)))
     for step in range(5):
         walkers = walkers @ moves
-        assert_near_expectation(Counter(walk[step]["to_movie_id"] for walk in walks.values()), dict(zip(movies, walkers)))
+        ends = Counter(walk[step]["to_movie_id"] for walk in walks.values())
+        assert_near_expectation(ends, dict(zip(movies, walkers)))
 
 
 def test_neighbour_visits_match_one_and_a_half_steps(spark, odd_dir, tmp_path, transitions):
@@ -88,7 +89,7 @@ def test_neighbour_visits_match_one_and_a_half_steps(spark, odd_dir, tmp_path, t
         assert rows == sorted(rows, key=lambda row: (-row["visits"], row["neighbor_id"]))
         assert all(expected[movies.index(movie), movies.index(row["neighbor_id"])] > 0 for row in rows)
         total = sum(row["visits"] for row in rows[:3])
-        best_three += [(movie, row["rank"], row["neighbor_id"], row["visits"], row["visits"] / total) for row in rows[:3]]
+        best_three += [tuple((row | {"weight": row["visits"] / total}).values()) for row in rows[:3]]
     assert_near_expectation(visits, dict(zip(movies, expected.sum(axis=0))))
     assert visits.total() == pytest.approx(expected.sum(), rel=0.02)
     assert_rows(walk_neighbors(spark, reordered_copy(odd_dir, tmp_path)), best_three)

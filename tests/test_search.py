@@ -26,7 +26,7 @@ def vectors(spark, name: str, matrix: np.ndarray):
 
 def best_by_brute_force(scores: np.ndarray, k: int) -> list[tuple]:
     best = np.argsort(-scores.round(9), kind="stable")[:, :k].tolist()
-    rows = [(q, rank, item, float(scores[q, item])) for q, items in enumerate(best) for rank, item in enumerate(items, 1)]
+    rows = [(q, rank, i, float(scores[q, i])) for q, items in enumerate(best) for rank, i in enumerate(items, 1)]
     return [row for row in rows if row[3] > -np.inf]
 
 

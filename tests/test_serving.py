@@ -44,7 +44,7 @@ def elect(ballots: dict[str, list[float]], seats: int) -> list[tuple[str, float]
         return [weight * score for weight, score in zip(weights, ballots[asset])]
 
     while standing and len(winners) < seats:
-        winner = min(standing, key=lambda asset: (-round(sum(support(asset)), 9), -round(sum(ballots[asset]), 9), asset))
+        winner = min((-round(sum(support(asset)), 9), -round(sum(ballots[asset]), 9), asset) for asset in standing)[2]
         winners.append((winner, sum(support(winner))))
         del standing[winner]
         backers, quota = sorted((-round(given, 9), at) for at, given in enumerate(support(winner))), 3 / seats
@@ -77,7 +77,7 @@ def ballots(odd_dir, requests) -> dict[int, dict[str, list[float]]]:
     top_hundred = USER_TOP_ASSETS_SQL.replace("rank <= 7", "rank <= 100") + " WHERE source = 'model'"
     model = {(row["user_id"], row["asset_id"]): row["score"] for row in records(run_sql(odd_dir, top_hundred))}
     ratings = defaultdict(list)
-    for row in records(run_sql(odd_dir, "SELECT DISTINCT * EXCLUDE (logged_at) FROM interactions WHERE rating NOTNULL")):
+    for row in records(run_sql(odd_dir, "SELECT DISTINCT * FROM interactions WHERE rating NOTNULL")):
         ratings[row["asset_id"]].append((row["user_id"], row["rating"]))
 
     def scores(request_id: int, user: str, asset: str) -> list[float]:
@@ -136,7 +136,8 @@ def test_exploration_permutes_only_the_tail(spark, odd_dir, requests):
     long_tails = unmoved = 0
     for key, entries in shuffled.items():
         head = len(entries) - math.floor(len(entries) * requests[key]["exploration_factor"])
-        assert sorted((e["base_rank"], e["asset_id"]) for e in entries) == [(e["rank"], e["asset_id"]) for e in base[key]]
+        unshuffled = sorted((entry["base_rank"], entry["asset_id"]) for entry in entries)
+        assert unshuffled == [(entry["rank"], entry["asset_id"]) for entry in base[key]]
         assert all(entry["rank"] == entry["base_rank"] and not entry["in_tail"] for entry in entries[:head])
         assert all(entry["in_tail"] for entry in entries[head:])
         if len(entries) - head > 1:

@@ -37,7 +37,8 @@ def test_numbering_is_exact_in_windows_and_across_ranges(spark, settings, monkey
     for key, value in sorted(rows):
         seen[key] += 1
         expected.append((key, value, seen[key], sizes[key]))
-    assert_rows(skew.number_rows(frame(spark, rows, "key string, value int"), ["key"], ["value"], "n", "size"), expected)
+    numbered = skew.number_rows(frame(spark, rows, "key string, value int"), ["key"], ["value"], "n", "size")
+    assert_rows(numbered, expected)
 
 
 def test_numbering_spreads_even_identical_rows(spark, settings, monkeypatch):
@@ -89,7 +90,8 @@ def test_vector_means_carry_groups_across_batches(spark, settings, small_groups)
 
 def test_popular_lists_reach_past_long_histories(spark):
     popularity = frame(spark, [(item, 3000 - item) for item in range(3000)], "item int, score int")
-    seen = [("most", item) for item in range(2999)] + [("all", item) for item in range(3000)] + [("odd", 1), ("odd", -5)]
+    seen = [("most", item) for item in range(2999)] + [("all", item) for item in range(3000)]
+    seen += [("odd", 1), ("odd", -5)]
     users = frame(spark, [("most",), ("all",), ("odd",), ("new",)], "user_id string")
     lists = most_popular_unseen(users, popularity, frame(spark, seen, "user_id string, item int"), "item", 2)
     assert_rows(lists.drop("score"), [("most", 1, 2999), ("odd", 1, 0), ("odd", 2, 2), ("new", 1, 0), ("new", 2, 1)])

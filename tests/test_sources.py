@@ -1,4 +1,4 @@
-"""Files and stored tables: exact round trips, repeated runs and stops midway."""
+"""Files and stored tables: values that survive writing and reading, repeated runs and stops midway."""
 
 from datetime import UTC, datetime
 from pathlib import Path
@@ -30,7 +30,8 @@ from vitrine.sources.usage_files import classify_usage_lines, read_usage_lines,
 from vitrine.upkeep.catalog import UploadCatalog
 
 # Made up for the test: text that CSV readers and writers tend to damage.
-AWKWARD_TEXTS = [None, "", " ", '"', '""', "a,b", ' "x" ', "back\\slash\\", "l1\nl2", "l1\r\nl2", "\r", "#é🏮", "null", "\\N"]
+AWKWARD_TEXTS = [None, "", " ", '"', '""', "a,b", ' "x" ', "back\\slash\\"]
+AWKWARD_TEXTS += ["l1\nl2", "l1\r\nl2", "\r", "#é🏮", "null", "\\N"]
 HEADER = "session_id|asset_id|usage_count|node_paths"
 
 
@@ -58,7 +59,8 @@ def test_rating_dump_headers_match_in_any_case_and_order(spark, tmp_path):
 
 
 def test_an_asset_file_needs_its_required_columns(spark, tmp_path):
-    pq.write_table(pa.table({"asset_id": ["a"], "display_name": ["A"], "scene_text": [""]}), tmp_path / "assets.parquet")
+    delivered = pa.table({"asset_id": ["a"], "display_name": ["A"], "scene_text": [""]})
+    pq.write_table(delivered, tmp_path / "assets.parquet")
     with pytest.raises(ValueError, match="slug"):
         read_asset_file(spark, str(tmp_path / "assets.parquet"))
 

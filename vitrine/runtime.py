@@ -36,9 +36,14 @@ SESSION_DEFAULTS = [
 ]
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply each group of settings that the operators are designed for, unless the session sets part of it itself."""
-    for group in SESSION_DEFAULTS:
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for group in [*SESSION_DEFAULTS, one_per_core] if _is_local(spark) else SESSION_DEFAULTS:
         if all(spark.conf.get(name, None) is None for name in group):
             for name, value in group.items():
                 spark.conf.set(name, value)
@@ -50,7 +55,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="vitrine-")
     if context.getCheckpointDir() is None:
