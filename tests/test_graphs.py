@@ -117,7 +117,8 @@ def test_stored_graph_equals_a_rebuild_as_sessions_grow_long(spark, output, stop
     assert_rows(graph.edges(), jaccard(log))
 
 
-def test_a_pruned_edge_comes_back(spark, output):
+def test_a_pruned_edge_comes_back_even_after_compaction(spark, output, monkeypatch):
+    monkeypatch.setattr("vitrine.sources.store.MAX_LIVE_VERSIONS", 2)
     graph = SessionGraph(output)
     batches = {
         "linked": ([("s0", "a"), ("s0", "b")], [("a", "b", 1, 1.0)]),

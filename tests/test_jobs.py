@@ -1,12 +1,16 @@
 """Every job against its plain-SQL statement, on odd rows and on no rows at all, and the shape of its plans."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import assert_matches_sql, records, sample_dir, sql_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, records, sample_dir, sql_of, tuples, write_tables
 from vitrine.__main__ import main
 from vitrine.jobs import all_jobs
+from vitrine.operators import search, skew
 
 TABLE_JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in job.__annotations__}
 EXACT_JOBS = [name for name, job in TABLE_JOBS.items() if sql_of(job)]
@@ -44,6 +48,16 @@ def test_job_matches_its_sql(spark, odd_dir, plans, name):
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
+@pytest.mark.parametrize("name", ["encoded_ratings", "negative_samples", "walk_neighbors", "allocated_score_fusion"])
+def test_paths_for_large_data_give_the_same_rows(spark, odd_dir, settings, monkeypatch, name):
+    expected = tuples(TABLE_JOBS[name](spark, odd_dir))
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(skew, "LARGE_GROUP", 25)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(search, "SearchLimits", partial(search.SearchLimits, broadcast_items=0, shard_items=60))
+    assert_rows(TABLE_JOBS[name](spark, odd_dir), expected)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -64,7 +78,7 @@ def test_command_line_runs_a_job_with_options(spark, tmp_path):
     assert sorted(row["test_percent"] for row in records(spark.read.parquet(result))) == [10, 50]
 
 
-def test_command_line_lists_every_job(capsys):
+def test_command_line_and_documentation_list_every_job(capsys):
     main([])
-    listing = capsys.readouterr().out
-    assert all(name in listing for name in all_jobs())
+    for listing in (capsys.readouterr().out, (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()):
+        assert [name for name in all_jobs() if name not in listing] == []

@@ -31,7 +31,7 @@ from vitrine.upkeep.catalog import UploadCatalog
 
 # Made up for the test: text that CSV readers and writers tend to damage.
 AWKWARD_TEXTS = [None, "", " ", '"', '""', "a,b", ' "x" ', "back\\slash\\"]
-AWKWARD_TEXTS += ["l1\nl2", "l1\r\nl2", "\r", "#é🏮", "null", "\\N"]
+AWKWARD_TEXTS += ["l1\nl2", "\n\n \n", "a\x00b", "l1\r\nl2", "\r", "#é🏮", "null", "\\N"]
 HEADER = "session_id|asset_id|usage_count|node_paths"
 
 
@@ -58,6 +58,13 @@ def test_rating_dump_headers_match_in_any_case_and_order(spark, tmp_path):
         read_rating_files(spark, str(tmp_path))
 
 
+def test_csv_files_with_differing_headers_are_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        records(read_csv(spark, str(tmp_path), frame(spark, [], "a int, b int").schema))
+
+
 def test_an_asset_file_needs_its_required_columns(spark, tmp_path):
     delivered = pa.table({"asset_id": ["a"], "display_name": ["A"], "scene_text": [""]})
     pq.write_table(delivered, tmp_path / "assets.parquet")
@@ -111,7 +118,7 @@ def test_upserts_replace_and_clear_keys_and_are_folded_together(spark, output, m
     table.upsert(rows(("b", 6)), "three")
     table.upsert(rows(("a", 99)), "two")
     assert_rows(table.read(), [("a", 5), ("b", 6), ("c", 4)])
-    assert not table.is_fragmented()
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     assert_rows(before, [("a", 1), ("a", 2), ("b", 3), ("c", 4)])
 
 

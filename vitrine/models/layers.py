@@ -85,7 +85,15 @@ class Optimizer:
         self._dense_rate, self._embedding_rate, self._shrinkage = dense_rate, embedding_rate, shrinkage
         self._moments = {name: np.zeros((2, *value.shape), value.dtype) for name, value in parameters.weights.items()}
         self._squares = {name: np.full(len(table), _ADAGRAD_START) for name, table in parameters.tables.items()}
-        self.uses = {name: np.zeros(len(table)) for name, table in parameters.tables.items()}
+
+    def evidence(self, feature: str) -> np.ndarray:
+        """How much each row of a table should count in an average of copies (Agarwal et al., JMLR 2014).
+
+        This is what Adagrad has divided the row's steps by, so the average moves along the sum of the copies'
+        gradients. A row without gradients counts only if no copy has any.
+        """
+        squares = self._squares[feature]
+        return np.where(squares > _ADAGRAD_START, np.sqrt(squares), 1e-6).astype(np.float32)
 
     def step(self) -> None:
         """Apply and clear the recorded gradients."""
@@ -101,11 +109,10 @@ class Optimizer:
         for feature, parts in parameters.row_gradients.items():
             table = parameters.tables[feature]
             codes, gradients = map(np.concatenate, zip(*parts))
-            rows, groups, counts = np.unique(codes, return_inverse=True, return_counts=True)
+            rows, groups = np.unique(codes, return_inverse=True)
             gradient = sum_rows(gradients, groups, len(rows)) + self._shrinkage * table[rows]
             self._squares[feature][rows] += (gradient * gradient).mean(axis=1)
             table[rows] -= gradient * (self._embedding_rate / np.sqrt(self._squares[feature][rows]))[:, None]
             table[-1] = 0
-            self.uses[feature][rows] += counts
         parameters.gradients.clear()
         parameters.row_gradients.clear()

@@ -3,6 +3,8 @@
 Examples are dealt into shards of bounded size. In each pass, Spark joins every shard to the embedding rows that it
 refers to, a task improves them by mini-batch descent, and Spark averages the copies of each row. Embedding tables
 thus stay DataFrames of any size. Only the dense layers, whose size the architecture fixes, are broadcast.
+
+Embedding rows are keyed by (feature, value), so a model's parameter table is also its training vocabulary.
 """
 
 from __future__ import annotations
@@ -224,9 +226,8 @@ def train_shard(
             pieces = to_lists(weight.ravel(), np.minimum(weight.size - starts, WEIGHT_PIECE))
             results.append(_parameter_rows(_WEIGHTS, [f"{name}:{start}" for start in starts], count, pieces))
     for feature, table in shard.parameters.tables.items():
-        # A row that no shard has used must survive the average too.
-        uses = np.maximum(optimizer.uses[feature][:-1], 2.0**-10)
-        results.append(_parameter_rows(feature, shard.values[feature], uses, to_vectors(table[:-1])))
+        evidence = optimizer.evidence(feature)
+        results.append(_parameter_rows(feature, shard.values[feature], evidence[:-1], to_vectors(table[:-1])))
     return pa.concat_tables(results)
 
 

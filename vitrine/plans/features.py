@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.encoders import Encoder, HashingEncoder
+from vitrine.functions.matrices import unit_rows
 from vitrine.operators.features import (
     MEDIA_VECTORS,
     USER_CATEGORIES,
@@ -73,11 +74,12 @@ def text_embedding_batch(
     encoder: Encoder | None = None,
     width: int = VECTOR_WIDTHS["text_embedding"],
 ) -> DataFrame:
-    """Embed every asset's whole description and scene text with the caller's encoder, or the hashing one."""
+    """Embed every asset's whole description and scene text at unit length, by the caller's encoder or by hashing."""
     text = F.concat(F.coalesce("description", F.lit("")), F.lit("\n"), "scene_text").alias("text")
     texts = fan_out(read_table(spark, data_dir, "assets").select("asset_id", text), "asset_id")
     has_text = F.col("text").rlike(r"[^ \t\r\n]")
-    vector = embedded(F.when(has_text, F.col("text")), encoder or HashingEncoder(width), width)
+    encode_texts = encoder or HashingEncoder(width)
+    vector = embedded(F.when(has_text, F.col("text")), lambda batch: unit_rows(encode_texts(batch)), width)
     rows = texts.select("asset_id", has_text.alias("has_text"), vector.alias("embedding"))
     return OutputFolder(spark, output_dir).publish("text_embeddings", rows)
 

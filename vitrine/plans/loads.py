@@ -113,10 +113,10 @@ def service_store_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     output = OutputFolder(spark, output_dir)
     strategies = {name: F.lit(value) for name, value in STRATEGY_DEFAULTS.items()}
-    default_config = spark.range(1).withColumns({"config_id": F.lit(DEFAULT_CONFIG_ID), **strategies})
+    seed = spark.createDataFrame(pa.Table.from_pylist([{"config_id": DEFAULT_CONFIG_ID, **STRATEGY_DEFAULTS}]))
     now = interactions.agg(F.max("logged_at")).scalar()
     offers_and_defaults = {
-        "configs": ([configs, default_config.to(configs.schema)], strategies),
+        "configs": ([configs, seed.to(configs.schema)], strategies),
         "users": ([users.select("user_id", "username")], {}),
         "catalog": ([assets.select("asset_id", "display_name", "genre", "created_at")], {"created_at": now}),
         "interactions": ([interactions], {}),

@@ -47,13 +47,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, aliases: Mappin
     """Read the columns of ``schema`` from CSV files that share one header.
 
     Header names match whatever their case and order, directly or through ``aliases`` (lower-case header name to
-    column). A missing column raises ``ValueError``, and a value of the wrong type fails the job. Files with only
-    numeric columns cannot hold line breaks in a field, so Spark may split them among tasks.
+    column). A missing column raises ``ValueError``; a differing header or a value of the wrong type fails the job.
+    Files with only numeric columns cannot hold line breaks in a field, so Spark may split them among tasks.
     """
-    header = [name.strip().lower() for name in spark.read.options(**_DIALECT).csv(path).columns]
-    names = [(aliases or {}).get(name, name) for name in header]
+    header = spark.read.options(**_DIALECT).csv(path).columns
+    names = [(aliases or {}).get(name, name) for name in (given.strip().lower() for given in header)]
     require_columns(names, schema.names, path)
-    layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in names])
-    has_text = any(isinstance(field.dataType, StringType) for field in layout)
-    reader = spark.read.schema(layout).options(**READ_OPTIONS)
-    return reader.csv(path, multiLine=has_text, mode="FAILFAST").select(*schema.names)
+    types = [schema[name].dataType if name in schema.names else StringType() for name in names]
+    reader = spark.read.schema(StructType(list(map(StructField, header, types)))).options(**READ_OPTIONS)
+    rows = reader.csv(path, multiLine=StringType() in types, mode="FAILFAST", enforceSchema=False)
+    return rows.toDF(*names).select(*schema.names)

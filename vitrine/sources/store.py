@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -60,10 +60,6 @@ class StoredTable:
         """Whether the batch of this name has been written."""
         return any(version.batch == batch for version in self._versions())
 
-    def is_fragmented(self) -> bool:
-        """Whether so many changes have piled up that the table should be rewritten."""
-        return len(self._live_versions()) >= MAX_LIVE_VERSIONS
-
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The contents as of now, unaffected by later writes; with ``only``, the rows that match one of its rows."""
         live = self._live_versions()
@@ -105,8 +101,12 @@ class StoredTable:
         if clear is not None:
             rows = rows.unionByName(clear.select(*self.keys, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         self._write(rows, "upsert", batch)
-        if self.is_fragmented():
-            self.replace(self.read())
+        self.compact()
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once many changes have piled up, write the contents as one version, passed through ``combine``."""
+        if len(self._live_versions()) >= MAX_LIVE_VERSIONS:
+            self.replace(combine(self.read()))
 
     def unknown(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows whose keys are not stored yet."""

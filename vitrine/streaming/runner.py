@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.operators.skew import shuffle_partitions
 from vitrine.runtime import configure, materialize
 from vitrine.sources import files
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import SCHEMAS, read_table, table_path
 
-BACKFILL_FILE_BYTES = 8 << 20
+# A backfill makes no more files than it can fill to about this size.
+SMALLEST_FILE_BYTES = 4 << 20
 
 
 class LiveTable(Protocol):
@@ -37,7 +38,8 @@ def file_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: in
 def backfill_stream(spark: SparkSession, data_dir: str, table: str, output: OutputFolder, batches: int) -> DataFrame:
     """Copy a source table into an output folder's inbox, a stretch of time per file, and stream it from there."""
     rows, inbox = read_table(spark, data_dir, table), f"{output.path}/inbox"
-    files_per_batch = ceil(files.size(spark, table_path(data_dir, table)) / (batches * BACKFILL_FILE_BYTES))
+    batch_bytes = files.size(spark, table_path(data_dir, table)) / batches
+    files_per_batch = min(1 + int(batch_bytes / SMALLEST_FILE_BYTES), shuffle_partitions(spark))
     order = [*[name for name, kind in rows.dtypes if kind == "timestamp"], F.hash(*rows.columns)]
     rows.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(inbox)
     return file_stream(spark, inbox, table, files_per_batch)

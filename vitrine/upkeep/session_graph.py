@@ -30,8 +30,12 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 def _add_counts(table: StoredTable, changes: DataFrame, batch: str) -> None:
     table.append(_summed(changes), batch)
-    if table.is_fragmented():
-        table.replace(_summed(table.read()))
+    table.compact(_summed)
+
+
+def _add_members(table: StoredTable, members: DataFrame, batch: str) -> None:
+    table.append(members.select(*MEMBER), batch)
+    table.compact()
 
 
 class SessionGraph:
@@ -69,7 +73,7 @@ class SessionGraph:
             members = members.unionByName(known.withColumn("fresh", F.lit(False)))
         changed = self._fold(members.groupBy(*MEMBER).agg(F.bool_and("fresh").alias("fresh")), batch)
         # Written last: until then a repeat of the batch finds the same members fresh.
-        self._members.append(changed.where("fresh").select(*MEMBER), batch)
+        _add_members(self._members, changed.where("fresh"), batch)
 
     def _fold(self, members: DataFrame, batch: str) -> DataFrame:
         """Apply the ``fresh`` ones among all members of some sessions; return the members of sessions that grew."""
@@ -91,7 +95,7 @@ class SessionGraph:
             lambda: _add_counts(self._asset_counts, uses, batch),
         )
         if found["long"]:
-            self._long_members.append(grown.where(~is_short & (fresh | was_short)).select(*MEMBER), batch)
+            _add_members(self._long_members, grown.where(~is_short & (fresh | was_short)), batch)
         self._update_edges(touched, batch)
         return grown
 
