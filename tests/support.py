@@ -59,7 +59,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for name, table in extra_tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, records, run_sql, write_tables
+from vitrine.operators.affinity import AffinityGraph, graph_recommendations
 from vitrine.operators.cooccurrence import (
     closest_partners,
     jaccard_graph,
@@ -86,6 +87,31 @@ def test_a_session_holding_the_whole_catalogue_is_not_expanded(spark):
     assert_rows(ranks, [(1, 6, 100_000), (2, 1, 100_000)])
 
 
+@pytest.mark.parametrize("short_session", [0, 5, 70])
+def test_recommendations_equal_sums_over_the_whole_graph(spark, short_session):
+    rng = random.Random(10)
+    log = random_log(10) + [(f"s{rng.choice([70, 70, 71, n % 70])}", f"rare{rng.randrange(60)}") for n in range(200)]
+    assets = sorted({asset for _, asset in log if asset})
+    contexts, expected = {f"q{n}": rng.choices(assets, k=4) for n in range(60)}, []
+    links = [link for a, b, _, weight in jaccard(log) for link in ((a, b, weight), (b, a, weight))]
+    for session, context in contexts.items():
+        scores = Counter()
+        for source, target, weight in links:
+            scores[target] += weight * context.count(source) * (target not in context)
+        best = sorted((+scores).items(), key=lambda entry: (-round(entry[1], 9), entry[0]))[:12]
+        expected += [(session, rank, *entry) for rank, entry in enumerate(best, 1)]
+    graph = AffinityGraph.of(frame(spark, log, LOG), short_session)
+    rows = frame(spark, [(session, asset) for session in contexts for asset in contexts[session]], LOG)
+    assert graph.crowd is not None
+    assert_rows(graph_recommendations(rows, graph, 12), expected)
+
+
+def test_a_crowd_of_rare_assets_is_scored_without_listing_its_links(spark):
+    log = spark.range(100_000).select(F.lit("crawler"), F.format_string("a%06d", "id")).toDF("session_id", "asset_id")
+    lists = graph_recommendations(log.withColumn("session_id", F.col("asset_id")), AffinityGraph.of(log), 1)
+    assert_rows(lists.groupBy("asset_id", "score").count(), [("a000000", 1.0, 99_999), ("a000001", 1.0, 1)])
+
+
 def test_shared_session_counts_add_up_over_deliveries(spark):
     members = sorted({row for row in random_log(5) if None not in row}) + [("wide", f"w{n}") for n in range(300)]
     first, second = frame(spark, members[::3], LOG), frame(spark, members[1::3] + members[2::3], LOG)

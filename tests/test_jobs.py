@@ -7,10 +7,21 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import assert_matches_sql, assert_rows, records, sample_dir, sql_of, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    records,
+    reordered_copy,
+    run_sql,
+    sample_dir,
+    sql_of,
+    tuples,
+    write_tables,
+)
 from vitrine.__main__ import main
 from vitrine.jobs import all_jobs
 from vitrine.operators import search, skew
+from vitrine.plans.shared_sql import CUTOFF
 
 TABLE_JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in job.__annotations__}
 EXACT_JOBS = [name for name, job in TABLE_JOBS.items() if sql_of(job)]
@@ -58,6 +69,35 @@ def test_paths_for_large_data_give_the_same_rows(spark, odd_dir, settings, monke
     assert_rows(TABLE_JOBS[name](spark, odd_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(odd_dir, tmp_path_factory) -> str:
+    """A sparse log in which most assets are rare, plus one huge session with all of them and one with most."""
+    sql = f"""
+        FROM session_events WHERE hash(session_id) % 4 = 0 OR session_id IN (
+            SELECT session_id FROM sessions WHERE duration_seconds IS NULL)
+        UNION ALL BY NAME
+        SELECT session_id, asset_id, 1 AS event_order
+        FROM (SELECT asset_id FROM assets UNION SELECT asset_id FROM session_events),
+             (SELECT session_id, row_number() OVER (ORDER BY session_id) AS n
+              FROM sessions WHERE started_at < {CUTOFF} AND duration_seconds IS NULL)
+        WHERE n = 1 OR (n = 2 AND hash(asset_id) % 10 < 7)"""
+    return reordered_copy(odd_dir, tmp_path_factory.mktemp("crowded"), session_events=run_sql(odd_dir, sql))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "context_window_comparison",
+        "retrieve_then_rank",
+        "session_hybrid_recommendations",
+        "session_model_graph_blend",
+        "used_together_explanations",
+    ],
+)
+def test_graph_scores_are_exact_with_huge_sessions(spark, crowded_dir, name):
+    assert assert_matches_sql(TABLE_JOBS[name](spark, crowded_dir), crowded_dir, sql_of(TABLE_JOBS[name])) > 0
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

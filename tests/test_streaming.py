@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import assert_matches_sql, sample_dir
-from vitrine.operators.cooccurrence import jaccard_graph
+from vitrine.operators.affinity import AffinityGraph
 from vitrine.operators.filters import of_sessions
 from vitrine.operators.sessions import split_sessions
 from vitrine.plans import HOLDOUT_START, streams_sql
@@ -27,7 +27,7 @@ def stopping_after_the_batch(writer, apply_batch, attach=DataStreamWriter.foreac
 def recommendations(output):
     sessions, log = read_tables(output.spark, sample_dir("sf0.001"), "sessions", "session_events")
     earlier, later = split_sessions(sessions, HOLDOUT_START)
-    return LiveRecommendations(output, output.publish("graph", jaccard_graph(of_sessions(log, earlier))), later)
+    return LiveRecommendations(output, AffinityGraph.of(of_sessions(log, earlier)), later)
 
 
 def bounded_edges(output):

@@ -29,7 +29,7 @@ from vitrine.functions.matrices import to_lists, to_vectors
 from vitrine.models.layers import Optimizer
 from vitrine.models.shard import NO_EMBEDDINGS, Inputs, Shard
 from vitrine.operators.pooling import mean_vectors
-from vitrine.operators.skew import lookup, shuffle_partitions
+from vitrine.operators.skew import fan_out, lookup, shuffle_partitions
 from vitrine.operators.vocabulary import VOCABULARY_KEY
 from vitrine.runtime import materialize
 from vitrine.sources.store import StoredTable
@@ -105,7 +105,8 @@ def with_negative_pools(used: DataFrame, catalog: DataFrame, catalog_size: int,
     _, item = used.columns
     pools = F.lit(max(1, ceil(catalog_size / NEGATIVE_POOL)))
     first_shard = F.pmod(F.xxhash64(F.lit("pool"), item), pools).cast("int")
-    pooled = catalog.select(F.explode(F.sequence(first_shard, F.lit(shards - 1), pools)), item, F.lit(True))
+    its_shards = F.explode(F.sequence(first_shard, F.lit(shards - 1), pools))
+    pooled = fan_out(catalog.select(item), item).select(its_shards, item, F.lit(True))
     rows = used.withColumn("in_pool", F.lit(False)).union(pooled)
     return rows.groupBy("shard", item).agg(F.bool_or("in_pool").alias("in_pool"))
 
@@ -184,7 +185,8 @@ class Model:
     def save(self, table: StoredTable) -> None:
         """Write settings and parameters as one new version, so that a stop leaves the previous model whole."""
         settings = {"feature": F.lit(_SETTINGS), "value": F.lit(json.dumps(asdict(self.architecture)))}
-        table.replace(self.parameters.unionByName(table.spark.range(1).withColumns(settings).drop("id"), True))
+        row = table.spark.range(1).withColumns(settings).drop("id")
+        table.replace(self.parameters.unionByName(row, allowMissingColumns=True))
 
     @classmethod
     def load(cls, table: StoredTable, kind: Callable[..., Architecture]) -> Model:

@@ -7,8 +7,8 @@ and do so exactly. Only ``shared_session_counts`` lists them all, because there
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct(*edges.columns), F.struct(*swapped))))
 
 
-def at_end(assets: DataFrame, end: str) -> DataFrame:
+def _at_end(assets: DataFrame, end: str) -> DataFrame:
     """A per-asset table renamed for one end of an edge: ``<end>_id`` and ``<end>_<column>``."""
     return assets.toDF(*[f"{end}_id" if name == "asset_id" else f"{end}_{name}" for name in assets.columns])
 
@@ -81,7 +81,8 @@ def _meet(sources: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFr
     """Join each source to the targets of its group, a block of targets at a time so that many tasks share a group."""
     blocks = targets.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = lookup(targets, blocks, keys).withColumn("block", F.pmod(F.xxhash64("target_id"), "blocks"))
-    copies = lookup(sources, blocks, keys).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    copies = fan_out(lookup(sources, blocks, keys), *keys, "source_id").withColumn("block", every_block)
     met = fan_out(copies.drop("blocks"), *keys, "block").join(placed.drop("blocks"), [*keys, "block"])
     return met.where(F.col("source_id") != F.col("target_id"))
 
@@ -112,16 +113,20 @@ def _jaccard(overlap: Column) -> Column:
     return overlap / (F.col("source_sessions") + F.col("target_sessions") - overlap)
 
 
-def _with_both_ends(pairs: DataFrame, assets: DataFrame) -> DataFrame:
-    return lookup(lookup(pairs, at_end(assets, "source"), ["source_id"]), at_end(assets, "target"), ["target_id"])
+def with_both_ends(pairs: DataFrame, assets: DataFrame, how: str = "inner") -> DataFrame:
+    """Attach the columns of a per-asset table to the pairs, as ``source_*`` and ``target_*``."""
+    for end in ("source", "target"):
+        pairs = lookup(pairs, _at_end(assets, end), [f"{end}_id"], how)
+    return pairs
 
 
-def _long_session_candidates(long: DataFrame, assets: DataFrame, min_weight: float, min_overlap: int) -> DataFrame:
+def long_session_pairs(long: DataFrame, assets: DataFrame, min_weight: float, among: Column | None = None) -> DataFrame:
     """Pairs that long sessions alone might link, found by prefix and length filters (Xiao et al., WWW 2008).
 
     Sessions are ordered by size class. A pair whose smallest shared session is in some class shares at most the
     ``remaining`` sessions that each end has from that class upwards. In the very largest sessions little remains,
     so only rarely used assets meet there, and they meet only the bands of assets used about as rarely.
+    ``among``, a condition on ``session_id`` and ``remaining``, narrows down further who meets.
     """
     classes = long.groupBy("session_id").agg(F.floor(F.log2(F.count("*"))).alias("size_class"))
     classed = lookup(long, classes, ["session_id"])
@@ -131,12 +136,13 @@ def _long_session_candidates(long: DataFrame, assets: DataFrame, min_weight: flo
         .count()
         .select("asset_id", "size_class", F.sum("count").over(from_largest).alias("remaining"))
         .join(assets.select("asset_id", "sessions"), "asset_id")
-        .where((F.col("remaining") >= min_overlap) & (F.col("remaining") / F.col("sessions") > min_weight))
+        .where(F.col("remaining") / F.col("sessions") > min_weight)
     )
-    entries = materialize(lookup(classed, prefixes, ["asset_id", "size_class"]).drop("size_class"))
+    entries = lookup(classed, prefixes, ["asset_id", "size_class"]).drop("size_class")
+    entries = materialize(entries if among is None else entries.where(among))
 
     def ends(end: str) -> DataFrame:
-        return at_end(entries, end).withColumnRenamed(f"{end}_session_id", "session_id")
+        return _at_end(entries, end).withColumnRenamed(f"{end}_session_id", "session_id")
 
     # The source is the end with more sessions, so a target must pass even against an end as rare as itself.
     remaining, sessions = F.col("target_remaining"), F.col("target_sessions")
@@ -151,19 +157,20 @@ def _long_session_candidates(long: DataFrame, assets: DataFrame, min_weight: flo
     return _unordered(_meet(sources, targets, ["session_id", "band"]).where(can_link & once))
 
 
-def _with_rarest_members(long: DataFrame, assets: DataFrame, k: int) -> DataFrame:
-    """Each member of a long session with the ``k`` rarest others: its best partners among those met only there."""
-    counted = lookup(long, assets, ["asset_id"]).withColumnRenamed("asset_id", "target_id")
-    rarest = top_k(counted, ["session_id"], ["sessions", "target_id"], k + 1)
-    pairs = lookup(long.withColumnRenamed("asset_id", "source_id"), rarest, ["session_id"])
-    return _unordered(pairs.where(F.col("source_id") != F.col("target_id")))
+def _strong_long_session_pairs(long: DataFrame, assets: DataFrame, min_weight: float, k: int) -> DataFrame:
+    """Pairs that may share several long sessions, and for those that share one, only the ``k`` rarest partners."""
+    members = lookup(long, assets, ["asset_id"]).withColumnRenamed("asset_id", "target_id")
+    rarest = top_k(members, ["session_id"], ["sessions", "target_id"], k + 1)
+    once = lookup(long.withColumnRenamed("asset_id", "source_id"), rarest, ["session_id"])
+    several = long_session_pairs(long, assets, min_weight, among=F.col("remaining") > 1)
+    return several.union(_unordered(once.where(F.col("source_id") != F.col("target_id"))))
 
 
 def _add_long_overlaps(pairs: DataFrame, assets: DataFrame, long: DataFrame, min_weight: float) -> DataFrame:
     """Complete the overlap of each promising pair by looking its ends up in each other's long sessions."""
     long_counts = long.groupBy("asset_id").agg(F.count("*").alias("long"))
     most_long = F.least("source_long", "target_long")
-    sized = _with_both_ends(pairs, assets.join(long_counts, "asset_id", "left").fillna(0))
+    sized = with_both_ends(pairs, assets.join(long_counts, "asset_id", "left").fillna(0))
     promising = materialize(sized.where(_jaccard(F.col("overlap") + most_long) > min_weight))
 
     from_source = F.col("source_long") <= F.col("target_long")
@@ -180,9 +187,7 @@ def _add_long_overlaps(pairs: DataFrame, assets: DataFrame, long: DataFrame, min
 def touching(pairs: DataFrame, assets: DataFrame) -> DataFrame:
     """The pairs with at least one end among the distinct ``assets``."""
     marked = assets.select("asset_id", F.lit(True).alias("marked"))
-    rows = pairs
-    for end in ("source", "target"):
-        rows = lookup(rows, at_end(marked, end), [f"{end}_id"], "left")
+    rows = with_both_ends(pairs, marked, "left")
     return rows.where(F.coalesce("source_marked", "target_marked")).select(*pairs.columns)
 
 
@@ -191,31 +196,21 @@ def jaccard_from_counts(
     assets: DataFrame,
     long: DataFrame | None,
     min_weight: float = MIN_WEIGHT,
-    around: DataFrame | None = None,
-    strongest: int | None = None,
+    long_pairs: Callable[[DataFrame, DataFrame, float], DataFrame] = long_session_pairs,
 ) -> DataFrame:
-    """Weigh and prune edges from additive counts.
-
-    The counts are each pair's ``overlap`` in short sessions, each asset's number of ``sessions`` of any length, and
-    the members of long sessions. When ``short_overlaps`` holds only the pairs around some assets, pass those too.
-    With ``strongest``, edges may be missing that are not among that many strongest of either end.
-    """
+    """Weigh and prune the pairs of ``additive_counts``, and those that ``long_pairs`` finds in long sessions."""
     pairs = short_overlaps
     if long is not None:
         long = long.select(*MEMBER)
-        unseen = _long_session_candidates(long, assets, min_weight, min_overlap=2 if strongest else 1)
-        if strongest:
-            unseen = unseen.union(_with_rarest_members(long, assets, strongest))
-        if around is not None:
-            unseen = touching(unseen, around)
-        pairs = sum_overlaps(pairs, unseen.withColumn("overlap", F.lit(0)))
+        pairs = sum_overlaps(pairs, long_pairs(long, assets, min_weight).withColumn("overlap", F.lit(0)))
         pairs = _add_long_overlaps(pairs, assets, long, min_weight)
-    weighed = _with_both_ends(pairs, assets).withColumn("weight", _jaccard(F.col("overlap")))
+    weighed = with_both_ends(pairs, assets).withColumn("weight", _jaccard(F.col("overlap")))
     edges = weighed.where(F.col("weight") > min_weight)
     return edges.select(*PAIR, "overlap", "weight", "source_sessions", "target_sessions")
 
 
-def _additive_counts(log: DataFrame, short_session: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+def additive_counts(log: DataFrame, short_session: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Each pair's ``overlap`` in short sessions, each asset's ``sessions``, and the members of long sessions."""
     members, short, long = _by_length(memberships(log), short_session)
     assets = members.groupBy("asset_id").agg(F.count("*").alias("sessions"))
     return _count_pairs(short_session_pairs(short)), assets, long
@@ -226,7 +221,7 @@ def jaccard_graph(log: DataFrame, min_weight: float = MIN_WEIGHT, short_session:
 
     One row per pair, smaller id first, with ``overlap``, ``weight`` and the session counts of both ends.
     """
-    return jaccard_from_counts(*_additive_counts(log, short_session), min_weight)
+    return jaccard_from_counts(*additive_counts(log, short_session), min_weight)
 
 
 def strongest_links(log: DataFrame, k: int, short_session: int = SHORT_SESSION) -> DataFrame:
@@ -234,7 +229,8 @@ def strongest_links(log: DataFrame, k: int, short_session: int = SHORT_SESSION)
 
     Rare assets in one huge session are all linked to each other; this finds the best links without listing those.
     """
-    edges = jaccard_from_counts(*_additive_counts(log, short_session), strongest=k)
+    counts = additive_counts(log, short_session)
+    edges = jaccard_from_counts(*counts, long_pairs=partial(_strong_long_session_pairs, k=k))
     return top_k(both_directions(edges), ["source_id"], [F.desc("weight"), "target_id"], k)
 
 

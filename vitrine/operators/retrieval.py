@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.vectors import dot, is_usable, norm, scaled
-from vitrine.operators.affinity import graph_affinity
+from vitrine.operators.affinity import Affinity, AffinityGraph
 from vitrine.operators.interactions import user_asset_pairs
 from vitrine.operators.pooling import mean_vectors
 from vitrine.operators.search import nearest
@@ -70,7 +70,7 @@ def best_unseen_assets(
 
 
 def hybrid_session_lists(
-    context: DataFrame, assets: DataFrame, graph: DataFrame, k: int = 10, recall: float | None = None
+    context: DataFrame, assets: DataFrame, graph: AffinityGraph, k: int = 10, recall: float | None = None
 ) -> DataFrame:
     """The ``k`` assets outside each session's context with the best blend of content similarity and graph affinity.
 
@@ -84,13 +84,14 @@ def hybrid_session_lists(
     shares = context.groupBy("session_id").agg(
         F.when(is_early, EARLY_CONTENT_SHARE).otherwise(SETTLED_CONTENT_SHARE).alias("share")
     )
-    affinity = materialize(graph_affinity(context, graph, ["session_id"]))
-    bonus = affinity.join(shares, "session_id").withColumn("bonus", (1 - share) * F.col("graph_score"))
+    affinity = Affinity(graph, context, ["session_id"])
+    linked = materialize(affinity.without_crowd().join(context, ["session_id", "asset_id"], "left_anti"))
+    bonus = linked.join(shares, "session_id").withColumn("bonus", (1 - share) * F.col("graph_score"))
     means = session_vectors(context, content, small_groups=True).join(shares, "session_id")
-    queries = means.select("session_id", scaled("vector", share).alias("vector"))
+    queries, items = affinity.into_vectors(means.withColumn("vector", scaled("vector", share)), content, 1 - share)
 
-    found = nearest(queries, content, k, exclude=context, bonus=bonus, recall=recall)
-    linked = found.join(affinity, ["session_id", "asset_id"], "left").fillna(0.0, ["graph_score"])
-    explained = linked.join(shares, "session_id")
+    found = nearest(queries.select("session_id", "vector"), items, k, exclude=context, bonus=bonus, recall=recall)
+    scored = affinity.with_crowd(found.join(linked, ["session_id", "asset_id"], "left").fillna(0.0, ["graph_score"]))
+    explained = scored.join(shares, "session_id")
     content_score = ((F.col("score") - (1 - share) * F.col("graph_score")) / share).alias("content_score")
     return explained.select("session_id", "rank", "asset_id", content_score, "graph_score", "score")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.times import utc_date
-from vitrine.operators.affinity import graph_recommendations
-from vitrine.operators.cooccurrence import jaccard_graph, strongest_links
+from vitrine.operators.affinity import AffinityGraph, graph_recommendations
+from vitrine.operators.cooccurrence import strongest_links
 from vitrine.operators.evaluation import hit_rates, mean_predictions, next_item_metrics, squared_errors
 from vitrine.operators.filters import of_sessions
 from vitrine.operators.interactions import rating_examples
@@ -29,12 +29,14 @@ from vitrine.runtime import in_parallel, materialize
 from vitrine.sources.tables import read_tables
 
 
-def _graph_and_holdout(sessions: DataFrame, log: DataFrame, cutoff: datetime, context: int) -> tuple[DataFrame, ...]:
+def _graph_and_holdout(
+    sessions: DataFrame, log: DataFrame, cutoff: datetime, context: int
+) -> tuple[AffinityGraph, DataFrame, DataFrame]:
     """The graph of the earlier sessions, and the histories and targets of the later ones."""
     earlier, later = split_sessions(sessions, cutoff)
     graph, (history, targets) = in_parallel(
         log.sparkSession,
-        lambda: jaccard_graph(of_sessions(log, earlier)),
+        lambda: AffinityGraph.of(of_sessions(log, earlier)),
         lambda: hold_out_last(distinct_events(of_sessions(log, later)), context),
     )
     return graph, history, targets

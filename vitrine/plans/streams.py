@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators.cooccurrence import jaccard_graph
+from vitrine.operators.affinity import AffinityGraph
 from vitrine.operators.filters import of_sessions
 from vitrine.operators.sessions import split_sessions
 from vitrine.plans import HOLDOUT_START
@@ -65,6 +65,6 @@ def stream_session_recommendations(
     earlier, later = split_sessions(sessions, cutoff)
 
     def open_lists(output: OutputFolder) -> LiveRecommendations:
-        return LiveRecommendations(output, output.publish("graph", jaccard_graph(of_sessions(log, earlier))), later)
+        return LiveRecommendations(output, AffinityGraph.of(of_sessions(log, earlier)), later)
 
     return _backfill(spark, data_dir, output_dir, "session_events", open_lists)

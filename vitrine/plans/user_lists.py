@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.ids import id_list
 from vitrine.functions.times import WEEK
-from vitrine.operators.affinity import graph_affinity
-from vitrine.operators.cooccurrence import jaccard_graph
+from vitrine.operators.affinity import Affinity, AffinityGraph
 from vitrine.operators.filters import catalogued, of_users, restrict
 from vitrine.operators.interactions import asset_summary, interaction_counts, once_each, user_asset_pairs
 from vitrine.operators.ranking import best_first, leaders, most_popular_unseen, top_k
@@ -66,14 +65,15 @@ def retrieve_then_rank(
 ) -> DataFrame:
     """Retrieve the graph neighbours of each user's recent activity, minus their purchases, then rank by the model.
 
-    ``allow`` and ``deny`` list assets by ``asset_id``, for everyone or, with a ``user_id`` column, per user.
+    ``allow`` and ``deny`` are optional tables of one column, ``asset_id``, that apply before the ranking.
     """
     users, assets, interactions, log = read_tables(spark, data_dir, *_TABLES, "session_events")
     activity = once_each(of_users(interactions, users), "user_id", "asset_id", "event_time").dropna()
     recent = top_k(activity, ["user_id"], [F.desc("event_time"), F.desc("interaction_id")], context_window)
-    linked = graph_affinity(recent, jaccard_graph(log), ["user_id"], keep_context=True)
     bought = user_asset_pairs(interactions.where(F.col("action_type") == PURCHASE))
-    available = restrict(restrict(catalogued(linked, assets), deny=bought), allow, deny)
+    offered = restrict(assets.select("asset_id"), allow, deny)
+    affinity = Affinity(AffinityGraph.of(log), recent, ["user_id"])
+    available = affinity.candidates(candidates, unwanted=bought, among=offered)
 
     by_retrieval = [best_first("graph_score"), "asset_id"]
     retrieved = top_k(available, ["user_id"], by_retrieval, candidates).drop("rank")

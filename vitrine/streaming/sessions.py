@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.operators.affinity import graph_recommendations
+from vitrine.operators.affinity import AffinityGraph, graph_recommendations
 from vitrine.operators.filters import of_sessions
 from vitrine.operators.sessions import CONTEXT_EVENTS, EVENT_KEY, distinct_events, recent_events
 from vitrine.operators.skew import key_set
@@ -66,8 +66,8 @@ class SessionContexts:
 class LiveRecommendations:
     """The latest graph recommendations of the served sessions, from a fixed graph."""
 
-    def __init__(self, output: OutputFolder, graph: DataFrame, served: DataFrame, k: int = 10):
-        self._output, self._graph, self._served, self._k = output, graph, served, k
+    def __init__(self, output: OutputFolder, graph: AffinityGraph, served: DataFrame, k: int = 10):
+        self._output, self._graph, self._served, self._k = output, graph.materialized(), served, k
         self._contexts = SessionContexts(output)
         self._lists = output.table("recommendations", keys=["session_id"])
 

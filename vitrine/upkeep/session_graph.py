@@ -11,6 +11,7 @@ from vitrine.operators.cooccurrence import (
     PAIR,
     SHORT_SESSION,
     jaccard_from_counts,
+    long_session_pairs,
     memberships,
     short_session_pairs,
     touching,
@@ -106,7 +107,7 @@ class SessionGraph:
             _summed(self._asset_counts.read()),
             self._long_members.read() if self._long_members.exists() else None,
             self._min_weight,
-            around=touched,
+            lambda *counts: touching(long_session_pairs(*counts), touched),
         ).select(*EDGE_COLUMNS)
         if self._edges.exists():
             current, stored = materialize(current), touching(self._edges.read(), touched)
