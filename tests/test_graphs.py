@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, records, run_sql, write_tables
 from vitrine.operators.affinity import AffinityGraph, graph_recommendations
-from vitrine.operators.cooccurrence import (
-    closest_partners,
-    jaccard_graph,
-    memberships,
-    shared_session_counts,
-    strongest_links,
-)
+from vitrine.operators.cooccurrence import closest_partners, memberships, shared_session_counts
+from vitrine.operators.jaccard import EDGE_COLUMNS, jaccard_graph, strongest_links
 from vitrine.operators.lineage import trace_roots
 from vitrine.plans.graphs import graph_embedding_propagation
-from vitrine.upkeep.session_graph import EDGE_COLUMNS, SessionGraph
+from vitrine.upkeep.session_graph import SessionGraph
 
 LOG = "session_id string, asset_id string"
 
@@ -28,6 +23,7 @@ def random_log(seed: int) -> list[tuple]:
     rng = random.Random(seed)
     sizes = [rng.choice([1, 2, 3, 3, 4, 6, 9, 20]) for _ in range(70)] + [150, 60]
     rows = [(f"s{n}", f"a{int(rng.random() ** 2 * 90):02d}") for n, size in enumerate(sizes) for _ in range(size)]
+    rows += [(f"s{rng.choice([70, 70, 71, n % 70])}", f"rare{rng.randrange(100)}") for n in range(300)]
     return [*rows, (None, "a01"), ("s1", None), (None, None)]
 
 
@@ -90,7 +86,7 @@ def test_a_session_holding_the_whole_catalogue_is_not_expanded(spark):
 @pytest.mark.parametrize("short_session", [0, 5, 70])
 def test_recommendations_equal_sums_over_the_whole_graph(spark, short_session):
     rng = random.Random(10)
-    log = random_log(10) + [(f"s{rng.choice([70, 70, 71, n % 70])}", f"rare{rng.randrange(60)}") for n in range(200)]
+    log = random_log(10)
     assets = sorted({asset for _, asset in log if asset})
     contexts, expected = {f"q{n}": rng.choices(assets, k=4) for n in range(60)}, []
     links = [link for a, b, _, weight in jaccard(log) for link in ((a, b, weight), (b, a, weight))]
@@ -143,6 +139,15 @@ def test_stored_graph_equals_a_rebuild_as_sessions_grow_long(spark, output, stop
     assert_rows(graph.edges(), jaccard(log))
 
 
+def test_stored_graph_stays_whole_when_another_session_becomes_the_largest(spark, output):
+    graph, log = SessionGraph(output, short_session=3), []
+    for session, assets in {"first": "abcdef", "larger": "efghijkl"}.items():
+        log += [(session, asset) for asset in assets]
+        graph.add_sessions(frame(spark, log[-len(assets) :], LOG), session)
+        assert_rows(graph.edges(), jaccard(log))
+    assert output.table("edges", keys=["source_id", "target_id"]).read().count() < len(jaccard(log))
+
+
 def test_a_pruned_edge_comes_back_even_after_compaction(spark, output, monkeypatch):
     monkeypatch.setattr("vitrine.sources.store.MAX_LIVE_VERSIONS", 2)
     graph = SessionGraph(output)

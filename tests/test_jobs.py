@@ -21,7 +21,10 @@ from tests.support import (
 from vitrine.__main__ import main
 from vitrine.jobs import all_jobs
 from vitrine.operators import search, skew
+from vitrine.operators.affinity import AffinityGraph
+from vitrine.operators.filters import catalogued
 from vitrine.plans.shared_sql import CUTOFF
+from vitrine.sources.tables import read_tables
 
 TABLE_JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in job.__annotations__}
 EXACT_JOBS = [name for name, job in TABLE_JOBS.items() if sql_of(job)]
@@ -70,7 +73,7 @@ def test_paths_for_large_data_give_the_same_rows(spark, odd_dir, settings, monke
 
 
 @pytest.fixture(scope="module")
-def crowded_dir(odd_dir, tmp_path_factory) -> str:
+def crowded_dir(spark, odd_dir, tmp_path_factory) -> str:
     """A sparse log in which most assets are rare, plus one huge session with all of them and one with most."""
     sql = f"""
         FROM session_events WHERE hash(session_id) % 4 = 0 OR session_id IN (
@@ -81,7 +84,9 @@ def crowded_dir(odd_dir, tmp_path_factory) -> str:
              (SELECT session_id, row_number() OVER (ORDER BY session_id) AS n
               FROM sessions WHERE started_at < {CUTOFF} AND duration_seconds IS NULL)
         WHERE n = 1 OR (n = 2 AND hash(asset_id) % 10 < 7)"""
-    return reordered_copy(odd_dir, tmp_path_factory.mktemp("crowded"), session_events=run_sql(odd_dir, sql))
+    folder = reordered_copy(odd_dir, tmp_path_factory.mktemp("crowded"), session_events=run_sql(odd_dir, sql))
+    assert AffinityGraph.of(catalogued(*read_tables(spark, folder, "session_events", "assets"))).crowd is not None
+    return folder
 
 
 @pytest.mark.parametrize(

@@ -1,16 +1,16 @@
-"""Asset graphs from shared sessions.
+"""Counting the sessions that assets share.
 
-A short session has a bounded number of pairs, which are counted directly. A long session is never expanded for
-its own sake: the Jaccard graph and the closest partners look only at those of its pairs that can reach the result,
-and do so exactly. Only ``shared_session_counts`` lists them all, because there they are the result.
+A short session has a bounded number of pairs, which are counted directly. Of a long session, the closest partners
+look only at the pairs that can reach the result. ``shared_session_counts`` lists them all, in blocks, because there
+they are the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.ranking import top_k
@@ -19,8 +19,6 @@ from vitrine.runtime import materialize, measured
 
 PAIR = ["source_id", "target_id"]
 MEMBER = ["session_id", "asset_id"]
-# Links at or below this Jaccard weight are noise.
-MIN_WEIGHT = 0.1
 # The most distinct assets in a short session. It steers the work only, never the result.
 SHORT_SESSION = 128
 # The members of a long session meet their partners in blocks of about this size.
@@ -42,7 +40,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct(*edges.columns), F.struct(*swapped))))
 
 
-def _at_end(assets: DataFrame, end: str) -> DataFrame:
+def at_end(assets: DataFrame, end: str) -> DataFrame:
     """A per-asset table renamed for one end of an edge: ``<end>_id`` and ``<end>_<column>``."""
     return assets.toDF(*[f"{end}_id" if name == "asset_id" else f"{end}_{name}" for name in assets.columns])
 
@@ -55,7 +53,7 @@ def short_session_pairs(members: DataFrame, keys: Sequence[str] = ("session_id",
     return sources.select(*keys, "source_id", F.explode(later).alias("target_id"))
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
+def count_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*PAIR).agg(F.count("*").alias("overlap"))
 
 
@@ -65,11 +63,11 @@ def sum_overlaps(*parts: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR).agg(F.sum("overlap").alias("overlap"))
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
+def unordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least(*PAIR).alias("source_id"), F.greatest(*PAIR).alias("target_id"))
 
 
-def _by_length(members: DataFrame, short_session: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+def by_length(members: DataFrame, short_session: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """All members, those of short sessions, and those of long sessions (None if there are none)."""
     sizes = members.groupBy("session_id").agg(F.count("*").alias("session_size"))
     is_long = F.col("session_size") > short_session
@@ -77,7 +75,7 @@ def _by_length(members: DataFrame, short_session: int) -> tuple[DataFrame, DataF
     return sized, sized.where(~is_long), sized.where(is_long) if found["long"] else None
 
 
-def _meet(sources: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+def meet(sources: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each source to the targets of its group, a block of targets at a time so that many tasks share a group."""
     blocks = targets.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = lookup(targets, blocks, keys).withColumn("block", F.pmod(F.xxhash64("target_id"), "blocks"))
@@ -90,7 +88,7 @@ def _meet(sources: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFr
 def _session_pairs(sources: DataFrame, targets: DataFrame) -> DataFrame:
     source_ends = sources.select("session_id", F.col("asset_id").alias("source_id"))
     target_ends = targets.select("session_id", F.col("asset_id").alias("target_id"))
-    return _meet(source_ends, target_ends, ["session_id"]).select(*PAIR)
+    return meet(source_ends, target_ends, ["session_id"]).select(*PAIR)
 
 
 def shared_session_counts(
@@ -100,138 +98,13 @@ def shared_session_counts(
 
     With ``earlier`` members, which have been counted before, the result is what the new members add.
     """
-    sized, short, long = _by_length(members.select(*MEMBER), short_session)
+    sized, short, long = by_length(members.select(*MEMBER), short_session)
     pairs = short_session_pairs(short).select(*PAIR)
     if long is not None:
         pairs = pairs.unionByName(_session_pairs(long, long).where(F.col("source_id") < F.col("target_id")))
     if earlier is not None:
-        pairs = pairs.unionByName(_unordered(_session_pairs(sized, earlier)))
-    return _count_pairs(pairs)
-
-
-def _jaccard(overlap: Column) -> Column:
-    return overlap / (F.col("source_sessions") + F.col("target_sessions") - overlap)
-
-
-def with_both_ends(pairs: DataFrame, assets: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach the columns of a per-asset table to the pairs, as ``source_*`` and ``target_*``."""
-    for end in ("source", "target"):
-        pairs = lookup(pairs, _at_end(assets, end), [f"{end}_id"], how)
-    return pairs
-
-
-def long_session_pairs(long: DataFrame, assets: DataFrame, min_weight: float, among: Column | None = None) -> DataFrame:
-    """Pairs that long sessions alone might link, found by prefix and length filters (Xiao et al., WWW 2008).
-
-    Sessions are ordered by size class. A pair whose smallest shared session is in some class shares at most the
-    ``remaining`` sessions that each end has from that class upwards. In the very largest sessions little remains,
-    so only rarely used assets meet there, and they meet only the bands of assets used about as rarely.
-    ``among``, a condition on ``session_id`` and ``remaining``, narrows down further who meets.
-    """
-    classes = long.groupBy("session_id").agg(F.floor(F.log2(F.count("*"))).alias("size_class"))
-    classed = lookup(long, classes, ["session_id"])
-    from_largest = Window.partitionBy("asset_id").orderBy(F.desc("size_class"))
-    prefixes = (
-        classed.groupBy("asset_id", "size_class")
-        .count()
-        .select("asset_id", "size_class", F.sum("count").over(from_largest).alias("remaining"))
-        .join(assets.select("asset_id", "sessions"), "asset_id")
-        .where(F.col("remaining") / F.col("sessions") > min_weight)
-    )
-    entries = lookup(classed, prefixes, ["asset_id", "size_class"]).drop("size_class")
-    entries = materialize(entries if among is None else entries.where(among))
-
-    def ends(end: str) -> DataFrame:
-        return _at_end(entries, end).withColumnRenamed(f"{end}_session_id", "session_id")
-
-    # The source is the end with more sessions, so a target must pass even against an end as rare as itself.
-    remaining, sessions = F.col("target_remaining"), F.col("target_sessions")
-    targets = ends("target").where(remaining / (2 * sessions - remaining) > min_weight)
-    targets = targets.withColumn("band", F.floor(4 * F.log2(sessions)))
-    bands = targets.groupBy("session_id", "band").agg(
-        F.min(sessions).alias("target_sessions"), F.max(remaining).alias("target_remaining")
-    )
-    can_link = (sessions <= F.col("source_sessions")) & (_jaccard(F.least("source_remaining", remaining)) > min_weight)
-    sources = lookup(ends("source"), bands, ["session_id"]).where(can_link).drop("target_sessions", "target_remaining")
-    once = (sessions < F.col("source_sessions")) | (F.col("source_id") < F.col("target_id"))
-    return _unordered(_meet(sources, targets, ["session_id", "band"]).where(can_link & once))
-
-
-def _strong_long_session_pairs(long: DataFrame, assets: DataFrame, min_weight: float, k: int) -> DataFrame:
-    """Pairs that may share several long sessions, and for those that share one, only the ``k`` rarest partners."""
-    members = lookup(long, assets, ["asset_id"]).withColumnRenamed("asset_id", "target_id")
-    rarest = top_k(members, ["session_id"], ["sessions", "target_id"], k + 1)
-    once = lookup(long.withColumnRenamed("asset_id", "source_id"), rarest, ["session_id"])
-    several = long_session_pairs(long, assets, min_weight, among=F.col("remaining") > 1)
-    return several.union(_unordered(once.where(F.col("source_id") != F.col("target_id"))))
-
-
-def _add_long_overlaps(pairs: DataFrame, assets: DataFrame, long: DataFrame, min_weight: float) -> DataFrame:
-    """Complete the overlap of each promising pair by looking its ends up in each other's long sessions."""
-    long_counts = long.groupBy("asset_id").agg(F.count("*").alias("long"))
-    most_long = F.least("source_long", "target_long")
-    sized = with_both_ends(pairs, assets.join(long_counts, "asset_id", "left").fillna(0))
-    promising = materialize(sized.where(_jaccard(F.col("overlap") + most_long) > min_weight))
-
-    from_source = F.col("source_long") <= F.col("target_long")
-    probes = promising.where(most_long > 0).select(
-        *PAIR,
-        F.when(from_source, F.col("source_id")).otherwise(F.col("target_id")).alias("asset_id"),
-        F.when(from_source, F.col("target_id")).otherwise(F.col("source_id")).alias("other_id"),
-    )
-    others = long.withColumnRenamed("asset_id", "other_id")
-    shared = lookup(probes, long, ["asset_id"]).join(others, ["session_id", "other_id"], "left_semi")
-    return sum_overlaps(promising, shared.withColumn("overlap", F.lit(1)))
-
-
-def touching(pairs: DataFrame, assets: DataFrame) -> DataFrame:
-    """The pairs with at least one end among the distinct ``assets``."""
-    marked = assets.select("asset_id", F.lit(True).alias("marked"))
-    rows = with_both_ends(pairs, marked, "left")
-    return rows.where(F.coalesce("source_marked", "target_marked")).select(*pairs.columns)
-
-
-def jaccard_from_counts(
-    short_overlaps: DataFrame,
-    assets: DataFrame,
-    long: DataFrame | None,
-    min_weight: float = MIN_WEIGHT,
-    long_pairs: Callable[[DataFrame, DataFrame, float], DataFrame] = long_session_pairs,
-) -> DataFrame:
-    """Weigh and prune the pairs of ``additive_counts``, and those that ``long_pairs`` finds in long sessions."""
-    pairs = short_overlaps
-    if long is not None:
-        long = long.select(*MEMBER)
-        pairs = sum_overlaps(pairs, long_pairs(long, assets, min_weight).withColumn("overlap", F.lit(0)))
-        pairs = _add_long_overlaps(pairs, assets, long, min_weight)
-    weighed = with_both_ends(pairs, assets).withColumn("weight", _jaccard(F.col("overlap")))
-    edges = weighed.where(F.col("weight") > min_weight)
-    return edges.select(*PAIR, "overlap", "weight", "source_sessions", "target_sessions")
-
-
-def additive_counts(log: DataFrame, short_session: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Each pair's ``overlap`` in short sessions, each asset's ``sessions``, and the members of long sessions."""
-    members, short, long = _by_length(memberships(log), short_session)
-    assets = members.groupBy("asset_id").agg(F.count("*").alias("sessions"))
-    return _count_pairs(short_session_pairs(short)), assets, long
-
-
-def jaccard_graph(log: DataFrame, min_weight: float = MIN_WEIGHT, short_session: int = SHORT_SESSION) -> DataFrame:
-    """Pairs whose sessions with both, divided by sessions with either, lie strictly above ``min_weight``.
-
-    One row per pair, smaller id first, with ``overlap``, ``weight`` and the session counts of both ends.
-    """
-    return jaccard_from_counts(*additive_counts(log, short_session), min_weight)
-
-
-def strongest_links(log: DataFrame, k: int, short_session: int = SHORT_SESSION) -> DataFrame:
-    """For each asset (source_id) its ``k`` heaviest edges in the Jaccard graph, ranked, ties to the smaller id.
-
-    Rare assets in one huge session are all linked to each other; this finds the best links without listing those.
-    """
-    counts = additive_counts(log, short_session)
-    edges = jaccard_from_counts(*counts, long_pairs=partial(_strong_long_session_pairs, k=k))
-    return top_k(both_directions(edges), ["source_id"], [F.desc("weight"), "target_id"], k)
+        pairs = pairs.unionByName(unordered(_session_pairs(sized, earlier)))
+    return count_pairs(pairs)
 
 
 def closest_partners(members: DataFrame, k: int, short_session: int = SHORT_SESSION) -> DataFrame:
@@ -240,8 +113,8 @@ def closest_partners(members: DataFrame, k: int, short_session: int = SHORT_SESS
     An asset's largest long session is not expanded. Partners met elsewhere are looked up in it, and of those met
     only there, which all tie at one session, only the smallest ids can win.
     """
-    _, short, long = _by_length(members, short_session)
-    counts = both_directions(_count_pairs(short_session_pairs(short)))
+    _, short, long = by_length(members, short_session)
+    counts = both_directions(count_pairs(short_session_pairs(short)))
     if long is not None:
         biggest = F.max_by("session_id", F.struct("session_size", "session_id")).alias("session_id")
         largest = materialize(long.groupBy("asset_id").agg(biggest))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.times import utc_date
 from vitrine.operators.affinity import AffinityGraph, graph_recommendations
-from vitrine.operators.cooccurrence import strongest_links
 from vitrine.operators.evaluation import hit_rates, mean_predictions, next_item_metrics, squared_errors
 from vitrine.operators.filters import of_sessions
 from vitrine.operators.interactions import rating_examples
+from vitrine.operators.jaccard import strongest_links
 from vitrine.operators.ranking import leaders
 from vitrine.operators.sessions import (
     CONTEXT_EVENTS,

@@ -5,23 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.cooccurrence import (
-    MEMBER,
-    MIN_WEIGHT,
-    PAIR,
-    SHORT_SESSION,
-    jaccard_from_counts,
-    long_session_pairs,
-    memberships,
-    short_session_pairs,
-    touching,
-)
+from vitrine.operators.cooccurrence import MEMBER, PAIR, SHORT_SESSION, memberships, short_session_pairs
+from vitrine.operators.jaccard import EDGE_COLUMNS, MIN_WEIGHT, SessionCounts, find_crowd, touching, with_crowd_edges
 from vitrine.operators.skew import key_set, lookup
 from vitrine.runtime import in_parallel, materialize, measured
 from vitrine.sources.store import OutputFolder, StoredTable
 
-EDGE_COLUMNS = [*PAIR, "overlap", "weight"]
-
 
 def _summed(counts: DataFrame) -> DataFrame:
     """Sum the last column by the others, leaving out zeros."""
@@ -44,7 +33,8 @@ class SessionGraph:
 
     A new session changes the weight of every edge at its assets and can lift a pruned pair over the threshold, so
     the state is additive: sessions per asset, shared short sessions per pair, and the members of long sessions,
-    whose pairs are never listed.
+    whose pairs are never listed. The rare assets of one huge session, which are all linked to each other, are stored
+    among the edges as one row each rather than one per pair.
     """
 
     def __init__(self, output: OutputFolder, min_weight: float = MIN_WEIGHT, short_session: int = SHORT_SESSION):
@@ -57,7 +47,12 @@ class SessionGraph:
 
     def edges(self) -> DataFrame:
         """The graph as of now: one row per pair, smaller id first."""
-        return self._edges.read()
+        rows, is_edge = self._edges.read(), F.col("crowd_session").isNull()
+        edges = rows.where(is_edge).select(*EDGE_COLUMNS)
+        if not self._long_members.exists():
+            return edges
+        crowd = rows.where(~is_edge).select("crowd_session", "source_id", "overlap")
+        return with_crowd_edges(edges, crowd.toDF("session_id", "asset_id", "sessions"), self._min_weight)
 
     def add_sessions(self, log: DataFrame, batch: str) -> None:
         """Fold in complete sessions that no other batch holds. A batch name counts once."""
@@ -102,16 +97,22 @@ class SessionGraph:
 
     def _update_edges(self, touched: DataFrame, batch: str) -> None:
         """Recompute the edges at the assets that gained a session, and write those that differ."""
-        current = jaccard_from_counts(
-            _summed(touching(self._pair_counts.read(), touched)),
-            _summed(self._asset_counts.read()),
-            self._long_members.read() if self._long_members.exists() else None,
-            self._min_weight,
-            lambda *counts: touching(long_session_pairs(*counts), touched),
-        ).select(*EDGE_COLUMNS)
-        if self._edges.exists():
-            current, stored = materialize(current), touching(self._edges.read(), touched)
-            changed = current.join(stored, EDGE_COLUMNS, "left_anti")
-            self._edges.upsert(changed, batch, clear=stored.join(current, PAIR, "left_anti"))
-        else:
+        long = self._long_members.read() if self._long_members.exists() else None
+        assets = _summed(self._asset_counts.read())
+        crowd = find_crowd(long, assets, self._min_weight, self._short_session)
+        stored = self._edges.read() if self._edges.exists() else None
+        if long is not None and stored is not None:
+            # Another session may have become the largest, which changes how both crowds' edges are stored.
+            crowded = stored.dropna(subset=["crowd_session"]).select("source_id")
+            crowded = crowded if crowd is None else crowded.union(crowd.members.select("asset_id"))
+            touched = key_set(touched.union(crowded), "asset_id")
+
+        counts = SessionCounts(_summed(touching(self._pair_counts.read(), touched)), assets, long, self._min_weight)
+        current = counts.edges_beside(crowd, around=touched).withColumn("crowd_session", F.lit(None).cast("string"))
+        if crowd is not None:
+            current = current.union(crowd.members.select("asset_id", "asset_id", "sessions", F.lit(1.0), "session_id"))
+        if stored is None:
             self._edges.append(current, batch)
+        else:
+            current, stored = materialize(current), touching(stored, touched)
+            self._edges.upsert(current.subtract(stored), batch, clear=stored.join(current, PAIR, "left_anti"))
