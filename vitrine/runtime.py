@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import fields
 from typing import Any, Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,13 +38,15 @@ SESSION_DEFAULTS = [
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, *further: dict[str, str]) -> SparkSession:
     """Apply each group of settings that the operators are designed for, unless the session sets part of it itself."""
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for group in [*SESSION_DEFAULTS, one_per_core] if _is_local(spark) else SESSION_DEFAULTS:
+    groups = [*SESSION_DEFAULTS, *further]
+    if _is_local(spark):
+        groups.append({"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    for group in groups:
         if all(spark.conf.get(name, None) is None for name in group):
             for name, value in group.items():
                 spark.conf.set(name, value)
@@ -91,7 +94,8 @@ class Shared(Generic[T]):
     """A broadcast dataclass. Only its fields are pickled, because executors may not be able to import its class."""
 
     def __init__(self, spark: SparkSession, instance: T):
-        self._kind, self._fields = type(instance), spark.sparkContext.broadcast(vars(instance))
+        values = {field.name: getattr(instance, field.name) for field in fields(instance)}
+        self._kind, self._fields = type(instance), spark.sparkContext.broadcast(values)
 
     @property
     def value(self) -> T:
