@@ -61,7 +61,7 @@ def shuffle_into_shards(
         return pa.table({"row": rows["row"].take(order), "shard": shard.astype(np.int32), "slot": slot})
 
     scattered = docs.select(draw, F.struct("*").alias("row")).select("draw", "row", bucket)
-    schema = scattered.select("row").schema.toNullable().add("shard", "integer").add("slot", "long")
+    schema = scattered.select("row").schema.add("shard", "integer").add("slot", "long")
     shuffled = scattered.groupBy("bucket").cogroup(ends.groupBy("bucket")).applyInArrow(shuffle, schema)
     return unkeyed(shuffled, shard=F.col("shard"), slot=F.col("slot"))
 
