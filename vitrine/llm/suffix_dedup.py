@@ -139,7 +139,11 @@ def _repeats_by_counting(pieces: DataFrame, length: int) -> DataFrame:
     strings = pieces.select(*CONTENT, "copies", F.posexplode(hashes).alias("first", "string"))
     totals = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("total"))
     repeated = lookup(strings, totals.where(F.col("total") > 1), ["anchor", "string"], "left_semi")
-    return repeated.select(*CONTENT, "first", (F.col("first") + length).alias("last"))
+    starts = repeated.groupBy(*CONTENT).agg(F.sort_array(F.collect_list("first")).alias("starts"))
+    opening = F.array_except("starts", F.transform("starts", lambda start: start + 1))
+    closing = F.array_except("starts", F.transform("starts", lambda start: start - 1))
+    runs = F.zip_with(opening, closing, lambda first, last: F.struct(first, last + length))
+    return starts.select(*CONTENT, F.inline(runs)).toDF(*CONTENT, "first", "last")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, block_bytes: int = BLOCK_BYTES) -> DataFrame:
