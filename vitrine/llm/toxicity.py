@@ -35,8 +35,9 @@ MIN_EVIDENCE = 6.0
 SURE_PRECISION = 0.9
 # Vote patterns are counted by Spark and then collected, and there are at most two to the power of this.
 MAX_VOTERS = 22
-# Penalties on the classifier's weights, in units of one example's loss.
-LASSO, RIDGE = 0.2, 0.01
+# Terms are chosen for their evidence, so a ridge penalty draws their weights to this value rather than to zero.
+# Otherwise a term that has only been seen beside stronger ones would count for nothing on its own.
+PRIOR_WEIGHT, RIDGE = 2.0, 0.5
 
 _SLICE_BYTES = 2 << 20
 _DESCENT_STEPS = 400
@@ -118,14 +119,13 @@ class _Examples:
 
 
 def _mined_voters(telling: pa.Table) -> Iterator[Voter]:
-    """Per kind of term, voters for one sure term, for two, and for two terms of any strength."""
+    """Per kind of term, a voter for one sure term and a voter for two terms of any strength."""
     rows = telling.to_pylist()
     for kind, length in [("words", None), *((f"stems_{length}", length) for length in STEM_LENGTHS)]:
         own = [row for row in rows if (len(row["term"]) - 1 if row["term"].endswith("*") else None) == length]
         precise = [row for row in own if row["precision"] >= SURE_PRECISION]
         sure = [row["term"] for row in precise if row["evidence"] >= 2 * MIN_EVIDENCE]
         yield Voter(f"one_of_sure_{kind}", sure)
-        yield Voter(f"two_of_sure_{kind}", sure, min_hits=2)
         yield Voter(f"two_of_likely_{kind}", [row["term"] for row in own], min_hits=2)
 
 
@@ -143,7 +143,7 @@ def _fit_logistic(examples: pa.Table, term_count: int) -> tuple[np.ndarray, floa
     for step in range(1, _DESCENT_STEPS + 1):
         logits = np.bincount(row, weights[term], len(count)) + values[-2] * (typical - length) + values[-1]
         errors = count * (sigmoid(logits) - target)
-        penalised = np.bincount(term, errors[row], term_count) + LASSO + RIDGE * weights
+        penalised = np.bincount(term, errors[row], term_count) + RIDGE * (weights - PRIOR_WEIGHT)
         # One imagined clean example keeps the intercept defined when there are no others.
         gradient = np.append(penalised, [errors @ (typical - length), errors.sum() + sigmoid(values[-1])])
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.95 * variance + 0.05 * gradient**2

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from vitrine.functions.matrices import positions
 from vitrine.llm.texts import Texts, offsets_of, owners, run_starts, to_binaries
 
-# Besides whole words, terms are the first so many characters of words, written like "idio*".
-STEM_LENGTHS = (4, 6)
+# Besides whole words, terms are the first so many characters of longer words, written like "idio*".
+STEM_LENGTHS = (4, 5, 6, 7)
 
 _OTHER_SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
@@ -32,7 +32,7 @@ class Voter(NamedTuple):
 SEED_VOTERS = (
     Voter("name_calling", "idiot idiots moron morons imbecile cretin dimwit jerk loser losers clown scum".split()),
     Voter("contempt", "stupid dumb pathetic worthless useless disgusting repulsive vile trash filth".split()),
-    Voter("profanity", "fuck* shit* bullshit asshole assholes bitch bitches bastard bastards".split()),
+    Voter("profanity", "fuck fuck* shit shit* bullshit asshole assholes bitch bitches bastard bastards".split()),
     Voter("dehumanising", "vermin subhuman parasites savages degenerates".split()),
     Voter("courtesy", "please thanks thank appreciate grateful sincerely regards".split(), says_toxic=False),
     Voter("direct_attack", pattern=r"(?i)\byou(?:'re| are)? (?:such |so |just )?(?:an? )?(?:idiot|moron|fool|stupid)"),
@@ -59,7 +59,7 @@ class Terms:
         yield self._words
         for length in STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self._words, 0, length), "*", "")
-            yield pc.if_else(pc.greater_equal(pc.utf8_length(self._words), length), stems, None)
+            yield pc.if_else(pc.greater(pc.utf8_length(self._words), length), stems, None)
 
     def _sightings(self, numbers: np.ndarray) -> np.ndarray:
         """The text in the high half and the term in the low half, for each word whose term has a number."""
