@@ -41,7 +41,8 @@ def prose(seed: object, count: int) -> str:
 
 def changed(text: str, *places: int) -> str:
     """The text with the words at some places replaced."""
-    return " ".join(f"new{places}".replace(" ", "") if at in places else word for at, word in enumerate(text.split(" ")))
+    replacement = f"new{places}".replace(" ", "")
+    return " ".join(replacement if at in places else word for at, word in enumerate(text.split(" ")))
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:

@@ -16,7 +16,8 @@ MODEL_PATH = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=MODEL_PATH)
 VOCABULARY = read_vocabulary(MODEL_PATH)
 
-FRAGMENTS = st.sampled_from([" ", " " * 19, "▁", "\r\n", "the", "ing", "a" * 70, "=" * 33, ");", "<s>", "<0x41>", "é", "7"])
+RUNS = [" " * 19, "a" * 70, "=" * 33]
+FRAGMENTS = st.sampled_from([*RUNS, " ", "▁", "\r\n", "the", "ing", ");", "<s>", "<0x41>", "é", "7"])
 IDS = st.one_of(st.integers(0, 300), st.integers(0, 31_999), st.sampled_from([1, 2, 28_705, 229, 153, 132]))
 
 

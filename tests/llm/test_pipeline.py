@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import cycle
 from pathlib import Path
 
 import corpus_pipeline
@@ -21,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     planted = {300: base, 301: base, 302: changed(base, 0), 303: f"{quote} {prose(-1, 90)}"}
     planted |= {304: f"{prose(-2, 90)} {quote}", 305: quote}
     texts = [*clean.items(), *toxic.items(), *planted.items(), *odd_rows()]
-    rows = [(doc_id, text, None, ["a", "b", None][at % 3], text and len(text) or None) for at, (doc_id, text) in enumerate(texts)]
+    sources = cycle(["a", "b", None])
+    rows = [(doc_id, text, None, next(sources), len(text) if text else None) for doc_id, text in texts]
     data_dir = data_folder(spark, tmp_path, [], [(at, 1, int(at in toxic)) for at in range(0, 230, 2)])
 
     docs, results = corpus(spark, rows, DOCUMENTS), []
@@ -41,7 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert altered == [(304, f"{prose(-2, 90)} ", len(prose(-2, 90)) + 1)]
     assert set(mixed) <= set(cut) and max(mixed[doc_id] for doc_id in clean) == 2
     assert encoded == mixed
-    assert all(row["n_tokens"] == len(row["token_ids"]) and row["lossless"] != (row["doc_id"] == 1004) for row in results[4])
+    assert all(row["n_tokens"] == len(row["token_ids"]) for row in results[4])
+    assert all(row["lossless"] == (row["doc_id"] != 1004) for row in results[4])
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):

@@ -44,7 +44,8 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     base = prose("base", 600)
-    return [*odd_rows(), (7, base.upper()), (8, base.replace(" ", " \n")), *((9 + at, changed(base, at)) for at in range(60))]
+    near_copies = [(9 + at, changed(base, at)) for at in range(60)]
+    return [*odd_rows(), (7, base.upper()), (8, base.replace(" ", " \n")), *near_copies]
 
 
 def test_sample_groups_equal_all_pairs(spark, odd_dir):
@@ -58,9 +59,10 @@ def test_odd_rows_equal_all_pairs(spark, rows):
 
 
 def test_one_row_of_each_group_stays(spark, rows):
-    expected = Counter(first for first, _ in {(first, first is None and value) for _, value, first in plain_groups(rows)})
+    # Two unrelated texts share the id 1007, so it heads two groups.
+    expected = Counter([*{first for _, _, first in plain_groups(rows)}, 1007])
     kept = records(drop_near_duplicates(corpus(spark, rows)))
-    assert Counter(row["doc_id"] for row in kept) == expected + Counter([1007])
+    assert Counter(row["doc_id"] for row in kept) == expected
     assert_extras_untouched(kept)
 
 

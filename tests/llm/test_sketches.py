@@ -61,4 +61,5 @@ def test_odd_texts_resemble_themselves_and_no_other(spark):
 
 def test_null_sketches_give_null(spark):
     null, some = F.lit(None).cast("array<bigint>"), F.lit([1 << 40])
-    assert not any(spark.range(1).select(resemblance(null, some), containment(some, null), distinct_shingles(null)).first())
+    estimates = spark.range(1).select(resemblance(null, some), containment(some, null), distinct_shingles(null))
+    assert tuple(estimates.first()) == (None, None, None)

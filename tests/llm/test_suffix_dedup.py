@@ -28,7 +28,7 @@ def plain_removal(texts: list[str | None], length: int) -> list[tuple[list, byte
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([0, 0, 1, 97, 255]), max_size=120), st.integers(1, 20), st.randoms(use_true_random=False))
+@given(st.lists(st.sampled_from([0, 0, 1, 97, 255]), max_size=120), st.integers(1, 20), st.randoms())
 def test_two_stage_sort_equals_plain_sort(values, depth, draw):
     data, raw = np.array(values, np.uint8), bytes(values)
     places = range(max(len(raw) - depth + 1, 0))
@@ -58,7 +58,9 @@ def test_removal_equals_counting_every_string(spark, length, block_bytes):
     ]
     expected = plain_removal([text for _, text in rows], length)
     found = records(remove_repeated_bytes(corpus(spark, rows), length, block_bytes))
-    results = [(row["doc_id"], row["text"], [tuple(run.values()) for run in row["removed"]], row["kept"]) for row in found]
+    results = [
+        (row["doc_id"], row["text"], [tuple(run.values()) for run in row["removed"]], row["kept"]) for row in found
+    ]
     assert sorted(results, key=repr) == sorted(((*row, *result) for row, result in zip(rows, expected)), key=repr)
     assert_extras_untouched(found)
 
@@ -66,10 +68,10 @@ def test_removal_equals_counting_every_string(spark, length, block_bytes):
 def test_sample_report(spark):
     data_dir = sample_dir("sf0.001")
     docs = sample_rows(data_dir)
-    expected = [
-        (doc["doc_id"], size := len(doc["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc, (spans, kept) in zip(docs, plain_removal([doc["text"] for doc in docs], 200))
-    ]
+    expected = []
+    for doc, (spans, kept) in zip(docs, plain_removal([doc["text"] for doc in docs], 200)):
+        size = len(doc["text"].encode())
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     report = repeated_bytes(spark, data_dir)
     assert [kind for _, kind in report.dtypes] == ["bigint"] * 4 + ["string"]
     assert_rows(report, expected)

@@ -32,7 +32,8 @@ def test_counts_follow_any_edits(spark, counter, tmp_path):
         edits = []
         for _ in range(12):
             start = draw.choice([0, len(text), draw.randint(0, len(text)), min(len(text), draw.randint(126, 134))])
-            length, inserted = draw.choice([0, 1, 5, 400]), "".join(draw.choices(FRAGMENTS, k=draw.choice([0, 1, 2, 300])))
+            length = draw.choice([0, 1, 5, 400])
+            inserted = "".join(draw.choices(FRAGMENTS, k=draw.choice([0, 1, 2, 300])))
             edits.append({"start": start, "length": length, "text": inserted})
             text = text[:start] + inserted + text[start + length :]
         rows.append((doc_id, first, edits))

@@ -23,21 +23,22 @@ def is_held_out(doc_id: int) -> bool:
 
 
 def scores_of(spark, model, texts: list[str | None]) -> list[float]:
-    return [row[0] for row in frame(spark, [(text,) for text in texts], "text string").select(model.score("text")).collect()]
+    return [row[0] for row in frame(spark, zip(texts), "text string").select(model.score("text")).collect()]
 
 
 def test_voters_match_words_stems_and_patterns():
     voters = [*SEED_VOTERS, Voter("twice", ["größ*"], min_hits=2)]
     texts = ["You are such an IDIOT…", "idiotic trashcan", "Größe, größer", "Größe", "Thanks, now shut up", None, ""]
     votes = cast_votes(pa.array(texts), voters)
-    named = [{voter.name for voter, vote in zip(voters, row) if vote} for row in votes]
-    assert named == [{"name_calling", "direct_attack"}, set(), {"twice"}, set(), {"courtesy", "dismissal"}, set(), set()]
+    named = [[voter.name for voter, vote in zip(voters, row) if vote] for row in votes]
+    assert named == [["name_calling", "direct_attack"], [], ["twice"], [], ["courtesy", "dismissal"], [], []]
 
 
 def test_label_model_finds_accuracies_and_echoes_without_labels():
     draw = np.random.default_rng(6)
     truth = draw.random(40_000) < 0.25
-    votes = draw.random((len(truth), 5)) < np.where(truth[:, None], [0.8, 0.7, 0.6, 0.5, 0.1], [0.02, 0.05, 0.1, 0.1, 0.6])
+    chances = np.where(truth[:, None], [0.8, 0.7, 0.6, 0.5, 0.1], [0.02, 0.05, 0.1, 0.1, 0.6])
+    votes = draw.random(chances.shape) < chances
     votes = np.column_stack([votes, votes[:, 3] ^ (draw.random(len(truth)) < 0.05)])
     says_toxic = np.array([True, True, True, True, False, True])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
