@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from vitrine.operators.cooccurrence import closest_partners, memberships, shared
 from vitrine.operators.jaccard import EDGE_COLUMNS, jaccard_graph, strongest_links
 from vitrine.operators.lineage import trace_roots
 from vitrine.plans.graphs import graph_embedding_propagation
+from vitrine.streaming.sessions import SessionContexts
 from vitrine.upkeep.session_graph import SessionGraph
 
 LOG = "session_id string, asset_id string"
@@ -108,6 +110,18 @@ def test_a_crowd_of_rare_assets_is_scored_without_listing_its_links(spark):
     assert_rows(lists.groupBy("asset_id", "score").count(), [("a000000", 1.0, 99_999), ("a000001", 1.0, 1)])
 
 
+def test_several_huge_sessions_are_scored_without_listing_their_links(spark):
+    """Asset n is in the crawlers named by the bits of n % 8, which makes billions of links."""
+    crawled = spark.range(80_000).withColumn("bit", F.explode(F.lit([1, 2, 4]))).where("id & bit > 0")
+    log = crawled.select(F.col("bit").cast("string"), F.format_string("a%06d", "id")).toDF("session_id", "asset_id")
+    graph = AffinityGraph.of(log)
+    assert graph.links.count() == 0
+    lists = graph_recommendations(frame(spark, [(str(n), f"a{n:06d}") for n in range(1, 8)], LOG), graph, 2)
+    assert_rows(lists, [(str(n), rank, f"a{n + 8 * rank:06d}", 1.0) for n in range(1, 8) for rank in (1, 2)])
+    closest = closest_partners(log, 1).groupBy("overlap").count()
+    assert_rows(closest, [(1, 30_000), (2, 30_000), (3, 10_000)])
+
+
 def test_shared_session_counts_add_up_over_deliveries(spark):
     members = sorted({row for row in random_log(5) if None not in row}) + [("wide", f"w{n}") for n in range(300)]
     first, second = frame(spark, members[::3], LOG), frame(spark, members[1::3] + members[2::3], LOG)
@@ -145,7 +159,31 @@ def test_stored_graph_stays_whole_when_another_session_becomes_the_largest(spark
         log += [(session, asset) for asset in assets]
         graph.add_sessions(frame(spark, log[-len(assets) :], LOG), session)
         assert_rows(graph.edges(), jaccard(log))
-    assert output.table("edges", keys=["source_id", "target_id"]).read().count() < len(jaccard(log))
+    stored_pairs = output.table("edges", keys=["source_id", "target_id"]).read().where("source_id <= target_id")
+    assert stored_pairs.count() < len(jaccard(log))
+
+
+def test_a_batch_reads_only_the_buckets_of_its_own_keys(spark, output, settings):
+    settings({"spark.sql.shuffle.partitions": "12"})
+    log, batch = [(f"s{n // 2}", f"a{n}") for n in range(100)], [("s0", "new")]
+    graph, contexts = SessionGraph(output), SessionContexts(output)
+
+    def add(rows: list[tuple], name: str):
+        graph.add_events(frame(spark, rows, LOG), name)
+        return contexts.merge(frame(spark, rows, LOG).withColumn("event_order", F.lit(1)), name)
+
+    add(log, "first")
+    keys = frame(spark, zip(["s0", "a0", "a1", "new"]), "key string")
+    own = {f"key_bucket={bucket}" for (bucket,) in keys.select(F.pmod(F.xxhash64("key"), F.lit(12))).collect()}
+    others = {file: file.read_bytes() for file in Path(output.path).rglob("*.parquet") if file.parent.name not in own}
+    for file in others:
+        # Made up for the test: contents that fail any read.
+        file.write_bytes(b"unreadable" * 9)
+    assert_rows(add(batch, "second").select("events.asset_id"), [(["a0", "a1", "new"],)])
+    for file, contents in others.items():
+        file.write_bytes(contents)
+    assert len(others) > 30
+    assert_rows(graph.edges(), jaccard(log + batch))
 
 
 def test_a_pruned_edge_comes_back_even_after_compaction(spark, output, monkeypatch):

@@ -1,5 +1,7 @@
 """Streams that are stopped within a batch, resumed, and sent some rows again still equal the batch result."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +11,7 @@ from tests.support import assert_matches_sql, sample_dir
 from vitrine.operators.affinity import AffinityGraph
 from vitrine.operators.filters import of_sessions
 from vitrine.operators.sessions import split_sessions
-from vitrine.plans import HOLDOUT_START, streams_sql
+from vitrine.plans import HOLDOUT_START, streams, streams_sql
 from vitrine.sources.tables import read_tables
 from vitrine.streaming.interactions import InteractionLog, TrendBoard, UserEdgeTable
 from vitrine.streaming.runner import file_stream
@@ -69,3 +71,12 @@ def test_stream_resumes_without_losing_or_doubling(spark, tmp_path, output, monk
             patch.setattr(DataStreamWriter, "foreachBatch", stopping_after_the_batch)
         catch_up()
     assert_matches_sql(catch_up(), data_dir, sql)
+
+
+def test_a_repeated_backfill_stages_nothing_again(spark, output):
+    data_dir, listings = sample_dir("sf0.001"), []
+    for _ in range(2):
+        contexts = streams.stream_session_context(spark, data_dir, output.path)
+        listings.append(set(Path(output.path).rglob("*.parquet")))
+    assert listings[0] == listings[1]
+    assert_matches_sql(contexts, data_dir, streams_sql.STREAM_SESSION_CONTEXT_SQL)

@@ -23,6 +23,10 @@ MEMBER = ["session_id", "asset_id"]
 SHORT_SESSION = 128
 # The members of a long session meet their partners in blocks of about this size.
 BLOCK = 128
+# Huge sessions are described by classes of assets instead of pairs: at most this many sessions, and only as many as
+# make at most this many classes. Any further ones are treated like other long sessions, which is exact too.
+HUGE_SESSIONS = 32
+MAX_CLASSES = 256
 
 
 def memberships(log: DataFrame) -> DataFrame:
@@ -75,6 +79,28 @@ def by_length(members: DataFrame, short_session: int) -> tuple[DataFrame, DataFr
     return sized, sized.where(~is_long), sized.where(is_long) if found["long"] else None
 
 
+def huge_sessions(long: DataFrame, traits: DataFrame | None = None) -> tuple[list[str], DataFrame]:
+    """The largest long sessions, and for each of their assets a ``mask`` with one bit per such session that has it.
+
+    Besides the largest, a session is huge if its pairs outnumber all rows of long sessions. Assets are of one class if
+    they agree in their mask and in the columns of ``traits``, where assets that it lacks do not count.
+    """
+    sizes = long.groupBy("session_id").count()
+    largest = sizes.withColumn("rows", long.agg(F.count("*")).scalar()).orderBy(F.desc("count"), "session_id")
+    first, *others = largest.take(HUGE_SESSIONS)
+    ids = [first["session_id"], *(session for session, size, rows in others if size * size > 2 * rows)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.array_position(F.lit(ids), F.col("session_id")) - 1)
+    masks = long.where(F.col("session_id").isin(ids)).groupBy("asset_id").agg(F.bit_or(bit).alias("mask"))
+    if len(ids) > 1:
+        described = masks if traits is None else masks.join(traits, "asset_id")
+        kept_bits = F.explode(F.array(*[F.lit((1 << count) - 1).cast("bigint") for count in range(2, len(ids) + 1)]))
+        cut = described.drop("asset_id").withColumn("bits", kept_bits).withColumn("mask", F.expr("mask & bits"))
+        too_many = cut.distinct().groupBy("bits").count().where(F.col("count") > MAX_CLASSES)
+        ids = ids[: len(ids) - too_many.count()]
+    masks = masks.withColumn("mask", F.col("mask").bitwiseAND((1 << len(ids)) - 1))
+    return ids, masks.where(F.col("mask") != 0)
+
+
 def meet(sources: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each source to the targets of its group, a block of targets at a time so that many tasks share a group."""
     blocks = targets.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -110,21 +136,30 @@ def shared_session_counts(
 def closest_partners(members: DataFrame, k: int, short_session: int = SHORT_SESSION) -> DataFrame:
     """For each asset (source_id) the ``k`` others that share the most sessions with it, ties to the smaller id.
 
-    An asset's largest long session is not expanded. Partners met elsewhere are looked up in it, and of those met
-    only there, which all tie at one session, only the smallest ids can win.
+    Neither the huge sessions nor an asset's largest other long session are expanded. Partners met elsewhere are
+    looked up in them. Those met only there tie if they are in the same ones, so only the smallest ids can win.
     """
     _, short, long = by_length(members, short_session)
     counts = both_directions(count_pairs(short_session_pairs(short)))
     if long is not None:
+        huge, masks = huge_sessions(long)
+        masks, long = materialize(masks), long.where(~F.col("session_id").isin(huge))
         biggest = F.max_by("session_id", F.struct("session_size", "session_id")).alias("session_id")
         largest = materialize(long.groupBy("asset_id").agg(biggest))
         elsewhere = _session_pairs(long.join(largest, MEMBER, "left_anti"), long).withColumn("overlap", F.lit(1))
         sources = largest.withColumnRenamed("asset_id", "source_id")
         targets = long.select("session_id", F.col("asset_id").alias("target_id"))
-        smallest_ids = top_k(targets, ["session_id"], ["target_id"], k + 1)
-        only_there = lookup(sources, smallest_ids, ["session_id"]).select(*PAIR, F.lit(0).alias("overlap"))
-        others = sum_overlaps(counts, elsewhere, only_there.where(F.col("source_id") != F.col("target_id")))
-        met = lookup(others, sources, ["source_id"], "left")
-        found = met.join(targets.withColumn("found", F.lit(1)), ["session_id", "target_id"], "left")
-        counts = found.select(*PAIR, (F.col("overlap") + F.coalesce("found", F.lit(0))).alias("overlap"))
+
+        # For finding the smallest ids, all huge sessions together stand as one.
+        together = masks.select("asset_id", F.lit(huge[0]).alias("session_id"))
+        classed = lookup(long.select(*MEMBER).unionByName(together), masks, ["asset_id"], "left")
+        smallest_ids = top_k(classed, ["session_id", "mask"], ["asset_id"], k + 1)
+        only_there = lookup(sources.union(together), smallest_ids, ["session_id"])
+        only_there = only_there.select("source_id", F.col("asset_id").alias("target_id"), F.lit(0).alias("overlap"))
+
+        met = sum_overlaps(counts, elsewhere, only_there.where(F.col("source_id") != F.col("target_id")))
+        met = lookup(met, sources.join(at_end(masks, "source"), "source_id", "full"), ["source_id"], "left")
+        met = lookup(met, at_end(masks, "target"), ["target_id"], "left")
+        found = met.join(targets.withColumn("found", F.lit(1)), ["session_id", "target_id"], "left").fillna(0)
+        counts = found.select(*PAIR, F.expr("overlap + found + bit_count(source_mask & target_mask) AS overlap"))
     return top_k(counts, ["source_id"], [F.desc("overlap"), "target_id"], k)

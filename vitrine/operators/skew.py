@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.runtime import counted, materialize
+from vitrine.runtime import counted, materialize, shuffle_partitions
 
 # The most keys that are sent to every executor.
 BROADCAST_KEYS = 1_000_000
@@ -36,11 +36,6 @@ def key_set(rows: DataFrame, *keys: str) -> DataFrame:
     return F.broadcast(distinct) if count <= BROADCAST_KEYS else distinct
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows over all shuffle partitions ahead of work that is large next to their size in bytes."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

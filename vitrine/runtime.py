@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import fields
+from functools import wraps
 from typing import Any, Generic, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,21 @@ def configure(spark: SparkSession, *further: dict[str, str]) -> SparkSession:
     return spark
 
 
+def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point, which configures the session that it is given. Readers and operators never do."""
+
+    @wraps(function)
+    def configured(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        return function(configure(spark), *arguments, **options)
+
+    return configured
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unnamed."""
     context = spark.sparkContext

@@ -3,6 +3,8 @@
 Every write goes to a new subfolder, which counts only once its schema file exists. A job that stops midway
 therefore leaves the previous contents readable, a batch that is replayed is recognised by its name, and nothing
 is ever overwritten or deleted. A table has one writer at a time.
+
+A table that is updated by key is laid out in buckets, so that a batch reads only the buckets of its own keys.
 """
 
 from __future__ import annotations
@@ -14,19 +16,22 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.runtime import new_shared_folder
+from vitrine.runtime import new_shared_folder, shuffle_partitions
 from vitrine.sources import files
 
-# Changes are folded into a full version once this many versions make up the contents.
+# The newest changes are folded into one version once this many make up the contents.
 MAX_LIVE_VERSIONS = 24
 
 _SCHEMA_FILE = "_schema.json"
 _VERSION = "table_version"
 _DELETED = "row_deleted"
+_BUCKET = "key_bucket"
+# In place of a batch name, marks a version that stands for all those from the following number on.
+_SINCE = "~"
 
 
 class _Version(NamedTuple):
@@ -40,14 +45,30 @@ class _Version(NamedTuple):
         return f"{_VERSION}={'.'.join(self)}"
 
 
+def _checked(batch: str | None) -> str | None:
+    if batch is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
+        raise ValueError(f"a batch name may hold only letters, digits, '_' and '-': {batch!r}")
+    return batch
+
+
+def _bucket(by: str, span: int | None, count: int) -> Column:
+    return F.floor(F.col(by) / span) if span else F.pmod(F.xxhash64(by), F.lit(count))
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """An output table. With ``keys``, later versions replace all earlier rows of the keys that they mention."""
+    """An output table. With ``keys``, later versions replace all earlier rows of the keys that they mention.
+
+    ``bucket_by`` names a column, one of any keys, by whose hash the rows are laid out in as many buckets as the first
+    writer has shuffle partitions. With ``bucket_span``, a bucket is instead a range of values, such as a day.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
+    bucket_span: int | None = None
     format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
@@ -56,6 +77,10 @@ class StoredTable:
         """Whether any write has completed."""
         return bool(self._versions())
 
+    def was_begun(self) -> bool:
+        """Whether any write has begun, complete or not."""
+        return files.exists(self.spark, self.path)
+
     def has_batch(self, batch: str) -> bool:
         """Whether the batch of this name has been written."""
         return any(version.batch == batch for version in self._versions())
@@ -65,20 +90,8 @@ class StoredTable:
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"{self.path} holds no completely written table")
-        folders = [f"{self.path}/{version.folder}" for version in live]
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{folders[-1]}/{_SCHEMA_FILE}")))
-        columns = schema.fieldNames()
-        changed = any(version.kind == "upsert" for version in live)
-        if changed:
-            schema = schema.add(_DELETED, "boolean")
-        reader = self.spark.read.schema(schema.add(_VERSION, "string")).options(**self.read_options)
-        rows = reader.load([files.literal(folder) for folder in folders], self.format, basePath=self.path)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        if changed and len(live) > 1:
-            rows = rows.withColumn("_latest", F.max(_VERSION).over(Window.partitionBy(*self.keys)))
-            rows = rows.where(F.col(_VERSION) == F.col("_latest"))
-        return (rows.where(F.col(_DELETED).isNull()) if changed else rows).select(*columns)
+        rows = self._merged(live, only)
+        return rows.where(F.col(_DELETED).isNull()).drop(_DELETED) if _DELETED in rows.columns else rows
 
     def create(self, schema: StructType) -> None:
         """Start an empty table unless one exists."""
@@ -92,7 +105,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, unless a batch of this name is already in the table."""
-        self._write(rows, "append", batch)
+        self._write(rows, "append", _checked(batch))
 
     def upsert(self, rows: DataFrame, batch: str | None = None, clear: DataFrame | None = None) -> None:
         """Replace the stored rows of the keys in ``rows``, and drop those of any further keys in ``clear``."""
@@ -100,41 +113,88 @@ class StoredTable:
             raise ValueError(f"{self.path} has no keys to upsert by")
         if clear is not None:
             rows = rows.unionByName(clear.select(*self.keys, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        self._write(rows, "upsert", batch)
+        self._write(rows, "upsert", _checked(batch))
         self.compact()
 
     def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Once many changes have piled up, write the contents as one version, passed through ``combine``."""
-        if len(self._live_versions()) >= MAX_LIVE_VERSIONS:
+        """Once many changes have piled up, fold the newest into one version, passed through ``combine``.
+
+        An older version joins only if it is not much larger, so a row is rewritten a logarithmic number of times.
+        """
+        live = self._live_versions()
+        if len(live) < MAX_LIVE_VERSIONS:
+            return
+        sizes, first = [files.size(self.spark, f"{self.path}/{version.folder}") for version in live], len(live) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
             self.replace(combine(self.read()))
+        else:
+            rows = combine(self._merged(live[first:]))
+            self._write(rows, "upsert" if _DELETED in rows.columns else "append", _SINCE + live[first].number)
 
     def unknown(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows whose keys are not stored yet."""
         keys = list(keys or self.keys)
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*keys), keys, "left_anti").select(*rows.columns)
+        stored = self.read(only=rows.select(self.bucket_by).distinct() if self.bucket_by in keys else None)
+        return rows.join(stored.select(*keys), keys, "left_anti").select(*rows.columns)
+
+    def _description(self, version: _Version) -> dict[str, Any]:
+        return json.loads(files.read_text(self.spark, f"{self.path}/{version.folder}/{_SCHEMA_FILE}"))
+
+    def _merged(self, versions: Sequence[_Version], only: DataFrame | None = None) -> DataFrame:
+        """The latest rows of each key in some consecutive versions, with any marks of deleted keys."""
+        description = self._description(versions[-1])
+        schema, buckets = StructType.fromJson(description), description.get("buckets")
+        changed = any(version.kind == "upsert" for version in versions)
+        columns = (schema.add(_DELETED, "boolean") if changed else schema).fieldNames()
+        schema.add(_VERSION, "string")
+        reader = self.spark.read.schema(schema.add(_BUCKET, "long") if buckets else schema).options(**self.read_options)
+        folders = [files.literal(f"{self.path}/{version.folder}") for version in versions]
+        rows = reader.load(folders, self.format, basePath=self.path)
+        if only is not None:
+            if buckets and buckets["by"] in only.columns:
+                touched = only.select(F.col(buckets["by"]).cast(schema[buckets["by"]].dataType))
+                rows = rows.where(F.col(_BUCKET).isin(touched.agg(F.collect_set(_bucket(**buckets))).first()[0]))
+            rows = rows.join(only, only.columns, "left_semi")
+        if changed and len(versions) > 1:
+            rows = rows.withColumn("_latest", F.max(_VERSION).over(Window.partitionBy(*self.keys)))
+            rows = rows.where(F.col(_VERSION) == F.col("_latest"))
+        return rows.select(*columns)
 
     def _versions(self) -> list[_Version]:
         folders = files.folders_holding(self.spark, self.path, _SCHEMA_FILE)
         return [_Version(*folder.removeprefix(f"{_VERSION}=").split(".")) for folder in folders]
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        return versions[max((at for at, version in enumerate(versions) if version.kind == "full"), default=0) :]
+        live = []
+        for version in self._versions():
+            if version.kind == "full":
+                live = []
+            elif version.batch.startswith(_SINCE):
+                live = [earlier for earlier in live if earlier.number < version.batch.removeprefix(_SINCE)]
+            live.append(version)
+        return live
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        if batch is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", batch):
-            raise ValueError(f"a batch name may hold only letters, digits, '_' and '-': {batch!r}")
         versions = self._versions()
         if any(version.batch == batch for version in versions):
             return
         number = int(versions[-1].number) + 1 if versions else 1
         folder = f"{self.path}/{_Version(f'{number:09d}', kind, batch or '', uuid.uuid4().hex[:8]).folder}"
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.options(**self.write_options).save(folder, self.format, partitionBy=list(self.partition_by) or None)
-        files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.drop(_DELETED).schema.json())
+        description, partition_by = rows.drop(_DELETED).schema.jsonValue(), list(self.partition_by)
+        buckets = self.bucket_by and {"by": self.bucket_by, "span": self.bucket_span}
+        if versions and kind != "full":
+            buckets = self._description(versions[-1]).get("buckets")
+        if buckets:
+            description["buckets"] = {"count": shuffle_partitions(self.spark)} | buckets
+            rows, partition_by = rows.withColumn(_BUCKET, _bucket(**description["buckets"])), [*partition_by, _BUCKET]
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.options(**self.write_options).save(folder, self.format, partitionBy=partition_by or None)
+        files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", json.dumps(description))
 
 
 class OutputFolder:

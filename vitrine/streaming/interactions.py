@@ -63,7 +63,7 @@ class UserEdgeTable:
 
     def __init__(self, output: OutputFolder, resend_horizon: str | None = None):
         self._output, self._resend_horizon = output, resend_horizon
-        self._edges = output.table("user_edges", keys=USER_EDGE_KEY)
+        self._edges = output.table("user_edges", keys=USER_EDGE_KEY, bucket_by="user_id")
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge the feed into the edge table."""
@@ -87,7 +87,9 @@ class TrendBoard:
     ):
         self._output, self._resend_horizon = output, resend_horizon
         self._period, self._slide, self._k = period, slide, k
-        self._slots = output.table("slot_counts", keys=["slot_start", "asset_id"])
+        self._slots = output.table(
+            "slot_counts", keys=["slot_start", "asset_id"], bucket_by="slot_start", bucket_span=period
+        )
         self._lists = output.table("top_assets", keys=["window_start"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

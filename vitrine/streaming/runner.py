@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.operators.skew import shuffle_partitions
-from vitrine.runtime import configure, materialize
+from vitrine.runtime import materialize, shuffle_partitions
 from vitrine.sources import files
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import SCHEMAS, read_table, table_path
@@ -18,6 +17,8 @@ from vitrine.sources.tables import SCHEMAS, read_table, table_path
 # A backfill makes no more files than it can fill to about this size.
 SMALLEST_FILE_BYTES = 4 << 20
 
+_FILLED = "_backfilled"
+
 
 class LiveTable(Protocol):
     """A stored result that a streaming query keeps current."""
@@ -31,17 +32,22 @@ class LiveTable(Protocol):
 
 def file_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving in a folder, read with a source table's declared schema."""
-    reader = configure(spark).readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table])
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
 def backfill_stream(spark: SparkSession, data_dir: str, table: str, output: OutputFolder, batches: int) -> DataFrame:
-    """Copy a source table into an output folder's inbox, a stretch of time per file, and stream it from there."""
+    """Copy a source table into an output folder's inbox, a stretch of time per file, and stream it from there.
+
+    An inbox that has been filled to the end is not filled again.
+    """
     rows, inbox = read_table(spark, data_dir, table), f"{output.path}/inbox"
     batch_bytes = files.size(spark, table_path(data_dir, table)) / batches
     files_per_batch = min(1 + int(batch_bytes / SMALLEST_FILE_BYTES), shuffle_partitions(spark))
-    order = [*[name for name, kind in rows.dtypes if kind == "timestamp"], F.hash(*rows.columns)]
-    rows.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(inbox)
+    if not files.exists(spark, f"{inbox}/{_FILLED}"):
+        order = [*[name for name, kind in rows.dtypes if kind == "timestamp"], F.hash(*rows.columns)]
+        rows.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(inbox)
+        files.write_text(spark, f"{inbox}/{_FILLED}", table)
     return file_stream(spark, inbox, table, files_per_batch)
 
 

@@ -36,7 +36,7 @@ class SessionContexts:
 
     def __init__(self, output: OutputFolder, length: int = CONTEXT_EVENTS):
         self._output, self._length = output, length
-        self._contexts = output.table("contexts", keys=["session_id"])
+        self._contexts = output.table("contexts", keys=["session_id"], bucket_by="session_id")
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Merge arriving events into the contexts."""

@@ -24,7 +24,7 @@ class UploadCatalog:
     """
 
     def __init__(self, output: OutputFolder):
-        self._table = output.table("catalog", keys=["asset_id"])
+        self._table = output.table("catalog", keys=["asset_id"], bucket_by="asset_id")
 
     def start_from(self, assets: DataFrame) -> None:
         """Store the delivered assets, unless there is a catalogue already."""
@@ -49,7 +49,7 @@ class UploadCatalog:
         )
         self._table.upsert(merged.select("asset_id", "latest.*", "created_at", "delivered"))
 
-    def read(self) -> DataFrame:
-        """Every asset, with whether uploads have ``kept``, ``updated`` or ``inserted`` it."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """Every asset, or ``only`` some ids, with whether uploads have ``kept``, ``updated`` or ``inserted`` it."""
         change = F.when(F.col("upload_id").isNull(), "kept").when(F.col("delivered"), "updated").otherwise("inserted")
-        return self._table.read().select("asset_id", change.alias("change"), *_CONTENT, "created_at")
+        return self._table.read(only).select("asset_id", change.alias("change"), *_CONTENT, "created_at")

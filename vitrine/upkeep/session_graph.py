@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.cooccurrence import MEMBER, PAIR, SHORT_SESSION, memberships, short_session_pairs
-from vitrine.operators.jaccard import EDGE_COLUMNS, MIN_WEIGHT, SessionCounts, find_crowd, touching, with_crowd_edges
+from vitrine.operators.cooccurrence import (
+    MEMBER,
+    PAIR,
+    SHORT_SESSION,
+    both_directions,
+    memberships,
+    short_session_pairs,
+)
+from vitrine.operators.jaccard import EDGE_COLUMNS, MIN_WEIGHT, SessionCounts, find_crowd, with_crowd_edges
 from vitrine.operators.skew import key_set, lookup
 from vitrine.runtime import in_parallel, materialize, measured
 from vitrine.sources.store import OutputFolder, StoredTable
@@ -19,10 +26,16 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 
 def _add_counts(table: StoredTable, changes: DataFrame, batch: str) -> None:
-    table.append(_summed(changes), batch)
+    table.append(changes, batch)
     table.compact(_summed)
 
 
+def _summed_around(pair_counts: StoredTable, assets: DataFrame) -> DataFrame:
+    """The total count of each pair at some assets, once each and smaller id first."""
+    totals = _summed(pair_counts.read(only=assets.toDF("source_id")))
+    return totals.withColumns({"source_id": F.least(*PAIR), "target_id": F.greatest(*PAIR)}).distinct()
+
+
 def _add_members(table: StoredTable, members: DataFrame, batch: str) -> None:
     table.append(members.select(*MEMBER), batch)
     table.compact()
@@ -34,21 +47,22 @@ class SessionGraph:
     A new session changes the weight of every edge at its assets and can lift a pruned pair over the threshold, so
     the state is additive: sessions per asset, shared short sessions per pair, and the members of long sessions,
     whose pairs are never listed. The rare assets of one huge session, which are all linked to each other, are stored
-    among the edges as one row each rather than one per pair.
+    among the edges as one row each rather than one per pair. Pairs are stored under both ends, so that a batch
+    reads only the buckets of its own sessions and assets.
     """
 
     def __init__(self, output: OutputFolder, min_weight: float = MIN_WEIGHT, short_session: int = SHORT_SESSION):
         self._min_weight, self._short_session = min_weight, short_session
-        self._edges = output.table("edges", keys=PAIR)
-        self._asset_counts = output.table("asset_sessions")
-        self._pair_counts = output.table("short_session_overlaps")
+        self._edges = output.table("edges", keys=PAIR, bucket_by="source_id")
+        self._asset_counts = output.table("asset_sessions", bucket_by="asset_id")
+        self._pair_counts = output.table("short_session_overlaps", bucket_by="source_id")
         self._long_members = output.table("long_session_members")
-        self._members = output.table("session_members")
+        self._members = output.table("session_members", bucket_by="session_id")
 
     def edges(self) -> DataFrame:
         """The graph as of now: one row per pair, smaller id first."""
         rows, is_edge = self._edges.read(), F.col("crowd_session").isNull()
-        edges = rows.where(is_edge).select(*EDGE_COLUMNS)
+        edges = rows.where(is_edge & (F.col("source_id") < F.col("target_id"))).select(*EDGE_COLUMNS)
         if not self._long_members.exists():
             return edges
         crowd = rows.where(~is_edge).select("crowd_session", "source_id", "overlap")
@@ -87,8 +101,8 @@ class SessionGraph:
         touched, *_ = in_parallel(
             members.sparkSession,
             lambda: key_set(uses, "asset_id"),
-            lambda: _add_counts(self._pair_counts, pairs, batch),
-            lambda: _add_counts(self._asset_counts, uses, batch),
+            lambda: _add_counts(self._pair_counts, both_directions(_summed(pairs)), batch),
+            lambda: _add_counts(self._asset_counts, _summed(uses), batch),
         )
         if found["long"]:
             _add_members(self._long_members, grown.where(~is_short & (fresh | was_short)), batch)
@@ -97,22 +111,28 @@ class SessionGraph:
 
     def _update_edges(self, touched: DataFrame, batch: str) -> None:
         """Recompute the edges at the assets that gained a session, and write those that differ."""
-        long = self._long_members.read() if self._long_members.exists() else None
-        assets = _summed(self._asset_counts.read())
-        crowd = find_crowd(long, assets, self._min_weight, self._short_session)
-        stored = self._edges.read() if self._edges.exists() else None
-        if long is not None and stored is not None:
-            # Another session may have become the largest, which changes how both crowds' edges are stored.
-            crowded = stored.dropna(subset=["crowd_session"]).select("source_id")
-            crowded = crowded if crowd is None else crowded.union(crowd.members.select("asset_id"))
-            touched = key_set(touched.union(crowded), "asset_id")
-
-        counts = SessionCounts(_summed(touching(self._pair_counts.read(), touched)), assets, long, self._min_weight)
-        current = counts.edges_beside(crowd, around=touched).withColumn("crowd_session", F.lit(None).cast("string"))
+        long = crowd = None
+        if self._long_members.exists():
+            # Long sessions link assets without stored pairs, so their members' counts are needed as well.
+            long, assets = self._long_members.read(), _summed(self._asset_counts.read())
+            crowd = find_crowd(long, assets, self._min_weight, self._short_session)
+            if self._edges.exists():
+                # Another session may have become the largest, which changes how both crowds' edges are stored.
+                crowded = self._edges.read().dropna(subset=["crowd_session"]).select("source_id")
+                crowded = crowded if crowd is None else crowded.union(crowd.members.select("asset_id"))
+                touched = key_set(touched.union(crowded), "asset_id")
+        pairs = materialize(_summed_around(self._pair_counts, touched))
+        if long is None:
+            ends = pairs.select(F.explode(F.array(*PAIR)).alias("asset_id"))
+            assets = _summed(self._asset_counts.read(only=key_set(ends, "asset_id")))
+
+        counts = SessionCounts(pairs, assets, long, self._min_weight)
+        current = both_directions(counts.edges_beside([crowd.session_id] if crowd else [], around=touched))
+        current = current.withColumn("crowd_session", F.lit(None).cast("string"))
         if crowd is not None:
             current = current.union(crowd.members.select("asset_id", "asset_id", "sessions", F.lit(1.0), "session_id"))
-        if stored is None:
+        if not self._edges.exists():
             self._edges.append(current, batch)
         else:
-            current, stored = materialize(current), touching(stored, touched)
+            current, stored = materialize(current), both_directions(self._edges.read(only=touched.toDF("source_id")))
             self._edges.upsert(current.subtract(stored), batch, clear=stored.join(current, PAIR, "left_anti"))
