@@ -66,7 +66,9 @@ def test_a_crowd_of_copies_is_not_compared_with_itself(spark):
     assert_rows(found.groupBy("rank", "item").count(), expected)
 
 
-def test_cell_bounds_rule_out_most_of_a_clustered_catalogue(spark):
+@pytest.mark.parametrize("task_values", [16_000_000, 3000], ids=["one task", "many tasks"])
+def test_cell_bounds_rule_out_most_of_a_clustered_catalogue(spark, monkeypatch, task_values):
+    monkeypatch.setattr("vitrine.operators.cells.TASK_VALUES", task_values)
     rng = np.random.default_rng(3)
     items, queries = clustered(rng, 3000), clustered(rng, 50)
     _, cells = assign_cells(vectors(spark, "item", items), "item", *items.shape)

@@ -1,49 +1,58 @@
-"""An inverted-file index: vectors grouped into cells of similar direction, with a bounded summary of the cells."""
+"""An inverted-file index: vectors grouped into cells of similar direction and length, and a summary of the cells."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.draws import DEFAULT_SEED, random_key
-from vitrine.functions.matrices import sum_rows, to_matrix, unit_rows
-from vitrine.runtime import materialize
+from vitrine.functions.draws import DEFAULT_SEED, random_fraction, random_key
+from vitrine.functions.matrices import sum_rows, to_matrix, to_vectors, unit_rows
+from vitrine.operators.scan import SCORES_AT_ONCE
+from vitrine.operators.skew import lookup
+from vitrine.runtime import materialize, measured
 
-MAX_CELLS = 4096
-# Cell directions are fitted on a sample of at most this many numbers, and this many vectors per cell.
-SAMPLE_VALUES = 16_000_000
+# Directions grow with the square root of the catalogue. They are broadcast, so together they hold at most this many
+# numbers, which at 896 dimensions suffices for 300 million vectors.
+DIRECTION_VALUES = 32_000_000
+# Directions are fitted on this many vectors each, in tasks that hold about this many numbers at most.
 SAMPLE_PER_CELL = 24
+TASK_VALUES = 16_000_000
 FITTING_PASSES = 8
 # Slack on angles, in radians, that covers the floating-point error of an arc cosine near 1.
 ANGLE_SLACK = 1e-6
+# A direction has one cell per band of lengths. Each band ends this far below the one before, and the last is open.
+LENGTH_BANDS = 3
+BAND_RATIO = 0.75
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Per cell: its direction, its number of vectors, their greatest length and their widest angle from it."""
+    """Per cell: the number of its direction, its number of vectors, their greatest length and their widest angle."""
 
     directions: np.ndarray
+    direction_of: np.ndarray
     sizes: np.ndarray
     lengths: np.ndarray
     angles: np.ndarray
 
     def promise(self, queries: np.ndarray) -> np.ndarray:
         """A guess at the best dot product in each cell, for every query."""
-        return np.where(self.sizes > 0, queries @ self.directions.T * self.lengths, -np.inf)
+        return (queries @ self.directions.T)[:, self.direction_of] * self.lengths
 
-    def most_promising(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """Mark each query's ``count`` most promising cells."""
+    def most_promising(self, queries: np.ndarray, count: int, margin: float = 0) -> np.ndarray:
+        """Mark each query's ``count`` most promising cells, and those within ``margin`` of them."""
         promise, count = self.promise(queries), min(count, len(self.sizes))
-        return promise >= np.partition(promise, -count, axis=1)[:, [-count]]
+        return promise >= np.partition(promise, -count, axis=1)[:, [-count]] - margin
 
     def able_to_reach(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Mark every cell that might hold a vector whose dot product with the query is at least its score."""
-        apart = np.arccos(np.clip(unit_rows(queries) @ self.directions.T, -1, 1))
+        apart = np.arccos(np.clip(unit_rows(queries) @ self.directions.T, -1, 1))[:, self.direction_of]
         closest = np.cos(np.clip(apart - self.angles - ANGLE_SLACK, 0, np.pi / 2))
         return np.linalg.norm(queries, axis=1, keepdims=True) * self.lengths * closest >= scores[:, None]
 
@@ -53,34 +62,65 @@ def sample_vectors(vectors: DataFrame, key: str, count: int) -> pa.Table:
     return vectors.orderBy(random_key(DEFAULT_SEED, "vector sample", key), key).limit(count).toArrow()
 
 
+def _cosines(points: np.ndarray, directions: np.ndarray) -> Iterator[np.ndarray]:
+    return (part @ directions.T for part in np.array_split(points, 1 + len(points) * len(directions) // SCORES_AT_ONCE))
+
+
 def _spherical_k_means(sample: np.ndarray, count: int) -> np.ndarray:
     points = unit_rows(sample).astype(np.float32)
     directions = points[:count]
     for _ in range(FITTING_PASSES):
-        parts = np.array_split(points, 1 + len(points) // 4096)
-        nearest = np.concatenate([(part @ directions.T).argmax(axis=1) for part in parts])
+        nearest = np.concatenate([part.argmax(axis=1) for part in _cosines(points, directions)])
         sums = sum_rows(points, nearest, len(directions))
         directions = unit_rows(sums[np.unique(nearest)])
     return unit_rows(directions.astype(np.float64))
 
 
-def assign_cells(vectors: DataFrame, key: str, rows: int, width: int) -> tuple[DataFrame, Cells]:
-    """Add each vector's ``cell`` and summarise the cells. There are ``rows`` vectors of length ``width``."""
-    count = min(MAX_CELLS, 2 * isqrt(rows))
-    sample = sample_vectors(vectors, key, min(count * SAMPLE_PER_CELL, SAMPLE_VALUES // width))
-    directions = _spherical_k_means(to_matrix(sample["vector"]), count)
+def _located(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
+    """Add each vector's nearest ``direction``, its ``length`` and its ``angle`` from that direction."""
     shared = vectors.sparkSession.sparkContext.broadcast(directions)
 
-    @F.arrow_udf("struct<cell:int,length:double,angle:double>")
+    @F.arrow_udf("struct<direction:int,length:double,angle:double>")
     def locate(batch: pa.Array) -> pa.Array:
         matrix = to_matrix(batch)
-        cosines = unit_rows(matrix) @ shared.value.T
-        angles = np.arccos(np.clip(cosines.max(axis=1), -1, 1))
-        columns = [cosines.argmax(axis=1).astype(np.int32), np.linalg.norm(matrix, axis=1), angles]
-        return pa.StructArray.from_arrays(columns, ["cell", "length", "angle"])
-
-    located = materialize(vectors.withColumn("place", locate("vector")).select(*vectors.columns, "place.*"))
-    summary = located.groupBy("cell").agg(F.count("*"), F.max("length"), F.max("angle")).toArrow()
-    sizes, lengths, angles = figures = np.zeros((3, len(directions)))
-    figures[:, summary["cell"].to_numpy()] = [column.to_numpy() for column in summary.columns[1:]]
-    return located.drop("length", "angle"), Cells(directions, sizes.astype(np.int64), lengths, angles)
+        best = [(part.argmax(axis=1), part.max(axis=1)) for part in _cosines(unit_rows(matrix), shared.value)]
+        nearest, cosines = map(np.concatenate, zip(*best))
+        columns = [nearest.astype(np.int32), np.linalg.norm(matrix, axis=1), np.arccos(np.clip(cosines, -1, 1))]
+        return pa.StructArray.from_arrays(columns, ["direction", "length", "angle"])
+
+    return vectors.withColumn("place", locate("vector")).select(*vectors.columns, "place.*")
+
+
+def _fit_directions(vectors: DataFrame, key: str, rows: int, width: int) -> np.ndarray:
+    """Cluster a sample across tasks: a few coarse directions divide it into regions, and tasks refine those."""
+    count = min(2 * isqrt(rows), DIRECTION_VALUES // width)
+    size, per_task = min(rows, count * SAMPLE_PER_CELL), max(1, TASK_VALUES // width)
+    drawn = vectors.select("vector", random_fraction(DEFAULT_SEED, "cell sample", key).alias("draw"))
+    sample, parts = drawn.where(F.col("draw") < size / rows), []
+    if size > per_task:
+        coarse = _spherical_k_means(to_matrix(sample_vectors(sample, "draw", per_task)["vector"]), 2 * size // per_task)
+        sample = materialize(_located(sample, coarse))
+        sample = lookup(sample, sample.groupBy("direction").count(), ["direction"])
+        parts = ["direction", F.pmod(F.xxhash64("draw"), F.ceil(F.col("count") / per_task))]
+
+    def refine(part: pa.Table) -> pa.Table:
+        directions = _spherical_k_means(to_matrix(part.sort_by("draw")["vector"]), ceil(len(part) * count / size))
+        return pa.table({"vector": to_vectors(directions)})
+
+    fitted = sample.groupBy(*parts).applyInArrow(refine, "vector array<double>")
+    return np.unique(to_matrix(fitted.toArrow()["vector"]), axis=0)
+
+
+def assign_cells(vectors: DataFrame, key: str, rows: int, width: int) -> tuple[DataFrame, Cells]:
+    """Add each vector's ``cell`` and summarise the cells. There are ``rows`` vectors of length ``width``."""
+    directions = _fit_directions(vectors, key, rows, width)
+    located, found = measured(_located(vectors, directions), typical=F.avg(F.rint(8 * F.log(BAND_RATIO, "length"))))
+    # The middle band is centred on the typical length, so vectors of equal length stay together.
+    steps = F.floor(F.log(BAND_RATIO, "length") - (found["typical"] or 0) / 8 + LENGTH_BANDS / 2)
+    located = located.withColumn("band", F.greatest(F.least(steps, F.lit(LENGTH_BANDS - 1)), F.lit(0)))
+    summary = located.groupBy("direction", "band").agg(F.count("*"), F.max("length"), F.max("angle")).toArrow()
+    summary = summary.sort_by([("direction", "ascending"), ("band", "ascending")])
+    direction_of, _, sizes, lengths, angles = (column.to_numpy() for column in summary.columns)
+    numbered = summary.select(["direction", "band"]).append_column("cell", pa.array(range(len(summary)), pa.int32()))
+    indexed = located.join(F.broadcast(vectors.sparkSession.createDataFrame(numbered)), ["direction", "band"])
+    return indexed.select(*vectors.columns, "cell"), Cells(directions, direction_of, sizes, lengths, angles)

@@ -8,7 +8,7 @@ by measuring recall on a sample.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from vitrine.functions.matrices import positions, to_lists, to_matrix
 from vitrine.operators.cells import Cells, assign_cells, sample_vectors
 from vitrine.operators.ranking import best_first, top_k
-from vitrine.operators.scan import TIE_MARGIN, ItemBlock
-from vitrine.operators.skew import fan_out, lookup, number_rows, shuffle_partitions
-from vitrine.runtime import Shared, in_parallel, materialize, measured
+from vitrine.operators.scan import SCORES_AT_ONCE, TIE_MARGIN, ItemBlock
+from vitrine.operators.skew import fan_out, lookup, number_rows
+from vitrine.runtime import Shared, in_parallel, materialize, measured, shuffle_partitions
 
 # The share of exact results that approximate jobs aim for.
 DEFAULT_RECALL = 0.97
@@ -98,12 +98,22 @@ def _without_surplus_copies(items: DataFrame, k: int, adjustments: DataFrame | N
     return items.join(needed, "item_id", "left_semi")
 
 
-def _nearest_cells(count: int) -> Probe:
-    return lambda cells, queries: cells.most_promising(to_matrix(queries["vector"]), count)
+def _nearest_cells(count: int, margin: float = 0) -> Probe:
+    return lambda cells, queries: cells.most_promising(to_matrix(queries["vector"]), count, margin)
 
 
-def _cells_above_floor(cells: Cells, queries: pa.RecordBatch) -> np.ndarray:
-    return cells.able_to_reach(to_matrix(queries["vector"]), queries["floor"].fill_null(-np.inf).to_numpy())
+def _cells_above_floor(scouted: Probe) -> Probe:
+    def probe(cells: Cells, queries: pa.RecordBatch) -> np.ndarray:
+        floors = queries["floor"].fill_null(-np.inf).to_numpy()
+        return cells.able_to_reach(to_matrix(queries["vector"]), floors) & ~scouted(cells, queries)
+
+    return probe
+
+
+def _in_parts(batches: Iterable[pa.RecordBatch], cell_count: int) -> Iterator[pa.RecordBatch]:
+    """The queries in parts small enough to hold one figure for each of them and each cell."""
+    step = 1 + SCORES_AT_ONCE // cell_count
+    return (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
 
 
 def _gathered(adjustments: DataFrame, *keys: str) -> DataFrame:
@@ -116,11 +126,13 @@ def _search_tile(visitors: pa.Table, items: pa.Table, k: int, cell_count: int) -
     if len(visitors) == 0 or len(items) == 0:
         ranks, scores = pa.array([], pa.int32()), pa.array([], pa.float64())
         return pa.table([visitors["query_id"][:0], ranks, items["item_id"][:0], scores], names=_RESULT)
-    queries = pa.concat_batches(visitors.to_batches())
-    probes = np.zeros((len(queries), cell_count), bool)
-    rows = np.repeat(np.arange(len(queries)), pc.list_value_length(queries["cells"]).fill_null(0))
-    probes[rows, pc.list_flatten(queries["cells"]).to_numpy()] = True
-    return pa.table(ItemBlock.of(items).search(queries, k, probes))
+    block, found = ItemBlock.of(items), []
+    for queries in _in_parts(visitors.combine_chunks().to_batches(), cell_count):
+        probes = np.zeros((len(queries), cell_count), bool)
+        rows = np.repeat(np.arange(len(queries)), pc.list_value_length(queries["cells"]).fill_null(0))
+        probes[rows, pc.list_flatten(queries["cells"]).to_numpy()] = True
+        found.append(block.search(queries, k, probes))
+    return pa.Table.from_batches(found)
 
 
 class _Catalog:
@@ -152,7 +164,7 @@ class _Catalog:
 
     @cached_property
     def _index(self) -> tuple[DataFrame, Shared[Cells]]:
-        """The items with their cells, and the summary of at most ``MAX_CELLS`` cells."""
+        """The items with their cells, and the summary of the cells."""
         indexed, cells = assign_cells(self.items, "item_id", self._count, self._width)
         return indexed, Shared(self._spark, cells)
 
@@ -163,10 +175,14 @@ class _Catalog:
     def _exact(self, queries: DataFrame, adjustments: DataFrame | None) -> DataFrame:
         if self._is_small:
             return self._search_broadcast(queries, adjustments, None)
-        cells_for_k = ceil(self._k / self._index[1].value.sizes.mean())
-        scouted = self._search_shards(queries, adjustments, _nearest_cells(SCOUTED_CELLS * cells_for_k))
+        count = SCOUTED_CELLS * ceil(self._k / self._index[1].value.sizes.mean())
+        scouted = materialize(self._search_shards(queries, adjustments, _nearest_cells(count, margin=TIE_MARGIN)))
         kth = scouted.where(F.col("rank") == self._k).select("query_id", (F.col("score") - TIE_MARGIN).alias("floor"))
-        return self._search_shards(queries.join(materialize(kth), "query_id", "left"), adjustments, _cells_above_floor)
+        # Only cells that rounding cannot have kept from the scouting are skipped, so a few items may be found twice.
+        further = _cells_above_floor(_nearest_cells(count))
+        found = scouted.unionByName(self._search_shards(queries.join(kth, "query_id", "left"), adjustments, further))
+        once = found.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
+        return top_k(once, ["query_id"], [best_first("score"), "item_id"], self._k)
 
     def _cells_for_recall(self, queries: DataFrame, adjustments: DataFrame | None, recall: float) -> int:
         """How many cells a query must probe, judged by where the exact results of a sample of queries lie."""
@@ -191,7 +207,7 @@ class _Catalog:
         block, k = Shared(self._spark, ItemBlock.of(items.toArrow())), self._k
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
+            for batch in _in_parts(batches, len(cells.value.sizes) if probe else 1):
                 yield block.value.search(batch, k, probe(cells.value, batch) if probe else None)
 
         if adjustments is not None:
@@ -238,16 +254,17 @@ class _Catalog:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.cumsum(cells.value.sizes)
-            for batch in filter(len, batches):
-                probes = probe(cells.value, batch)
-                for shard, start in enumerate(range(0, ends[-1], shard_items)):
-                    first, last = np.searchsorted(ends, [start, start + shard_items - 1], side="right")
-                    row, cell = np.nonzero(probes[:, first : last + 1])
-                    rows, counts = np.unique(row, return_counts=True)
-                    if len(rows):
-                        probed = to_lists((cell + first).astype(np.int32), counts)
-                        columns = [batch["query_id"].take(rows), np.full(len(rows), shard), probed]
-                        yield pa.record_batch(columns, names=["query_id", "shard", "cells"])
+            first = (ends - cells.value.sizes) // shard_items
+            spans = (ends - 1) // shard_items - first + 1
+            # One column per cell and shard that holds some of it, in the order of both.
+            cell_of = np.repeat(np.arange(len(ends), dtype=np.int32), spans)
+            shard_of = np.arange(len(cell_of)) + (first + spans - np.cumsum(spans))[cell_of]
+            for batch in _in_parts(batches, len(cell_of)):
+                row, column = np.nonzero(probe(cells.value, batch)[:, cell_of])
+                visits = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(shard_of[column], prepend=-1))
+                probed = to_lists(cell_of[column], np.diff(visits, append=len(row)))
+                columns = [batch["query_id"].take(row[visits]), shard_of[column[visits]], probed]
+                yield pa.record_batch(columns, names=["query_id", "shard", "cells"])
 
         query_type = dict(queries.dtypes)["query_id"]
         return queries.mapInArrow(route, f"query_id {query_type}, shard bigint, cells array<int>")
