@@ -50,6 +50,18 @@ def test_metadata_is_parsed_strictly(spark):
         xmp("<dc:creator>a</dc:creator>") + "tail": ("malformed", *NOTHING),
         xmp("<dc:rights>a & b</dc:rights>"): ("malformed", *NOTHING),
         xmp("<dc:creator>007</dc:creator><dc:rights> a &amp; b </dc:rights>"): ("xmp", "007", None, " a & b ", None),
+        xmp("<dc:creator>a</dc:creator>") * 2: ("malformed", *NOTHING),
+        "<other/><other/>": ("malformed", *NOTHING),
+        "<other><other/></other><!-- end -->": ("xmp", *NOTHING),
+        "<other></another>": ("malformed", *NOTHING),
+        "<!DOCTYPE x:xmpmeta>\n" + xmp("<dc:creator>a</dc:creator>"): ("xmp", "a", None, None, None),
+        '<!DOCTYPE x SYSTEM "absent.dtd" [<!ENTITY me "a]>b">]>' + xmp("<dc:creator>&me;</dc:creator>"): (
+            ("xmp", "a]>b", None, None, None)
+        ),
+        xmp("<dc:creator>&me;</dc:creator>"): ("malformed", *NOTHING),
+        xmp(subject.replace("Bag", "Alt").replace("<rdf:li>", '<rdf:li xml:lang="en">')): (
+            ("xmp", None, "A|bé", None, None)
+        ),
         xmp("<dc:subject><rdf:Bag/></dc:subject>"): ("xmp", *NOTHING),
         '<?xml version="1.0"?>\n' + xmp(subject, "<xmp:CreateDate>2021-03-04</xmp:CreateDate>") + "\n": (
             ("xmp", None, "A|bé", None, date(2021, 3, 4))

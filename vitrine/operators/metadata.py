@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 METADATA_FIELDS = ["author_id", "genres", "license", "created_date"]
 
 _TEXT = "struct<_VALUE:string>"
+_CONTAINERS = ["rdf:Bag", "rdf:Seq", "rdf:Alt"]
+_LISTS = ", ".join(f"`{container}`:struct<`rdf:li`:array<{_TEXT}>>" for container in _CONTAINERS)
 _DESCRIPTIONS = f"""array<struct<
     `dc:creator`:{_TEXT}, `dc:rights`:{_TEXT}, `xmp:CreateDate`:{_TEXT},
-    `dc:subject`:struct<`rdf:Bag`:struct<`rdf:li`:array<string>>, `rdf:Seq`:struct<`rdf:li`:array<string>>>>>"""
+    `dc:subject`:struct<{_LISTS}>>>"""
 _XMP_SCHEMA = f"`rdf:RDF` struct<`rdf:Description`:{_DESCRIPTIONS}>, `rdf:Description` {_DESCRIPTIONS}, broken string"
 _XMP_OPTIONS = {"columnNameOfCorruptRecord": "broken", "ignoreSurroundingSpaces": "false"}
-# Spark's XML reader stops at the end of the root element; this checks that the text ends there too.
 _XML_FILLER = r"(?:\s++|<\?.*?\?>|<!--.*?-->)*+"
-_ENDS_WITH_ROOT = rf"(?s)\A\uFEFF?{_XML_FILLER}<([^\s/>]++)(?:[^<>]*/>|.*</\1\s*>){_XML_FILLER}\z"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_DOCTYPE = rf"""<!DOCTYPE\s(?:[^\[>"']++|{_QUOTED})*+(?:\[(?:<!--.*?-->|[^\]"'<]++|<|{_QUOTED})*+\]\s*+)?>"""
+_PROLOG = rf"(?s)\A﻿?({_XML_FILLER})({_DOCTYPE})?({_XML_FILLER})"
+_DOCUMENT = rf"{_PROLOG}<([\p{{L}}_:][-.\p{{L}}\p{{N}}_:]*+)(?:(.*</)\4\s*>|((?:[^<>\"']++|{_QUOTED})*+(?<=/)>))"
+_PLAIN_ENTITY = r"""<!ENTITY\s+([^\s%]+)\s+(["'])([^&<]*?)\2\s*>"""
+_ROOT = "whole-document"
 
 
 def json_object(text: Column) -> Column:
@@ -46,6 +52,24 @@ def _json_fields(document: Column) -> list[Column]:
     ]
 
 
+def _readable_xml(text: Column) -> Column:
+    """The text as Spark's XML reader needs it in order to judge all of it; null if it cannot be one document.
+
+    That reader refuses a document type, and stops where the first element ends. So the document type is taken out,
+    with its plain entities filled in, and the first and last tags are renamed: they match only if they are one root.
+    """
+    pattern = F.lit(rf"{_DOCUMENT}({_XML_FILLER})\z")
+    renamed = F.regexp_replace(text, pattern, F.lit(f"$1$3<{_ROOT}$5$6{_ROOT}>$7"))
+    doctype = F.regexp_extract(text, _PROLOG, 2)
+    names, values = (F.regexp_extract_all(doctype, F.lit(_PLAIN_ENTITY), group) for group in (1, 3))
+    entities = F.arrays_zip(names.alias("name"), values.alias("value"))
+
+    def fill_in(xml: Column, entity: Column) -> Column:
+        return F.replace(xml, F.concat(F.lit("&"), entity["name"], F.lit(";")), entity["value"])
+
+    return F.when(F.regexp_like(text, pattern), F.aggregate(entities, renamed, fill_in))
+
+
 def _xmp_fields(document: Column) -> list[Column]:
     descriptions = F.coalesce(document["rdf:RDF"]["rdf:Description"], document["rdf:Description"])
 
@@ -53,7 +77,7 @@ def _xmp_fields(document: Column) -> list[Column]:
         return F.get(F.array_compact(descriptions[name]), 0)
 
     subject = first("dc:subject")
-    genres = F.coalesce(subject["rdf:Bag"], subject["rdf:Seq"])["rdf:li"]
+    genres = F.coalesce(*[subject[container] for container in _CONTAINERS])["rdf:li"]["_VALUE"]
     return [first("dc:creator")["_VALUE"], genres, first("dc:rights")["_VALUE"], first("xmp:CreateDate")["_VALUE"]]
 
 
@@ -63,7 +87,7 @@ def flatten_metadata(assets: DataFrame) -> DataFrame:
     Nothing is salvaged from malformed text. Genres are trimmed and joined by '|'.
     """
     text, json, xml = F.col("metadata_text"), F.col("_json"), F.col("_xml")
-    as_xml = F.when(text.rlike(_ENDS_WITH_ROOT), F.from_xml(text, _XMP_SCHEMA, _XMP_OPTIONS))
+    as_xml = F.from_xml(_readable_xml(text), _XMP_SCHEMA, _XMP_OPTIONS)
     is_xml = xml.isNotNull() & xml["broken"].isNull()
     status = (
         F.when(text.isNull() | (text == ""), "missing")
