@@ -9,7 +9,7 @@ import pytest
 from vitrine.models.graph import GraphNetwork
 from vitrine.models.rating import RatingNetwork
 from vitrine.models.sequence import SequenceNetwork
-from vitrine.models.shard import NO_EMBEDDINGS, Shard
+from vitrine.models.shard import Shard
 
 STEP = 1e-6
 
@@ -18,17 +18,18 @@ def features(seed: int, width: int = 3) -> list[float]:
     return np.random.default_rng(seed).normal(size=width).tolist()
 
 
+def negatives(examples: int, count: int) -> list[dict]:
+    return [{"example": n, "draw": k, "negative_id": (3 * n + k) % 8} for n in range(examples) for k in range(count)]
+
+
 def graph_frames() -> dict[str, list[dict]]:
     def links(item: int) -> list[dict] | None:
-        return [{"neighbor_id": (item + gap) % 10, "weight": 1.0 / gap} for gap in (1, 3)] if item else None
+        return [{"neighbor_id": (item + gap) % 9, "weight": 1.0 / gap} for gap in (1, 3)] if item else None
 
-    items = [
-        {"item_id": n, "genre": n % 3 or None, "features": features(n), "in_pool": n > 1, "neighbors": links(n)}
-        for n in range(9)
-    ]
+    items = [{"item_id": n, "genre": n % 3 or None, "features": features(n), "neighbors": links(n)} for n in range(9)]
     users = [{"user_id": n, "features": features(20 + n)} for n in range(4)]
-    examples = [{"query_id": n % 4, "item_id": (2 * n + 1) % 9, "weight": 1.0 + n % 2} for n in range(7)]
-    return {"examples": examples, "items": items, "users": users}
+    examples = [{"example": n, "query_id": n % 4, "item_id": (2 * n + 1) % 9, "weight": 1.0 + n % 2} for n in range(7)]
+    return {"examples": examples, "items": items, "users": users, "negatives": negatives(6, 3)}
 
 
 def sequence_frames() -> dict[str, list[dict]]:
@@ -39,8 +40,9 @@ def sequence_frames() -> dict[str, list[dict]]:
         {"target_id": n, "weight": 0.5, "user_id": n % 2 or None, "features": features(n), "history": history(n)}
         for n in range(7)
     ]
-    assets = [{"asset_id": n, "in_pool": True, "features": features(n)} for n in range(8)]
-    return {"examples": examples, "assets": assets}
+    examples = [row | {"example": n, "offset": features(n, 5) if n % 2 else None} for n, row in enumerate(examples)]
+    assets = [{"asset_id": n, "known_id": n or None, "features": features(n)} for n in range(8)]
+    return {"examples": examples, "assets": assets, "negatives": negatives(7, 2)}
 
 
 def rating_frames() -> dict[str, list[dict]]:
@@ -56,7 +58,7 @@ CASES = {
     "user to item": (GRAPH, graph_frames),
     "item to item": (replace(GRAPH, user_categories=(), user_feature_width=0), graph_frames),
     "no layers": (replace(GRAPH, layers=0), graph_frames),
-    "sequence": (SequenceNetwork(5, 3, 3, {"user_id": 2}, 3, hidden=6, negatives=4), sequence_frames),
+    "sequence": (SequenceNetwork(5, 3, 3, {"user_id": 2}, 3, hidden=6), sequence_frames),
     "rating": (RatingNetwork({"user_id": 4, "device": 2}, {"asset_id": 4}, 3, 3, hidden=(24, 12)), rating_frames),
 }
 
@@ -67,11 +69,11 @@ def test_gradients_match_finite_differences(case):
     rng = np.random.default_rng(0)
     parts = [pa.table({name: pa.array(rows)}) for name, rows in frames().items()]
     rows = pa.concat_tables(parts, promote_options="default")
-    shard = Shard(network.inputs, network.initial_weights(rng), rows, NO_EMBEDDINGS, seed=1)
+    shard = Shard(network.inputs, network.initial_weights(rng), rows, seed=1)
     parameters, objective = shard.parameters, network.objective(shard)
     for group in (parameters.weights, parameters.tables):
         group.update({name: values.astype(np.float64) for name, values in group.items()})
-    objective.begin_epoch()
+    objective.begin_epoch(0)
 
     def loss() -> float:
         return objective.loss(np.array([5, 0, 3, 6, 1]), np.random.default_rng(1))

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, ranked_lists, records, reordered_copy, run_sql, tuples, write_tables
 from vitrine.models import training
+from vitrine.models.graph import GraphNetwork, GraphRecommender
 from vitrine.models.saved import IncompleteModelError, SavedVectors
-from vitrine.models.sequence import HISTORY_PIECE, history_pieces
+from vitrine.models.sequence import SequenceRecommender, history_pieces
 from vitrine.operators.vocabulary import fit_vocabulary
 from vitrine.plans import asset_models, evaluation, movie_models, movies, session_models
 from vitrine.plans.evaluation_sql import RATING_ERROR_SQL
 from vitrine.plans.movies_sql import MOVIE_TRAINING_SET_SQL, RANKING_PRECISION_RECALL_SQL
+from vitrine.plans.session_lists_sql import SESSION_MODEL_GRAPH_BLEND_SQL
 from vitrine.plans.shared_sql import CUTOFF, EARLIER_LOG, EVENTS
 from vitrine.sources.store import OutputFolder
 
@@ -52,8 +54,7 @@ def test_movie_to_movie_model_beats_popularity(spark, odd_dir, output):
     assert_beats_popular_movies(spark, odd_dir, lists, output)
 
 
-def test_many_shards_with_partial_negative_pools_still_learn(spark, odd_dir, output, monkeypatch):
-    monkeypatch.setattr(training, "NEGATIVE_POOL", 200)
+def test_many_shards_still_learn(spark, odd_dir, output):
     schedule = replace(movie_models.MOVIE_TO_MOVIE_SCHEDULE, shard_examples=1500, passes=3)
     lists = movie_models.item_to_item_model_training(spark, odd_dir, output.path, schedule=schedule)
     assert_beats_popular_movies(spark, odd_dir, lists, output)
@@ -96,6 +97,38 @@ def test_pair_predictions_are_dot_products_of_the_saved_vectors(spark, odd_dir,
     assert_rows(movie_models.movie_pair_predictions(spark, odd_dir, output.path), expected)
 
 
+def test_requests_are_answered_at_their_own_lengths(spark, odd_dir, movie_model, monkeypatch):
+    output, _ = movie_model
+    monkeypatch.delattr(movie_models, "movie_train_and_recommend")
+    saved = SavedVectors(output).load(["user_id", "movie_id"])
+    users, items = ({int(row["value"]): np.array(row["vector"]) for row in records(side)} for side in saved)
+    train = tuples(run_sql(odd_dir, f"SELECT user_id, movie_id FROM ({MOVIE_TRAINING_SET_SQL}) WHERE split = 'train'"))
+    seen, uses = set(train), Counter(movie for _, movie in train)
+    titles, lists, scores = dict(tuples(run_sql(odd_dir, "SELECT movie_id, title FROM movies"))), [], []
+    for request, kind, user, asked, k in tuples(run_sql(odd_dir, "FROM movie_requests")):
+        own = {movie: float(users[user] @ vector) for movie, vector in items.items() if user in users}
+        if kind == "predict":
+            scores.append((request, user, asked, user in users, asked in items, own.get(asked)))
+        elif kind == "recommend":
+            unseen = (movie for movie in items if (user, movie) not in seen)
+            best = sorted(unseen, key=lambda movie: (-round((own or uses)[movie], 9), movie))
+            for rank, movie in enumerate(best[: 7 if k is None else max(k, 0)], 1):
+                lists.append((request, rank, user, movie, titles[movie], own.get(movie), "model" if own else "popular"))
+    assert_rows(movie_models.movie_request_lists(spark, odd_dir, output.path), lists)
+    assert_rows(movie_models.movie_request_scores(spark, odd_dir, output.path), scores)
+
+
+def test_the_training_curve_ends_at_the_saved_model(spark, odd_dir, output):
+    curve = ranked_lists(movie_models.movie_training_curve(spark, odd_dir, output.path, epochs=2), "k", "epoch")
+    (first, last), figures = curve[7], ["user_count", "hit_count", "precision", "recall"]
+    lists = movie_models.movie_reload_and_recommend(spark, odd_dir, output.path)
+    (served,) = records(movies.ranking_precision_recall(spark, odd_dir, lists, [7]))
+    (baseline,) = records(run_sql(odd_dir, f"FROM ({RANKING_PRECISION_RECALL_SQL}) WHERE k = 7"))
+    assert [last[name] for name in figures] == pytest.approx([served[name] for name in figures])
+    assert last["train_loss"] < first["train_loss"] and last["recall"] > baseline["recall"]
+    assert last["hit_count"] <= curve[10][1]["hit_count"] <= curve[20][1]["hit_count"]
+
+
 def test_incomplete_model_files_are_refused(spark, output, stop_before_writing):
     saved = SavedVectors(output)
     vocabulary = fit_vocabulary(frame(spark, [(1,)] * 4, "user_id int"), ["user_id"])
@@ -110,7 +143,9 @@ def test_incomplete_model_files_are_refused(spark, output, stop_before_writing):
         assert_rows(saved.load(["user_id"])[0], [("1", 4, [0.5])])
 
 
-def test_dense_feature_model_beats_popularity(spark, odd_dir, output):
+def test_dense_feature_model_beats_popularity(spark, odd_dir, output, monkeypatch):
+    trained_on, fit = [], GraphRecommender.fit
+    monkeypatch.setattr(GraphRecommender, "fit", lambda self, pairs: trained_on.append(pairs) or fit(self, pairs))
     lists = asset_models.dense_feature_model_training(spark, odd_dir, output.path).toArrow()
     recalls = f"""
         WITH known AS (
@@ -134,8 +169,16 @@ def test_dense_feature_model_beats_popularity(spark, odd_dir, output):
     assert quality(output)[0]["recall"] == pytest.approx(model)
     assert all(output.table(name).exists() for name in ("normalized_graph", "user_edges", "model"))
 
+    weights = training.Model.load(output.table("model"), GraphNetwork).weights
+    assert {weights[f"message_{n}"].shape + weights[f"update_{n}"].shape for n in range(3)} == {(704, 704, 704, 1408)}
+    edge_weights = f"""
+        SELECT user_id, asset_id, count(DISTINCT interaction_id)
+        FROM interactions SEMI JOIN assets USING (asset_id) SEMI JOIN user_profiles USING (user_id)
+        WHERE logged_at < {CUTOFF} AND action_type IS NOT NULL GROUP BY ALL"""
+    assert_rows(*trained_on, tuples(run_sql(odd_dir, edge_weights)))
+
 
-def test_rating_model_beats_the_mean(spark, odd_dir, output):
+def test_rating_model_beats_the_mean_and_serves_what_it_learned(spark, odd_dir, output, tmp_path):
     predicted = asset_models.rating_model_training(spark, odd_dir, output.path)
     (error,) = records(evaluation.rating_error(spark, odd_dir, predicted.select("interaction_id", "prediction")))
     (baseline,) = records(run_sql(odd_dir, f"FROM ({RATING_ERROR_SQL}) WHERE predictor = 'global_mean'"))
@@ -144,10 +187,79 @@ def test_rating_model_beats_the_mean(spark, odd_dir, output):
     assert error["mse"] < 0.75 * baseline["mse"]
     assert {row["split"]: row["mse"] for row in quality(output)}["test"] == pytest.approx(error["mse"])
 
+    # With every rating taken away, nothing could be fitted anew.
+    unrated = run_sql(odd_dir, "SELECT * REPLACE (NULL::INT AS rating) FROM interactions")
+    folder = reordered_copy(odd_dir, tmp_path / "unrated", interactions=unrated)
+    served = records(asset_models.rating_model_serving(spark, folder, output.path))
+    served = {row["interaction_id"]: row for row in served}
+    scorable = """
+        SELECT DISTINCT interaction_id,
+               coalesce(event_time IS NOT NULL AND user_id IN (SELECT user_id FROM user_profiles)
+                        AND asset_id IN (SELECT asset_id FROM assets), false)
+        FROM interactions"""
+    assert {key: row["scored"] for key, row in served.items()} == dict(tuples(run_sql(odd_dir, scorable)))
+    for row in records(predicted):
+        assert served[row["interaction_id"]]["predicted_rating"] == pytest.approx(5 * row["prediction"])
 
-@pytest.mark.parametrize("job", [session_models.session_retrieval_training, session_models.next_item_model_training])
-def test_session_models_beat_popularity(spark, odd_dir, output, job):
-    lists = ranked_lists(job(spark, odd_dir, output.path), "session_id")
+
+@pytest.fixture(scope="module")
+def retrieval_model(spark, odd_dir, tmp_path_factory):
+    output = OutputFolder(spark, str(tmp_path_factory.mktemp("retrieval_model")))
+    return output, session_models.session_retrieval_training(spark, odd_dir, output.path)
+
+
+@pytest.fixture(scope="module")
+def next_item_model(spark, odd_dir, tmp_path_factory):
+    output = OutputFolder(spark, str(tmp_path_factory.mktemp("next_item_model")))
+    return output, session_models.next_item_model_training(spark, odd_dir, output.path)
+
+
+@pytest.fixture(scope="module")
+def reopened_dir(odd_dir, tmp_path_factory) -> str:
+    """Every session open again and without its last event, so that its history is the one that was tested."""
+    events = f"""
+        WITH {EVENTS}
+        SELECT *, 'view' AS action_type, NULL::TIMESTAMPTZ AS occurred_at FROM events SEMI JOIN assets USING (asset_id)
+        QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY event_order DESC, asset_id DESC) > 1"""
+    sessions = run_sql(odd_dir, "SELECT * REPLACE (NULL::INT AS duration_seconds) FROM sessions")
+    folder = tmp_path_factory.mktemp("reopened")
+    return reordered_copy(odd_dir, folder, sessions=sessions, session_events=run_sql(odd_dir, events))
+
+
+def test_next_items_are_served_with_the_probabilities_of_training(spark, reopened_dir, next_item_model, monkeypatch):
+    output, tested = next_item_model
+    monkeypatch.delattr(SequenceRecommender, "fit")
+    served = ranked_lists(session_models.next_item_model_serving(spark, reopened_dir, output.path, k=999), "session_id")
+    latest = """
+        SELECT session_id, last(asset_id ORDER BY event_order, asset_id)
+        FROM session_events SEMI JOIN sessions USING (session_id) GROUP BY 1"""
+    assert {key: rows[0]["query_id"] for key, rows in served.items()} == dict(tuples(run_sql(reopened_dir, latest)))
+    assert all(sum(row["probability"] for row in rows) == pytest.approx(1) for rows in served.values())
+    for row in records(tested):
+        again = served[row["session_id"]][row["rank"] - 1]
+        assert (again["asset_id"], again["probability"]) == (row["asset_id"], pytest.approx(row["probability"]))
+
+
+def test_retrieval_is_served_blended_with_the_graph(spark, reopened_dir, retrieval_model, monkeypatch):
+    output, tested = retrieval_model
+    monkeypatch.delattr(SequenceRecommender, "fit")
+    lists = session_models.session_retrieval_serving(spark, reopened_dir, output.path, k=999).toArrow()
+    served = {(row["session_id"], row["asset_id"]): row for row in records(lists)}
+    used = set(tuples(run_sql(reopened_dir, "SELECT session_id, asset_id FROM session_events")))
+    for row in records(tested):
+        if (pair := (row["session_id"], row["asset_id"])) not in used:
+            assert served[pair]["model_score"] == pytest.approx(row["score"]) and served[pair]["model_rank"] <= 10
+    blend = run_sql(reopened_dir, SESSION_MODEL_GRAPH_BLEND_SQL.replace("rank <= 10", "rank <= 999"))
+    graph = {(row["session_id"], row["asset_id"]): row["graph_score"] for row in records(blend) if row["graph_score"]}
+    assert {pair: row["graph_score"] for pair, row in served.items() if row["graph_score"]} == pytest.approx(graph)
+    assert not used & {pair for pair, row in served.items() if row["model_rank"]}
+    assert np.allclose(lists["score"], 0.6 * lists["model_score"].to_numpy() + 0.4 * lists["graph_score"].to_numpy())
+
+
+@pytest.mark.parametrize("trained", ["retrieval_model", "next_item_model"])
+def test_session_models_beat_popularity(odd_dir, request, trained):
+    output, lists = request.getfixturevalue(trained)
+    lists = ranked_lists(lists, "session_id")
     last_assets = f"""
         WITH {EVENTS}
         SELECT session_id, last(asset_id ORDER BY event_order, asset_id)
@@ -200,9 +312,10 @@ def test_a_heavy_user_is_dealt_over_all_shards(spark):
 
 def test_long_histories_are_cut_into_pieces_without_loss(spark):
     entries = [("s", f"a{n}", 0, 2) for n in range(2000)]
-    pieces = records(history_pieces(frame(spark, entries, "session_id string, asset_id string, slot int, share int")))
+    rows = frame(spark, entries, "session_id string, asset_id string, slot int, share int")
+    pieces = records(history_pieces(rows, piece_size=128))
     assert sum(len(piece["history"]) for piece in pieces) == 2000
-    assert max(len(piece["history"]) for piece in pieces) < 2 * HISTORY_PIECE
+    assert max(len(piece["history"]) for piece in pieces) < 2 * 128
     assert sum(piece["weight"] for piece in pieces) == pytest.approx(1)
 
 

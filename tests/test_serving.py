@@ -5,9 +5,10 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tests.support import (
@@ -22,11 +23,14 @@ from tests.support import (
     uuid_of,
     write_tables,
 )
+from vitrine.models.saved import SavedVectors
+from vitrine.models.service import ServiceModel
 from vitrine.operators.requests import DEFAULT_CONFIG_ID, accepted, validate_requests
 from vitrine.operators.trends import top_assets_per_period
 from vitrine.operators.voting import allocated_score
 from vitrine.plans import serving, serving_sql, user_lists
 from vitrine.plans.user_lists_sql import USER_TOP_ASSETS_SQL
+from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_tables
 
 NOON = datetime(2024, 1, 5, 12, tzinfo=UTC)
@@ -114,18 +118,56 @@ def test_audit_log_explains_every_entry_once(spark, odd_dir, output, requests, b
         assert_rows(serving.recommendation_audit_log(spark, odd_dir, output.path), expected)
 
 
-def test_hybrid_lists_obey_the_rules(spark, odd_dir, output, requests, ballots):
-    lists = ranked_lists(serving.hybrid_recommendation_lists(spark, odd_dir, output.path), "request_id")
+@pytest.fixture(scope="module")
+def service_model(spark, odd_dir, tmp_path_factory) -> tuple[str, dict[str, dict[str, float]]]:
+    """The folder of a trained model, and each user's best 100 unseen assets by its saved vectors."""
+    folder = OutputFolder(spark, str(tmp_path_factory.mktemp("service_model")))
+    ServiceModel(folder).train(*read_tables(spark, odd_dir, "interactions"))
+    saved = SavedVectors(folder).load(["user_id", "asset_id"])
+    users, assets = ({row["value"]: np.array(row["vector"]) for row in records(side)} for side in saved)
+    catalog = {asset for (asset,) in tuples(run_sql(odd_dir, "SELECT asset_id FROM assets"))} & assets.keys()
+    seen, lists = set(tuples(run_sql(odd_dir, "SELECT user_id, asset_id FROM interactions"))), defaultdict(dict)
+    for user, vector in users.items():
+        scores = [(asset, float(vector @ assets[asset])) for asset in catalog if (user, asset) not in seen]
+        lists[user] = dict(sorted(scores, key=lambda entry: (-round(entry[1], 9), entry[0]))[:100])
+    return folder.path, lists
+
+
+def test_ballots_come_from_the_saved_model_once(spark, odd_dir, output, requests, service_model, monkeypatch):
+    monkeypatch.delattr(ServiceModel, "train")
+    model_dir, best = service_model
+    expected = [
+        (key, rank, asked["user_id"], asset, score, min(max(100 * score, 0.0), 100.0))
+        for key, asked in requests.items()
+        for rank, (asset, score) in enumerate(best[asked["user_id"]].items(), 1)
+    ]
+    for _ in range(2):
+        assert_rows(serving.service_model_ballots(spark, odd_dir, output.path, model_dir), expected)
+
+
+def test_hybrid_lists_obey_the_rules(spark, odd_dir, output, requests, ballots, service_model, monkeypatch):
+    monkeypatch.delattr(ServiceModel, "train")
+    model_dir, best = service_model
+    lists = ranked_lists(serving.hybrid_recommendation_lists(spark, odd_dir, output.path, model_dir), "request_id")
     assert len(lists) > 0.9 * len(requests)
+    tail_orders = Counter()
     for key, entries in lists.items():
         asked, served = requests[key], [entry["asset_id"] for entry in entries]
+        model = {asset: min(max(100 * score, 0), 100) for asset, score in best[asked["user_id"]].items()}
+        winners = elect({asset: [*given[:2], model.get(asset, 0)] for asset, given in ballots[key].items()}, asked["k"])
+        elected = {asset: seat for seat, (asset, _) in enumerate(winners, 1)}
+        assert [entry["seat"] for entry in entries] == [elected.get(asset) for asset in served]
         promoted = after_rules(asked, [], ballots[key])
         assert served[: len(promoted)] == promoted
         assert len(set(served) - set(asked["excluded_items"])) == len(served) <= asked["k"]
         head = asked["k"] - math.floor(asked["k"] * asked["exploration_factor"])
         seats = [min(entry["seat"], head + 1) for entry in entries[len(promoted) :]]
         assert seats == sorted(seats)
+        tail = [entry["seat"] for entry in entries[len(promoted) :] if entry["seat"] > head]
+        tail_orders.update(left < right for left, right in pairwise(tail))
         assert all((e["score"] is not None) == (asked["detailed_output"] and e["seat"] is not None) for e in entries)
+    assert tail_orders.total() > 100
+    assert_near_expectation(tail_orders, dict.fromkeys([True, False], tail_orders.total() / 2))
     assert output.table("recommendations_lists", format="json").read().count() == len(requests)
 
 

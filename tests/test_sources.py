@@ -122,6 +122,34 @@ def test_upserts_replace_and_clear_keys_and_are_folded_together(spark, output, m
     assert_rows(before, [("a", 1), ("a", 2), ("b", 3), ("c", 4)])
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LIVE_VERSIONS", 3)
+    table = output.table("numbers", keys=["id"], bucket_by="id")
+    first_files = set(table.replace(spark.range(50_000).withColumn("value", F.col("id"))).inputFiles())
+    for key in range(3):
+        table.upsert(frame(spark, [(key, -1)], "id bigint, value bigint"), clear=spark.range(key + 4, key + 5))
+    files = set(table.read().inputFiles())
+    assert first_files < files and len({Path(file).parent.parent for file in files}) == 2
+    assert_rows(table.read(only=spark.range(8)), [(0, -1), (1, -1), (2, -1), (3, 3), (7, 7)])
+
+
+def test_ratings_with_a_text_column_are_split_among_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "movies.csv").write_text('movieId,title,genres\n7,"Two\nlines",Drama\n')
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp,note\n" + "1,7,2.5,100,x\n" * 500)
+    ratings, titles = read_rating_files(spark, str(tmp_path))
+    assert ratings.select(F.spark_partition_id()).distinct().count() > 1
+    assert (ratings.count(), titles.first()["title"]) == (500, "Two\nlines")
+
+
+def test_only_jobs_change_the_session(spark):
+    session, setting = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
+    read_tables(session, sample_dir("sf0.001"), "assets")
+    assert session.conf.get(setting, None) is None
+    reports.favorite_genres(session, sample_dir("sf0.001"))
+    assert session.conf.get(setting) == "true"
+
+
 def test_a_failed_write_leaves_the_previous_contents(spark, output):
     table = output.table("numbers")
     with pytest.raises(FileNotFoundError):

@@ -4,6 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# From this width on, adding whole rows is faster than scattering single values.
+_WIDE_ROW = 256
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """One matrix row per vector. The vectors must be non-null and equally long."""
@@ -36,6 +39,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def sum_rows(matrix: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     """Row sums for the groups 0 to ``count`` - 1."""
     width = matrix.shape[1]
+    if width >= _WIDE_ROW:
+        totals = np.zeros((count, width), matrix.dtype)
+        for group, row in zip(groups.tolist(), matrix):
+            totals[group] += row
+        return totals
     totals = np.zeros(count * width, matrix.dtype)
     np.add.at(totals, (groups[:, None] * width + np.arange(width)).ravel(), matrix.ravel())
     return totals.reshape(count, width)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.draws import DEFAULT_SEED, random_key
 from vitrine.functions.matrices import to_matrix, to_vectors
 from vitrine.functions.times import floor_div
-from vitrine.operators.skew import lookup
+from vitrine.operators.skew import lookup, number_rows
 from vitrine.runtime import materialize
 
 CONTEXT = ["constant", "genre_share", "genre_liking", "overall_liking"]
@@ -29,12 +29,15 @@ _PAIRS = list(product(CONTEXT, repeat=2))
 
 
 def staged_offers(history: DataFrame, stages: int) -> DataFrame:
-    """Cut each user's history into equal stages, and give every row the context known before its stage.
+    """Cut the log into equal stages by time, and give every row the context known before its stage.
 
-    ``history`` holds user_id, position, history_size, movie_id, genre and a ``reward`` of 0 or 1.
+    All users share the cuts, so no arm learns from a rating that is later than a pick which it informs.
+    ``history`` holds user_id, rated_at, position, movie_id, genre and a ``reward`` of 0 or 1.
     """
-    stage = floor_div((F.col("position") - 1) * stages, F.col("history_size")) + 1
-    rows = materialize(history.select("user_id", stage.cast("int").alias("stage"), *LEVELS, "reward"))
+    order = ["rated_at", "user_id", "position"]
+    numbered = number_rows(history.select(*order, *LEVELS, "reward"), [], order, "place", "log_size")
+    stage = floor_div((F.col("place") - 1) * stages, F.col("log_size")) + 1
+    rows = materialize(numbered.select("user_id", stage.cast("int").alias("stage"), *LEVELS, "reward"))
     offers = rows
     for scope, keys in (("overall", ["user_id"]), ("genre", ["user_id", "genre"])):
         before = Window.partitionBy(*keys).orderBy("stage").rowsBetween(Window.unboundedPreceding, -1)

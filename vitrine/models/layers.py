@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 
@@ -80,20 +80,24 @@ class Parameters:
 class Optimizer:
     """Adam for the dense weights, and row-wise Adagrad for embeddings so that a step touches only its own rows."""
 
-    def __init__(self, parameters: Parameters, dense_rate: float, embedding_rate: float, shrinkage: float):
-        self._parameters, self._steps = parameters, 0
+    def __init__(self, weights: Mapping[str, np.ndarray], dense_rate: float, embedding_rate: float, shrinkage: float):
         self._dense_rate, self._embedding_rate, self._shrinkage = dense_rate, embedding_rate, shrinkage
-        self._moments = {name: np.zeros((2, *value.shape), value.dtype) for name, value in parameters.weights.items()}
+        self._moments = {name: np.zeros((2, *value.shape), value.dtype) for name, value in weights.items()}
+        self._steps = 0
+
+    def begin_shard(self, parameters: Parameters) -> None:
+        """Turn to another shard's parameters. The dense weights keep their momentum."""
+        self._parameters = parameters
         self._squares = {name: np.full(len(table), _ADAGRAD_START) for name, table in parameters.tables.items()}
 
     def evidence(self, feature: str) -> np.ndarray:
         """How much each row of a table should count in an average of copies (Agarwal et al., JMLR 2014).
 
         This is what Adagrad has divided the row's steps by, so the average moves along the sum of the copies'
-        gradients. A row without gradients counts only if no copy has any.
+        gradients. It is 0 for a row without gradients.
         """
         squares = self._squares[feature]
-        return np.where(squares > _ADAGRAD_START, np.sqrt(squares), 1e-6).astype(np.float32)
+        return np.where(squares > _ADAGRAD_START, np.sqrt(squares), 0).astype(np.float32)
 
     def step(self) -> None:
         """Apply and clear the recorded gradients."""

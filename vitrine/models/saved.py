@@ -15,7 +15,7 @@ from vitrine.sources.store import OutputFolder
 
 
 class IncompleteModelError(RuntimeError):
-    """The saved vocabulary and vectors are not both there, or do not belong together."""
+    """A model's saved parts are not all there, or do not belong together."""
 
 
 class SavedVectors:
@@ -27,7 +27,7 @@ class SavedVectors:
 
     def is_absent(self) -> bool:
         """Whether nothing has been saved here yet."""
-        return not (self._vocabulary.exists() or self._vectors.exists())
+        return not (self._vocabulary.was_begun() or self._vectors.was_begun())
 
     def save(self, vocabulary: DataFrame, vectors: Mapping[str, DataFrame]) -> None:
         """Store a vocabulary and, per feature, a table of (<feature>, vector). Both carry one new model id."""

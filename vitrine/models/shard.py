@@ -14,7 +14,10 @@ from vitrine.functions.matrices import positions, to_matrix
 from vitrine.models.layers import Backward, Parameters
 
 INITIAL_EMBEDDING_RANGE = 0.05
-NO_EMBEDDINGS = pa.schema({"feature": "string", "value": "string", "vector": pa.list_(pa.float32())}).empty_table()
+# The frame of known (feature, value, vector) embedding rows.
+STORED = "stored"
+
+_NO_EMBEDDINGS = pa.schema({"feature": "string", "value": "string", "vector": pa.list_(pa.float32())}).empty_table()
 
 
 @dataclass(frozen=True)
@@ -41,17 +44,11 @@ def _initial_rows(feature: str, values: pa.Array, width: int, seed: int) -> np.n
 class Shard:
     """Named frames in a fixed order, and ``parameters`` indexed by the frames' rows.
 
-    ``stored`` holds the known (feature, value, vector) rows. With a ``seed``, as in training, other values get a
-    new row; without, they are unknown.
+    With a ``seed``, as in training, values that have no stored embedding get a new row; without, they are unknown.
     """
 
     def __init__(
-        self,
-        inputs: Sequence[Inputs],
-        weights: Mapping[str, np.ndarray],
-        rows: pa.Table,
-        stored: pa.Table,
-        seed: int | None = None,
+        self, inputs: Sequence[Inputs], weights: Mapping[str, np.ndarray], rows: pa.Table, seed: int | None = None
     ):
         self.frames: dict[str, pa.Table] = {}
         for name in set(rows.column_names) - {"shard"}:
@@ -59,6 +56,7 @@ class Shard:
             order = [(column.name, "ascending") for column in frame.schema if not pa.types.is_nested(column.type)]
             self.frames[name] = frame.sort_by(order)
 
+        stored = self.frames.pop(STORED, _NO_EMBEDDINGS)
         self.values, self._codes, self._features, tables = {}, {}, {}, {}
         for side in (side for side in inputs if side.frame in self.frames):
             frame = self.frames[side.frame]
@@ -74,6 +72,15 @@ class Shard:
                 self._codes[feature] = positions(column, values)
         self.parameters = Parameters({name: weight.copy() for name, weight in weights.items()}, tables)
 
+    def negatives(self, item_ids: pa.ChunkedArray, epoch: int, count: int) -> np.ndarray:
+        """Per example, the places among the items of the ``count`` negatives drawn for an epoch; -1 if it has none."""
+        drawn, examples = self.frames["negatives"], self.frames["examples"]["example"]
+        drawn = drawn.filter(drawn["draw"].to_numpy() // count == epoch)
+        places = np.full((len(examples), count), -1)
+        row, column = positions(drawn["example"], examples), drawn["draw"].to_numpy() % count
+        places[row, column] = positions(drawn["negative_id"], item_ids)
+        return places
+
     def _embeddings(self, inputs: Inputs, rows: np.ndarray) -> list[tuple[np.ndarray, Backward]]:
         return [self.parameters.embed(feature, self._codes[feature][rows]) for feature in inputs.embedded]
 

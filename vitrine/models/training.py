@@ -2,7 +2,8 @@
 
 Examples are dealt into shards of bounded size. In each pass, Spark joins every shard to the embedding rows that it
 refers to, a task improves them by mini-batch descent, and Spark averages the copies of each row. Embedding tables
-thus stay DataFrames of any size. Only the dense layers, whose size the architecture fixes, are broadcast.
+thus stay DataFrames of any size. Only the dense layers, whose size the architecture fixes, are broadcast. A task
+carries them and their optimiser through several shards in turn, and returns them once.
 
 Embedding rows are keyed by (feature, value), so a model's parameter table is also its training vocabulary.
 """
@@ -11,34 +12,34 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
+from itertools import groupby, pairwise
 from math import ceil
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.draws import DEFAULT_SEED
 from vitrine.functions.matrices import to_lists, to_vectors
 from vitrine.models.layers import Optimizer
-from vitrine.models.shard import NO_EMBEDDINGS, Inputs, Shard
+from vitrine.models.saved import IncompleteModelError
+from vitrine.models.shard import STORED, Inputs, Shard
 from vitrine.operators.pooling import mean_vectors
-from vitrine.operators.skew import fan_out, lookup, shuffle_partitions
+from vitrine.operators.skew import lookup
 from vitrine.operators.vocabulary import VOCABULARY_KEY
 from vitrine.runtime import materialize
 from vitrine.sources.store import StoredTable
 
-MIN_SHARDS = 8
+MIN_TASKS = 8
+SHARDS_PER_TASK = 16
 # A key's examples stay in one shard up to this many; beyond it they are dealt over several.
 EXAMPLES_KEPT_TOGETHER = 1024
-# The size of the random part of the catalogue from which a shard draws its negatives.
-NEGATIVE_POOL = 4096
 # Dense weights are averaged in pieces of this many values, so that many tasks share a large layer.
 WEIGHT_PIECE = 4096
 
@@ -46,11 +47,19 @@ _LOG = logging.getLogger(__name__)
 _ROWS = "feature string, value string, weight double, vector array<float>"
 # Rows of the parameter table that are no embeddings.
 _WEIGHTS, _LOSS, _SETTINGS = "#weights", "#loss", "#settings"
+# A row's previous value joins the average with this weight, which counts only if no shard has changed the row.
+_CARRIED_OVER = 1e-30
+
+# Named frames that each have a ``shard`` column.
+Frames = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. Every pass runs ``local_epochs`` over each shard and then averages."""
+    """How long and how fast to train. Every pass runs ``local_epochs`` over each shard and then averages.
+
+    With ``min_gain``, training ends early after a pass that lowers the loss by less than that share.
+    """
 
     passes: int = 3
     local_epochs: int = 2
@@ -60,17 +69,18 @@ class Schedule:
     shrinkage: float = 0.0
     shard_examples: int = 65_536
     seed: int = DEFAULT_SEED
+    min_gain: float | None = None
 
-    def shards(self, examples: int, catalog: int = 0) -> int:
-        """Enough shards to bound their size and to put every item of the catalogue in some negative pool."""
-        return max(MIN_SHARDS, ceil(examples / self.shard_examples), ceil(catalog / NEGATIVE_POOL))
+    def shards(self, examples: int) -> int:
+        """Enough shards to bound their size, and to give equally many to each of a few tasks."""
+        return MIN_TASKS * max(1, ceil(examples / self.shard_examples / MIN_TASKS))
 
 
 class Objective(Protocol):
     """A model's loss on one shard."""
 
-    def begin_epoch(self) -> None:
-        """Refresh whatever is held fixed during an epoch."""
+    def begin_epoch(self, epoch: int) -> None:
+        """Refresh whatever is held fixed during an epoch, counted from 0 within the pass."""
 
     def loss(self, rows: np.ndarray, rng: np.random.Generator) -> float:
         """The summed loss of some examples; its gradients are recorded in the shard's parameters."""
@@ -100,67 +110,53 @@ def deal(rows: DataFrame, key: str, shards: int, within: Sequence[str] = ()) ->
     return dealt.select(*rows.columns, F.pmod(F.xxhash64(key, piece), F.lit(shards)).cast("int").alias("shard"))
 
 
-def with_negative_pools(used: DataFrame, catalog: DataFrame, catalog_size: int, shards: int) -> DataFrame:
-    """The distinct (shard, item) rows of ``used``, plus a uniform sample of the catalogue per shard (``in_pool``)."""
-    _, item = used.columns
-    pools = F.lit(max(1, ceil(catalog_size / NEGATIVE_POOL)))
-    first_shard = F.pmod(F.xxhash64(F.lit("pool"), item), pools).cast("int")
-    its_shards = F.explode(F.sequence(first_shard, F.lit(shards - 1), pools))
-    pooled = fan_out(catalog.select(item), item).select(its_shards, item, F.lit(True))
-    rows = used.withColumn("in_pool", F.lit(False)).union(pooled)
-    return rows.groupBy("shard", item).agg(F.bool_or("in_pool").alias("in_pool"))
-
-
-class ShardedFrames:
-    """Named frames that each have a ``shard`` column, stored so that a task can receive one shard of all of them."""
-
-    def __init__(self, frames: Mapping[str, DataFrame], inputs: Sequence[Inputs], shards: int):
-        parts = []
-        for name, frame in frames.items():
-            fields = frame.drop("shard").schema.toNullable()
-            parts.append(frame.select("shard", F.struct(*fields.names).cast(fields).alias(name)))
-        rows = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
-        named = [
-            F.struct(F.lit(feature).alias("feature"), F.col(side.frame)[feature].cast("string").alias("value"))
-            for side in inputs
-            if side.frame in frames
-            for feature in side.embedded
-        ]
-        self._partitions = min(shards, shuffle_partitions(rows.sparkSession))
-        self._rows = self._by_shard(rows)
-        self._needs = rows.select("shard", F.inline(F.array(*named))).dropna().distinct() if named else None
-
-    @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Keep the shards on their executors over several runs, so that only parameters move between them."""
-        kept = [frame.persist() for frame in (self._rows, self._needs) if frame is not None]
-        try:
-            yield
-        finally:
-            for frame in kept:
-                frame.unpersist()
-
-    def run(self, task: Callable[..., pa.Table], model: Model, schema: str) -> DataFrame:
-        """Call ``task(dense weights, rows, stored embeddings)`` once per shard."""
-        weights, shards = self._rows.sparkSession.sparkContext.broadcast(model.weights), self._rows.groupBy("shard")
-        if self._needs is None or model.parameters is None:
-            return shards.applyInArrow(lambda rows: task(weights.value, rows, NO_EMBEDDINGS), schema)
-        embeddings = self._by_shard(lookup(self._needs, model.parameters, VOCABULARY_KEY)).groupBy("shard")
-        return shards.cogroup(embeddings).applyInArrow(lambda rows, stored: task(weights.value, rows, stored), schema)
-
-    def _by_shard(self, rows: DataFrame) -> DataFrame:
-        # Renaming gives the columns new identities, without which a cogroup of related frames is ambiguous.
-        return rows.toDF(*rows.columns).repartitionById(self._partitions, "shard").sortWithinPartitions("shard")
+def _shard_by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
+            yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+
+    return (pa.Table.from_batches(list(own)) for _, own in groupby(parts(), lambda part: part["shard"][0].as_py()))
+
+
+def _run(model: Model, frames: Frames, shards: int, task: Callable[..., Iterator[pa.Table]], schema: str) -> DataFrame:
+    """Call ``task(dense weights, shards)`` per Spark task. A shard holds its rows and their stored embeddings."""
+    needs = []
+    for side in model.architecture.inputs:
+        named = [F.struct(F.lit(feature), F.col(feature).cast("string")) for feature in side.embedded]
+        if named and side.frame in frames and model.parameters is not None:
+            needs.append(frames[side.frame].select("shard", F.inline(F.array(*named))).toDF("shard", *VOCABULARY_KEY))
+    if needs:
+        needed = reduce(DataFrame.union, needs).dropna().distinct()
+        frames = {**frames, STORED: lookup(needed, model.parameters, VOCABULARY_KEY)}
+
+    parts = []
+    for name, frame in frames.items():
+        fields = frame.drop("shard").schema.toNullable()
+        parts.append(frame.select("shard", F.struct(*fields.names).cast(fields).alias(name)))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    weights = rows.sparkSession.sparkContext.broadcast(model.weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in task(weights.value, _shard_by_shard(batches)):
+            yield from result.to_batches()
+
+    tasks = max(MIN_TASKS, ceil(shards / SHARDS_PER_TASK))
+    return rows.repartitionById(tasks, "shard").sortWithinPartitions("shard").mapInArrow(run, schema)
 
 
 @dataclass(frozen=True)
 class Model:
-    """An architecture with its dense weights and, once trained, its (feature, value, vector) table and mean loss."""
+    """An architecture with its dense weights and, once trained, its (feature, value, vector) table and mean loss.
+
+    ``notes`` are plain values that serving needs in order to encode its inputs as training did.
+    """
 
     architecture: Architecture
     weights: dict[str, np.ndarray]
     parameters: DataFrame | None = None
     loss: float | None = None
+    notes: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def of(cls, architecture: Architecture, parameters: DataFrame, seed: int = DEFAULT_SEED) -> Model:
@@ -175,24 +171,39 @@ class Model:
                 weights[name].reshape(-1)[int(start) :][: len(vector)] = vector.values
         return cls(architecture, weights, parameters, loss)
 
-    def apply(
-        self, frames: Mapping[str, DataFrame], shards: int, task: Callable[[Shard], pa.Table], schema: str
-    ) -> DataFrame:
-        """Run the model on sharded frames. Values that training never saw count as unknown."""
+    def apply(self, frames: Frames, shards: int, task: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
+        """Run the model on sharded frames. Values that training never saw count as unknown.
+
+        It runs in double precision, so that a row's result does not depend on which rows share its batch.
+        """
         inputs = self.architecture.inputs
-        return ShardedFrames(frames, inputs, shards).run(lambda *given: task(Shard(inputs, *given)), self, schema)
+
+        def run(weights: Mapping[str, np.ndarray], tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            precise = {name: weight.astype(np.float64) for name, weight in weights.items()}
+            return (task(Shard(inputs, precise, rows)) for rows in tables)
+
+        return _run(self, frames, shards, run, schema)
+
+    def with_encodings(self, rows: DataFrame, **notes: Any) -> Model:
+        """The model with further (feature, value, vector) rows and notes, which are saved and loaded with it."""
+        return replace(self, parameters=self.parameters.unionByName(rows), notes=notes)
 
     def save(self, table: StoredTable) -> None:
         """Write settings and parameters as one new version, so that a stop leaves the previous model whole."""
-        settings = {"feature": F.lit(_SETTINGS), "value": F.lit(json.dumps(asdict(self.architecture)))}
-        row = table.spark.range(1).withColumns(settings).drop("id")
+        settings = {"architecture": asdict(self.architecture), "notes": self.notes, "rows": self.parameters.count()}
+        row = table.spark.range(1).select(F.lit(_SETTINGS), F.lit(json.dumps(settings))).toDF(*VOCABULARY_KEY)
         table.replace(self.parameters.unionByName(row, allowMissingColumns=True))
 
     @classmethod
     def load(cls, table: StoredTable, kind: Callable[..., Architecture]) -> Model:
-        """Read the latest saved model of an architecture class."""
+        """Read the latest saved model of an architecture class. Missing parts raise ``IncompleteModelError``."""
+        if not table.exists():
+            raise IncompleteModelError(f"{table.path} is missing or was not written to its end")
         rows, is_settings = table.read(), F.col("feature") == _SETTINGS
-        return cls.of(kind(**json.loads(rows.where(is_settings).first()["value"])), rows.where(~is_settings))
+        text, count = rows.agg(F.max(F.when(is_settings, F.col("value"))), F.count_if(~is_settings)).first()
+        if text is None or (settings := json.loads(text))["rows"] != count:
+            raise IncompleteModelError(f"{table.path} does not hold the files that were saved")
+        return replace(cls.of(kind(**settings["architecture"]), rows.where(~is_settings)), notes=settings["notes"])
 
 
 def _parameter_rows(feature: str, values: Sequence[str], weights: np.ndarray | float, vectors: pa.Array) -> pa.Table:
@@ -200,57 +211,68 @@ def _parameter_rows(feature: str, values: Sequence[str], weights: np.ndarray | f
     return pa.table({**keys, "weight": weights * np.ones(len(vectors)), "vector": vectors})
 
 
-def train_shard(
+def train_shards(
     architecture: Architecture,
     schedule: Schedule,
     pass_number: int,
     weights: Mapping[str, np.ndarray],
-    rows: pa.Table,
-    stored: pa.Table,
-) -> pa.Table:
-    """Train on one shard, and return its parameters weighted by how much the shard knows about each."""
-    shard = Shard(architecture.inputs, weights, rows, stored, schedule.seed)
-    count = len(shard.frames["examples"])
-    rng = np.random.default_rng([schedule.seed, pass_number, pc.min(rows["shard"]).as_py()])
-    optimizer = Optimizer(shard.parameters, schedule.dense_rate, schedule.embedding_rate, schedule.shrinkage)
-    results = [_parameter_rows(_LOSS, [], 1.0, to_vectors(np.zeros((0, 1), np.float32)))]
-    if count:
-        objective, total = architecture.objective(shard), 0.0
-        for _ in range(schedule.local_epochs):
-            objective.begin_epoch()
+    tables: Iterator[pa.Table],
+) -> Iterator[pa.Table]:
+    """Train on one shard after another, and return the parameters weighted by how much was learned about each."""
+    optimizer = Optimizer(weights, schedule.dense_rate, schedule.embedding_rate, schedule.shrinkage)
+    examples, total = 0, 0.0
+    for rows in tables:
+        shard = Shard(architecture.inputs, weights, rows, schedule.seed)
+        count, weights = len(shard.frames["examples"]), shard.parameters.weights
+        rng = np.random.default_rng([schedule.seed, pass_number, rows["shard"][0].as_py()])
+        objective = architecture.objective(shard)
+        optimizer.begin_shard(shard.parameters)
+        for epoch in range(schedule.local_epochs):
+            objective.begin_epoch(epoch)
             for batch in np.array_split(rng.permutation(count), ceil(count / schedule.batch_size)):
                 total += objective.loss(batch, rng)
                 optimizer.step()
-        mean_loss = np.float32([[total / count / schedule.local_epochs]])
-        results.append(_parameter_rows(_LOSS, [""], count, to_vectors(mean_loss)))
-        for name, weight in shard.parameters.weights.items():
+        examples += count
+        for feature, table in shard.parameters.tables.items():
+            evidence = optimizer.evidence(feature)[:-1]
+            moved = np.flatnonzero(evidence)
+            yield _parameter_rows(feature, shard.values[feature].take(moved), evidence[moved], to_vectors(table[moved]))
+    if examples:
+        mean_loss = np.float32([[total / examples / schedule.local_epochs]])
+        yield _parameter_rows(_LOSS, [""], examples, to_vectors(mean_loss))
+        for name, weight in weights.items():
             starts = np.arange(0, weight.size, WEIGHT_PIECE)
             pieces = to_lists(weight.ravel(), np.minimum(weight.size - starts, WEIGHT_PIECE))
-            results.append(_parameter_rows(_WEIGHTS, [f"{name}:{start}" for start in starts], count, pieces))
-    for feature, table in shard.parameters.tables.items():
-        evidence = optimizer.evidence(feature)
-        results.append(_parameter_rows(feature, shard.values[feature], evidence[:-1], to_vectors(table[:-1])))
-    return pa.concat_tables(results)
+            yield _parameter_rows(_WEIGHTS, [f"{name}:{start}" for start in starts], examples, pieces)
 
 
-def fit(
+def train(
     architecture: Architecture,
-    frames: Mapping[str, DataFrame],
+    frames_for: Callable[[Model, int], Frames],
     shards: int,
     schedule: Schedule,
     start: Model | None = None,
-) -> Model:
-    """Train on sharded frames, from scratch or onwards from ``start``, whose rows without new data stay as they are."""
-    data = ShardedFrames(frames, architecture.inputs, shards)
+) -> Iterator[Model]:
+    """The model after each pass, from scratch or onwards from ``start``. Rows without new data stay as they are.
+
+    ``frames_for`` gives a pass its frames from the model so far and the pass's number.
+    """
     model = start or Model(architecture, architecture.initial_weights(np.random.default_rng(schedule.seed)))
-    with data.cached():
-        for pass_number in range(schedule.passes):
-            copies = data.run(partial(train_shard, architecture, schedule, pass_number), model, _ROWS)
-            mixed = mean_vectors(copies, VOCABULARY_KEY, small_groups=True)
-            parameters = materialize(mixed.select(*VOCABULARY_KEY, F.col("vector").cast("array<float>")))
-            model = Model.of(architecture, parameters, schedule.seed)
-            _LOG.info("pass %d of %d on %d shards: loss %s", pass_number + 1, schedule.passes, shards, model.loss)
-    if start is None:
-        return model
-    untouched = start.parameters.join(model.parameters, VOCABULARY_KEY, "left_anti")
-    return replace(model, parameters=model.parameters.unionByName(untouched))
+    for number in range(schedule.passes):
+        task = partial(train_shards, architecture, schedule, number)
+        copies = _run(model, frames_for(model, number), shards, task, _ROWS)
+        if model.parameters is not None:
+            copies = copies.unionByName(model.parameters.withColumn("weight", F.lit(_CARRIED_OVER)))
+        # With one shard per task, a task holds no two copies of a row to combine before the shuffle.
+        mixed = mean_vectors(copies, VOCABULARY_KEY, small_groups=shards <= MIN_TASKS)
+        parameters = materialize(mixed.select(*VOCABULARY_KEY, F.col("vector").cast("array<float>")))
+        before, model = model.loss or 0.0, Model.of(architecture, parameters, schedule.seed)
+        _LOG.info("pass %d of %d on %d shards: loss %s", number + 1, schedule.passes, shards, model.loss)
+        yield model
+        if number and schedule.min_gain is not None and (model.loss or 0.0) >= (1 - schedule.min_gain) * before:
+            return
+
+
+def last(models: Iterator[Model]) -> Model:
+    """Run a training to its end."""
+    return deque(models, maxlen=1).pop()

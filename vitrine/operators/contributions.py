@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from vitrine.functions.times import week_start
 from vitrine.operators.filters import catalogued
 from vitrine.operators.ranking import top_k
-from vitrine.operators.skew import lookup
+from vitrine.operators.skew import lookup, number_rows
+from vitrine.runtime import materialize
 
 FILE_KINDS = ("rig", "image", "voice", "expression")
+# The task and the role in it of each kind of file.
+FILE_ROLES = {
+    "image": ("rigging", "input"),
+    "rig": ("rigging", "label"),
+    "voice": ("expression", "input"),
+    "expression": ("expression", "label"),
+}
 
 
 def retraining_files(contributions: DataFrame, assets: DataFrame) -> DataFrame:
@@ -22,6 +30,26 @@ def retraining_files(contributions: DataFrame, assets: DataFrame) -> DataFrame:
     return firsts.withColumns({"week_start": week_start("submitted_at"), "kind": kind})
 
 
+def pair_files(files: DataFrame) -> DataFrame:
+    """Add ``task``, ``role``, ``partner_id`` and ``partner_path`` to the files whose ``kind`` has a role.
+
+    Among the files of one task, user, session and asset, the nth input by time pairs with the nth label.
+    """
+    roles = [
+        F.when(F.col("kind") == kind, F.struct(F.lit(task).alias("task"), F.lit(role).alias("role")))
+        for kind, (task, role) in FILE_ROLES.items()
+    ]
+    cast = materialize(files.select("*", F.inline(F.array_compact(F.array(*roles)))))
+    group = ["task", "user_id", "session_id", "asset_id"]
+    numbered = number_rows(cast.dropna(subset=group), [*group, "role"], ["submitted_at", "contribution_id"], "turn")
+    other_role = F.when(F.col("role") == "input", "label").otherwise("input")
+    offers = numbered.select(*group, other_role, "turn", "contribution_id", "resource_path")
+    key = [*group, "role", "turn"]
+    paired = numbered.join(offers.toDF(*key, "partner_id", "partner_path"), key, "left").drop("turn")
+    anonymous = cast.where(F.col("user_id").isNull() | F.col("session_id").isNull())
+    return paired.unionByName(anonymous, allowMissingColumns=True)
+
+
 def creator_figures(contributions: DataFrame, assets: DataFrame) -> DataFrame:
     """Per user: contributions, distinct files, distinct catalogued assets, and first and last submission."""
     known = assets.select("asset_id", F.col("asset_id").alias("improved_id"))

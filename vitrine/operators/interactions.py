@@ -65,11 +65,15 @@ def user_edges(distinct_interactions: DataFrame) -> DataFrame:
     )
 
 
-def rating_examples(interactions: DataFrame, users: DataFrame, assets: DataFrame, cutoff: datetime) -> DataFrame:
-    """Rated, timed interactions of known users and assets, with a scaled label and a split by when they were logged."""
+def rated_interactions(interactions: DataFrame, users: DataFrame, assets: DataFrame) -> DataFrame:
+    """The rated, timed interactions of known users and assets, once each."""
     rated = once_each(interactions, "user_id", "asset_id", "rating", "event_time", "logged_at").dropna()
-    known = catalogued(of_users(rated, users), assets)
+    return catalogued(of_users(rated, users), assets)
+
+
+def rating_examples(interactions: DataFrame, users: DataFrame, assets: DataFrame, cutoff: datetime) -> DataFrame:
+    """The rated interactions with a scaled label, and a split by when they were logged."""
     split = F.when(F.col("logged_at") < F.lit(cutoff), "train").otherwise("test")
-    return scale_labels(known, "rating").select(
+    return scale_labels(rated_interactions(interactions, users, assets), "rating").select(
         "interaction_id", "user_id", "asset_id", "event_time", "label", split.alias("split")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.vectors import length_or_zero
 
+MODALITIES = ("image", "mesh", "audio")
 MAX_MESHLET_TRIANGLES = 126
 
 
@@ -63,12 +64,19 @@ def audit_media(uploads: DataFrame) -> DataFrame:
     )
 
 
-def media_content(uploads: DataFrame, modality: str) -> DataFrame:
-    """One modality of every upload, with its ``status`` and, if that is 'ok', its bytes. Meshes come as JSON."""
+def media_status(modality: str) -> Column:
+    """'ok', 'missing', or what is wrong with one modality of an upload."""
+    given = F.col(f"{modality}_input")
+    return _mesh_status(given["meshlets"]) if modality == "mesh" else _base64_status(given)
+
+
+def media_bytes(modality: str, status: Column) -> Column:
+    """The bytes of one modality of an upload if its ``status`` is 'ok', else null. Meshes come as JSON."""
     given = F.col(f"{modality}_input")
-    if modality == "mesh":
-        status, content = _mesh_status(given["meshlets"]), F.to_json(given).cast("binary")
-    else:
-        status, content = _base64_status(given), F.unbase64(given)
-    checked = uploads.select("upload_id", F.lit(modality).alias("modality"), status.alias("status"), given)
-    return checked.withColumn("content", F.when(F.col("status") == "ok", content)).drop(f"{modality}_input")
+    return F.when(status == "ok", F.to_json(given).cast("binary") if modality == "mesh" else F.unbase64(given))
+
+
+def media_content(uploads: DataFrame, modality: str) -> DataFrame:
+    """One modality of every upload, with its ``status`` and its bytes as ``content``."""
+    checked = uploads.withColumns({"modality": F.lit(modality), "status": media_status(modality)})
+    return checked.select("upload_id", "modality", "status", media_bytes(modality, F.col("status")).alias("content"))

@@ -14,6 +14,7 @@ from vitrine.functions.vectors import dot, is_usable, norm, scaled
 from vitrine.operators.affinity import Affinity, AffinityGraph
 from vitrine.operators.interactions import user_asset_pairs
 from vitrine.operators.pooling import mean_vectors
+from vitrine.operators.ranking import blend_scores
 from vitrine.operators.search import nearest
 from vitrine.operators.skew import lookup
 from vitrine.runtime import materialize
@@ -24,6 +25,9 @@ CONTENT_MIX = {"text_embedding": 0.6, "image_embedding": 0.4}
 # The content score's share against graph affinity: larger while a session has fewer than three events to go by.
 SETTLED_CONTEXT = 3
 EARLY_CONTENT_SHARE, SETTLED_CONTENT_SHARE = 0.8, 0.5
+# How model predictions and graph affinity make up a blended score, and how many candidates the model brings.
+BLEND_WEIGHTS = {"model_score": 0.6, "graph_score": 0.4}
+MODEL_LIST_LENGTH = 100
 
 
 def asset_vectors(assets: DataFrame, column: str = "structural_embedding") -> DataFrame:
@@ -69,6 +73,13 @@ def best_unseen_assets(
     return nearest(user_vectors(users), asset_vectors(assets), k, exclude=user_asset_pairs(interactions), recall=recall)
 
 
+def blend_with_graph(predicted: DataFrame, graph: AffinityGraph, context: DataFrame, k: int) -> DataFrame:
+    """Each session's ``k`` best among a model's (session_id, asset_id, score) rows and its context's graph links."""
+    affinity = Affinity(graph, context, ["session_id"]).candidates(k, unwanted=context, extra=predicted)
+    model = predicted.select("session_id", "asset_id", F.col("score").alias("model_score"))
+    return blend_scores([model, affinity], BLEND_WEIGHTS, "session_id", "asset_id", k)
+
+
 def hybrid_session_lists(
     context: DataFrame, assets: DataFrame, graph: AffinityGraph, k: int = 10, recall: float | None = None
 ) -> DataFrame:

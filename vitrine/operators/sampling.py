@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.draws import DEFAULT_SEED, random_below, random_key
@@ -14,7 +12,8 @@ from vitrine.operators.skew import lookup, number_rows, running_total
 from vitrine.runtime import counted, materialize
 
 
-def _numbered_catalog(items: DataFrame, item: str) -> tuple[DataFrame, int]:
+def numbered_catalog(items: DataFrame, item: str) -> tuple[DataFrame, int]:
+    """The items numbered by ``slot`` from 1, and their count."""
     return counted(number_rows(items.select(item), [], [item], "slot"))
 
 
@@ -27,7 +26,7 @@ def sample_negatives(
     j-th unseen item, whose slot in the numbered catalogue is j plus the number of seen items before it. Sorting
     draws and seen items together gives that number, so a user with a single unseen item is served like any other.
     """
-    catalog, catalog_size = _numbered_catalog(items, item)
+    catalog, catalog_size = numbered_catalog(items, item)
     seen = lookup(positives.select("user_id", item).distinct(), catalog, [item]).drop(item)
     seen = materialize(number_rows(seen, ["user_id"], ["slot"], "seen_so_far"))
     pools = lookup(positives, seen.groupBy("user_id").agg(F.count("*").alias("seen")), ["user_id"], "left")
@@ -47,19 +46,20 @@ def sample_negatives(
 def sample_lists(requests: DataFrame, assets: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw each request's ``k`` distinct assets outside its ``excluded_items``, in random order.
 
-    A request draws k slots of the numbered catalogue plus one per exclusion, so enough always remain.
+    A request draws k slots of the numbered catalogue plus one per exclusion, so enough always remain. Floyd's
+    method makes them distinct without retries, however small the catalogue.
     """
-    catalog, catalog_size = _numbered_catalog(assets, "asset_id")
+    catalog, catalog_size = numbered_catalog(assets, "asset_id")
 
-    @F.arrow_udf("array<bigint>")
-    def distinct_slots(keys: pa.Array, counts: pa.Array) -> pa.Array:
-        generators = map(np.random.default_rng, keys.to_numpy().view(np.uint64))
-        samples = [rng.choice(catalog_size, n, replace=False) + 1 for rng, n in zip(generators, counts.to_numpy())]
-        return pa.array(samples, pa.list_(pa.int64()))
+    def add_one(taken: Column, limit: Column) -> Column:
+        slot = random_below(limit, seed, "list", "request_id", limit) + 1
+        return F.array_append(taken, F.when(F.array_contains(taken, slot), limit).otherwise(slot))
 
-    count = F.least(F.col("k") + F.size("excluded_items"), F.lit(catalog_size))
-    slots = F.posexplode(distinct_slots(random_key(seed, "list", "request_id"), count)).alias("draw", "slot")
+    last = F.lit(max(catalog_size, 1)).cast("bigint")
+    limits = F.sequence(F.greatest(last - F.col("k") - F.size("excluded_items") + 1, F.lit(1)), last)
+    slots = F.explode(F.aggregate(limits, F.array().cast("array<bigint>"), add_one)).alias("slot")
     drawn = lookup(requests.select("request_id", "k", slots), catalog, ["slot"])
+    drawn = drawn.withColumn("draw", random_key(seed, "list order", "request_id", "slot"))
     excluded = requests.select("request_id", F.explode("excluded_items").alias("asset_id"))
     allowed = drawn.join(excluded, ["request_id", "asset_id"], "left_anti")
     ranked = top_k(allowed, ["request_id"], ["draw"], MAX_K).where(F.col("rank") <= F.col("k"))

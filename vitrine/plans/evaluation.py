@@ -25,7 +25,7 @@ from vitrine.operators.sessions import (
 )
 from vitrine.operators.skew import lookup
 from vitrine.plans import HOLDOUT_START
-from vitrine.runtime import in_parallel, materialize
+from vitrine.runtime import in_parallel, job, materialize
 from vitrine.sources.tables import read_tables
 
 
@@ -42,6 +42,7 @@ def _graph_and_holdout(
     return graph, history, targets
 
 
+@job
 def hit_rate_monitor(spark: SparkSession, data_dir: str, k: int = 10, cutoff: datetime = HOLDOUT_START) -> DataFrame:
     """Track by day how often a session's graph recommendations hold the asset that it used last."""
     sessions, log = read_tables(spark, data_dir, "sessions", "session_events")
@@ -51,6 +52,7 @@ def hit_rate_monitor(spark: SparkSession, data_dir: str, k: int = 10, cutoff: da
     return hit_rates(monitored, graph_recommendations(history, graph, k), targets)
 
 
+@job
 def context_window_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +69,7 @@ def context_window_comparison(
     return next_item_metrics(ranked, targets, [k], {"context_window": context_windows}).drop("k")
 
 
+@job
 def next_item_evaluation(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = (5, 10, 20), cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
@@ -87,6 +90,7 @@ def next_item_evaluation(
     return next_item_metrics(by_graph.union(by_popularity), targets, ks, {"method": ["graph", "popular"]})
 
 
+@job
 def rating_error(
     spark: SparkSession, data_dir: str, predictions: DataFrame | None = None, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:

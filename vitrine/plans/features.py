@@ -9,33 +9,35 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.encoders import Encoder, HashingEncoder
-from vitrine.functions.matrices import unit_rows
+from vitrine.functions.encoders import Encoder
 from vitrine.operators.features import (
     MEDIA_VECTORS,
     USER_CATEGORIES,
-    embedded,
+    asset_text,
     interaction_targets,
+    media_embedding,
     pair_features,
     stored_vectors,
+    text_embedding,
     tfidf,
     usage_features,
 )
 from vitrine.operators.filters import catalogued, of_users
 from vitrine.operators.interactions import rating_examples
-from vitrine.operators.media import audit_media, media_content
+from vitrine.operators.media import MODALITIES, audit_media, media_content
 from vitrine.operators.metadata import flatten_metadata
 from vitrine.operators.sampling import sample_negatives
 from vitrine.operators.scenes import scene_elements, scene_profiles
 from vitrine.operators.skew import fan_out, lookup
 from vitrine.operators.vocabulary import encode, fit_vocabulary
 from vitrine.plans import HOLDOUT_START
-from vitrine.runtime import in_parallel, materialize
+from vitrine.runtime import in_parallel, job, materialize
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import VECTOR_WIDTHS, read_table, read_tables
 from vitrine.sources.usage_files import loaded_usage
 
 
+@job
 def metadata_flatten(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten each asset's JSON-LD or XMP into plain columns, setting malformed metadata aside for repair."""
     output = OutputFolder(spark, output_dir)
@@ -49,6 +51,7 @@ def metadata_flatten(spark: SparkSession, data_dir: str, output_dir: str | None
     return flat
 
 
+@job
 def scene_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the node types, script languages and shaders in each uploaded scene."""
     uploads = read_table(spark, data_dir, "asset_uploads")
@@ -57,16 +60,19 @@ def scene_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     return elements
 
 
+@job
 def media_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check uploaded images, audio and meshes before any encoder sees them."""
     return audit_media(read_table(spark, data_dir, "asset_uploads"))
 
 
+@job
 def slug_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the terms of each asset's slug by how rare they are in the catalogue."""
     return tfidf(read_table(spark, data_dir, "assets"), "asset_id", "slug")
 
 
+@job
 def text_embedding_batch(
     spark: SparkSession,
     data_dir: str,
@@ -75,15 +81,14 @@ def text_embedding_batch(
     width: int = VECTOR_WIDTHS["text_embedding"],
 ) -> DataFrame:
     """Embed every asset's whole description and scene text at unit length, by the caller's encoder or by hashing."""
-    text = F.concat(F.coalesce("description", F.lit("")), F.lit("\n"), "scene_text").alias("text")
+    text = asset_text("description", "scene_text").alias("text")
     texts = fan_out(read_table(spark, data_dir, "assets").select("asset_id", text), "asset_id")
-    has_text = F.col("text").rlike(r"[^ \t\r\n]")
-    encode_texts = encoder or HashingEncoder(width)
-    vector = embedded(F.when(has_text, F.col("text")), lambda batch: unit_rows(encode_texts(batch)), width)
+    has_text, vector = F.col("text").isNotNull(), text_embedding("text", encoder, width)
     rows = texts.select("asset_id", has_text.alias("has_text"), vector.alias("embedding"))
     return OutputFolder(spark, output_dir).publish("text_embeddings", rows)
 
 
+@job
 def media_embedding_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, encoders: Mapping[str, Encoder] | None = None
 ) -> DataFrame:
@@ -93,9 +98,9 @@ def media_embedding_batch(
     """
     uploads, output = read_table(spark, data_dir, "asset_uploads"), OutputFolder(spark, output_dir)
     vectors, faults = [], []
-    for modality in ("image", "mesh", "audio"):
+    for modality in MODALITIES:
         media, width = media_content(uploads, modality), VECTOR_WIDTHS[f"{modality}_embedding"]
-        vector = embedded("content", (encoders or {}).get(modality, HashingEncoder(width)), width)
+        vector = media_embedding("content", modality, encoders)
         valid = fan_out(media.where(F.col("status") == "ok"), "upload_id")
         vectors.append(valid.select("upload_id", "modality", F.lit(width).alias("width"), vector.alias("embedding")))
         faults.append(media.where(~F.col("status").isin("ok", "missing")).drop("content"))
@@ -107,6 +112,7 @@ def media_embedding_batch(
     return published
 
 
+@job
 def session_training_features(spark: SparkSession, data_dir: str, view: str = "session_training_features") -> DataFrame:
     """Join users, sessions, usage and assets into one training row per session asset, and offer it as a view."""
     lines, sessions, users, assets = read_tables(
@@ -117,6 +123,7 @@ def session_training_features(spark: SparkSession, data_dir: str, view: str = "s
     return rows
 
 
+@job
 def training_pair_features(
     spark: SparkSession, data_dir: str, negatives: int = 1, view: str = "training_pair_features"
 ) -> DataFrame:
@@ -134,6 +141,7 @@ def training_pair_features(
     return rows.select("user_id", "asset_id", "feature_length", "feature_norm", "target")
 
 
+@job
 def rating_model_inputs(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
     """Assemble category indices, media vectors, time and label into one model input per rated interaction."""
     interactions, users, assets = read_tables(spark, data_dir, "interactions", "user_profiles", "assets")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.encoders import Encoder
 from vitrine.functions.times import utc_date
 from vitrine.functions.vectors import length_or_zero
 from vitrine.operators.constraints import TableRules, count_violations, first_asset_fault
@@ -20,7 +22,7 @@ from vitrine.operators.metadata import METADATA_FIELDS, flatten_metadata
 from vitrine.operators.requests import DEFAULT_CONFIG_ID, STRATEGY_DEFAULTS
 from vitrine.operators.skew import lookup
 from vitrine.plans import HOLDOUT_START
-from vitrine.runtime import configure, in_parallel, materialize
+from vitrine.runtime import in_parallel, job, materialize
 from vitrine.sources.csv_files import publish_csv
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import (
@@ -33,6 +35,7 @@ from vitrine.sources.tables import (
 )
 from vitrine.sources.usage_files import USAGE_COLUMNS, USAGE_KEY, classify_usage_lines
 from vitrine.upkeep.catalog import UploadCatalog, upload_fault
+from vitrine.upkeep.enrichment import EnrichedCatalog
 from vitrine.upkeep.inserts import insert_missing
 
 _USER, _ASSET, _SESSION = {"user_id": "user_profiles"}, {"asset_id": "assets"}, {"session_id": "sessions"}
@@ -46,14 +49,23 @@ TABLE_RULES = {
 }
 
 
+def _scene_totals() -> list[Column]:
+    return [
+        F.aggregate(F.array_compact(F.map_values(counts)), F.lit(0).cast("bigint"), lambda a, b: a + b).alias(name)
+        for name, counts in (("node_count", "node_types"), ("script_count", "script_languages"))
+    ]
+
+
+@job
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count duplicate keys, null, malformed and orphaned ids, and vectors of the wrong length across the tables."""
     return count_violations(dict(zip(TABLE_RULES, read_tables(spark, data_dir, *TABLE_RULES))), TABLE_RULES)
 
 
+@job
 def asset_catalog_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered asset file into the catalogue, setting aside rows that break its schema."""
-    output = OutputFolder(configure(spark), output_dir)
+    output = OutputFolder(spark, output_dir)
     checked = read_asset_file(spark, table_path(data_dir, "assets")).withColumn("reason", first_asset_fault())
     is_sound = F.col("reason").isNull()
     loaded, rejected = in_parallel(
@@ -61,21 +73,18 @@ def asset_catalog_load(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: output.publish("catalog", checked.where(is_sound).drop("reason")),
         lambda: output.publish("rejected_assets", checked.where(~is_sound)),
     )
-    totals = [
-        F.aggregate(F.array_compact(F.map_values(counts)), F.lit(0).cast("bigint"), lambda a, b: a + b).alias(name)
-        for name, counts in (("node_count", "node_types"), ("script_count", "script_languages"))
-    ]
     report = loaded.unionByName(rejected, allowMissingColumns=True).select(
         "asset_id",
         F.when(is_sound, "loaded").otherwise("rejected").alias("status"),
         "reason",
-        *totals,
+        *_scene_totals(),
         length_or_zero("shaders").alias("shader_count"),
         sum(F.col(name).isNotNull().cast("int") for name in ASSET_VECTOR_WIDTHS).alias("vector_count"),
     )
     return report.fillna(0)
 
 
+@job
 def session_asset_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse usage lines into the keyed session-asset table, setting aside malformed lines and repeated keys."""
     output = OutputFolder(spark, output_dir)
@@ -91,6 +100,7 @@ def session_asset_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return lines.select("line_id", "status", *USAGE_COLUMNS)
 
 
+@job
 def upload_catalog_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:
@@ -106,6 +116,30 @@ def upload_catalog_upsert(
     return catalog.read()
 
 
+@job
+def upload_catalog_enrichment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = HOLDOUT_START,
+    encoders: Mapping[str, Encoder] | None = None,
+) -> DataFrame:
+    """Turn raw uploads into catalogue rows with flat metadata, scene features and embeddings.
+
+    The backlog up to the cutoff is merged first, then the rest. A correction replaces all features of its asset.
+    """
+    assets, uploads = read_tables(spark, data_dir, "assets", "asset_uploads")
+    catalog = EnrichedCatalog(OutputFolder(spark, output_dir), assets, encoders)
+    is_backlog = (F.col("uploaded_at") <= F.lit(cutoff)).eqNullSafe(True)
+    catalog.merge(uploads.where(is_backlog))
+    catalog.merge(uploads.where(~is_backlog))
+    rows = catalog.read()
+    embeddings = [name for name in rows.columns if name.endswith("_embedding")]
+    fields = ["asset_id", "change", "upload_id", "metadata_status", *METADATA_FIELDS]
+    return rows.select(*fields, *_scene_totals(), "shaders", *embeddings)
+
+
+@job
 def service_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Create and fill the service's four keyed tables, then load again to confirm that nothing is inserted twice."""
     configs, users, assets, interactions = read_tables(
@@ -136,6 +170,7 @@ def service_store_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return spark.createDataFrame(pa.Table.from_pylist(report)).withColumn("run", F.col("run").cast("int"))
 
 
+@job
 def nightly_training_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish users, assets with flat metadata, and interactions for training, as Parquet and as flat CSV.
 

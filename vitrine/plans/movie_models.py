@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +25,25 @@ from vitrine.operators.preparation import (
 from vitrine.operators.ranking import most_popular_unseen
 from vitrine.operators.retrieval import score_pairs
 from vitrine.operators.search import nearest
-from vitrine.operators.skew import lookup
+from vitrine.operators.skew import expand, lookup, number_rows
 from vitrine.operators.vocabulary import fit_vocabulary
 from vitrine.operators.walks import important_neighbors, index_edges, sample_walks, walk_pairs
 from vitrine.plans.movies import IS_TEST, IS_TRAIN, MOVIE_FEATURES
-from vitrine.runtime import in_parallel, materialize
+from vitrine.runtime import counted, in_parallel, job, materialize
 from vitrine.sources.rating_files import deliver_rating_files, read_rating_files, read_rating_tables
 from vitrine.sources.store import OutputFolder
+from vitrine.sources.tables import read_table
 
 USER_TO_MOVIE = GraphNetwork(width=16, layers=2, negatives=3, item_categories=("item_id", *GENRE_COLUMNS))
 MOVIE_TO_MOVIE = replace(USER_TO_MOVIE, user_categories=())
 USER_TO_MOVIE_SCHEDULE = Schedule(embedding_rate=0.06, shrinkage=0.5)
 MOVIE_TO_MOVIE_SCHEDULE = replace(USER_TO_MOVIE_SCHEDULE, passes=2, local_epochs=1)
+# Shards are averaged after every epoch, so that there is a model to evaluate.
+CURVE_SCHEDULE = replace(USER_TO_MOVIE_SCHEDULE, passes=4, local_epochs=1)
+DEFAULT_LENGTH = 7
+# Users whose longest requests lie within this factor of each other share one search.
+LENGTH_CLASS = 32
+_CURVE = "epoch int, k int, train_loss double, user_count bigint, hit_count bigint, precision double, recall double"
 
 
 class _Experiment:
@@ -53,14 +61,21 @@ class _Experiment:
     def recommender(self, network: GraphNetwork, schedule: Schedule) -> GraphRecommender:
         rated = with_movie_features(self.train.select("movie_id").distinct(), self._movies)
         items = rated.select(F.col("movie_id").alias("item_id"), *GENRE_COLUMNS)
-        neighbors = important_neighbors(self.edges, seed=schedule.seed)
+        neighbors = important_neighbors(self.edges, network.neighbors, seed=schedule.seed)
         return GraphRecommender(network, schedule, items, self.train.select("user_id").distinct(), neighbors)
 
-    def publish(self, output: OutputFolder, users: DataFrame, items: DataFrame, k: int) -> DataFrame:
-        """Save the model, and write the lists that the saved files give together with their quality."""
+    def positives(self) -> DataFrame:
+        rows = self.train.select("user_id", "movie_id", "position", F.lit(1.0))
+        return rows.toDF("query_id", "item_id", "position", "weight")
+
+    def save(self, output: OutputFolder, users: DataFrame, items: DataFrame) -> SavedVectors:
         saved = SavedVectors(output)
         saved.save(self.vocabulary, {"user_id": users, "movie_id": items.withColumnRenamed("item_id", "movie_id")})
-        lists = output.publish("lists", _best_unseen(*_load(saved), self.train, k))
+        return saved
+
+    def publish(self, output: OutputFolder, users: DataFrame, items: DataFrame, k: int) -> DataFrame:
+        """Save the model, and write the lists that the saved files give together with their quality."""
+        lists = output.publish("lists", _best_unseen(*_load(self.save(output, users, items)), self.train, k))
         output.publish("quality", precision_recall(lists, self.test, "movie_id", [k]), format="json")
         return lists
 
@@ -74,15 +89,22 @@ def _best_unseen(users: DataFrame, movies: DataFrame, train: DataFrame, k: int)
     return nearest(users.select("user_id", "vector"), movies.select("movie_id", "vector"), k, exclude=train)
 
 
+def _scored(pairs: DataFrame, saved: SavedVectors) -> DataFrame:
+    users, movies = _load(saved)
+    scored = score_pairs(pairs, users.select("user_id", "vector"), movies.select("movie_id", "vector"), "movie_id")
+    return scored.withColumnRenamed("item_known", "movie_known")
+
+
 def _titled(lists: DataFrame, movies: DataFrame) -> DataFrame:
     return lookup(lists, movies, ["movie_id"]).select(*lists.columns[:3], "title", *lists.columns[3:])
 
 
+@job
 def movie_train_and_recommend(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    k: int = 7,
+    k: int = DEFAULT_LENGTH,
     test_percent: int = 20,
     schedule: Schedule = USER_TO_MOVIE_SCHEDULE,
 ) -> DataFrame:
@@ -90,11 +112,40 @@ def movie_train_and_recommend(
     ratings, movies = read_rating_files(spark, deliver_rating_files(spark, data_dir))
     experiment = _Experiment(ratings, movies, test_percent)
     recommender = experiment.recommender(USER_TO_MOVIE, schedule)
-    positives = experiment.train.select("user_id", "movie_id", "position", F.lit(1.0))
-    model = recommender.fit(positives.toDF("query_id", "item_id", "position", "weight"))
+    model = recommender.fit(experiment.positives())
     return _titled(experiment.publish(OutputFolder(spark, output_dir), *recommender.vectors(model), k), movies)
 
 
+@job
+def movie_training_curve(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ks: Sequence[int] = (7, 10, 20),
+    test_percent: int = 20,
+    epochs: int = CURVE_SCHEDULE.passes,
+) -> DataFrame:
+    """Train the user-to-movie model, logging its loss and its held-out precision and recall as each epoch ends.
+
+    The figures are only watched: they steer neither the model nor the number of epochs. The last model is saved.
+    """
+    experiment = _Experiment(*read_rating_tables(spark, data_dir), test_percent)
+    recommender = experiment.recommender(USER_TO_MOVIE, replace(CURVE_SCHEDULE, passes=epochs))
+    output = OutputFolder(spark, output_dir)
+    log = output.table("training_log", format="json")
+    columns = log.replace(spark.createDataFrame([], _CURVE)).columns
+    for epoch, model in enumerate(recommender.passes(experiment.positives()), 1):
+        if model.loss is None:
+            break
+        users, items = in_parallel(spark, *[partial(materialize, side) for side in recommender.vectors(model)])
+        lists = _best_unseen(users, items.withColumnRenamed("item_id", "movie_id"), experiment.train, max(ks))
+        figures = precision_recall(lists, experiment.test, "movie_id", ks)
+        log.append(figures.withColumns({"epoch": F.lit(epoch), "train_loss": F.lit(model.loss)}).select(*columns))
+        if epoch == epochs:
+            experiment.save(output, users, items)
+    return log.read()
+
+
 def _saved_model(spark: SparkSession, data_dir: str, model_dir: str | None, test_percent: int) -> SavedVectors:
     folder = OutputFolder(spark, model_dir)
     saved = SavedVectors(folder)
@@ -103,8 +154,9 @@ def _saved_model(spark: SparkSession, data_dir: str, model_dir: str | None, test
     return saved
 
 
+@job
 def movie_reload_and_recommend(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 7, test_percent: int = 20
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = DEFAULT_LENGTH, test_percent: int = 20
 ) -> DataFrame:
     """Serve every user from the saved movie model; those whom it does not know get the most popular movies.
 
@@ -127,22 +179,81 @@ def movie_reload_and_recommend(
     return _titled(personal.unionByName(unscored), movies)
 
 
+@job
 def movie_pair_predictions(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, test_percent: int = 20
 ) -> DataFrame:
     """Score every user-movie pair of the rating log with the saved model; the score is null for an unknown side."""
-    users, movies = _load(_saved_model(spark, data_dir, model_dir, test_percent))
     ratings, _ = read_rating_tables(spark, data_dir)
     pairs = ratings.select("user_id", "movie_id").distinct()
-    scored = score_pairs(pairs, users.select("user_id", "vector"), movies.select("movie_id", "vector"), "movie_id")
-    return scored.withColumnRenamed("item_known", "movie_known")
+    return _scored(pairs, _saved_model(spark, data_dir, model_dir, test_percent))
+
+
+def _requests(spark: SparkSession, data_dir: str, requests: DataFrame | None, kind: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "movie_requests") if requests is None else requests
+    return requests.where(F.col("kind") == kind)
+
+
+@job
+def movie_request_lists(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    requests: DataFrame | None = None,
+    test_percent: int = 20,
+) -> DataFrame:
+    """Answer 'recommend' requests from the saved movie model, each with a titled list as long as it asks for.
+
+    ``requests`` is any table of (request_id, kind, user_id, k), by default the logged one. A user's list is computed
+    once, at the greatest length asked for. Users whom the model does not know get the most popular movies.
+    """
+    saved = _saved_model(spark, data_dir, model_dir, test_percent)
+    ratings, movies = read_rating_tables(spark, data_dir)
+    (users, items), rows = in_parallel(
+        spark, lambda: _load(saved), lambda: chronological_split(ratings, movies, test_percent)
+    )
+    ranking = number_rows(items.select("movie_id", "row_count"), [], [F.desc("row_count"), "movie_id"], "rank")
+    ranking, movie_count = counted(ranking.drop("row_count"))
+    length = F.least(F.coalesce("k", F.lit(DEFAULT_LENGTH)), F.lit(movie_count)).alias("k")
+    asked = _requests(spark, data_dir, requests, "recommend").select("request_id", "user_id", length)
+    known = users.select("user_id", F.lit("model").alias("source"))
+    asked = materialize(lookup(asked.where(F.col("k") > 0), known, ["user_id"], "left").fillna({"source": "popular"}))
+
+    lengths = users.select("user_id", "vector").join(asked.groupBy("user_id").agg(F.max("k").alias("k")), "user_id")
+    lengths = materialize(lengths.withColumn("class", F.floor(F.log(float(LENGTH_CLASS), "k"))))
+    searches = [
+        _best_unseen(lengths.where(F.col("class") == length_class), items, rows.where(IS_TRAIN), k)
+        for length_class, k in lengths.groupBy("class").agg(F.max("k")).collect() or [(0, DEFAULT_LENGTH)]
+    ]
+    slots = expand(asked, ["request_id"], F.col("k"), "rank")
+    personal = lookup(slots, reduce(DataFrame.union, searches), ["user_id", "rank"])
+    popular = lookup(slots.where(F.col("source") == "popular"), ranking, ["rank"])
+    entries = lookup(personal.unionByName(popular, allowMissingColumns=True), movies, ["movie_id"])
+    return entries.select("request_id", F.col("rank").cast("int"), "user_id", "movie_id", "title", "score", "source")
+
+
+@job
+def movie_request_scores(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    requests: DataFrame | None = None,
+    test_percent: int = 20,
+) -> DataFrame:
+    """Answer 'predict' requests for chosen pairs from the saved movie model; the score is null for an unknown side.
+
+    ``requests`` is any table of (request_id, kind, user_id, movie_id), by default the logged one.
+    """
+    pairs = _requests(spark, data_dir, requests, "predict").select("request_id", "user_id", "movie_id")
+    return _scored(pairs, _saved_model(spark, data_dir, model_dir, test_percent))
 
 
+@job
 def item_to_item_model_training(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    k: int = 7,
+    k: int = DEFAULT_LENGTH,
     test_percent: int = 20,
     schedule: Schedule = MOVIE_TO_MOVIE_SCHEDULE,
 ) -> DataFrame:
@@ -160,6 +271,7 @@ def item_to_item_model_training(
     return experiment.publish(OutputFolder(spark, output_dir), users, items, k)
 
 
+@job
 def contextual_bandit_ranking(
     spark: SparkSession,
     data_dir: str,

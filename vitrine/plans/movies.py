@@ -13,7 +13,7 @@ from vitrine.operators.ranking import most_popular_unseen
 from vitrine.operators.sampling import sample_negatives
 from vitrine.operators.vocabulary import encode, fit_vocabulary
 from vitrine.operators.walks import important_neighbors, index_edges, sample_walks
-from vitrine.runtime import in_parallel, materialize
+from vitrine.runtime import in_parallel, job, materialize
 from vitrine.sources.rating_files import deliver_rating_files, read_rating_files
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_table, read_tables
@@ -35,6 +35,7 @@ def _rating_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_edges(train.select("user_id", F.col("movie_id").alias("item_id")).distinct())
 
 
+@job
 def movie_training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_percent: int = 20
 ) -> DataFrame:
@@ -55,6 +56,7 @@ def movie_training_set(
     return train.unionByName(test)
 
 
+@job
 def training_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every user, movie and genre of the train rows a dense index, and save the per-movie features."""
     output = OutputFolder(spark, output_dir)
@@ -67,6 +69,7 @@ def training_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | No
     return vocabulary
 
 
+@job
 def encoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode train and test ratings with the training vocabulary; unseen values get a reserved index."""
     rows = _featured_ratings(spark, data_dir)
@@ -76,11 +79,13 @@ def encoded_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("user_id", "position", "split", "label", *indices, "has_unknown")
 
 
+@job
 def split_statistics(spark: SparkSession, data_dir: str, test_percents: Sequence[int] = (20, 80, 95)) -> DataFrame:
     """Report what is left to train on under several hold-outs: rows, users, movies and density."""
     return describe_splits(*read_tables(spark, data_dir, "ratings", "movies"), test_percents)
 
 
+@job
 def negative_samples(spark: SparkSession, data_dir: str, per_positive: int = 3) -> DataFrame:
     """Draw random training movies that the user has not rated, for every train row."""
     train = _split_ratings(spark, data_dir).where(IS_TRAIN).select("user_id", "position", "movie_id")
@@ -88,11 +93,13 @@ def negative_samples(spark: SparkSession, data_dir: str, per_positive: int = 3)
     return drawn.select("user_id", "position", "draw", "movie_id", "negative_id")
 
 
+@job
 def walk_neighbors(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Find each movie's most important neighbours by short random walks over the rating graph."""
     return important_neighbors(_rating_graph(spark, data_dir), k).withColumnRenamed("item_id", "movie_id")
 
 
+@job
 def walk_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample movie-to-movie training pairs from random walks; a step that returns to its movie is no pair."""
     steps = sample_walks(_rating_graph(spark, data_dir)).drop("start_id")
@@ -100,6 +107,7 @@ def walk_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.withColumnsRenamed({"from_id": "from_movie_id", "to_id": "to_movie_id"})
 
 
+@job
 def ranking_precision_recall(
     spark: SparkSession, data_dir: str, ranked: DataFrame | None = None, ks: Sequence[int] = (7, 10, 20)
 ) -> DataFrame:

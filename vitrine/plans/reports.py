@@ -10,32 +10,37 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.times import DAY, HOUR, WEEK, utc_date
 from vitrine.operators.ballots import POINTS_PER_STAR
-from vitrine.operators.contributions import creator_figures, retraining_files
+from vitrine.operators.contributions import creator_figures, pair_files, retraining_files
 from vitrine.operators.filters import catalogued
 from vitrine.operators.interactions import asset_summary, favorite_genre, once_each
 from vitrine.operators.ranking import best_first, boost_new_items, top_k
 from vitrine.operators.skew import lookup, with_share
 from vitrine.operators.trends import latest_event_time, most_used, nightly_counts, sliding_counts, within_period
+from vitrine.runtime import in_parallel, job, materialize
 from vitrine.sources.json_lists import list_entries, list_records
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_table, read_tables
 
 
+@job
 def asset_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every asset its title, genre, mean rating and counts, as result lists show them."""
     return asset_summary(*read_tables(spark, data_dir, "assets", "interactions"))
 
 
+@job
 def favorite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the genre that each user interacts with most."""
     return favorite_genre(*read_tables(spark, data_dir, "interactions", "assets"))
 
 
+@job
 def sliding_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count interactions per asset over day-long windows sliding hourly and week-long windows sliding daily."""
     return sliding_counts(read_table(spark, data_dir, "interactions"), {DAY: HOUR, WEEK: DAY})
 
 
+@job
 def trend_genre_mix(spark: SparkSession, data_dir: str, periods: Sequence[int] = (DAY, WEEK)) -> DataFrame:
     """Show how the interactions of the last day and week divide among genres."""
     interactions, assets = read_tables(spark, data_dir, "interactions", "assets")
@@ -55,6 +60,7 @@ def trend_genre_mix(spark: SparkSession, data_dir: str, periods: Sequence[int] =
     return with_share(per_genre, ["period_seconds"], "interaction_count", "share")
 
 
+@job
 def nightly_trends_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20, periods: Sequence[int] = (DAY, WEEK)
 ) -> DataFrame:
@@ -78,6 +84,7 @@ def nightly_trends_export(
     return list_entries(table.read(), keys)
 
 
+@job
 def new_asset_boost(
     spark: SparkSession, data_dir: str, k: int = 20, max_age_days: float = 7.0, boost: float = 25.0
 ) -> DataFrame:
@@ -92,12 +99,14 @@ def new_asset_boost(
     return ranked.select("genre", "rank", "asset_id", "base_score", "boosted", "score")
 
 
+@job
 def contribution_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each creator's dashboard figures: what they submitted and how many assets it improved."""
     contributions, assets, users = read_tables(spark, data_dir, "contributions", "assets", "user_profiles")
     return users.select("user_id", "username").join(creator_figures(contributions, assets), "user_id", "right")
 
 
+@job
 def contribution_retraining_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a weekly manifest of crowdsourced files for retraining, and size its batches per asset and kind."""
     files = retraining_files(*read_tables(spark, data_dir, "contributions", "assets"))
@@ -107,3 +116,20 @@ def contribution_retraining_batches(spark: SparkSession, data_dir: str, output_d
         F.count_distinct("user_id").alias("contributor_count"),
         F.max("submitted_at").alias("last_submitted_at"),
     )
+
+
+@job
+def contribution_training_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pair crowdsourced images with rigs and voices with expressions, writing files without a partner apart."""
+    output, owners = OutputFolder(spark, output_dir), ["user_id", "session_id", "asset_id"]
+    files = pair_files(retraining_files(*read_tables(spark, data_dir, "contributions", "assets")))
+    files = files.select("contribution_id", "task", "role", *owners, "resource_path", "partner_id", "partner_path")
+    files, is_paired = materialize(files), F.col("partner_id").isNotNull()
+    paths = [F.col("resource_path").alias("input_path"), F.col("partner_path").alias("label_path")]
+    pairs = files.where(is_paired & (F.col("role") == "input")).select("task", *paths, *owners)
+    in_parallel(
+        spark,
+        lambda: output.publish("training_pairs", pairs, partition_by=["task"]),
+        lambda: output.publish("unpaired_files", files.where(~is_paired).drop("partner_id", "partner_path")),
+    )
+    return files

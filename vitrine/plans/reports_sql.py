@@ -55,12 +55,28 @@ SELECT user_id, username, count(*) AS contribution_count, count(DISTINCT resourc
 FROM contributions LEFT JOIN user_profiles USING (user_id) LEFT JOIN assets ON assets.asset_id = contributions.asset_id
 WHERE user_id IS NOT NULL GROUP BY ALL"""
 
-CONTRIBUTION_RETRAINING_BATCHES_SQL = f"""
-WITH files AS (
+_FILES = """files AS (
     SELECT *, regexp_extract(lower(string_split(resource_path, '/')[-1]), '^(rig|image|voice|expression)_', 1) AS word
     FROM contributions SEMI JOIN assets USING (asset_id) WHERE resource_path IS NOT NULL AND submitted_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY resource_path ORDER BY submitted_at, contribution_id) = 1)
+    QUALIFY row_number() OVER (PARTITION BY resource_path ORDER BY submitted_at, contribution_id) = 1)"""
+
+CONTRIBUTION_RETRAINING_BATCHES_SQL = f"""
+WITH {_FILES}
 SELECT date_trunc('week', {utc_date("submitted_at")})::DATE AS week_start, asset_id,
        if(word = '', 'other', word) AS kind, count(*) AS file_count, count(DISTINCT user_id) AS contributor_count,
        max(submitted_at) AS last_submitted_at
 FROM files GROUP BY ALL"""
+
+CONTRIBUTION_TRAINING_PAIRS_SQL = f"""
+WITH {_FILES},
+turns AS (
+    SELECT *, if(word IN ('image', 'rig'), 'rigging', 'expression') AS task,
+           if(word IN ('image', 'voice'), 'input', 'label') AS role,
+           row_number() OVER (
+               PARTITION BY word, user_id, session_id, asset_id ORDER BY submitted_at, contribution_id) AS turn
+    FROM files WHERE word <> '')
+SELECT own.contribution_id, own.task, own.role, own.user_id, own.session_id, own.asset_id, own.resource_path,
+       other.contribution_id AS partner_id, other.resource_path AS partner_path
+FROM turns own LEFT JOIN turns other
+ON own.task = other.task AND own.user_id = other.user_id AND own.session_id = other.session_id
+   AND own.asset_id = other.asset_id AND own.turn = other.turn AND own.role <> other.role"""

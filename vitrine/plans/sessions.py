@@ -17,10 +17,12 @@ from vitrine.operators.sessions import (
     whole_sequences,
 )
 from vitrine.operators.skew import lookup
+from vitrine.runtime import job
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_table, read_tables
 
 
+@job
 def session_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one ordered asset sequence per session, for training.
 
@@ -33,6 +35,7 @@ def session_sequences(spark: SparkSession, data_dir: str, output_dir: str | None
     return OutputFolder(spark, output_dir).publish("sequences", rows)
 
 
+@job
 def session_sequence_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 26
 ) -> DataFrame:
@@ -41,16 +44,19 @@ def session_sequence_segments(
     return OutputFolder(spark, output_dir).publish("sequence_segments", segments)
 
 
+@job
 def next_item_examples(spark: SparkSession, data_dir: str, context_windows: Sequence[int] = (13, 26)) -> DataFrame:
     """Cut each session into history, query item and target, once per context window."""
     return history_examples(distinct_events(read_table(spark, data_dir, "session_events")), context_windows)
 
 
+@job
 def purchase_session_filter(spark: SparkSession, data_dir: str, min_purchases: int = 3) -> DataFrame:
     """Keep the sessions with enough purchases to give a training example besides a query and its answer."""
     return purchase_sessions(read_table(spark, data_dir, "session_events"), min_purchases)
 
 
+@job
 def session_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each session's last five catalogued events with their embeddings, which are attached after the cut."""
     log, assets = read_tables(spark, data_dir, "session_events", "assets")

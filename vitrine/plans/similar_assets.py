@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.retrieval import cosine_vectors
 from vitrine.operators.search import DEFAULT_RECALL, nearest
+from vitrine.runtime import job
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_table, read_tables
 
@@ -19,12 +20,14 @@ def _most_similar(wanted: DataFrame, assets: DataFrame, k: int, recall: float |
     return found.withColumnRenamed("score", "similarity")
 
 
+@job
 def cold_asset_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the exact nearest assets by text cosine for assets that nobody has used, which no graph can place."""
     assets, interactions = read_tables(spark, data_dir, "assets", "interactions")
     return _most_similar(assets.join(interactions.select("asset_id").distinct(), "asset_id", "left_anti"), assets, k)
 
 
+@job
 def approx_similar_assets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, recall: float = DEFAULT_RECALL
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from vitrine.operators.affinity import AffinityGraph
 from vitrine.operators.filters import of_sessions
 from vitrine.operators.sessions import split_sessions
 from vitrine.plans import HOLDOUT_START
+from vitrine.runtime import job
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_tables
 from vitrine.streaming.interactions import InteractionLog, TrendBoard, UserEdgeTable
@@ -32,31 +33,37 @@ def _backfill(
     return table.read()
 
 
+@job
 def stream_interaction_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the at-least-once interaction feed to the stored log, exactly once per interaction."""
     return _backfill(spark, data_dir, output_dir, "interactions", InteractionLog)
 
 
+@job
 def stream_trend_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the top assets of every hourly sliding day current, correcting old windows when late rows arrive."""
     return _backfill(spark, data_dir, output_dir, "interactions", TrendBoard)
 
 
+@job
 def stream_user_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the typed user-asset edges current as interactions arrive."""
     return _backfill(spark, data_dir, output_dir, "interactions", UserEdgeTable)
 
 
+@job
 def stream_session_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the Jaccard asset graph equal to a full rebuild as session events arrive."""
     return _backfill(spark, data_dir, output_dir, "session_events", LiveSessionGraph)
 
 
+@job
 def stream_session_context(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each session's last five events ready for scoring."""
     return _backfill(spark, data_dir, output_dir, "session_events", SessionContexts)
 
 
+@job
 def stream_session_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = HOLDOUT_START
 ) -> DataFrame:

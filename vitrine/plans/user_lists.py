@@ -17,7 +17,7 @@ from vitrine.operators.search import DEFAULT_RECALL
 from vitrine.operators.sessions import PURCHASE
 from vitrine.operators.skew import lookup
 from vitrine.operators.trends import latest_event_time, within_period
-from vitrine.runtime import in_parallel, measured
+from vitrine.runtime import in_parallel, job, measured
 from vitrine.sources.json_lists import list_entries, list_records
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_tables
@@ -25,6 +25,7 @@ from vitrine.sources.tables import read_tables
 _TABLES = ("user_profiles", "assets", "interactions")
 
 
+@job
 def pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every user-asset pair in the log; a pair with an unknown side stays, with a null score."""
     users, assets, interactions = read_tables(spark, data_dir, *_TABLES)
@@ -32,6 +33,7 @@ def pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumnRenamed("item_known", "asset_known")
 
 
+@job
 def user_top_assets(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
     """Give every user their exact best unseen assets, or the most used ones if the model does not know them."""
     users, assets, interactions = read_tables(spark, data_dir, *_TABLES)
@@ -47,6 +49,7 @@ def user_top_assets(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame
     return personal.withColumn("source", F.lit("model")).unionByName(popular.withColumn("source", F.lit("popular")))
 
 
+@job
 def approx_user_top_assets(
     spark: SparkSession, data_dir: str, k: int = 20, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def approx_user_top_assets(
     return best_unseen_assets(*read_tables(spark, data_dir, *_TABLES), k, recall)
 
 
+@job
 def retrieve_then_rank(
     spark: SparkSession,
     data_dir: str,
@@ -82,6 +86,7 @@ def retrieve_then_rank(
     return ranked.select("user_id", "rank", "asset_id", F.col("graph_score").alias("retrieval_score"), "score")
 
 
+@job
 def home_page_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 20, personal: int = 7
 ) -> DataFrame:
@@ -109,6 +114,7 @@ def home_page_feed(
     return list_entries(OutputFolder(spark, output_dir).publish("home_pages", records, format="json"), ["user_id"])
 
 
+@job
 def recommendation_exposure(spark: SparkSession, data_dir: str, well_rated: float = 4.0) -> DataFrame:
     """Compare how often each asset is recommended with how often it is used; flag good ones that nobody sees."""
     assets, interactions = read_tables(spark, data_dir, "assets", "interactions")

@@ -43,17 +43,23 @@ def publish_csv(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
     return unflatten(written, rows.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    aliases: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
     """Read the columns of ``schema`` from CSV files that share one header.
 
     Header names match whatever their case and order, directly or through ``aliases`` (lower-case header name to
     column). A missing column raises ``ValueError``; a differing header or a value of the wrong type fails the job.
-    Files with only numeric columns cannot hold line breaks in a field, so Spark may split them among tasks.
+    Spark can split a file among tasks only if it is declared to have no ``line_breaks`` within fields.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
     names = [(aliases or {}).get(name, name) for name in (given.strip().lower() for given in header)]
     require_columns(names, schema.names, path)
     types = [schema[name].dataType if name in schema.names else StringType() for name in names]
     reader = spark.read.schema(StructType(list(map(StructField, header, types)))).options(**READ_OPTIONS)
-    rows = reader.csv(path, multiLine=StringType() in types, mode="FAILFAST", enforceSchema=False)
+    rows = reader.csv(path, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False)
     return rows.toDF(*names).select(*schema.names)

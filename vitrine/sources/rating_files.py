@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.runtime import configure, in_parallel, new_shared_folder
+from vitrine.runtime import in_parallel, new_shared_folder
 from vitrine.sources import files
 from vitrine.sources.csv_files import read_csv, write_csv
 from vitrine.sources.tables import read_table, read_tables, schema_of
@@ -17,10 +17,18 @@ _TABLES = ("ratings", "movies")
 HEADER_ALIASES = {"userid": "user_id", "movieid": "movie_id", "timestamp": "rated_at"}
 
 
-def read_rating_files(spark: SparkSession, folder: str) -> Sequence[DataFrame]:
-    """The ratings and the movies of a dump, with their declared schemas."""
-    reads = [partial(read_csv, spark, f"{folder}/{name}.csv", schema_of(name), HEADER_ALIASES) for name in _TABLES]
-    return in_parallel(configure(spark), *reads)
+def read_rating_files(
+    spark: SparkSession, folder: str, line_breaks: Sequence[str] = ("movies",)
+) -> Sequence[DataFrame]:
+    """The ratings and the movies of a dump, with their declared schemas.
+
+    Only the tables named in ``line_breaks`` may have them within fields. The others are split among tasks.
+    """
+
+    def read(name: str) -> DataFrame:
+        return read_csv(spark, f"{folder}/{name}.csv", schema_of(name), HEADER_ALIASES, name in line_breaks)
+
+    return in_parallel(spark, *[partial(read, name) for name in _TABLES])
 
 
 def _holds_dump(spark: SparkSession, folder: str) -> bool:

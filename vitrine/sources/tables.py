@@ -7,8 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vitrine.runtime import configure
-
 # Declared lengths of the embedding columns.
 ASSET_VECTOR_WIDTHS = {
     "structural_embedding": 64,
@@ -23,6 +21,7 @@ VECTOR_WIDTHS = ASSET_VECTOR_WIDTHS | USER_VECTOR_WIDTHS
 SCHEMAS = {
     "movies": "movie_id bigint, title string, genres string",
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
+    "movie_requests": "request_id bigint, kind string, user_id bigint, movie_id bigint, k int",
     "assets": """
         asset_id string, created_at timestamp, display_name string, slug string, genre string,
         description string, metadata_text string, scene_text string,
@@ -76,7 +75,6 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """Read ``<data_dir>/<table>.parquet`` for each table, with its declared schema."""
-    configure(spark)
     return [spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table)) for table in tables]
 
 
