@@ -2,63 +2,15 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 from collections.abc import Sequence
-from datetime import UTC, datetime
-
-from pyspark.sql import SparkSession
 
+from vitrine.commands import run_command
 from vitrine.jobs import all_jobs
 
 
-def _instant(text: str) -> datetime:
-    time = datetime.fromisoformat(text)
-    return time if time.tzinfo else time.replace(tzinfo=UTC)
-
-
-# Job parameters with these annotations become options.
-_OPTION_KINDS = {
-    "str": {"type": str},
-    "str | None": {"type": str},
-    "int": {"type": int},
-    "float": {"type": float},
-    "datetime": {"type": _instant},
-    "Sequence[int]": {"type": int, "nargs": "+"},
-}
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="vitrine", description="Run a recommendation job on Spark.")
-    commands = parser.add_subparsers(title="jobs", metavar="job")
-    for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        for parameter in inspect.signature(job).parameters.values():
-            kind = _OPTION_KINDS.get(parameter.annotation)
-            if kind and parameter.default is parameter.empty:
-                command.add_argument(parameter.name, **kind)
-            elif kind:
-                flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
-        command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parser = _parser()
-    options = vars(parser.parse_args(arguments))
-    if "job" not in options:
-        parser.print_help()
-        return
-    job, result_dir = options.pop("job"), options.pop("result")
-    result = job(SparkSession.builder.appName(f"vitrine {job.__name__}").getOrCreate(), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show(truncate=40)
+    """Run the recommendation job that the arguments name."""
+    run_command("vitrine", all_jobs(), arguments)
 
 
 if __name__ == "__main__":
