@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_extras_untouched, changed, corpus, odd_rows, prose, sample_rows
 from tests.support import assert_rows, records, sample_dir
@@ -65,6 +66,12 @@ def test_removal_equals_counting_every_string(spark, length, block_bytes):
     assert_extras_untouched(found)
 
 
+def test_very_long_near_copies(spark):
+    text = np.random.default_rng(8).integers(97, 123, 3_000_000, np.uint8).tobytes().decode()
+    found = remove_repeated_bytes(corpus(spark, [(1, text), (2, f"{text[:1_000_000]}?{text[1_000_000:]}")]))
+    assert_rows(found.select("doc_id", "kept", F.size("removed")), [(1, b"", 1), (2, b"?", 2)])
+
+
 def test_sample_report(spark):
     data_dir = sample_dir("sf0.001")
     docs = sample_rows(data_dir)

@@ -91,7 +91,8 @@ def excerpts(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add to each ``SPAN`` row its bytes as ``text``. A document is moved once, however many ranges it has."""
     details = [name for name in wanted.columns if name not in KEY]
     lists = wanted.groupBy(*KEY).agg(F.collect_list(F.struct(*details)).alias("ranges"))
-    filled = F.transform("ranges", lambda span: span.withField("text", _between(span.start, span.end)))
+    parts = _slices(F.col("ranges.start"), F.col("ranges.end"))
+    filled = F.zip_with("ranges", parts, lambda span, part: span.withField("text", part))
     return corpus.select(*KEY, "text").join(lists, KEY).select(*KEY, F.inline(filled))
 
 
@@ -106,10 +107,16 @@ def without_spans(corpus: DataFrame, spans: DataFrame) -> DataFrame:
 
     gap_starts = F.array_prepend("removed.end", F.lit(0))
     gap_ends = F.array_append("removed.start", F.length("text"))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: _between(start, end).cast("string"))
+    gaps = _slices(gap_starts, gap_ends).cast("array<string>")
     kept = F.coalesce(F.array_join(gaps, "").cast("binary"), "text")
     return corpus.join(lists, KEY, "left").withColumns({"kept": kept, "removed": F.coalesce("removed", F.array())})
 
 
-def _between(start: Column, end: Column) -> Column:
-    return F.substring("text", start + 1, end - start)
+def _slices(starts: Column, ends: Column) -> Column:
+    """The bytes of ``text`` in each of some ranges."""
+
+    def cut(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+
+    # Spark copies a binary column each time that it is read, so it is bound to a variable once for all ranges.
+    return F.transform(F.array("text"), cut)[0]

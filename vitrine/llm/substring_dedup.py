@@ -84,12 +84,12 @@ def remove_repeated_passages(
     Every row is returned, even if nothing is left of it. Null, empty and short texts are unchanged. Rows equal in id
     and text are one document and get the same result. ``block_size`` bounds a task's work and changes no result.
     """
-    corpus = keyed(docs)
+    corpus = keyed(docs).withColumn("has_text", F.isnotnull("row.text"))
     paragraphs = ParagraphSearch(corpus, min_words, shingle_words, threshold, recall, block_size)
     passages = PassageSearch(corpus, min_words)
     wanted = paragraphs.wanted().withColumn("is_paragraph", F.lit(True))
     wanted = wanted.unionByName(passages.wanted().withColumn("is_paragraph", F.lit(False)))
     texts, is_paragraph = stored(excerpts(corpus, wanted), "excerpts"), F.col("is_paragraph")
     spans = paragraphs.duplicates(texts.where(is_paragraph)).union(passages.duplicates(texts.where(~is_paragraph)))
-    text = F.when(F.isnotnull("row.text"), F.col("kept").cast("string"))
+    text = F.when(F.col("has_text"), F.col("kept").cast("string"))
     return unkeyed(without_spans(corpus, stored(spans, "duplicate-spans")), text=text, removed=F.col("removed"))
