@@ -14,6 +14,8 @@ from vitrine.operators.evaluation import hit_rates, mean_predictions, next_item_
 from vitrine.operators.filters import of_sessions
 from vitrine.operators.interactions import rating_examples
 from vitrine.operators.jaccard import strongest_links
+from vitrine.operators.policies import logged_candidates, policy_values
+from vitrine.operators.preparation import usable_ratings, with_movie_features
 from vitrine.operators.ranking import leaders
 from vitrine.operators.sessions import (
     CONTEXT_EVENTS,
@@ -110,3 +112,33 @@ def rating_error(
         rows = mean_predictions(train, test, {}).join(predictions, "interaction_id", "left")
         fell_back = {name: F.col(name).isNull() for name in predictions.drop("interaction_id").columns}
     return squared_errors(rows, {name: (F.coalesce(name, "global_mean"), flag) for name, flag in fell_back.items()})
+
+
+@job
+def served_list_policy_values(spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START) -> DataFrame:
+    """Estimate from the served movie lists how often other ways of picking one candidate would be clicked.
+
+    The policies learn from the ratings and clicks before the cutoff, and are judged on the lists served since.
+    """
+    lists, entries = read_tables(spark, data_dir, "served_lists", "served_entries")
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    boundary = int(cutoff.timestamp())
+    candidates = materialize(with_movie_features(lookup(logged_candidates(entries), lists, ["list_id"]), movies))
+    rated = with_movie_features(usable_ratings(ratings.where(F.col("rated_at") < boundary), movies), movies)
+    shown = candidates.where(F.col("served_at") < boundary).groupBy("movie_id")
+    later = candidates.where(F.col("served_at") >= boundary)
+    for figures in (
+        rated.groupBy("movie_id").agg(F.count("*").alias("movie_ratings")),
+        rated.groupBy("user_id", "genre_1").agg(F.count("*").alias("genre_ratings")),
+        shown.agg(F.sum("reward").alias("clicks"), F.count("reward").alias("showings")),
+    ):
+        keys = [name for name in figures.columns if name in candidates.columns]
+        later = lookup(later, figures, keys, "left").fillna(0, figures.drop(*keys).columns)
+    policies = {
+        "random": F.lit(0),
+        "most_rated": F.col("movie_ratings"),
+        "favorite_genre": F.col("genre_ratings"),
+        # A movie starts with one click in ten showings, so that a single lucky one does not put it first.
+        "most_clicked": (F.col("clicks") + 1) / (F.col("showings") + 10),
+    }
+    return policy_values(later, policies)

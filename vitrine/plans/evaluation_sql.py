@@ -79,3 +79,32 @@ UNION ALL SELECT 'asset_mean', count(*), count(*) - count(asset_rows), avg((coal
 FROM predicted
 UNION ALL SELECT 'user_mean', count(*), count(*) - count(user_rows), avg((coalesce(by_user, overall) - label) ** 2)
 FROM predicted"""
+
+SERVED_LIST_POLICY_VALUES_SQL = f"""
+WITH genres AS (
+    SELECT movie_id,
+           coalesce([trim(g, ' ') FOR g IN string_split(genres, '|') IF trim(g, ' ') <> ''][1], 'missing') AS genre
+    FROM movies),
+firsts AS (FROM served_entries QUALIFY row_number() OVER (PARTITION BY list_id, movie_id ORDER BY entry_id) = 1),
+candidates AS (
+    SELECT *, if(position IS NULL, NULL, clicked::INT) AS reward
+    FROM firsts JOIN served_lists USING (list_id) JOIN genres USING (movie_id)
+    WHERE propensity > 0 AND propensity <= 1),
+rated AS (FROM ratings JOIN genres USING (movie_id) WHERE isfinite(rating) AND rated_at < epoch({CUTOFF})),
+shown AS (FROM candidates WHERE served_at < epoch({CUTOFF})),
+scored AS (
+    SELECT list_id, reward, if(reward IS NULL, NULL, 1 / propensity) AS weight,
+           unnest(['random', 'most_rated', 'favorite_genre', 'most_clicked']) AS policy,
+           unnest([0, coalesce(movie_ratings, 0), coalesce(genre_ratings, 0), coalesce(rate, 1 / 10)]) AS score
+    FROM candidates
+    LEFT JOIN (SELECT movie_id, count(*) AS movie_ratings FROM rated GROUP BY ALL) USING (movie_id)
+    LEFT JOIN (SELECT user_id, genre, count(*) AS genre_ratings FROM rated GROUP BY ALL) USING (user_id, genre)
+    LEFT JOIN (SELECT movie_id, (sum(reward) + 1) / (count(reward) + 10) AS rate FROM shown GROUP BY 1) USING (movie_id)
+    WHERE served_at >= epoch({CUTOFF})),
+lists AS (
+    SELECT policy, sum(weight) / count(*) AS weight, sum(weight * reward) / count(*) AS clicks
+    FROM (FROM scored QUALIFY score = max(score) OVER (PARTITION BY list_id, policy)) GROUP BY list_id, policy)
+SELECT policy, count(*) AS list_count, count(weight) AS observed_count, coalesce(sum(clicks), 0) / count(*) click_rate,
+       coalesce(sum(clicks), 0) / sum(weight) AS normalized_click_rate,
+       sum(weight) ** 2 / sum(weight ** 2) AS effective_lists
+FROM lists GROUP BY policy"""

@@ -22,6 +22,9 @@ SCHEMAS = {
     "movies": "movie_id bigint, title string, genres string",
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
     "movie_requests": "request_id bigint, kind string, user_id bigint, movie_id bigint, k int",
+    "served_lists": "list_id bigint, user_id bigint, served_at bigint",
+    "served_entries": """
+        entry_id bigint, list_id bigint, movie_id bigint, propensity double, position int, clicked boolean""",
     "assets": """
         asset_id string, created_at timestamp, display_name string, slug string, genre string,
         description string, metadata_text string, scene_text string,
