@@ -1,11 +1,13 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 
 from tests.llm.support import assert_extras_untouched, changed, components_of, corpus, odd_rows, prose, shingles_of
-from tests.support import records
+from tests.support import frame, records
 from vitrine.llm.paragraphs import tune_bands
+from vitrine.llm.prefix_filter import unsettled_blocks
 from vitrine.llm.substring_dedup import remove_repeated_passages
 
 
@@ -76,6 +78,19 @@ def test_crowded_buckets_with_strays_lose_no_link(spark):
     assert 5 < sum(map(bool, texts.values())) < 100
 
 
+def test_the_prefix_filter_keeps_every_link_and_parts_drifted_variants(spark):
+    draw, base = random.Random(9), prose("template", 70)
+    drifted = [changed(base, *(at + draw.randrange(12) for at in (5, 25, 45))) for _ in range(400)]
+    texts = sorted({*drifted, *(" ".join(draw.choice([base, *drifted[:9]]).split()[cut:]) for cut in range(25))})
+    rows = [(0, node, node, 1, text) for node, text in enumerate(texts)]
+    paragraphs = frame(spark, rows, "group bigint, node bigint, component bigint, load bigint, text string")
+    blocks = records(unsettled_blocks(paragraphs, 5, 0.8, block_size=4).select("members.node"))
+    met = {pair for block in blocks for pair in combinations(block["node"], 2)}
+    sets = enumerate(set(shingles_of(text, 5)) for text in texts)
+    linked = {(left, right) for (left, a), (right, b) in combinations(sets, 2) if 5 * len(a & b) >= 4 * len(a | b)}
+    assert len(linked) > 15 and linked <= met and len(met) < 3 * len(texts)
+
+
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.999), (0.5, 0.99), (0.95, 0.9999)])
 def test_bands_reach_the_recall(threshold, recall):
     bands, rows = tune_bands(threshold, recall)

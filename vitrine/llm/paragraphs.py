@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.matrices import to_vectors
 from vitrine.llm.components import LINKS, block_of, connected_components, spanning_links
 from vitrine.llm.corpus import KEY, SPAN, stored
+from vitrine.llm.prefix_filter import unsettled_blocks
 from vitrine.llm.texts import Texts, offsets_of, ranges, run_starts, scramble, text_slices, whole_groups, window_hashes
 from vitrine.operators.skew import fan_out, lookup
 from vitrine.runtime import counted, measured
@@ -137,7 +138,7 @@ class ParagraphSearch:
         """The components that verifying every colliding pair would give.
 
         A bucket is verified in blocks that each also hold its leader, which connects a crowd of near copies in linear
-        time. Members of a split bucket that are left outside its main component are then compared with all of it.
+        time. Where that leaves a split bucket with several components, ``prefix_filter`` finds all further links.
         """
         block = block_of("bucket", "node", F.col("bucket_load"), self.block_size).alias("block")
         listed = F.array_union(F.array("leader"), F.sort_array(F.collect_list("node")))
@@ -150,18 +151,14 @@ class ParagraphSearch:
 
         crowd = self.members.where(F.col("bucket_load") > self.block_size).join(components, "node", "left")
         crowd = crowd.withColumn("component", F.coalesce("component", "node"))
-        shares = crowd.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-        mains = shares.groupBy("bucket").agg(F.max(F.struct("load", "component")).alias("main"))
-        stray_load = F.col("bucket_load") - F.col("main.load")
-        crowd, unsettled = counted(lookup(crowd, mains, ["bucket"]).where(stray_load > 0))
+        mixed = crowd.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
+        crowd = lookup(crowd, mixed.where("is_mixed"), ["bucket"], "left_semi")
+        crowd = crowd.select(F.col("leader").alias("group"), "node", "component", "load").distinct()
+        crowd, unsettled = counted(lookup(crowd, texts, ["node"]))
         if not unsettled:
             return components
-        members = F.sort_array(F.collect_list(F.struct("node", "component")))
-        strays = crowd.where(F.col("component") != F.col("main.component"))
-        strays = strays.groupBy("bucket", block_of("bucket", "node", stray_load, self.block_size))
-        blocks = crowd.groupBy("bucket", block).agg(members.alias("others"))
-        tiles = lookup(blocks, strays.agg(members.alias("strays")), ["bucket"])
-        links = self._verified(tiles.select(F.array_union("others", "strays").alias("members")).distinct(), texts)
+        crowd = crowd.coalesce(1 + unsettled // BLOCK_SIZE)
+        links = self._verified(unsettled_blocks(crowd, self.shingle_words, self.threshold, self.block_size), texts)
         return connected_components(links.union(components))
 
     def _verified(self, blocks: DataFrame, texts: DataFrame) -> DataFrame:

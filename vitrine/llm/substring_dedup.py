@@ -82,7 +82,7 @@ def remove_repeated_passages(
     row go if the same words start earlier. Case from A to Z and the amount of white space make no difference.
 
     Every row is returned, even if nothing is left of it. Null, empty and short texts are unchanged. Rows equal in id
-    and text are one document and get the same result. ``block_size`` bounds a task's work and changes no result.
+    and text are one document and get the same result. ``block_size`` bounds a task's work and loses no link.
     """
     corpus = keyed(docs).withColumn("has_text", F.isnotnull("row.text"))
     paragraphs = ParagraphSearch(corpus, min_words, shingle_words, threshold, recall, block_size)
