@@ -43,7 +43,7 @@ def _templates(paragraphs: DataFrame, shingle_words: int) -> DataFrame:
 
     counts = paragraphs.mapInArrow(count, "group bigint, shingle bigint, count_all bigint")
     counts = counts.groupBy("group", "shingle").agg(F.sum("count_all").alias("holders"))
-    counts = lookup(counts, paragraphs.groupBy("group").count(), ["group"])
+    counts = lookup(counts, paragraphs.groupBy("group").count(), ["group"], "left")
     common = counts.where(F.col("holders") >= TEMPLATE_SHARE * F.col("count"))
     return common.groupBy("group").agg(F.collect_list("shingle").alias("template"))
 

@@ -101,7 +101,8 @@ def hamming_links(
             near = (np.bitwise_count((own ^ matches).view(np.uint64)) <= max_distance) & (own != matches)
             yield spanning_links(own[near], matches[near])
 
-    return lookup(probes, table, ["bucket"]).select("fingerprint", "matches").mapInArrow(verify, LINKS)
+    # Spark's size estimates ignore the expansion into balls, so it is told not to broadcast either side.
+    return lookup(probes, table.hint("merge"), ["bucket"]).select("fingerprint", "matches").mapInArrow(verify, LINKS)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

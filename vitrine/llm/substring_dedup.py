@@ -61,7 +61,8 @@ class PassageSearch:
         copies = lookup(self.pieces, self.distinct.select(*CONTENT, place.alias("first")), CONTENT)
         passages = texts.mapInArrow(expand, _PASSAGES)
         firsts = passages.groupBy("tag", "passage").agg(F.min(place).alias("first"))
-        matched = lookup(passages, firsts, ["tag", "passage"])
+        # Passages far outweigh the stored texts that Spark estimates them by, so they must not be broadcast.
+        matched = lookup(passages, firsts.hint("merge"), ["tag", "passage"])
         both = copies.select(*SPAN, "first").union(matched.select(*SPAN, "first"))
         return both.where(place != F.col("first")).select(*SPAN)
 

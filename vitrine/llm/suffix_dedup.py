@@ -137,7 +137,7 @@ def _repeats_by_counting(pieces: DataFrame, length: int) -> DataFrame:
     places = F.sequence(F.lit(1), F.length("text") - length + 1)
     hashes = F.transform(places, lambda place: F.xxhash64(F.substring("text", place, length)))
     strings = pieces.select(*CONTENT, "copies", F.posexplode(hashes).alias("first", "string"))
-    totals = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("total"))
+    totals = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("total")).hint("merge")
     repeated = lookup(strings, totals.where(F.col("total") > 1), ["anchor", "string"], "left_semi")
     starts = repeated.groupBy(*CONTENT).agg(F.sort_array(F.collect_list("first")).alias("starts"))
     opening = F.array_except("starts", F.transform("starts", lambda start: start + 1))
