@@ -19,6 +19,9 @@ from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import SCHEMAS
 from vitrine.streaming.runner import start
 
+# Slot counts are stored in buckets of this many windows' length, so a batch mostly reads one of them.
+PERIODS_PER_BUCKET = 4
+
 
 def first_deliveries(stream: DataFrame, resend_horizon: str | None = None) -> DataFrame:
     """Drop the copies of an interaction.
@@ -87,9 +90,8 @@ class TrendBoard:
     ):
         self._output, self._resend_horizon = output, resend_horizon
         self._period, self._slide, self._k = period, slide, k
-        self._slots = output.table(
-            "slot_counts", keys=["slot_start", "asset_id"], bucket_by="slot_start", bucket_span=period
-        )
+        buckets = {"bucket_by": "slot_start", "bucket_span": PERIODS_PER_BUCKET * period}
+        self._slots = output.table("slot_counts", keys=["slot_start", "asset_id"], **buckets)
         self._lists = output.table("top_assets", keys=["window_start"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

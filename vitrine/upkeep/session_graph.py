@@ -48,7 +48,8 @@ class SessionGraph:
     the state is additive: sessions per asset, shared short sessions per pair, and the members of long sessions,
     whose pairs are never listed. The rare assets of one huge session, which are all linked to each other, are stored
     among the edges as one row each rather than one per pair. Pairs are stored under both ends, so that a batch
-    reads only the buckets of its own sessions and assets.
+    reads only the buckets of its own sessions and assets. Once there are long sessions, it also reads their members,
+    the counts per asset and the rows of the crowd.
     """
 
     def __init__(self, output: OutputFolder, min_weight: float = MIN_WEIGHT, short_session: int = SHORT_SESSION):
