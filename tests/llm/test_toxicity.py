@@ -73,6 +73,16 @@ def test_the_classifier_learns_terms_that_no_voter_lists(spark):
     assert at_the_end > 0.5 > clean and null == empty < 0.5
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
+    filler = prose("filler", 30).split()
+    rows = [(at, f"{prose(at, 20)} {filler[at % 30]} {'grumbo snarfle' * (at % 7 == 0)}") for at in range(400)]
+    rows += [(at, " ".join([*filler, "grumbo"])) for at in range(400, 700)]
+    labels = frame(spark, [(at, None, int("grumbo" in text)) for at, text in rows], LABELS)
+    model = fit_toxicity(corpus(spark, rows), labels)
+    learned = {*model.terms, *(term for voter in model.voters for term in voter.terms)}
+    assert "snarfle" in learned and not learned & set(filler)
+
+
 def test_held_out_labels_change_nothing(spark, tmp_path):
     docs = corpus(spark, [(at, f"{prose(at, 20)} {'grumbo snarfle' * (at % 7 == 0)}") for at in range(400)])
     models = []

@@ -21,13 +21,16 @@ from vitrine.functions.draws import DEFAULT_SEED, random_fraction
 from vitrine.functions.matrices import to_lists
 from vitrine.llm.corpus import stored, text_function
 from vitrine.llm.label_model import LabelModel, sigmoid
+from vitrine.llm.sketches import bottom_k_sketch
 from vitrine.llm.texts import owners, text_slices
 from vitrine.llm.voters import SEED_VOTERS, STEM_LENGTHS, Terms, Voter, cast_votes
+from vitrine.operators.ranking import top_k
 from vitrine.operators.skew import lookup
-from vitrine.runtime import measured
+from vitrine.runtime import counted, measured
 
-# The most documents that lexicons are mined from, and that the classifier is trained on.
+# The most documents that lexicons are mined from, and that the classifier is trained on; and the most copies of one.
 MAX_EXAMPLES = 100_000
+EXAMPLES_PER_FAMILY = 2
 # The most terms in the mined lexicons, and in the classifier.
 MAX_TERMS = 8192
 # A term's log-likelihood ratio against the base rate must reach this, and twice this to count as sure.
@@ -73,9 +76,14 @@ class ToxicityModel:
 
 
 class _Examples:
-    """At most ``limit`` documents, drawn at random from those with a (doc_id, target) between 0 and 1."""
+    """At most ``limit`` documents, drawn at random from those with a (doc_id, family, target) between 0 and 1.
 
-    def __init__(self, texts: DataFrame, targets: DataFrame, count: int, limit: int, seed: int):
+    A family of copies gives only a few. Otherwise every word of a much copied toxic text would look toxic.
+    """
+
+    def __init__(self, texts: DataFrame, targets: DataFrame, limit: int, seed: int):
+        firsts = top_k(targets.dropna(subset=["doc_id"]), ["family"], ["doc_id", "target"], EXAMPLES_PER_FAMILY)
+        targets, count = counted(firsts.select("doc_id", "target"))
         draw = random_fraction(seed, "examples", "doc_id")
         # The filter leaves little more than the limit, so that few rows reach the task that applies it.
         sample = targets.where(draw < (1.1 * limit + 100) / max(count, 1)).orderBy(draw, "target").limit(limit)
@@ -173,16 +181,20 @@ def fit_toxicity(
     if labels is None:
         labels = texts.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("target"))
-    known, found = measured(known, count=F.count("*"))
-    if found["count"]:
-        mined = _mined_voters(_Examples(texts, known, found["count"], max_examples, seed).telling_terms())
+    # Copies, and most near copies, share the smallest hash of their shingles.
+    family = F.get(bottom_k_sketch("text", k=1), 0).alias("family")
+    known, known_count = counted(known)
+    if known_count:
+        labelled = texts.select("doc_id", family).join(known, "doc_id")
+        mined = _mined_voters(_Examples(texts, labelled, max_examples, seed).telling_terms())
         voters = [*voters, *(voter for voter in mined if voter.terms)]
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, mined ones included, not {len(voters)}")
 
     bits = 1 << np.arange(len(voters))
     vote = text_function(lambda column: pa.array(cast_votes(column, voters) @ bits), "bigint", _SLICE_BYTES)
-    votes = stored(lookup(texts.select("doc_id", vote("text").alias("pattern")), known, ["doc_id"], "left"), "votes")
+    votes = texts.select("doc_id", family, vote("text").alias("pattern"))
+    votes = stored(lookup(votes, known, ["doc_id"], "left"), "votes")
     tally = votes.groupBy("pattern", "target").count().orderBy("pattern", "target").toArrow()
     patterns, targets, counts = (column.to_numpy() for column in tally.columns)
     says_toxic = np.array([voter.says_toxic for voter in voters])
@@ -192,8 +204,8 @@ def fit_toxicity(
         # Multiples of a power of two add up exactly in any order, so reruns give the same model.
         return pa.array(np.rint(1024 * label_model.posterior(_unpacked(column.to_numpy(), len(bits)))) / 1024)
 
-    posteriors = votes.select("doc_id", F.coalesce("target", F.arrow_udf(infer, "double")("pattern")).alias("target"))
-    examples = _Examples(texts, posteriors.where(F.isnotnull("doc_id")), int(counts.sum()), max_examples, seed)
+    posteriors = votes.withColumn("target", F.coalesce("target", F.arrow_udf(infer, "double")("pattern")))
+    examples = _Examples(texts, posteriors, max_examples, seed)
     terms = examples.telling_terms()["term"].combine_chunks()
     weights, length_weight, intercept = _fit_logistic(examples.described_by(terms), len(terms))
     used = np.flatnonzero(weights)
