@@ -70,7 +70,8 @@ def _blocks(members: DataFrame, block_size: int) -> DataFrame:
     sides = ["bucket", "is_host", "is_main"]
     mixed = mixed.withColumn("is_main", F.col("component") == F.col("main.component"))
     sized = lookup(mixed, mixed.groupBy(*sides).agg(F.sum("load").alias("total")), sides)
-    blocks = sized.groupBy(*sides, block_of("bucket", "node", F.col("total"), block_size).alias("block"))
+    dealt = sized.withColumn("block", block_of("bucket", "node", F.col("total"), block_size))
+    blocks = dealt.repartition("bucket", "block").groupBy(*sides, "block")
     return materialize(blocks.agg(F.sort_array(F.collect_list(F.struct("node", "component"))).alias("members")))
 
 

@@ -89,7 +89,8 @@ def hamming_links(
 
     entries = around.where(F.col("flip") == 0).select("bucket", "fingerprint")
     sized = lookup(entries, entries.groupBy("bucket").count(), ["bucket"])
-    blocks = sized.groupBy("bucket", block_of("bucket", "fingerprint", F.col("count"), block_size))
+    dealt = sized.withColumn("block", block_of("bucket", "fingerprint", F.col("count"), block_size))
+    blocks = dealt.repartition("bucket", "block").groupBy("bucket", "block")
     table = blocks.agg(F.collect_list("fingerprint").alias("matches")).select("bucket", "matches")
     # Nearness is mutual, so the fingerprint with the larger segment does the looking up.
     probes = around.where(F.col("bucket") <= segment).select("bucket", "fingerprint")
