@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.draws import DEFAULT_SEED, random_key
@@ -19,6 +19,9 @@ from vitrine.runtime import counted, materialize, measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# Draws have 63 bits, and those above this many divide each source into 256 bins.
+_BITS_WITHIN_BIN = 55
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -30,6 +33,26 @@ def _source_key() -> Column:
     return F.struct("source").alias("key")
 
 
+def _draw(seed: int) -> Column:
+    return F.shiftrightunsigned(random_key(seed, "mix", "doc_id"), 1).alias("draw")
+
+
+def _last_draws(rows: DataFrame, rests: DataFrame) -> DataFrame:
+    """Per source, the ``last`` draw up to which its (key, draw, size) rows come closest to filling its ``rest``.
+
+    Sums per bin of draws show in which bin the rest runs out, so only the rows of that bin are sorted.
+    """
+    size, so_far, rest = F.col("size"), F.col("so_far"), F.col("rest")
+    rows = rows.withColumn("bin", F.shiftright("draw", _BITS_WITHIN_BIN))
+    bins = rows.groupBy("key", "bin").agg(F.sum(size).alias("size")).join(rests, "key")
+    bins = bins.withColumn("rest", rest - (F.sum(size).over(Window.partitionBy("key").orderBy("bin")) - size))
+    final = materialize(bins.where((rest > 0) & (rest <= size)).select("key", "bin", "rest"))
+    inside = lookup(rows, final, ["key", "bin"]).groupBy("key", "rest", "draw").agg(F.sum(size).alias("size"))
+    fitting = running_total(inside, ["key"], ["draw"], size, "so_far").where(so_far - size / 2 < rest)
+    before_bin = final.select("key", F.shiftleft("bin", _BITS_WITHIN_BIN) - 1)
+    return fitting.select("key", "draw").union(before_bin).groupBy("key").agg(F.max("draw").alias("last"))
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     """A mapping names the sources, and those it omits weigh 0. A sequence is dealt to them in order, null last."""
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
@@ -88,19 +111,12 @@ class Mix:
         sources = materialize(sources.withColumn("epochs", epochs))
 
         rests = sources.select("key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest"))
-        drawn = sizes.groupBy(_source_key(), cls._draw(seed)).agg(F.sum("size").alias("size"))
-        drawn = lookup(drawn, rests.where(F.col("rest") > 0), ["key"])
-        summed = running_total(drawn, ["key"], ["draw"], F.col("size"), "so_far")
-        fitting = summed.where(F.col("so_far") - F.col("size") / 2 < F.col("rest"))
-        sources, count = counted(sources.join(fitting.groupBy("key").agg(F.max("draw").alias("last")), "key", "left"))
+        lasts = _last_draws(sizes.select(_source_key(), _draw(seed), "size"), rests)
+        sources, count = counted(sources.join(lasts, "key", "left"))
         return cls(sizes, F.broadcast(sources) if count <= BROADCAST_KEYS else sources, seed)
 
-    @staticmethod
-    def _draw(seed: int) -> Column:
-        return random_key(seed, "mix", "doc_id").alias("draw")
-
     def _with_copies(self, docs: DataFrame) -> DataFrame:
-        rows = docs.select(_source_key(), self._draw(self.seed), F.struct("*").alias("row"))
+        rows = docs.select(_source_key(), _draw(self.seed), F.struct("*").alias("row"))
         once_more = F.when(F.col("draw") <= F.col("last"), 1).otherwise(0)
         return lookup(rows, self.sources, ["key"]).withColumn("copies", F.col("epochs") + once_more)
 
