@@ -29,7 +29,7 @@ from vitrine.runtime import Shared
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Words repeat more often, and so are merged less often, the more text is encoded together.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 1 << 20
 # A word takes one step per merge, so those with more characters than this are merged through a heap instead.
 LONG_WORD = 128
 
