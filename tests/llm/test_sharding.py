@@ -55,3 +55,15 @@ def test_sample_report(spark, odd_dir):
     texts = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in sample_rows(odd_dir)]
     expected = [(doc_id, len(data) + 1, zlib.crc32(data), "rows", None) for doc_id, data in texts]
     assert_rows(report.drop("shard", "slot"), expected)
+
+
+def test_repeated_rows_are_scattered_independently(spark, monkeypatch):
+    monkeypatch.setattr("vitrine.operators.skew.LARGE_GROUP", 100)
+    rows = [(at, f"text {at}") for at in range(800)] * 2 + [(None, "the same")] * 800 + [(800, None)]
+    found = records(shuffle_into_shards(corpus(spark, rows), 8, bucket_bytes=4000))
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+    places = [(shard, slot) for shard in range(8) for slot in range(300 + (shard == 7))]
+    assert sorted((row["shard"], row["slot"]) for row in found) == places
+    together = Counter((row["doc_id"], row["shard"]) for row in found)
+    assert all(60 < together[None, shard] < 140 for shard in range(8))
+    assert 60 < list(together.values()).count(2) < 140

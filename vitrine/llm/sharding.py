@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.draws import DEFAULT_SEED, random_key
 from vitrine.llm.corpus import unkeyed
 from vitrine.llm.texts import scramble
-from vitrine.operators.skew import running_total
+from vitrine.operators.skew import expand, key_set, lookup, number_rows, running_total
 from vitrine.runtime import measured
 from vitrine.sources import files
 
@@ -35,22 +35,41 @@ def fisher_yates(count: int, seed: str) -> list[int]:
     return order
 
 
+def _repeats_apart(rows: DataFrame, draws: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Draw again, by their number among their equals, for the (draw, row) rows whose draw has several ``copies``.
+
+    Returns all rows, and all their draws alone. Only the repeated rows are sorted to number them.
+    """
+    copies, redrawn = F.col("copies"), random_key(seed, "repeat", "draw", "copy").alias("draw")
+    repeated = key_set(draws.where(copies > 1), "draw")
+    repeats = lookup(rows, repeated, ["draw"], "left_semi").withColumn("tie", F.xxhash64(F.col("row").cast("string")))
+    repeats = number_rows(repeats, ["draw"], ["tie"], "copy").select(redrawn, "row")
+    repeat_draws = expand(draws.where(copies > 1), ["draw"], copies, "copy").select(redrawn)
+    singles = lookup(rows, repeated, ["draw"], "left_anti")
+    return singles.union(repeats), draws.where(copies == 1).select("draw").union(repeat_draws)
+
+
 def shuffle_into_shards(
     docs: DataFrame, shards: int, seed: int = DEFAULT_SEED, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both from 0. Shards differ by at most one row.
 
-    The order depends on the ids, texts and parameters, not on how the input is stored. Every row gets a slot of its
-    own, whether it repeats another or holds nulls. Copies of a text under different ids are scattered like any rows.
+    The order depends on the rows and parameters, not on how the input is stored. Every row gets a slot of its own,
+    whether it holds nulls or repeats another. Repeats, such as a mix's epochs, are scattered independently of each
+    other, so no number of them can overfill a bucket.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
     draw = random_key(seed, "scatter", "doc_id", "text").alias("draw")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-    draws, totals = measured(docs.select(draw, size.alias("size")), count=F.count("*"), bytes=F.sum("size"))
+    draws = docs.groupBy(draw).agg(F.count("*").alias("copies"), F.sum(size).alias("size"))
+    draws, totals = measured(draws, distinct=F.count("*"), count=F.sum("copies"), bytes=F.sum("size"))
+    drawn, row_count = docs.select(draw, F.struct("*").alias("row")), totals["count"] or 0
+    if totals["distinct"] < row_count:
+        drawn, draws = _repeats_apart(drawn, draws, seed)
     bucket = F.pmod("draw", F.lit(1 + (totals["bytes"] or 0) // bucket_bytes)).alias("bucket")
     ends = running_total(draws.groupBy(bucket).count(), [], ["bucket"], F.col("count"), "end")
-    shard_starts = np.array([totals["count"] * shard // shards for shard in range(shards)])
+    shard_starts = np.array([row_count * shard // shards for shard in range(shards)])
 
     def shuffle(rows: pa.Table, place: pa.Table) -> pa.Table:
         (facts,) = place.to_pylist()
@@ -60,7 +79,7 @@ def shuffle_into_shards(
         slot = positions - shard_starts[shard]
         return pa.table({"row": rows["row"].take(order), "shard": shard.astype(np.int32), "slot": slot})
 
-    scattered = docs.select(draw, F.struct("*").alias("row")).select("draw", "row", bucket)
+    scattered = drawn.select("draw", "row", bucket)
     schema = scattered.select("row").schema.add("shard", "integer").add("slot", "long")
     shuffled = scattered.groupBy("bucket").cogroup(ends.groupBy("bucket")).applyInArrow(shuffle, schema)
     return unkeyed(shuffled, shard=F.col("shard"), slot=F.col("slot"))
