@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.texts import SLICE_BYTES, byte_sizes, slices
+from vitrine.operators.skew import lookup
 from vitrine.runtime import configure, new_shared_folder
 from vitrine.sources.tables import table_path
 
@@ -88,28 +89,39 @@ def unkeyed(corpus: DataFrame, **columns: Column) -> DataFrame:
 
 
 def excerpts(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add to each ``SPAN`` row its bytes as ``text``. A document is moved once, however many ranges it has."""
+    """Add to each ``SPAN`` row its bytes as ``text``, once, however often the corpus repeats that document's row.
+
+    A document is moved once, however many ranges it has.
+    """
     details = [name for name in wanted.columns if name not in KEY]
     lists = wanted.groupBy(*KEY).agg(F.collect_list(F.struct(*details)).alias("ranges"))
     parts = _slices(F.col("ranges.start"), F.col("ranges.end"))
     filled = F.zip_with("ranges", parts, lambda span, part: span.withField("text", part))
-    return corpus.select(*KEY, "text").join(lists, KEY).select(*KEY, F.inline(filled))
+    found = lookup(corpus.select(*KEY, "text"), lists, KEY).select(*KEY, filled.alias("ranges"))
+    return found.dropDuplicates(KEY).select(*KEY, F.inline("ranges"))
 
 
 def without_spans(corpus: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``removed``, the maximal runs of bytes that the ``SPAN`` rows cover, and the ``kept`` bytes around them."""
-    order = Window.partitionBy(*KEY).orderBy("start", "end")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-    numbered = opened.withColumn("run", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = numbered.groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    lists = runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-
     gap_starts = F.array_prepend("removed.end", F.lit(0))
     gap_ends = F.array_append("removed.start", F.length("text"))
     gaps = _slices(gap_starts, gap_ends).cast("array<string>")
     kept = F.coalesce(F.array_join(gaps, "").cast("binary"), "text")
-    return corpus.join(lists, KEY, "left").withColumns({"kept": kept, "removed": F.coalesce("removed", F.array())})
+    marked = lookup(corpus, _runs(spans), KEY, "left")
+    return marked.withColumns({"kept": kept, "removed": F.coalesce("removed", F.array())})
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """Each document's spans merged into ``removed``. Equal spans, as repeated rows give, fall away before the shuffle.
+
+    With starts and ends each sorted on their own, there is a gap wherever a start lies beyond the end before it.
+    """
+    sets = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    bounds = sets.select(*KEY, F.sort_array("spans.start").alias("starts"), F.sort_array("spans.end").alias("ends"))
+    opening = F.filter("starts", lambda start, at: F.coalesce(start > F.get("ends", at - 1), F.lit(True)))
+    closing = F.filter("ends", lambda end, at: F.coalesce(F.get("starts", at + 1) > end, F.lit(True)))
+    runs = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    return bounds.select(*KEY, runs.alias("removed"))
 
 
 def _slices(starts: Column, ends: Column) -> Column:
