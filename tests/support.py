@@ -140,5 +140,18 @@ def reordered_copy(data_dir: str, folder: Path, **replaced: pa.Table) -> str:
     return str(folder)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes of shuffle files an action writes."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def uuid_of(number: int) -> str:
     return f"{number:08x}-0000-4000-8000-00000000abcd"

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, ranked_lists, records, reordered_copy, run_sql, tuples
+from tests.support import assert_rows, frame, ranked_lists, records, reordered_copy, run_sql, shuffled_bytes, tuples
 from vitrine.operators.cells import assign_cells
 from vitrine.operators.search import SearchLimits, nearest
 from vitrine.plans import session_lists_sql, similar_assets_sql, user_lists_sql
@@ -57,6 +57,18 @@ def test_approximate_search_reaches_its_recall(spark, layout):
     assert 0.9 <= len(exact & {(query, item) for query, _, item, _ in tuples(found)}) / len(exact) < 1
 
 
+@pytest.mark.parametrize("recall", [None, 0.9], ids=["exact", "approximate"])
+def test_vectors_are_not_shuffled_once_per_shard(spark, monkeypatch, recall):
+    monkeypatch.setattr("vitrine.operators.tiles.PACK_BYTES", 50_000)
+    items, queries = np.random.default_rng(5).normal(size=(2, 400, 512))
+    sides, found = (vectors(spark, "query", queries), vectors(spark, "item", items)), []
+    limits = SearchLimits(broadcast_items=0, shard_items=40, shard_queries=200)
+    written = shuffled_bytes(spark, lambda: found.extend(tuples(nearest(*sides, 3, recall=recall, limits=limits))))
+    exact = {(query, item) for query, _, item, _ in best_by_brute_force(queries @ items.T, 3)}
+    assert len(exact & {(query, item) for query, _, item, _ in found}) >= (recall or 1) * len(exact)
+    assert written < 4 * (items.nbytes + queries.nbytes)
+
+
 def test_a_crowd_of_copies_is_not_compared_with_itself(spark):
     copies = spark.range(120_000).withColumn("vector", F.array(F.lit(1.0), F.lit(0.0)))
     themselves = copies.select("id", "id").toDF("query", "item")
