@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, records, tuples
+from tests.support import assert_rows, frame, records, shuffled_bytes, tuples
 from vitrine.functions.matrices import positions, to_vectors
 from vitrine.models.graph import GraphNetwork, GraphRecommender
 from vitrine.models.saved import IncompleteModelError
@@ -114,3 +114,10 @@ def test_probabilities_are_a_softmax_over_the_whole_catalogue(spark, k):
     sides = {"query": queries.tolist(), "item": items.tolist()}
     sides = [frame(spark, enumerate(rows), f"{name} int, vector array<double>") for name, rows in sides.items()]
     assert_rows(most_probable(*sides, k, SearchLimits(shard_items=90, shard_queries=6)), expected)
+
+
+def test_softmax_tiles_do_not_shuffle_copies_of_the_vectors(spark):
+    sides = zip(["query", "item"], np.random.default_rng(5).normal(size=(2, 200, 1024)).tolist())
+    sides = [frame(spark, enumerate(rows), f"{name} int, vector array<double>") for name, rows in sides]
+    limits, vector_bytes = SearchLimits(shard_items=34, shard_queries=50), 2 * 200 * 1024 * 8
+    assert shuffled_bytes(spark, lambda: tuples(most_probable(*sides, 3, limits))) < 2 * vector_bytes
