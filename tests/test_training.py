@@ -121,3 +121,24 @@ def test_softmax_tiles_do_not_shuffle_copies_of_the_vectors(spark):
     sides = [frame(spark, enumerate(rows), f"{name} int, vector array<double>") for name, rows in sides]
     limits, vector_bytes = SearchLimits(shard_items=34, shard_queries=50), 2 * 200 * 1024 * 8
     assert shuffled_bytes(spark, lambda: tuples(most_probable(*sides, 3, limits))) < 2 * vector_bytes
+
+
+def test_a_task_is_sent_each_item_once_and_a_shard_holds_what_it_reaches(spark):
+    network = GraphNetwork(width=4)
+    recommender = graph_recommender(spark, network, Schedule(passes=1, local_epochs=1, shard_examples=25))
+    examples = spark.range(600).select(F.col("id") % 50, F.col("id") * 7, F.lit(1.0))
+    frames_for, shards = recommender.sharded(examples.toDF("query_id", "item_id", "weight"))
+    model = Model(network, network.initial_weights(np.random.default_rng(6)))
+    frames, links = frames_for(model, 0), recommender._neighbors
+    reached = frames["examples"].select("shard", "item_id").union(frames["negatives"].select("shard", "negative_id"))
+    for _ in range(network.layers):
+        reached = reached.union(reached.join(links, "item_id").select("shard", "neighbor_id")).distinct()
+    firsts = frames["examples"].groupBy("shard").agg(F.min("example"))
+    expected = tuples(firsts.join(reached, "shard").drop("shard"))
+
+    def held(shard):
+        ids, first = shard.frames["items"]["item_id"], shard.frames["examples"]["example"].to_numpy().min()
+        return pa.table({"first": np.full(len(ids), first), "item_id": ids})
+
+    assert_rows(model.apply(frames, shards, held, "first bigint, item_id bigint"), expected)
+    assert frames["items"].groupBy("item_id").count().agg(F.max("count")).first()[0] <= 8 < shards
