@@ -142,3 +142,29 @@ def test_a_task_is_sent_each_item_once_and_a_shard_holds_what_it_reaches(spark):
 
     assert_rows(model.apply(frames, shards, held, "first bigint, item_id bigint"), expected)
     assert frames["items"].groupBy("item_id").count().agg(F.max("count")).first()[0] <= 8 < shards
+
+
+def test_a_task_returns_one_weighted_mean_of_its_copies_of_a_row():
+    def shard(item: int, weight: float) -> pa.Table:
+        frames = {
+            "examples": [{"example": 0, "query_id": 0, "item_id": item, "weight": weight}],
+            "negatives": [{"example": 0, "draw": 0, "negative_id": 0}],
+            "items": [{"item_id": 0}, {"item_id": item}],
+            "users": [{"user_id": 0}],
+        }
+        parts = [pa.table({"shard": [0] * len(rows), name: rows}) for name, rows in frames.items()]
+        return pa.concat_tables(parts, promote_options="default")
+
+    def moved(*shards: pa.Table) -> list[dict]:
+        network = GraphNetwork(width=4, layers=0, negatives=1)
+        weights = network.initial_weights(np.random.default_rng(7))
+        results = train_shards(network, Schedule(dense_rate=0), 0, weights, iter(shards))
+        return [row for row in records(pa.concat_tables(results)) if row["feature"] == "item_id"]
+
+    shards = [shard(1, 1.0), shard(2, 5.0), shard(1, 2.0)]
+    together, apart = moved(*shards), [row for one in shards for row in moved(one)]
+    assert sorted(row["value"] for row in together) == ["0", "1", "2"]
+    for row in together:
+        weights, vectors = zip(*[(copy["weight"], copy["vector"]) for copy in apart if copy["value"] == row["value"]])
+        assert row["weight"] == pytest.approx(sum(weights))
+        assert row["vector"] == pytest.approx(np.average(vectors, 0, weights))
