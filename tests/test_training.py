@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, records, shuffled_bytes, tuples
 from vitrine.functions.matrices import positions, to_vectors
 from vitrine.models.graph import GraphNetwork, GraphRecommender
+from vitrine.models.rating import RatingNetwork, RatingPredictor
 from vitrine.models.saved import IncompleteModelError
 from vitrine.models.sequence import SequenceNetwork, SequenceRecommender, history_pieces
 from vitrine.models.training import Model, Schedule, train_shards
@@ -168,3 +169,13 @@ def test_a_task_returns_one_weighted_mean_of_its_copies_of_a_row():
         weights, vectors = zip(*[(copy["weight"], copy["vector"]) for copy in apart if copy["value"] == row["value"]])
         assert row["weight"] == pytest.approx(sum(weights))
         assert row["vector"] == pytest.approx(np.average(vectors, 0, weights))
+
+
+def test_predicting_ratings_sends_each_asset_once(spark):
+    rng, network = np.random.default_rng(8), RatingNetwork({"user_id": 2}, {"asset_id": 2}, 2048, 1, hidden=(4,))
+    features = rng.normal(size=(100, 2048)).astype(np.float32)
+    assets = frame(spark, enumerate(features.tolist()), "asset_id bigint, features array<float>")
+    predictor = RatingPredictor(network, Schedule(shard_examples=100), spark.range(40).toDF("user_id"), assets)
+    pairs = spark.range(4000).select(F.floor(F.col("id") / 100), F.col("id") % 100, F.array(F.lit(0.5)))
+    model, examples = Model(network, network.initial_weights(rng)), pairs.toDF("user_id", "asset_id", "features")
+    assert shuffled_bytes(spark, lambda: tuples(predictor.predict(model, examples))) < 4 * features.nbytes
