@@ -14,6 +14,7 @@ from tests.support import (
     records,
     reordered_copy,
     run_sql,
+    shuffled_bytes,
     tuples,
 )
 from vitrine.operators.sampling import sample_negatives
@@ -100,3 +101,23 @@ def test_pairs_are_consecutive_or_anchored_at_the_start(spark):
     walks = frame(spark, steps, "walk_id int, start_id string, step int, from_id string, to_id string")
     assert_rows(walk_pairs(walks), [(0, 1, "a", "b"), (0, 3, "b", "a")])
     assert_rows(walk_pairs(walks, from_start=True), [(0, 1, "a", "b"), (0, 2, "a", "b")])
+
+
+def test_short_and_long_histories_give_the_same_draws(spark, monkeypatch):
+    pairs = [(user, item) for user in range(1, 12) for item in range(user % 3, 60, user)] + [(0, 99), (3, 99)]
+    sides = frame(spark, pairs, "user_id int, item int"), frame(spark, zip(range(60)), "item int")
+    searched = tuples(sample_negatives(*sides, "item", 4))
+    assert len(searched) == 4 * len(pairs)
+    for longest in (0, 10):
+        monkeypatch.setattr("vitrine.operators.sampling.SHORT_HISTORY", longest)
+        assert_rows(sample_negatives(*sides, "item", 4), searched)
+
+
+def test_more_draws_shuffle_no_more(spark):
+    positives = spark.range(5000).selectExpr("id % 200 AS user_id", "id % 997 AS item")
+
+    def written(draws: int) -> int:
+        items = spark.range(997).toDF("item")
+        return shuffled_bytes(spark, lambda: sample_negatives(positives, items, "item", draws).toArrow())
+
+    assert written(18) < 1.5 * written(1)
