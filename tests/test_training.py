@@ -179,3 +179,14 @@ def test_predicting_ratings_sends_each_asset_once(spark):
     pairs = spark.range(4000).select(F.floor(F.col("id") / 100), F.col("id") % 100, F.array(F.lit(0.5)))
     model, examples = Model(network, network.initial_weights(rng)), pairs.toDF("user_id", "asset_id", "features")
     assert shuffled_bytes(spark, lambda: tuples(predictor.predict(model, examples))) < 4 * features.nbytes
+
+
+def test_frames_reach_their_shards_unchanged_and_without_runs_of_null_lists(spark, monkeypatch):
+    sent, kind = [], type(spark.range(0))
+    map_in_arrow = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda rows, *task: sent.append(rows) or map_in_arrow(rows, *task))
+    lists, schema = [(1, [0.5]), (2, []), (3, None)], "id int, values array<double>"
+    frames = {"plain": spark.range(500), "lists": frame(spark, lists, schema)}
+    frames = {name: rows.withColumn("shard", F.lit(0)) for name, rows in frames.items()}
+    assert_rows(Model(GraphNetwork(), {}).apply(frames, 8, lambda shard: shard.frames["lists"], schema), lists)
+    assert sent[0].where(F.col("lists.values").isNull()).count() == 1
