@@ -11,6 +11,7 @@ from tests.support import assert_rows, frame, tuples
 from vitrine.operators import skew
 from vitrine.operators.pooling import mean_vectors
 from vitrine.operators.ranking import most_popular_unseen, top_k
+from vitrine.operators.trends import nightly_counts
 from vitrine.runtime import materialize
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -95,3 +96,16 @@ def test_popular_lists_reach_past_long_histories(spark):
     users = frame(spark, [("most",), ("all",), ("odd",), ("new",)], "user_id string")
     lists = most_popular_unseen(users, popularity, frame(spark, seen, "user_id string, item int"), "item", 2)
     assert_rows(lists.drop("score"), [("most", 1, 2999), ("odd", 1, 0), ("odd", 2, 2), ("new", 1, 0), ("new", 2, 1)])
+
+
+def test_a_longer_log_is_counted_by_more_tasks_not_larger_ones(spark):
+    def largest_task(rows: int) -> int:
+        columns = ["id AS interaction_id", "id AS asset_id", "0L AS event_time", "timestamp_seconds(0) AS logged_at"]
+        counts = nightly_counts(spark.range(rows).selectExpr(*columns), [100 * 86_400])
+        sizes = [size for _, size in tuples(counts.groupBy(F.spark_partition_id()).agg(F.sum("interaction_count")))]
+        assert sum(sizes) == 100 * rows
+        return max(sizes)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("vitrine.operators.trends.NIGHTS_PER_TASK", 10_000, raising=False)
+        assert largest_task(4000) < 1.5 * largest_task(1000)

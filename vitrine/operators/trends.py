@@ -16,10 +16,12 @@ from vitrine.operators.interactions import interaction_counts
 from vitrine.operators.ranking import top_k
 from vitrine.operators.requests import MAX_PERIOD
 from vitrine.operators.skew import fan_out, lookup
-from vitrine.runtime import materialize
+from vitrine.runtime import materialize, shuffle_partitions
 
 # How many of the requested periods are ranked in full to prune the assets of the others.
 ANCHOR_PERIODS = 32
+# The most rows that the interactions of one task expand to over their nights.
+NIGHTS_PER_TASK = 1_000_000
 
 
 def most_used(counts: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
@@ -123,7 +125,11 @@ def nightly_counts(interactions: DataFrame, periods: Sequence[int]) -> DataFrame
     if any(period <= 0 or period % DAY for period in periods):
         raise ValueError(f"nightly periods must be whole days: {periods}")
     dates = {"event_date": date_of_seconds(F.col("event_time")), "log_date": utc_date("logged_at")}
-    daily = interaction_counts(interactions.withColumns(dates), "asset_id", *dates)
+    nights_at_most = interactions.count() * sum(periods) / DAY
+    tasks = max(shuffle_partitions(interactions.sparkSession), ceil(nights_at_most / NIGHTS_PER_TASK))
+    dated = interactions.withColumns(dates).repartition(tasks, "interaction_id")
+    # Assets are dealt out before their counts expand, so the nights are summed in place and are never shuffled.
+    daily = interaction_counts(dated, "asset_id", *dates).repartition(tasks, "asset_id")
     first_night = F.greatest(*dates)
     last_night = F.date_add("event_date", (F.col("period_seconds") / DAY).cast("int") - 1)
     counted = daily.withColumn("period_seconds", F.explode(F.lit(list(periods)))).where(first_night <= last_night)
