@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
@@ -21,3 +22,12 @@ def test_the_passes_of_a_loop_leave_no_shuffle_files(spark):
     assert shuffle_files(spark) <= before
     for rows in (stored, passes[-1]):
         assert_rows(rows, list(zip(range(3, 1003))))
+
+
+def test_wide_vectors_reach_python_in_small_batches(spark):
+    @F.arrow_udf("bigint")
+    def batch_bytes(vectors: pa.Array) -> pa.Array:
+        return pa.repeat(vectors.nbytes, len(vectors))
+
+    sizes = spark.range(0, 10_000, 1, 1).select(batch_bytes(F.array_repeat(F.col("id") / 2, 384)).alias("bytes"))
+    assert sizes.agg(F.max("bytes")).first()[0] < 10_000_000
