@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, records, shuffled_bytes, tuples
-from vitrine.functions.matrices import positions, to_vectors
+from vitrine.functions.matrices import compress_rows, decompress_rows, positions, to_vectors
+from vitrine.models import training
 from vitrine.models.graph import GraphNetwork, GraphRecommender
 from vitrine.models.rating import RatingNetwork, RatingPredictor
 from vitrine.models.saved import IncompleteModelError
@@ -190,3 +191,34 @@ def test_frames_reach_their_shards_unchanged_and_without_runs_of_null_lists(spar
     frames = {name: rows.withColumn("shard", F.lit(0)) for name, rows in frames.items()}
     assert_rows(Model(GraphNetwork(), {}).apply(frames, 8, lambda shard: shard.frames["lists"], schema), lists)
     assert sent[0].where(F.col("lists.values").isNull()).count() == 1
+
+
+@pytest.fixture
+def sent_frames(monkeypatch) -> list:
+    """The frames of every pass or application of a model."""
+    sent, run = [], training._run
+    monkeypatch.setattr(training, "_run", lambda model, frames, *rest: sent.append(frames) or run(model, frames, *rest))
+    return sent
+
+
+def sequence_model(spark, features: np.ndarray, schedule: Schedule) -> Model:
+    count, width = features.shape
+    rows = [(str(n), row) for n, row in enumerate(features.tolist())]
+    assets = frame(spark, rows, "asset_id string, features array<float>")
+    entries = [(str(n), str(n * step % count), 0, 1) for n in range(400) for step in (1, 7)]
+    entries = frame(spark, entries, "session_id string, asset_id string, slot int, share int")
+    examples = history_pieces(entries).withColumn("target_id", F.pmod(F.hash("session_id"), count).cast("string"))
+    return SequenceRecommender(SequenceNetwork(4, width, hidden=4), schedule, assets).fit(examples)
+
+
+def test_compressed_rows_come_back_bit_for_bit():
+    matrix = np.random.default_rng(9).normal(size=(5, 40)).astype(np.float32)
+    matrix[1, :4] = [-0.0, np.nan, np.inf, 1e-45]
+    assert decompress_rows(compress_rows(to_vectors(matrix)[1:]), 40).tobytes() == matrix[1:].tobytes()
+
+
+def test_missing_embeddings_take_no_room_on_the_way_to_shards(spark, sent_frames):
+    features = np.pad(np.random.default_rng(10).normal(size=(50, 64)), ((0, 0), (0, 960)))
+    sequence_model(spark, features, Schedule(passes=1))
+    sent = sent_frames[0]["assets"].toArrow()["features"]
+    assert sent.nbytes < len(sent) * 2 * 64 * 4
