@@ -222,3 +222,14 @@ def test_missing_embeddings_take_no_room_on_the_way_to_shards(spark, sent_frames
     sequence_model(spark, features, Schedule(passes=1))
     sent = sent_frames[0]["assets"].toArrow()["features"]
     assert sent.nbytes < len(sent) * 2 * 64 * 4
+
+
+def test_shards_share_assets_as_far_as_memory_allows_and_learn_the_same(spark, sent_frames, monkeypatch):
+    features, schedule = np.random.default_rng(11).normal(size=(100, 256)), Schedule(passes=2, shard_examples=10)
+    learned, copies = [], []
+    for limit in (10**9, 100_000, 0):
+        monkeypatch.setattr(training, "SHARED_BYTES", limit)
+        learned.append(sorted(tuples(sequence_model(spark, features, schedule).parameters)))
+        copies.append(sent_frames[-1]["assets"].count())
+    assert copies[0] <= training.MIN_TASKS * len(features) < copies[1] < copies[2]
+    assert learned[0] == learned[1] == learned[2]
