@@ -233,3 +233,17 @@ def test_shards_share_assets_as_far_as_memory_allows_and_learn_the_same(spark, s
         copies.append(sent_frames[-1]["assets"].count())
     assert copies[0] <= training.MIN_TASKS * len(features) < copies[1] < copies[2]
     assert learned[0] == learned[1] == learned[2]
+
+
+def test_rating_training_sends_an_asset_once_per_task_and_learns_the_same(spark, sent_frames, monkeypatch):
+    network = RatingNetwork({"user_id": 2}, {"asset_id": 2}, 16, 1, hidden=(4,))
+    features = np.random.default_rng(12).normal(size=(100, 16))
+    assets = frame(spark, enumerate(features.tolist()), "asset_id bigint, features array<float>")
+    users, schedule = spark.range(200).toDF("user_id"), Schedule(passes=2, shard_examples=100)
+    predictor = RatingPredictor(network, schedule, users, assets)
+    pairs = spark.range(4000).select(F.col("id") % 200, F.pmod(F.xxhash64("id"), 100), F.array(F.lit(0.5)), F.lit(0.8))
+    examples = pairs.toDF("user_id", "asset_id", "features", "label")
+    shared = sorted(tuples(predictor.fit(examples).parameters))
+    assert sent_frames[-1]["assets"].count() <= training.MIN_TASKS * len(features)
+    monkeypatch.setattr(training, "SHARED_BYTES", 0)
+    assert sorted(tuples(predictor.fit(examples).parameters)) == shared
