@@ -247,3 +247,21 @@ def test_rating_training_sends_an_asset_once_per_task_and_learns_the_same(spark,
     assert sent_frames[-1]["assets"].count() <= training.MIN_TASKS * len(features)
     monkeypatch.setattr(training, "SHARED_BYTES", 0)
     assert sorted(tuples(predictor.fit(examples).parameters)) == shared
+
+
+def test_negatives_reach_their_shards_whole_in_a_few_packs(spark, monkeypatch):
+    sent, kind = [], type(spark.range(0))
+    map_in_arrow = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda rows, *task: sent.append(rows) or map_in_arrow(rows, *task))
+    drawn = [(n % 20, n, draw, f"item {n * draw}") for n in range(2000) for draw in range(6)]
+    frames = {
+        "examples": frame(spark, [(n, n) for n in range(24)], "shard int, number int"),
+        "negatives": frame(spark, drawn, "shard int, example bigint, draw int, negative_id string"),
+    }
+
+    def received(shard):
+        rows = shard.frames["negatives"]
+        return rows.add_column(0, "shard", pa.repeat(shard.frames["examples"]["number"][0], len(rows)))
+
+    assert_rows(Model(GraphNetwork(), {}).apply(frames, 24, received, frames["negatives"].schema.toDDL()), drawn)
+    assert sent[-1].count() < len(drawn) / 5
