@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from vitrine.functions.matrices import distinct_rows
 from vitrine.models.graph import GraphNetwork
 from vitrine.models.rating import RatingNetwork
 from vitrine.models.sequence import SequenceNetwork
@@ -93,3 +94,10 @@ def test_gradients_match_finite_differences(case):
         assert np.abs(gradients[name]).max() > 0, name
         slope = (losses[0] - losses[1]) / (2 * STEP)
         assert slope == pytest.approx((gradients[name] * direction).sum(), rel=1e-4), name
+
+
+@pytest.mark.parametrize("shape", [(0,), (1,), (300,), (40, 3)])
+def test_distinct_rows_are_those_of_a_full_sort(shape):
+    rows = np.random.default_rng(1).integers(-1, 20, shape)
+    for found, expected in zip(distinct_rows(rows, 20), np.unique(rows, return_inverse=True)):
+        assert np.array_equal(found, expected)
