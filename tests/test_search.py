@@ -69,6 +69,20 @@ def test_vectors_are_not_shuffled_once_per_shard(spark, monkeypatch, recall):
     assert written < 4 * (items.nbytes + queries.nbytes)
 
 
+def test_many_shards_do_not_each_return_a_full_list(spark, monkeypatch):
+    rng, lists = np.random.default_rng(6), []
+    sides = vectors(spark, "query", rng.normal(size=(600, 32))), vectors(spark, "item", rng.normal(size=(1800, 32)))
+    limits = SearchLimits(broadcast_items=0, shard_items=75)
+
+    def search() -> None:
+        lists.append(tuples(nearest(*sides, 10, recall=0.97, limits=limits)))
+
+    written = shuffled_bytes(spark, search)
+    monkeypatch.setattr("vitrine.operators.search.UNSCOUTED_SHARDS", 24, raising=False)
+    assert written < 0.7 * shuffled_bytes(spark, search)
+    assert [row[:3] for row in lists[0]] == [row[:3] for row in lists[1]]
+
+
 def test_a_crowd_of_copies_is_not_compared_with_itself(spark):
     copies = spark.range(120_000).withColumn("vector", F.array(F.lit(1.0), F.lit(0.0)))
     themselves = copies.select("id", "id").toDF("query", "item")
