@@ -83,6 +83,18 @@ def test_many_shards_do_not_each_return_a_full_list(spark, monkeypatch):
     assert [row[:3] for row in lists[0]] == [row[:3] for row in lists[1]]
 
 
+def test_a_sharded_catalogue_shuffles_exclusions_no_more_than_a_broadcast_one(spark):
+    rng = np.random.default_rng(7)
+    sides = vectors(spark, "query", clustered(rng, 300)), vectors(spark, "item", clustered(rng, 600))
+    queries, items = (side.withColumn(side.columns[0], F.md5(side[0].cast("string"))) for side in sides)
+    seen = spark.range(60_000).selectExpr("md5(string(id % 300)) query", "md5(string(pmod(hash(id), 600))) item")
+
+    def written(limits: SearchLimits) -> int:
+        return shuffled_bytes(spark, lambda: nearest(queries, items, 3, seen.distinct(), limits=limits).toArrow())
+
+    assert written(SearchLimits(broadcast_items=0, shard_queries=40)) < 1.4 * written(SearchLimits())
+
+
 def test_a_crowd_of_copies_is_not_compared_with_itself(spark):
     copies = spark.range(120_000).withColumn("vector", F.array(F.lit(1.0), F.lit(0.0)))
     themselves = copies.select("id", "id").toDF("query", "item")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import shuffled_bytes, tuples, write_tables
-from vitrine.plans import session_lists
+from vitrine.plans import session_lists, user_lists
 
 
 @pytest.fixture(autouse=True)
@@ -32,3 +32,12 @@ def test_hybrid_lists_shuffle_only_the_vectors_of_context_assets(spark, tmp_path
     job, rows = session_lists.session_hybrid_recommendations, []
     assert shuffled_bytes(spark, lambda: rows.extend(tuples(job(spark, data)))) < 200 * 896
     assert len(rows) == 10
+
+
+def test_the_popular_fallback_shuffles_only_the_log_of_its_own_users(spark, tmp_path):
+    log = [{"interaction_id": name, "user_id": "known", "asset_id": name} for name in random_ids(100)] * 1000
+    users = [{"user_id": "known", "behavior_embedding": [1.0] * 256}, {"user_id": "new"}]
+    assets = [{"asset_id": "a", "structural_embedding": [1.0] * 64}]
+    data, rows = write_tables(tmp_path, assets=assets, user_profiles=users, interactions=log), []
+    assert shuffled_bytes(spark, lambda: rows.extend(tuples(user_lists.user_top_assets(spark, data)))) < len(log)
+    assert rows == [("known", 1, "a", 64.0, "model"), ("new", 1, "a", 0.0, "popular")]

@@ -15,7 +15,7 @@ from vitrine.operators.requests import as_lists
 from vitrine.operators.retrieval import asset_vectors, best_unseen_assets, score_pairs, user_vectors
 from vitrine.operators.search import DEFAULT_RECALL
 from vitrine.operators.sessions import PURCHASE
-from vitrine.operators.skew import lookup
+from vitrine.operators.skew import key_set, lookup
 from vitrine.operators.trends import latest_event_time, within_period
 from vitrine.runtime import in_parallel, job, measured
 from vitrine.sources.json_lists import list_entries, list_records
@@ -40,7 +40,7 @@ def user_top_assets(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame
     strangers = users.select("user_id").join(user_vectors(users), "user_id", "left_anti")
     uses = F.col("interaction_count").cast("double").alias("score")
     popularity = asset_summary(assets, interactions).select("asset_id", uses)
-    seen = user_asset_pairs(of_users(interactions, strangers))
+    seen = user_asset_pairs(of_users(interactions, key_set(strangers, "user_id")))
     personal, popular = in_parallel(
         spark,
         lambda: best_unseen_assets(users, assets, interactions, k),
