@@ -41,3 +41,13 @@ def test_the_popular_fallback_shuffles_only_the_log_of_its_own_users(spark, tmp_
     data, rows = write_tables(tmp_path, assets=assets, user_profiles=users, interactions=log), []
     assert shuffled_bytes(spark, lambda: rows.extend(tuples(user_lists.user_top_assets(spark, data)))) < len(log)
     assert rows == [("known", 1, "a", 64.0, "model"), ("new", 1, "a", 0.0, "popular")]
+
+
+def test_events_of_closed_sessions_are_not_shuffled(spark, tmp_path):
+    closed = [{"session_id": name, "duration_seconds": 5} for name in random_ids(5000)]
+    log = [event(session["session_id"], "b") for session in closed] + [event("s", "a")]
+    assets = [{"asset_id": name, "structural_embedding": [1.0] * 64} for name in "ab"]
+    data = write_tables(tmp_path, assets=assets, sessions=[*closed, {"session_id": "s"}], session_events=log)
+    job, rows = session_lists.session_model_scores, []
+    assert shuffled_bytes(spark, lambda: rows.extend(tuples(job(spark, data)))) < 10 * len(closed)
+    assert rows == [("s", 1, "b", 64.0)]
