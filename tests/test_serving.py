@@ -100,6 +100,13 @@ def test_a_minority_ballot_wins_its_seat(spark):
     assert_rows(elected.select("k", "ranked.asset_id"), [(2, ["A", "C"]), (9, ["A", "B", "C"])])
 
 
+def test_a_candidate_listed_twice_stands_once(spark):
+    given = [(1, "A", 50.0, 0.0), (1, "A", 50.0, 30.0), (1, "B", 0.0, 10.0), (1, "B", 0.0, 10.0)]
+    votes = frame(spark, given, "list int, asset_id string, x double, y double")
+    elected = allocated_score(votes, frame(spark, [(1, 4)], "list int, k int"), ["list"], ["x", "y"])
+    assert_rows(elected.select("ranked.asset_id", "ranked.score"), [(["A", "B"], [80.0, 10.0])])
+
+
 def test_fusion_equals_an_election_over_the_whole_catalogue(spark, odd_dir, requests, ballots):
     winners = {key: elect(ballots[key], asked["k"]) for key, asked in requests.items()}
     expected = [(key, seat, *winner) for key in winners for seat, winner in enumerate(winners[key], 1)]

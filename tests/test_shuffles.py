@@ -5,8 +5,10 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from tests.support import shuffled_bytes, tuples, write_tables
+from tests.support import frame, shuffled_bytes, tuples, write_tables
+from vitrine.operators.ballots import target_genres
 from vitrine.plans import session_lists, user_lists
+from vitrine.sources.tables import read_tables
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +53,13 @@ def test_events_of_closed_sessions_are_not_shuffled(spark, tmp_path):
     job, rows = session_lists.session_model_scores, []
     assert shuffled_bytes(spark, lambda: rows.extend(tuples(job(spark, data)))) < 10 * len(closed)
     assert rows == [("s", 1, "b", 64.0)]
+
+
+def test_favourite_genres_are_found_only_for_those_who_ask(spark, tmp_path):
+    log = [{"interaction_id": name, "user_id": name, "asset_id": "a"} for name in ["asker", *random_ids(5000)]]
+    data = write_tables(tmp_path, assets=[{"asset_id": "a", "genre": "desert"}], interactions=log)
+    requests = frame(spark, [("asker", None)], "user_id string, context_asset_id string")
+    tables, rows = read_tables(spark, data, "interactions", "assets"), []
+    written = shuffled_bytes(spark, lambda: rows.extend(tuples(target_genres(requests, *tables).select("genre"))))
+    assert written < 10 * len(log)
+    assert rows == [("desert",)]
