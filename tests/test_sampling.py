@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import (
@@ -17,7 +18,7 @@ from tests.support import (
     shuffled_bytes,
     tuples,
 )
-from vitrine.operators.sampling import sample_negatives
+from vitrine.operators.sampling import _unseen_slots, sample_negatives
 from vitrine.operators.walks import walk_pairs
 from vitrine.plans.movies import negative_samples, walk_neighbors, walk_training_pairs
 from vitrine.plans.movies_sql import MOVIE_TRAINING_SET_SQL
@@ -121,3 +122,9 @@ def test_more_draws_shuffle_no_more(spark):
         return shuffled_bytes(spark, lambda: sample_negatives(positives, items, "item", draws).toArrow())
 
     assert written(18) < 1.5 * written(1)
+
+
+def test_draws_skip_the_slots_of_a_packed_history():
+    one, other = np.int32([1, 3]).tobytes(), np.int32([2]).tobytes()
+    slots = _unseen_slots(np.int32, pa.array([[0, 1, 2]] * 4), pa.array([one, None, other, one]))
+    assert slots.to_pylist() == [[2, 4, 5], [1, 2, 3], [1, 3, 4], [2, 4, 5]]
