@@ -14,6 +14,7 @@ from vitrine.models.graph import GraphNetwork, GraphRecommender
 from vitrine.models.saved import SavedVectors
 from vitrine.models.training import Schedule
 from vitrine.operators.evaluation import precision_recall
+from vitrine.operators.filters import of_users
 from vitrine.operators.pooling import mean_vectors
 from vitrine.operators.preparation import (
     GENRE_COLUMNS,
@@ -25,7 +26,7 @@ from vitrine.operators.preparation import (
 from vitrine.operators.ranking import most_popular_unseen
 from vitrine.operators.retrieval import score_pairs
 from vitrine.operators.search import nearest
-from vitrine.operators.skew import expand, lookup, number_rows
+from vitrine.operators.skew import expand, key_set, lookup, number_rows
 from vitrine.operators.vocabulary import fit_vocabulary
 from vitrine.operators.walks import important_neighbors, index_edges, sample_walks, walk_pairs
 from vitrine.plans.movies import IS_TEST, IS_TRAIN, MOVIE_FEATURES
@@ -221,10 +222,10 @@ def movie_request_lists(
 
     lengths = users.select("user_id", "vector").join(asked.groupBy("user_id").agg(F.max("k").alias("k")), "user_id")
     lengths = materialize(lengths.withColumn("class", F.floor(F.log(float(LENGTH_CLASS), "k"))))
-    searches = [
-        _best_unseen(lengths.where(F.col("class") == length_class), items, rows.where(IS_TRAIN), k)
-        for length_class, k in lengths.groupBy("class").agg(F.max("k")).collect() or [(0, DEFAULT_LENGTH)]
-    ]
+    searches = []
+    for length_class, k in lengths.groupBy("class").agg(F.max("k")).collect() or [(0, DEFAULT_LENGTH)]:
+        askers = lengths.where(F.col("class") == length_class)
+        searches.append(_best_unseen(askers, items, of_users(rows.where(IS_TRAIN), key_set(askers, "user_id")), k))
     slots = expand(asked, ["request_id"], F.col("k"), "rank")
     personal = lookup(slots, reduce(DataFrame.union, searches), ["user_id", "rank"])
     popular = lookup(slots.where(F.col("source") == "popular"), ranking, ["rank"])
