@@ -83,6 +83,19 @@ def test_many_shards_do_not_each_return_a_full_list(spark, monkeypatch):
     assert [row[:3] for row in lists[0]] == [row[:3] for row in lists[1]]
 
 
+def test_long_lists_are_gathered_from_fewer_shards(spark):
+    rng = np.random.default_rng(8)
+    items, queries = rng.normal(size=(1800, 16)), rng.normal(size=(600, 16))
+    sides, exact = (vectors(spark, "query", queries), vectors(spark, "item", items)), queries @ items.T
+
+    def written(shard_items: int) -> int:
+        limits = SearchLimits(broadcast_items=0, shard_items=shard_items, shard_queries=600, held_entries=3750)
+        expected = best_by_brute_force(exact, 50)
+        return shuffled_bytes(spark, lambda: assert_rows(nearest(*sides, 50, limits=limits), expected))
+
+    assert written(225) < 1.1 * written(1800)
+
+
 def test_a_sharded_catalogue_shuffles_exclusions_no_more_than_a_broadcast_one(spark):
     rng = np.random.default_rng(7)
     sides = vectors(spark, "query", clustered(rng, 300)), vectors(spark, "item", clustered(rng, 600))

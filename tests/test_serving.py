@@ -107,6 +107,15 @@ def test_a_candidate_listed_twice_stands_once(spark):
     assert_rows(elected.select("ranked.asset_id", "ranked.score"), [(["A", "B"], [80.0, 10.0])])
 
 
+def test_elections_that_share_their_first_key_stay_apart_and_report_scores(spark):
+    given = [(1, "p", "A", 5.0, 1.0), (1, "p", "B", 2.0, 1.0), (1, "q", "B", 0.0, 7.0), (2, "p", "C", 1.0, 1.0)]
+    votes = frame(spark, given, "list int, part string, asset_id string, x double, y double")
+    elections = frame(spark, [(1, "p", 1), (1, "q", 2), (1, "r", 1), (1, None, 1)], "list int, part string, k int")
+    elected = allocated_score(votes, elections, ["list", "part"], ["x", "y"], with_scores=True)
+    winners = elected.select("part", "ranked.asset_id", "ranked.x", "ranked.y")
+    assert_rows(winners, [("p", ["A"], [5.0], [1.0]), ("q", ["B"], [0.0], [7.0])])
+
+
 def test_fusion_equals_an_election_over_the_whole_catalogue(spark, odd_dir, requests, ballots):
     winners = {key: elect(ballots[key], asked["k"]) for key, asked in requests.items()}
     expected = [(key, seat, *winner) for key in winners for seat, winner in enumerate(winners[key], 1)]

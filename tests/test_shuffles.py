@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, shuffled_bytes, tuples, write_tables
-from vitrine.operators.ballots import target_genres
+from vitrine.operators.ballots import HybridElection, target_genres
 from vitrine.plans import session_lists, user_lists
 from vitrine.sources.tables import read_tables
 
@@ -63,3 +63,32 @@ def test_favourite_genres_are_found_only_for_those_who_ask(spark, tmp_path):
     written = shuffled_bytes(spark, lambda: rows.extend(tuples(target_genres(requests, *tables).select("genre"))))
     assert written < 10 * len(log)
     assert rows == [("desert",)]
+
+
+@pytest.fixture
+def election(spark, tmp_path) -> HybridElection:
+    """200 made-up users, each with 20 rated assets and a model list of 100 others, among 2,000 assets."""
+    ids, rng, log, lists = random_ids(2000), np.random.default_rng(0), [], []
+    for user in ids[:200]:
+        chosen = rng.choice(ids, 120, replace=False).tolist()
+        log += [{"interaction_id": user + at, "user_id": user, "asset_id": at, "rating": 3} for at in chosen[:20]]
+        lists += [(user, asset, 0.5) for asset in chosen[20:]]
+    data = write_tables(tmp_path, assets=[{"asset_id": name, "genre": "desert"} for name in ids], interactions=log)
+    model = frame(spark, lists, "user_id string, asset_id string, score double")
+    return HybridElection(*read_tables(spark, data, "interactions", "assets"), model)
+
+
+def test_an_election_shuffles_only_a_few_ids_per_listed_asset(spark, election):
+    requests = frame(spark, [(user, "desert", 5) for user in random_ids(200)], "user_id string, genre string, k int")
+    rows = []
+    written = shuffled_bytes(spark, lambda: rows.extend(tuples(election.elect(requests).select("ranked.seat"))))
+    assert written < 4 * 64 * 200 * 100
+    assert rows == [([1, 2, 3, 4, 5],)] * 200
+
+
+def test_marking_an_entry_shuffles_no_other_ratings_or_lists(spark, election):
+    (name,), rows = random_ids(1), []
+    entry = frame(spark, [("new", "desert", name)], "user_id string, genre string, asset_id string")
+    written = shuffled_bytes(spark, lambda: rows.extend(election.mark(entry).collect()))
+    assert written < 2 * 64 * 2000
+    assert [(row.peer_score, row.genre_score, row.model_score) for row in rows] == [(60.0, 100.0, 0.0)]
