@@ -45,6 +45,16 @@ def test_the_popular_fallback_shuffles_only_the_log_of_its_own_users(spark, tmp_
     assert rows == [("known", 1, "a", 64.0, "model"), ("new", 1, "a", 0.0, "popular")]
 
 
+def test_exposure_shuffles_each_interaction_id_once(spark, tmp_path):
+    log = [{"interaction_id": name, "user_id": "known", "asset_id": "a", "rating": 5} for name in random_ids(5000)]
+    users = [{"user_id": "known", "behavior_embedding": [1.0] * 256}, {"user_id": "new"}]
+    assets = [{"asset_id": name, "structural_embedding": [1.0] * 64} for name in "ab"]
+    data = write_tables(tmp_path, assets=assets, user_profiles=users, interactions=log)
+    job, rows = user_lists.recommendation_exposure, []
+    assert shuffled_bytes(spark, lambda: rows.extend(tuples(job(spark, data)))) < 1.5 * 64 * len(log)
+    assert rows == [("a", 1, 1 / 3, 1.0, 5.0, False), ("b", 2, 2 / 3, 0.0, 0.0, False)]
+
+
 def test_events_of_closed_sessions_are_not_shuffled(spark, tmp_path):
     closed = [{"session_id": name, "duration_seconds": 5} for name in random_ids(5000)]
     log = [event(session["session_id"], "b") for session in closed] + [event("s", "a")]

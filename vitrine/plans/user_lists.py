@@ -17,11 +17,12 @@ from vitrine.operators.search import DEFAULT_RECALL
 from vitrine.operators.sessions import PURCHASE
 from vitrine.operators.skew import key_set, lookup
 from vitrine.operators.trends import latest_event_time, within_period
-from vitrine.runtime import in_parallel, job, measured
+from vitrine.runtime import in_parallel, job, materialize, measured
 from vitrine.sources.json_lists import list_entries, list_records
 from vitrine.sources.store import OutputFolder
 from vitrine.sources.tables import read_tables
 
+TOP_LIST_LENGTH = 7
 _TABLES = ("user_profiles", "assets", "interactions")
 
 
@@ -33,22 +34,27 @@ def pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumnRenamed("item_known", "asset_known")
 
 
-@job
-def user_top_assets(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
-    """Give every user their exact best unseen assets, or the most used ones if the model does not know them."""
-    users, assets, interactions = read_tables(spark, data_dir, *_TABLES)
+def _top_assets(users: DataFrame, assets: DataFrame, interactions: DataFrame, summary: DataFrame, k: int) -> DataFrame:
+    """The lists of ``user_top_assets``, with popularity taken from the assets' ``summary``."""
     strangers = users.select("user_id").join(user_vectors(users), "user_id", "left_anti")
     uses = F.col("interaction_count").cast("double").alias("score")
-    popularity = asset_summary(assets, interactions).select("asset_id", uses)
+    popularity = summary.select("asset_id", uses)
     seen = user_asset_pairs(of_users(interactions, key_set(strangers, "user_id")))
     personal, popular = in_parallel(
-        spark,
+        users.sparkSession,
         lambda: best_unseen_assets(users, assets, interactions, k),
         lambda: most_popular_unseen(strangers, popularity, seen, "asset_id", k),
     )
     return personal.withColumn("source", F.lit("model")).unionByName(popular.withColumn("source", F.lit("popular")))
 
 
+@job
+def user_top_assets(spark: SparkSession, data_dir: str, k: int = TOP_LIST_LENGTH) -> DataFrame:
+    """Give every user their exact best unseen assets, or the most used ones if the model does not know them."""
+    users, assets, interactions = read_tables(spark, data_dir, *_TABLES)
+    return _top_assets(users, assets, interactions, asset_summary(assets, interactions), k)
+
+
 @job
 def approx_user_top_assets(
     spark: SparkSession, data_dir: str, k: int = 20, recall: float = DEFAULT_RECALL
@@ -117,9 +123,11 @@ def home_page_feed(
 @job
 def recommendation_exposure(spark: SparkSession, data_dir: str, well_rated: float = 4.0) -> DataFrame:
     """Compare how often each asset is recommended with how often it is used; flag good ones that nobody sees."""
-    assets, interactions = read_tables(spark, data_dir, "assets", "interactions")
-    listings = user_top_assets(spark, data_dir).groupBy("asset_id").agg(F.count("*").alias("list_count"))
-    counted = asset_summary(assets, interactions).join(listings, "asset_id", "left").fillna(0)
+    users, assets, interactions = read_tables(spark, data_dir, *_TABLES)
+    summary = materialize(asset_summary(assets, interactions).select("asset_id", "interaction_count", "avg_rating"))
+    lists = _top_assets(users, assets, interactions, summary, TOP_LIST_LENGTH)
+    listings = lists.groupBy("asset_id").agg(F.count("*").alias("list_count"))
+    counted = summary.join(listings, "asset_id", "left").fillna(0)
     counted, totals = measured(counted, entries=F.sum("list_count"), interactions=F.sum("interaction_count"))
     return counted.select(
         "asset_id",
